@@ -9,4 +9,11 @@
 ``queries``    ready-made questions about a folder of tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy functions that run in tasks travel with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

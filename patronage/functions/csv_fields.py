@@ -1,48 +1,84 @@
-"""Strict splitting and typing of CSV fields.
+"""Strict checking and splitting of CSV lines.
 
 Spark's CSV reader is forgiving: it repairs stray quotes and takes ``+5`` for a number, and it cannot say which field
-of a line was wrong. Loading needs every line to be either exactly right or rejected with a reason.
+of a line was wrong. Loading needs every line to be either exactly right or rejected with a reason. So a schema is
+turned into one regular expression, which decides a line in a single match.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
-
-# Possessive quantifiers keep matching linear, and free of recursion, on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+from pyspark.sql.types import DataType, StringType, StructField
 
 # Spellings of a missing value.
 MISSING = ("", "NaN")
 
-# The accepted spelling of each declared type. In an export, the only double and the only int are 0/1 flags.
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+# The accepted spellings of each declared type. In an export, the only double and the only int are 0/1 flags.
 SPELLINGS = {
-    "bigint": r"-?[0-9]{1,18}",
-    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "bigint": r"-?\d{1,18}",
+    "timestamp_ntz": rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY}) {_CLOCK}",
     "double": r"[01](?:\.0)?",
     "int": r"[01]",
 }
 
+# Possessive quantifiers keep matching linear, and free of recursion, on fields of any length.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if a double quote does anything but enclose a whole field."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted, _unquoted)
-    )
+
+def _valid_field(data_type: DataType) -> str:
+    if isinstance(data_type, StringType):
+        return _ANY_FIELD
+    content = "|".join([SPELLINGS[data_type.simpleString()], *MISSING])
+    return f'(?:{content}|"(?:{content})")'
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _terminated(line: Column) -> Column:
+    return F.concat(line, F.lit(","))
 
 
-def is_given(field: Column) -> Column:
-    """Whether a field holds anything other than a missing value."""
-    return ~field.isin(*MISSING)
+def is_valid(line: Column, schema: Sequence[StructField]) -> Column:
+    """Whether a line has exactly the schema's fields, each well quoted and either missing or a valid value."""
+    return line.rlike(r"\A" + ",".join(_valid_field(field.dataType) for field in schema) + r"\z")
 
 
-def typed(field: Column, data_type: DataType) -> Column:
-    """The field as a value of the given type; null if it is missing or invalid."""
-    if isinstance(data_type, StringType):
-        return F.when(is_given(field), field)
-    return F.when(field.rlike(rf"\A{SPELLINGS[data_type.simpleString()]}\z"), field.try_cast(data_type))
+def is_well_quoted(line: Column) -> Column:
+    """Whether every double quote encloses a whole field, or is doubled inside such a field."""
+    return line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields on a well-quoted line."""
+    return F.regexp_count(_terminated(line), F.lit(f"{_ANY_FIELD},"))
+
+
+def first_invalid(line: Column, schema: Sequence[StructField]) -> Column:
+    """The name of the leftmost invalid field of a well-quoted line that has all its fields."""
+    as_many_as_valid = "".join(f"(?:{_valid_field(field.dataType)}," for field in schema) + ")?" * len(schema)
+    valid_fields = F.regexp_extract(_terminated(line), rf"\A{as_many_as_valid}", 0)
+    return F.get(F.lit([field.name for field in schema]), F.regexp_count(valid_fields, F.lit(f"{_ANY_FIELD},")))
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a well-quoted line, still in their quotes."""
+    around_quotes = F.regexp_extract_all(_terminated(line), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+
+
+def typed_fields(fields: str, schema: Sequence[StructField]) -> list[Column]:
+    """The schema's columns from the :func:`split_fields` array of a valid line."""
+    missing = ", ".join(f"'{text}', '\"{text}\"'" for text in MISSING)
+    columns = []
+    for place, field in enumerate(schema):
+        raw = f"{fields}[{place}]"
+        if isinstance(field.dataType, StringType):
+            value = f"""IF(startswith({raw}, '"'), replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), {raw})"""
+        else:
+            value = f"""CAST(btrim({raw}, '"') AS {field.dataType.simpleString()})"""
+        columns.append(F.expr(f"IF({raw} IN ({missing}), NULL, {value}) AS {field.name}"))
+    return columns

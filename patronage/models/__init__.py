@@ -3,10 +3,3 @@
 They all work on rows of ``customer_id``, a 0/1 ``label`` and a ``features`` array, as prepared by
 :mod:`patronage.models.data`. Training rows stay on the executors; only sums and parameters of a fixed size come back.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy code in this package travels with its tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.ordering import with_running_totals
+from patronage.operators.ordering import with_places
 from patronage.operators.scaling import Standardizer
 from patronage.operators.splits import fold_of, stack_sides
 from patronage.sources.schemas import numeric_columns, require_columns
-from patronage.sources.scratch import materialize
 
 # The fold of test rows, which no model is ever trained on.
 TEST_FOLD = -1
@@ -39,7 +38,7 @@ def fit_scaler(customers: DataFrame, inputs: Sequence[str] | None = None) -> Sta
 def examples(customers: DataFrame, scaler: Standardizer) -> DataFrame:
     """The complete rows as ``customer_id``, ``label`` and scaled ``features``."""
     rows = complete_rows(customers, scaler.columns)
-    return rows.select("customer_id", F.expr("int(churn) AS label"), scaler.vector().alias("features"))
+    return rows.select(F.col("customer_id").cast("long"), F.expr("int(churn) AS label"), scaler.vector().alias("features"))
 
 
 def standardized_sides(train: DataFrame, test: DataFrame, own_statistics: bool = False) -> DataFrame:
@@ -68,25 +67,27 @@ class Split:
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Training examples that are ranked by id and stored, so that any inner folds follow without another shuffle."""
+class Folded:
+    """Training examples with an inner ``fold`` for tuning, their number and the number of folds."""
 
-    ranked: DataFrame
+    rows: DataFrame
     size: int
+    folds: int
 
     @classmethod
-    def of(cls, train: DataFrame) -> "TrainingSet":
-        """Rank and store training examples."""
-        ranked = materialize(with_running_totals(train, [], ["customer_id"], rows=F.lit(1), churners=F.col("label")))
-        return cls(ranked, ranked.count())
+    def of(cls, train: DataFrame, folds: int = 3, stratified: bool = True) -> "Folded":
+        """Cut the examples into consecutive runs in id order, within each label if ``stratified``.
 
-    def folded(self, folds: int, stratified: bool) -> DataFrame:
-        """The examples with a ``fold``: consecutive runs in id order, taken within each label if ``stratified``."""
-        place, size = (
-            F.expr(f"IF(label = 1, churners_{part}, rows_{part} - churners_{part})" if stratified else f"rows_{part}")
-            for part in ("so_far", "total")
-        )
-        return self.ranked.select("customer_id", "label", "features", fold_of(place, size, folds).alias("fold"))
+        Only the ids are ranked. The id at which each run starts then gives any row its fold without moving it.
+        """
+        group = "label" if stratified else "0"
+        ranked = with_places(train.selectExpr("customer_id", f"{group} AS group"), ["group"], ["customer_id"])
+        own, previous = (fold_of(place, "group_size", folds) for place in ("place", "greatest(place - 1, 1)"))
+        starts = ranked.where((F.col("place") == 1) | (own != previous)).collect()
+
+        passed = [f"int({group} = {row['group']} AND customer_id >= {row['customer_id']})" for row in starts]
+        size = sum(row["group_size"] for row in starts if row["place"] == 1)
+        return cls(train.selectExpr("*", " + ".join(["-1", *passed]) + " AS fold"), size, folds)
 
 
 def with_test_rows(folded: DataFrame, test: DataFrame | None) -> DataFrame:
@@ -94,12 +95,11 @@ def with_test_rows(folded: DataFrame, test: DataFrame | None) -> DataFrame:
     return folded if test is None else folded.unionByName(test.withColumn("fold", F.lit(TEST_FOLD)))
 
 
-def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``features`` of a non-empty Arrow batch, one row per example."""
-    features = rows["features"]
+def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of feature arrays as a matrix with one row per example."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
-    return features.flatten().to_numpy().reshape(rows.num_rows, -1)
+    return features.flatten().to_numpy().reshape(len(features), -1)
 
 
 def parameter_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:

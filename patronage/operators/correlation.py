@@ -1,38 +1,68 @@
-"""Pearson correlations, each over the rows where both of its columns have a value."""
+"""Pearson correlations, each over the rows where both of its columns have a value.
 
-from collections.abc import Sequence
+Spark's ``corr`` raises an error on a constant column, and hundreds of them in one aggregation are too many to compile.
+So each task reduces its rows to six moments per pair with NumPy, and one small shuffle merges the tasks.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.sources.tables import listing
+
+_MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
+
+
+def _moments(a: np.ndarray, b: np.ndarray) -> list[float]:
+    if not len(a):
+        return [0.0] * len(_MOMENTS)
+    # Measuring from the first value gives a constant column exactly that mean, and exactly no spread.
+    mean_a, mean_b = (values[0] + (values - values[0]).mean() for values in (a, b))
+    a, b = a - mean_a, b - mean_b
+    return [len(a), mean_a, mean_b, a @ a, b @ b, a @ b]
+
+
+def _merged(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Combine two sets of moments, by the update formulas of Chan, Golub and LeVeque (1979)."""
+    share = new[0] / np.maximum(old[0] + new[0], 1)
+    shift_a, shift_b = shifts = new[1:3] - old[1:3]
+    between = old[0] * share * np.array([shift_a * shift_a, shift_b * shift_b, shift_a * shift_b])
+    return np.vstack([old[0] + new[0], old[1:3] + shifts * share, old[3:] + new[3:] + between])
+
+
+def _task_moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    moments = np.zeros((len(_MOMENTS), len(pairs)))
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        known = {name: ~np.isnan(column) for name, column in values.items()}
+        found = [_moments(values[a][both], values[b][both]) for a, b in pairs for both in [known[a] & known[b]]]
+        moments = _merged(moments, np.transpose(found))
+    yield pa.record_batch([*map(list, zip(*pairs, strict=True)), *moments], names=["column_a", "column_b", *_MOMENTS])
+
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant.
-
-    The pair is a grouping key rather than a set of aggregates of its own, so the plan stays small enough to compile
-    however many pairs there are, and each task shuffles one row per pair.
-    """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    first, second = (F.lit(np.array([columns.index(pair[side]) for pair in pairs], np.int32)) for side in (0, 1))
-    first, second = F.get(first, "pair"), F.get(second, "pair")
-    each_pair = F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair")
-
-    rows = df.select(F.array(*columns).cast("array<double>").alias("row"))
-    # One row of nulls keeps every pair in the result even if the table is empty.
-    rows = rows.unionByName(df.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("row")))
-    points = rows.select("row", each_pair).select("pair", F.get("row", first).alias("a"), F.get("row", second).alias("b"))
-
-    # Rounding can leave a constant column with a tiny variance, so constancy is read off the extremes.
-    a, b = "IF(b IS NULL, NULL, a)", "IF(a IS NULL, NULL, b)"
-    both_vary = F.expr(f"min({a}) < max({a}) AND min({b}) < max({b})")
-    pearson = F.expr(f"try_divide(covar_pop(a, b), sqrt(var_pop({a}) * var_pop({b})))")
-    names = F.lit(columns)
+    """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant."""
+    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    # One row of nulls makes sure that some task reports every pair, even if the table is empty.
+    blank = listing(df.sparkSession, "blank", [0]).drop("blank")
+    rows = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns]).unionByName(blank, True)
+    schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _MOMENTS]])
+    tasks = rows.mapInArrow(partial(_task_moments, pairs), schema)
+
+    over_pair = "OVER (PARTITION BY column_a, column_b)"
+    shifts = [f"mean_{x} - try_divide(sum(n * mean_{x}) {over_pair}, sum(n) {over_pair}) AS shift_{x}" for x in "ab"]
+    varies = [f"(max(squares_{x}) > 0 OR min(IF(n > 0, mean_{x}, NULL)) < max(IF(n > 0, mean_{x}, NULL)))" for x in "ab"]
+    spreads = [f"sum(squares_{x} + n * shift_{x} * shift_{x})" for x in "ab"]
+    pearson = f"try_divide(sum(products + n * shift_a * shift_b), sqrt({' * '.join(spreads)}))"
     return (
-        points.groupBy("pair")
-        .agg(F.regr_count("a", "b").alias("n"), F.when(both_vary, pearson).alias("corr"))
-        .select(F.get(names, first).alias("column_a"), F.get(names, second).alias("column_b"), "n", "corr")
+        tasks.selectExpr("*", *shifts)
+        .groupBy("column_a", "column_b")
+        .agg(F.expr("bigint(sum(n)) AS n"), F.expr(f"IF({' AND '.join(varies)}, {pearson}, NULL) AS corr"))
     )
 
 

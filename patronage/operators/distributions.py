@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from patronage.functions.numbers import quotient, total
-from patronage.operators.ordering import with_running_totals
+from patronage.operators.quantiles import QUARTILES, quartiles
 from patronage.sources.scratch import materialize
+from patronage.sources.tables import listing
 
 HISTOGRAM_BINS = 15
 DENSITY_POINTS = 200
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Box-plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
@@ -56,25 +56,6 @@ def _is_integral(counts: DataFrame) -> bool:
     return isinstance(counts.schema["value"].dataType, IntegralType)
 
 
-def quartiles(counts: DataFrame) -> DataFrame:
-    """Each series' ``size`` and its exact, linearly interpolated ``q1``, ``median`` and ``q3``.
-
-    Spark's ``percentile`` gathers all distinct values in one task; this finds the wanted ranks by running totals.
-    """
-    series = _series(counts)
-    ranked = with_running_totals(counts, series, ["value"], n=F.col("n"))
-    found = [interpolated_quantile(share).alias(name) for name, share in QUARTILES.items()]
-    return ranked.groupBy(*series).agg(F.sum("n").alias("size"), *found)
-
-
-def interpolated_quantile(share: float) -> Column:
-    """An aggregate over rows with a ``value`` and its running counts ``n_so_far`` and ``n_total``."""
-    position = f"((n_total - 1) * {share}D)"
-    lower = f"min(IF(n_so_far > floor({position}), double(value), NULL))"
-    upper = f"min(IF(n_so_far > ceil({position}), double(value), NULL))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
-
-
 def moments(counts: DataFrame) -> DataFrame:
     """Each series' ``size``, ``min``, ``max``, ``mean`` and sample standard deviation ``std``."""
     series = _series(counts)
@@ -97,9 +78,9 @@ def moments(counts: DataFrame) -> DataFrame:
 
 def describe(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, extremes and quartiles as one row each, also for those of ``columns`` without values."""
-    names = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    figures = names.join(F.broadcast(moments(counts)), "column_name", "left")
-    figures = figures.join(F.broadcast(quartiles(counts).drop("size")), "column_name", "left")
+    figures = listing(counts.sparkSession, "column_name", columns)
+    for found in (moments(counts), quartiles(counts, ["column_name"]).drop("size")):
+        figures = figures.join(F.broadcast(found), "column_name", "left")
     statistics = ["count", "mean", "std", "min", *QUARTILES, "max"]
     long = figures.withColumn("count", F.zeroifnull("size")).unpivot("column_name", statistics, "statistic", "value")
     return long.withColumn("rounded", F.rint("value").cast("long"))
@@ -117,7 +98,7 @@ def box_stats(counts: DataFrame) -> DataFrame:
     value, n = F.col("value"), F.col("n")
     lower, upper = _fences()
     return (
-        counts.join(F.broadcast(quartiles(counts)), series)
+        counts.join(F.broadcast(quartiles(counts, series)), series)
         .groupBy(*series)
         .agg(
             F.sum(n).alias("n"),
@@ -132,7 +113,7 @@ def box_stats(counts: DataFrame) -> DataFrame:
 
 def outliers(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and column whose value lies beyond a box-plot fence, with the ``side`` that it lies on."""
-    boxes = quartiles(count_values(df, columns))
+    boxes = quartiles(tally(df, columns), ["column_name"])
     value = F.col("value")
     lower, upper = _fences()
     side = F.when(value < lower - EDGE_TOLERANCE, "low").when(value > upper + EDGE_TOLERANCE, "high")
@@ -183,8 +164,8 @@ def automatic_bin_count(size: int, spread: float) -> int:
 
 def shared_histogram(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Histograms of columns scaled to [0, 1], on common bins that are chosen from their pooled values."""
-    pool = quartiles(counts.groupBy("value").agg(F.sum("n").alias("n"))).first()
-    bins = automatic_bin_count(pool["size"], pool["q3"] - pool["q1"]) if pool["size"] else 0
+    pool = quartiles(counts.withColumn("pooled", F.col("column_name").isin(*columns)), ["pooled"]).first()
+    bins = automatic_bin_count(pool["size"], pool["q3"] - pool["q1"]) if pool else 0
     bin_no = F.least(F.floor(F.col("value") * bins + EDGE_TOLERANCE), F.lit(bins - 1))
     empty = counts.sparkSession.range(bins).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.col("id").alias("bin"), F.lit(0).alias("n")

@@ -141,9 +141,7 @@ def _score_cutoffs(outputs: DataFrame) -> DataFrame:
     counts = outputs.groupBy(*RUN, F.col("score").alias("cutoff")).agg(
         F.expr("count_if(label = 1) AS churners"), F.expr("count_if(label = 0) AS stayers")
     )
-    ranked = with_running_totals(
-        counts, RUN, [F.desc("cutoff")], churners=F.col("churners"), stayers=F.col("stayers"), points=F.lit(1)
-    )
+    ranked = with_running_totals(counts, RUN, [F.desc("cutoff")], churners="churners", stayers="stayers", points="1")
     return ranked.withColumnRenamed("points_so_far", "point")
 
 

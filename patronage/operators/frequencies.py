@@ -15,7 +15,7 @@ from patronage.sources.scratch import materialize
 def value_shares(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """Each non-null value's count, percentage and ``place`` by descending count within its column."""
     counts = count_values(df.select(*[F.col(name).cast("string") for name in columns]), columns)
-    ranked = with_running_totals(counts, ["column_name"], [F.desc("n"), "value"], n=F.col("n"), values=F.lit(1))
+    ranked = with_running_totals(counts, ["column_name"], [F.desc("n"), "value"], n="n", values="1")
     return ranked.select(
         *counts.columns,
         rounded_ratio(F.col("n") * 100, F.col("n_total"), decimals).alias("pct"),

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.distributions import tally
+from patronage.operators.distributions import stack_columns, tally
 
 # The most levels that become columns of their own.
 MAX_WIDE_LEVELS = 500
 
-# The most bytes of level names that are ever broadcast.
-BROADCAST_BYTES = 32 * 2**20
+# Up to this many levels are counted side by side in one aggregation.
+MAX_COUNTERS = 64
 
 
 @dataclass(frozen=True)
@@ -71,21 +71,32 @@ def level_counts(purchases: DataFrame, **sources: str) -> DataFrame:
 
 def level_shares(purchases: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each customer's share of every level found in the data, in long form and with 0 for unused levels."""
+    levels = stack_columns(purchases.select(*columns).distinct(), columns).distinct().toDF("column_name", "level")
+    found = sorted(levels.take(MAX_COUNTERS + 1))
+    is_few = 0 < len(found) <= MAX_COUNTERS
+    cells = _count_listed(purchases, found) if is_few else _count_by_join(purchases, columns, levels)
+    return cells.where("total > 0").selectExpr("customer_id", "column_name", "level", "nvl(n, 0) / total AS share")
+
+
+def _count_listed(purchases: DataFrame, levels: Sequence[tuple[str, str]]) -> DataFrame:
+    """A few levels get a counter each, which takes one shuffle and no join."""
+    counters = [
+        F.struct(F.lit(column), F.lit(level), F.count_if(F.col(column) == level), F.count(column))
+        for column, level in levels
+    ]
+    customers = purchases.groupBy("customer_id").agg(F.array(*counters).alias("cells"))
+    return customers.select("customer_id", F.inline("cells")).toDF("customer_id", "column_name", "level", "n", "total")
+
+
+def _count_by_join(purchases: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
+    """Any number of levels. The column name alone is a hot key, so customers are spread over copies of the list."""
     counts = tally(purchases, columns, ["customer_id"]).withColumnRenamed("value", "level")
     totals = counts.groupBy("customer_id", "column_name").agg(F.sum("n").alias("total"))
-    levels = counts.select("column_name", "level").distinct()
-
-    if (levels.agg(F.sum(F.octet_length("level") + F.octet_length("column_name"))).first()[0] or 0) <= BROADCAST_BYTES:
-        cells = totals.join(F.broadcast(levels), "column_name")
-    else:
-        # The column name alone would put everything on a task or two, so customers are spread over copies of the list.
-        copies = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        copied = levels.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        spread = totals.withColumn("copy", F.pmod(F.hash("customer_id"), F.lit(copies)))
-        cells = spread.join(copied.hint("merge"), ["column_name", "copy"])
-
-    key = ["customer_id", "column_name", "level"]
-    return cells.join(counts, key, "left").select(*key, (F.zeroifnull("n") / F.col("total")).alias("share"))
+    copies = max(counts.rdd.getNumPartitions(), purchases.sparkSession.sparkContext.defaultParallelism)
+    copied = levels.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    spread = totals.withColumn("copy", F.pmod(F.hash("customer_id"), F.lit(copies)))
+    cells = spread.join(copied.hint("merge"), ["column_name", "copy"])
+    return cells.join(counts, ["customer_id", "column_name", "level"], "left")
 
 
 def baskets(purchases: DataFrame) -> DataFrame:

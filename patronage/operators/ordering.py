@@ -7,72 +7,74 @@ within each slice, and what a slice needs from the slices before it arrives by a
 Group columns must not be null, and the order must have no ties within a group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.scratch import materialize
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class _Slices:
-    """Rows cut into ordered slices, with a window inside each slice and one across the slices of a group."""
+    """Rows cut into ordered slices, with SQL for a window inside each slice and one across the slices of a group."""
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> None:
-        ranged = df.repartitionByRange(*by, *order)
+        numbered = df.orderBy(*by, *order).selectExpr(
+            "*", "0 AS _table", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+        )
         # Range bounds come from a sample, so the slice numbers are fixed before two branches rely on them.
-        self.rows = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_table": F.lit(0)}))
+        self.rows = materialize(numbered)
         self.group = list(by) or ["_table"]
-        self.inside = Window.partitionBy(*self.group, "_slice").orderBy(*order)
-        self.across = Window.partitionBy(*self.group).orderBy("_slice")
+        self._group_sql = ", ".join(f"`{name}`" for name in self.group)
+
+    def inside(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {self._group_sql}, _slice ORDER BY _position {frame})"
 
-    def with_carried(self, carried: Mapping[str, Column]) -> DataFrame:
+    def across(self, frame: str) -> str:
+        return f"OVER (PARTITION BY {self._group_sql} ORDER BY _slice {frame})"
+
+    def with_carried(self, **figures: str) -> DataFrame:
         """The rows with figures computed across slices; these are null for a group that lies within one slice.
 
         Only a slice's first and last group can reach into another, so at most two rows per slice are broadcast.
         """
-        n_slices = F.count("*").over(Window.partitionBy(*self.group)).alias("_slices")
-        figures = [figure.alias(name) for name, figure in carried.items()]
-        shared = self.rows.groupBy(*self.group, "_slice").agg(n_slices, *figures).where("_slices > 1")
-        return self.rows.join(F.broadcast(shared), [*self.group, "_slice"], "left")
+        n_slices = self.rows.rdd.getNumPartitions()
+        if n_slices <= 1:
+            return self.rows.selectExpr("*", *[f"NULL AS {name}" for name in figures])
+        named = [F.expr(f"{sql} AS {name}") for name, sql in {"_spanned": f"count(*) {self.across(_ALL)}", **figures}.items()]
+        shared = self.rows.groupBy(*self.group, "_slice").agg(*named).where("_spanned > 1")
+        in_place = self.rows.repartitionById(n_slices, "_slice")
+        return in_place.join(F.broadcast(shared), [*self.group, "_slice"], "left")
 
 
-def with_running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **weights: Column
-) -> DataFrame:
-    """For each weight, add ``<name>_so_far``, its sum up to and including the row, and its group's ``<name>_total``."""
+def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **weights: str) -> DataFrame:
+    """For each SQL weight, add its sum up to and including the row, ``<name>_so_far``, and the group's ``<name>_total``."""
     slices = _Slices(df, by, order)
-    earlier_slices = slices.across.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_so_far = slices.inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_rows = slices.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
     carried, added = {}, []
     for name, weight in weights.items():
-        summed = F.sum(weight)
-        carried[f"_{name}_before"] = F.sum(summed).over(earlier_slices)
-        carried[f"_{name}_total"] = F.sum(summed).over(all_slices)
-        added.append((F.zeroifnull(f"_{name}_before") + summed.over(rows_so_far)).alias(f"{name}_so_far"))
-        added.append(F.coalesce(f"_{name}_total", summed.over(all_rows)).alias(f"{name}_total"))
-    return slices.with_carried(carried).select(*df.columns, *added)
+        carried[f"_{name}_before"] = f"sum(sum({weight})) {slices.across(_EARLIER)}"
+        carried[f"_{name}_total"] = f"sum(sum({weight})) {slices.across(_ALL)}"
+        added.append(f"coalesce(_{name}_before, 0) + sum({weight}) {slices.inside(_SO_FAR)} AS {name}_so_far")
+        added.append(f"coalesce(_{name}_total, sum({weight}) {slices.inside(_ALL)}) AS {name}_total")
+    return slices.with_carried(**carried).select(*df.columns, *map(F.expr, added))
 
 
 def with_places(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``."""
-    counted = with_running_totals(df, by, order, _row=F.lit(1))
-    return counted.withColumnsRenamed({"_row_so_far": "place", "_row_total": "group_size"})
+    return with_running_totals(df, by, order, _row="1").toDF(*df.columns, "place", "group_size")
 
 
 def with_previous(df: DataFrame, by: Sequence[str], value: str, tie_break: str) -> DataFrame:
     """Order each group by a non-null ``value``, and add each row's ``place`` and the ``previous`` row's value."""
     slices = _Slices(df, by, [value, tie_break])
-    earlier_slices = slices.across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {
-        "_rows_before": F.sum(F.count("*")).over(earlier_slices),
-        "_value_before": F.max(F.max(value)).over(earlier_slices),
-    }
-    return slices.with_carried(carried).select(
+    earlier = slices.across(_EARLIER)
+    rows = slices.with_carried(_rows_before=f"sum(count(*)) {earlier}", _value_before=f"max(max(`{value}`)) {earlier}")
+    return rows.select(
         *df.columns,
-        (F.zeroifnull("_rows_before") + F.row_number().over(slices.inside)).alias("place"),
-        F.coalesce(F.lag(value).over(slices.inside), "_value_before").alias("previous"),
+        F.expr(f"coalesce(_rows_before, 0L) + row_number() {slices.inside()} AS place"),
+        F.expr(f"coalesce(lag(`{value}`) {slices.inside()}, _value_before) AS previous"),
     )

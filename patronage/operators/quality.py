@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import percent, total
+from patronage.sources.tables import listing
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -22,13 +23,12 @@ def column_profile(df: DataFrame) -> DataFrame:
         values = df.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
         return values.selectExpr("column_name", "count AS n", "value IS NOT NULL AS is_filled")
 
-    # One row without a count per column carries the type, and keeps the columns of an empty table in the result.
     types = F.map_from_arrays(F.lit(df.columns), F.lit([data_type for _, data_type in df.dtypes]))
-    declared = df.sparkSession.range(1, numPartitions=1).select(F.explode(types).alias("column_name", "data_type"))
     counted = reduce(DataFrame.unionByName, map(distinct_values, by_type.values()))
     n_rows, n_filled = total("n"), total(F.when(F.col("is_filled"), F.col("n")))
     return (
-        declared.unionByName(counted, allowMissingColumns=True)
+        listing(df.sparkSession, "column_name", df.columns)
+        .unionByName(counted, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             types[F.col("column_name")].alias("data_type"),

@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
 from patronage.functions.times import elapsed_days, months_crossed, weekend_flag
-from patronage.operators.distributions import interpolated_quantile
 from patronage.operators.mix import Mix
 from patronage.operators.ordering import with_previous, with_running_totals
+from patronage.operators.quantiles import TASK_VALUES, interpolated_quantile, with_ranks
 
 CUSTOMER = "customer_id"
 
-# With at most this many distinct prices in the data, one task can rank the prices of any customer.
-PRICES_PER_TASK = 1_000_000
-
 _EXTREMES = {"first_ts": "min", "last_ts": "max", "is_male": "max", "churn": "min", "age": "min"}
 
 
@@ -103,16 +100,9 @@ def median_prices(prices: DataFrame) -> DataFrame:
     """Each customer's exact ``median_price``, from rows of a ``product_price`` and the ``n_orders`` that paid it."""
     priced = prices.where(F.isnotnull("product_price"))
     counts = priced.groupBy(CUSTOMER, F.col("product_price").alias("value")).agg(F.sum("n_orders").alias("n"))
-    if priced.agg(F.approx_count_distinct("product_price")).first()[0] <= PRICES_PER_TASK:
-        by_price = Window.partitionBy(CUSTOMER).orderBy("value")
-        ranked = counts.withColumns(
-            {
-                "n_so_far": F.sum("n").over(by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "n_total": F.sum("n").over(by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-    else:
-        ranked = with_running_totals(counts, [CUSTOMER], ["value"], n=F.col("n"))
+    # A short price list bounds every customer's tally. With a long one, large customers are ranked in slices.
+    is_short = priced.agg(F.approx_count_distinct("product_price")).first()[0] <= TASK_VALUES
+    ranked = with_ranks(counts, [CUSTOMER]) if is_short else with_running_totals(counts, [CUSTOMER], ["value"], n="n")
     return ranked.groupBy(CUSTOMER).agg(interpolated_quantile(0.5).alias("median_price"))
 
 

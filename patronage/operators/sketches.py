@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.times import epoch_seconds, month_label, month_start
-from patronage.operators.distributions import QUARTILES, stack_columns
+from patronage.operators.distributions import stack_columns
+from patronage.operators.quantiles import QUARTILES
 
 WHOLE_LOG = "all"
 

@@ -9,18 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.draws import DEFAULT_SEED, shuffle_key
-from patronage.functions.numbers import percent, quotient, rounded_ratio
+from patronage.functions.numbers import percent, rounded_ratio
 from patronage.operators.ordering import with_places
 
 
-def fold_of(place: Column, size: Column, folds: int) -> Column:
+def fold_of(place: str, size: str, folds: int) -> Column:
     """The fold of a place, from 1, when ``size`` rows are cut into consecutive runs: 10 rows give 4, 3 and 3."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
-    before, short_run, long_runs = place - 1, quotient(size, F.lit(folds)), size % folds
-    in_long_run = before < long_runs * (short_run + 1)
-    fold = F.when(in_long_run, quotient(before, short_run + 1)).otherwise(quotient(before - long_runs, short_run))
-    return fold.cast("int")
+    before, short_run, long_runs = f"({place} - 1)", f"({size} DIV {folds})", f"({size} % {folds})"
+    if_long, if_short = f"{before} DIV ({short_run} + 1)", f"({before} - {long_runs}) DIV {short_run}"
+    return F.expr(f"int(IF({if_long} < {long_runs}, {if_long}, {if_short}))")
 
 
 def _shuffled(df: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
@@ -39,13 +38,13 @@ def with_holdout_side(df: DataFrame, key: str, test_share: float = 0.2, seed: in
 
 def with_shuffled_fold(df: DataFrame, key: str, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a random, unstratified ``fold``."""
-    fold = fold_of(F.col("place"), F.col("group_size"), folds)
+    fold = fold_of("place", "group_size", folds)
     return _shuffled(df, key, seed, "folds").select(*df.columns, fold.alias("fold"))
 
 
 def with_stratified_fold(df: DataFrame, key: str, label: str, folds: int = 3) -> DataFrame:
     """Add a ``fold`` that keeps the label's balance: each label's rows are cut into runs in key order."""
-    fold = fold_of(F.col("place"), F.col("group_size"), folds)
+    fold = fold_of("place", "group_size", folds)
     return with_places(df, [label], [key]).select(*df.columns, fold.alias("fold"))
 
 

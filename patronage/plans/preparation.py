@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 
 from patronage.operators.cleaning import clean_purchases
 from patronage.operators.features import MODEL_FEATURES, FeatureSpec, customer_features
-from patronage.sources.exports import accepted_rows, check_lines, rejected_lines
+from patronage.sources.exports import accepted_rows, rejected_lines
 from patronage.sources.storage import publish, publish_all
 
 
 def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
     """Load export lines into ``<output>/purchases``, which is returned, and the bad ones into ``<output>/quarantine``."""
-    checked = check_lines(lines)
-    tables = {"purchases": lambda: accepted_rows(checked), "quarantine": lambda: rejected_lines(checked)}
+    tables = {"purchases": lambda: accepted_rows(lines).drop("file_name"), "quarantine": lambda: rejected_lines(lines)}
     return publish_all(lines.sparkSession, output, tables)["purchases"]
 
 

@@ -6,7 +6,7 @@ from patronage.operators import cleaning
 from patronage.plans.feed import merge_feed, refresh_values
 from patronage.plans.preparation import ingest_exports, publish_clean_purchases
 from patronage.queries.shared_sql import customers_of
-from patronage.sources.exports import check_lines, rejected_lines
+from patronage.sources.exports import rejected_lines
 from patronage.sources.schemas import PURCHASE_COLUMNS
 from patronage.sources.scratch import new_run_folder
 from patronage.sources.tables import read_table
@@ -34,7 +34,7 @@ FROM judged)"""
 
 def validate_purchase_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad lines of the CSV exports and what is wrong with each, without loading anything."""
-    return rejected_lines(check_lines(read_table(spark, data_dir, "export_lines"))).drop("raw_line")
+    return rejected_lines(read_table(spark, data_dir, "export_lines")).drop("raw_line")
 
 
 VALIDATE_PURCHASE_EXPORT_SQL = f"""

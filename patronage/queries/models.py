@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.models import knn, trees
 from patronage.models.baselines import with_baselines
 from patronage.models.bayes import fit_bayes
-from patronage.models.data import Split, TrainingSet, complete_rows, examples, fit_scaler, model_inputs
+from patronage.models.data import Folded, Split, complete_rows, examples, fit_scaler, model_inputs
 from patronage.models.lasso import fit_lasso, penalty_table
 from patronage.models.linear import weight_table
 from patronage.models.logistic import fit_logistic, with_probability
@@ -29,6 +29,12 @@ def _split(spark: SparkSession, data_dir: str) -> Split:
     return Split.of(*read_sides(spark, data_dir))
 
 
+def _unscaled_split(spark: SparkSession, data_dir: str) -> Split:
+    train, test = read_sides(spark, data_dir)
+    unscaled = Standardizer.identity(model_inputs(train))
+    return Split(examples(train, unscaled), examples(test, unscaled), unscaled)
+
+
 def _per_customer(rows: DataFrame) -> DataFrame:
     return rows.drop("features").withColumnRenamed("label", "churn")
 
@@ -58,20 +64,20 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of the sparse linear model at each of 100 penalties."""
     train, _ = _training(spark, data_dir)
-    return penalty_table(spark, fit_lasso(TrainingSet.of(train)))
+    return penalty_table(spark, fit_lasso(Folded.of(train, stratified=False)))
 
 
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the sparse linear model at its tuned penalty, which show the inputs that it does without."""
     train, scaler = _training(spark, data_dir)
-    fit = fit_lasso(TrainingSet.of(train))
+    fit = fit_lasso(Folded.of(train, stratified=False))
     return weight_table(spark, fit and fit.model, scaler.columns).withColumn("selected", F.col("weight") != 0)
 
 
 def lasso_cv_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's score under the sparse linear model; no rows unless training holds both labels."""
     split = _split(spark, data_dir)
-    fit = fit_lasso(TrainingSet.of(split.train))
+    fit = fit_lasso(Folded.of(split.train, stratified=False))
     if fit is None:
         return spark.createDataFrame([], "customer_id long, churn int, penalty double, score double")
     return _per_customer(split.test.withColumns({"penalty": F.lit(fit.penalty), "score": fit.model.output()}))
@@ -103,13 +109,13 @@ SELECT *, (log_odds > 0)::INT AS prediction FROM odds"""
 def knn_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of a vote of 1 to 25 nearest customers."""
     train, _ = _training(spark, data_dir)
-    return knn.tune_knn(TrainingSet.of(train)).table(spark, "k")
+    return knn.tune_knn(Folded.of(train)).table(spark, "k")
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's churn by a vote of the tuned number of exact nearest training customers."""
     split = _split(spark, data_dir)
-    _, predictions = knn.predict_knn(TrainingSet.of(split.train), split.test)
+    _, predictions = knn.predict_knn(Folded.of(split.train), split.test)
     return _per_customer(predictions)
 
 
@@ -127,21 +133,20 @@ def approx_nearest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of a depth-3 churn tree on unscaled inputs, with training and test counts per node."""
-    train, test = read_sides(spark, data_dir)
-    unscaled = Standardizer.identity(model_inputs(train))
-    return trees.tree_rules(Split(examples(train, unscaled), examples(test, unscaled), unscaled))
+    return trees.tree_rules(_unscaled_split(spark, data_dir))
 
 
 def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of a churn tree at the depths 1 to 35."""
-    train, _ = _training(spark, data_dir)
-    return trees.tune_tree(TrainingSet.of(train)).table(spark, "max_depth")
+    customers = read_table(spark, data_dir, "train_customers")
+    train = examples(customers, Standardizer.identity(model_inputs(customers)))
+    return trees.tune_tree(Folded.of(train)).table(spark, "max_depth")
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's churn by a tree that is two levels deeper than the tuned depth."""
-    split = _split(spark, data_dir)
-    _, predictions = trees.predict_tree(TrainingSet.of(split.train), split.test)
+    split = _unscaled_split(spark, data_dir)
+    _, predictions = trees.predict_tree(Folded.of(split.train), split.test)
     return _per_customer(predictions)
 
 

@@ -1,10 +1,10 @@
 """CSV exports of the purchase log: reading their lines, and sorting them into good and bad."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from patronage.functions.csv_fields import is_given, split_fields, typed
+from patronage.functions import csv_fields
 from patronage.operators.joins import broadcast_if_small
 from patronage.sources.schemas import (
     EXPORT_HEADER,
@@ -19,7 +19,7 @@ from patronage.sources.scratch import materialize
 def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trusted CSV exports as a purchase log, with a ``txn_id`` that is unique within this read.
 
-    A wrong header or an unreadable value fails the read. Exports that may be damaged go through :func:`check_lines`.
+    A wrong header or an unreadable value fails the read. Exports that may be damaged go through :func:`accepted_rows`.
     """
     headed = [StructField(name, field.dataType) for name, field in zip(EXPORT_HEADER, PURCHASE_FIELDS, strict=True)]
     reader = spark.read.options(
@@ -51,46 +51,35 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).select(*EXPORT_LINES.names)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Give every export line a verdict and its typed purchase fields, without a shuffle. Works on streams too.
+def is_skipped() -> Column:
+    """Whether a line is its file's header or is empty, and so neither accepted nor rejected."""
+    return F.expr("line_no = 1 OR raw_line = ''")
 
-    ``status`` is ``skipped`` (the header or an empty line), ``accepted`` or ``rejected``. A rejected line has the first
-    ``reason`` that applies of ``quoting``, ``field_count`` and ``bad_value``; for the last, ``bad_column`` names the
-    leftmost invalid field.
-    """
-    require_columns(lines, EXPORT_LINES.names, "the export")
-    # Exploding a one-element array keeps the optimiser from copying the split into every filter on a field.
-    split = lines.select(*EXPORT_LINES.names, F.explode(F.array(split_fields(F.col("raw_line")))).alias("fields"))
-    texts = {name: F.get("fields", place) for place, name in enumerate(PURCHASE_COLUMNS)}
-    parsed = split.withColumns({field.name: typed(texts[field.name], field.dataType) for field in PURCHASE_FIELDS})
-
-    is_complete = F.size("fields") == len(PURCHASE_FIELDS)
-    invalid = [F.when(is_given(text) & F.isnull(name), name) for name, text in texts.items()]
-    reason = (
-        F.when(F.isnull("fields"), "quoting")
-        .when(~is_complete, "field_count")
-        .when(F.isnotnull("bad_column"), "bad_value")
-    )
-    status = (
-        F.when(F.expr("line_no = 1 OR raw_line = ''"), "skipped")
-        .when(F.isnull("reason"), "accepted")
-        .otherwise("rejected")
-    )
-    return (
-        parsed.withColumn("bad_column", F.when(is_complete, F.coalesce(*invalid)))
-        .withColumn("reason", reason)
-        .withColumn("status", status)
-        .drop("fields")
-    )
 
+def _records(lines: DataFrame, valid: bool) -> DataFrame:
+    records = require_columns(lines, EXPORT_LINES.names, "the export").where(~is_skipped())
+    return records.where(csv_fields.is_valid(F.col("raw_line"), PURCHASE_FIELDS) == valid)
 
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    """The purchases on the good lines."""
-    return checked.where("status = 'accepted'").select("line_id", *PURCHASE_COLUMNS)
 
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """The typed purchases on the good lines, each with its ``line_id`` and ``file_name``."""
+    fields = csv_fields.split_fields(F.col("raw_line")).alias("fields")
+    split = _records(lines, valid=True).select("line_id", "file_name", fields)
+    return split.select("line_id", "file_name", *csv_fields.typed_fields("fields", PURCHASE_FIELDS))
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The bad lines: where they are, why they are bad and what they say."""
-    return checked.where("status = 'rejected'").select(
-        "line_id", "file_name", "line_no", "reason", "bad_column", "raw_line"
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The bad lines: where they are, why they are bad and what they say.
+
+    The ``reason`` is the first that applies of ``quoting``, ``field_count`` and ``bad_value``. For the last,
+    ``bad_column`` names the leftmost invalid field.
+    """
+    line = F.col("raw_line")
+    reason = (
+        F.when(~csv_fields.is_well_quoted(line), "quoting")
+        .when(csv_fields.field_count(line) != len(PURCHASE_FIELDS), "field_count")
+        .otherwise("bad_value")
     )
+    bad_column = F.when(F.col("reason") == "bad_value", csv_fields.first_invalid(line, PURCHASE_FIELDS))
+    explained = _records(lines, valid=False).withColumn("reason", reason)
+    return explained.select("line_id", "file_name", "line_no", "reason", bad_column.alias("bad_column"), "raw_line")

@@ -1,6 +1,9 @@
 """Reading input tables, in batch or as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.sources.schemas import TABLES, require_columns
@@ -17,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name].names, name)
 
 
+def listing(spark: SparkSession, name: str, values: Sequence[str | int]) -> DataFrame:
+    """A short list as a one-column table, for results that must have a row per item even without data."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def stream_path(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(schema)

@@ -1,6 +1,6 @@
 """Loading CSV export lines as they arrive."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,34 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.numbers import total
 from patronage.session import run_together
-from patronage.sources.exports import accepted_rows, check_lines, rejected_lines
+from patronage.sources.exports import accepted_rows, is_skipped, rejected_lines
 from patronage.sources.storage import append_once, read_appended
 from patronage.streaming.runner import start
 
 
-def _counts_by_file(checked: DataFrame) -> DataFrame:
-    status = F.col("status")
-    counts = [F.count_if(status == name).alias(f"n_{name}") for name in ("skipped", "accepted", "rejected")]
-    sales = total(F.when(status == "accepted", F.col("total_amount")))
-    return checked.groupBy("file_name").agg(*counts, sales.alias("sales"))
+def load_lines(lines: DataFrame, batch: int, output: str) -> None:
+    """Append a numbered batch: good lines, typed, to ``purchases``, bad ones to ``quarantine``, and ``load_counts``.
 
-
-def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append good lines, typed, to ``<output>/purchases``, bad ones to ``quarantine`` and counts to ``load_counts``.
-
-    Each table takes a micro-batch once, so a batch that is replayed after a stop only completes what is missing.
+    Each table takes a batch once, so one that is replayed after a stop only completes what is missing.
     """
-    tables = {"purchases": accepted_rows, "quarantine": rejected_lines, "load_counts": _counts_by_file}
+    parts = {"purchases": accepted_rows(lines), "quarantine": rejected_lines(lines)}
+    writes = {name: partial(append_once, rows, f"{output}/{name}", batch) for name, rows in parts.items()}
+    stored = run_together(lines.sparkSession, writes)
 
-    def load(checked: DataFrame, batch: int) -> None:
-        checked.persist()
-        try:
-            writes = {name: partial(append_once, of(checked), f"{output}/{name}", batch) for name, of in tables.items()}
-            run_together(checked.sparkSession, writes)
-        finally:
-            checked.unpersist()
+    figures = [
+        lines.where(is_skipped()).selectExpr("file_name", "1 AS n_skipped"),
+        stored["purchases"].selectExpr("file_name", "1 AS n_accepted", "total_amount AS sales"),
+        stored["quarantine"].selectExpr("file_name", "1 AS n_rejected"),
+    ]
+    by_file = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures).groupBy("file_name")
+    counts = by_file.agg(*[total(name).alias(name) for name in ("n_skipped", "n_accepted", "n_rejected", "sales")])
+    append_once(counts, f"{output}/load_counts", batch)
 
-    return start(check_lines(lines).writeStream.foreachBatch(load), output, every)
+
+def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Load a stream of export lines into the tables under ``output``."""
+    return start(lines.writeStream.foreachBatch(partial(load_lines, output=output)), output, every)
 
 
 def load_report(spark: SparkSession, output: str) -> DataFrame:
