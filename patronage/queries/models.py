@@ -14,9 +14,9 @@ from patronage.models.search import APPROXIMATE
 from patronage.operators.scaling import Standardizer
 from patronage.plans import experiments
 from patronage.plans.scoring import train_and_score
-from patronage.queries.splits import STANDARD_SCALE_SQL, read_sides
+from patronage.queries.splits import STANDARD_SCALE_SQL
 from patronage.sources.scratch import new_run_folder
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_sides, read_table
 
 
 def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Standardizer]:

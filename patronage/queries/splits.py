@@ -8,7 +8,7 @@ from patronage.operators.cleaning import usable_purchases
 from patronage.operators.rollup import customer_totals
 from patronage.queries.shared_sql import half_even
 from patronage.sources.schemas import CUSTOMERS
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_sides, read_table
 
 _INPUTS = [name for name in CUSTOMERS.names if name not in ("customer_id", "churn", "first_ts", "last_ts")]
 
@@ -17,11 +17,6 @@ def _labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_totals(usable_purchases(read_table(spark, data_dir, "purchases"))).select("customer_id", "churn")
 
 
-def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training and the test customers."""
-    return read_table(spark, data_dir, "train_customers"), read_table(spark, data_dir, "test_customers")
-
-
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's customers, split at random but repeatably into 80% for training and 20% for testing."""
     return splits.with_holdout_side(_labelled_customers(spark, data_dir), "customer_id")

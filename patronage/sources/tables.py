@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name].names, name)
 
 
+def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the test customers of a data folder."""
+    return read_table(spark, data_dir, "train_customers"), read_table(spark, data_dir, "test_customers")
+
+
 def listing(spark: SparkSession, name: str, values: Sequence[str | int]) -> DataFrame:
     """A short list as a one-column table, for results that must have a row per item even without data."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
