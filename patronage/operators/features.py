@@ -12,7 +12,7 @@ from patronage.operators.cleaning import usable_purchases
 from patronage.operators.joins import with_table_stats
 from patronage.operators.mix import Mix
 from patronage.operators.ranking import first_rows
-from patronage.operators.rollup import customer_summaries, with_median_price
+from patronage.operators.rollup import customer_summaries
 from patronage.operators.scaling import min_max_scale
 from patronage.sources.schemas import CATEGORICALS, FLAGS, MEASURES, PURCHASE_KEY, require_columns
 from patronage.sources.scratch import materialize
@@ -94,8 +94,7 @@ def customer_features(purchases: DataFrame, spec: FeatureSpec = MODEL_FEATURES)
     require_columns(purchases, [*PURCHASE_KEY, *MEASURES, *FLAGS, *CATEGORICALS], "the purchase log")
     usable = usable_purchases(purchases)
     mixes = spec.mixes(usable)
-    summaries = customer_summaries(usable, spec.single_order_gap, mixes)
-    summaries = materialize(with_median_price(summaries, usable.withColumn("n_orders", F.lit(1))))
+    summaries = materialize(customer_summaries(usable, spec.single_order_gap, mixes, median=True))
 
     shares = [name for mix in mixes for name in mix.names]
     basics = [name for name in summaries.columns if name not in shares]

@@ -1,4 +1,8 @@
-"""Counts and shares of categorical values. Text is compared exactly, and any number of distinct values is fine."""
+"""Counts and shares of categorical values. Text is compared exactly, and any number of distinct values is fine.
+
+Every function takes a ``weight``: SQL for the number of rows that a row stands for. Several tables can thus be drawn
+from one scan, by first counting the combinations of their columns.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -7,14 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio, total
-from patronage.operators.distributions import count_values, stack_columns
+from patronage.operators.distributions import stack_columns
 from patronage.operators.ordering import with_running_totals
 from patronage.sources.scratch import materialize
 
 
-def value_shares(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
+def _count_values(df: DataFrame, columns: Sequence[str], weight: str, **conditions: Column) -> DataFrame:
+    """Per column and non-null value, as text, the rows that meet each condition; null where none does."""
+    counted = [F.when(holds, F.expr(weight)).alias(name) for name, holds in conditions.items()]
+    texts = df.select(*[F.col(name).cast("string") for name in columns], *counted)
+    values = stack_columns(texts, columns, list(conditions)).groupBy("column_name", "value")
+    return values.agg(*[F.sum(name).alias(name) for name in conditions])
+
+
+def value_shares(df: DataFrame, columns: Sequence[str], decimals: int = 2, weight: str = "1") -> DataFrame:
     """Each non-null value's count, percentage and ``place`` by descending count within its column."""
-    counts = count_values(df.select(*[F.col(name).cast("string") for name in columns]), columns)
+    counts = _count_values(df, columns, weight, n=F.lit(True))
     ranked = with_running_totals(counts, ["column_name"], [F.desc("n"), "value"], n="n", values="1")
     return ranked.select(
         *counts.columns,
@@ -23,17 +35,19 @@ def value_shares(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> Da
     )
 
 
-def shares_by_presence(df: DataFrame, columns: Sequence[str], of: str, decimals: int = 1) -> DataFrame:
+def shares_by_presence(
+    df: DataFrame, columns: Sequence[str], of: str, decimals: int = 1, weight: str = "1"
+) -> DataFrame:
     """Each value's count and percentage among the rows where ``of`` is missing, beside those where it is present."""
-    cells = stack_columns(df, columns, [of]).groupBy("column_name", "value")
-    counts = materialize(cells.agg(F.count_if(F.isnull(of)).alias("n_missing"), F.count(of).alias("n_present")))
+    counts = _count_values(df, columns, weight, n_missing=F.isnull(of), n_present=F.isnotnull(of))
+    counts = materialize(counts.fillna(0))
     cohorts = ["missing", "present"]
     totals = counts.groupBy("column_name").agg(*[total(f"n_{cohort}").alias(cohort) for cohort in cohorts])
     shares = [rounded_ratio(F.col(f"n_{c}") * 100, F.col(c), decimals).alias(f"pct_{c}") for c in cohorts]
     return counts.join(F.broadcast(totals), "column_name").select(*counts.columns, *shares)
 
 
-def pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pair_counts(df: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
     """For each two of ``columns``, the rows with each combination of non-null values."""
     names = ["column_a", "column_b", "value_a", "value_b"]
 
@@ -41,22 +55,18 @@ def pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         parts = [F.lit(first), F.lit(second), F.col(first), F.col(second)]
         return F.struct(*[part.alias(name) for part, name in zip(parts, names, strict=True)])
 
-    joint = df.groupBy(*columns).agg(F.count("*").alias("n"))
+    joint = df.groupBy(*columns).agg(F.expr(f"sum({weight}) AS n"))
     pairs = joint.select(F.inline(F.array(*[combination(*pair) for pair in combinations(columns, 2)])), "n")
     return pairs.dropna().groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def crosstabs(df: DataFrame, columns: Sequence[str], across: str, levels: Sequence[str]) -> DataFrame:
+def crosstabs(
+    df: DataFrame, columns: Sequence[str], across: str, levels: Sequence[str], weight: str = "1"
+) -> DataFrame:
     """Wide contingency tables of each of ``columns`` by ``across``.
 
     There is one count ``n_<level>`` per level, and ``n_other`` for the remaining ones. An empty cell is null.
     """
     level = F.col(across)
-    cells = {**{name: level == name for name in levels}, "other": ~level.isin(*levels)}
-    counts = [F.sum(F.when(holds, 1)).alias(f"n_{name}") for name, holds in cells.items()]
-    return stack_columns(df.where(level.isNotNull()), columns, [across]).groupBy("column_name", "value").agg(*counts)
-
-
-def label_points(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """The distinct points of each column plotted against a label, with the number of rows on each point."""
-    return count_values(df.where(F.isnotnull(label)), columns, [label]).select("column_name", "value", label, "n")
+    cells = {f"n_{name}": level == name for name in levels}
+    return _count_values(df.where(level.isNotNull()), columns, weight, **cells, n_other=~level.isin(*levels))

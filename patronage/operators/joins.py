@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import HEAVY_KEYS
 from patronage.sources.scratch import materialize
 
 # The most rows of a narrow table that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
-# A key is heavy if it holds more than one in this many rows, so there are always fewer heavy keys than this.
-HEAVY_KEYS = 10_000
-
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` and mark it for broadcast if a count shows that it is small; otherwise joins shuffle it."""
@@ -33,6 +31,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, size: str) -> Da
     per_key = materialize(per_key)
     n_keys, n_rows = per_key.agg(F.count("*"), F.sum(size)).first()
     is_small = n_keys <= BROADCAST_ROWS
+    # Fewer than HEAVY_KEYS keys can each hold more than that fraction of the rows.
     sent = per_key if is_small else per_key.where(F.col(size) > n_rows // HEAVY_KEYS)
 
     matched = rows.join(F.broadcast(sent), key, "left")

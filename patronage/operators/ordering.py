@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import split_off_heavy_keys
 from patronage.sources.scratch import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -68,13 +69,20 @@ def with_places(df: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return with_running_totals(df, by, order, _row="1").toDF(*df.columns, "place", "group_size")
 
 
-def with_previous(df: DataFrame, by: Sequence[str], value: str, tie_break: str) -> DataFrame:
-    """Order each group by a non-null ``value``, and add each row's ``place`` and the ``previous`` row's value."""
-    slices = _Slices(df, by, [value, tie_break])
+def with_previous(df: DataFrame, key: str, value: str, tie_break: str) -> DataFrame:
+    """Order each key's rows by a non-null ``value``, and add each row's ``place`` and the ``previous`` row's value.
+
+    This is for tables of many keys. Only the heavy ones are sliced; the rest need just a window and its one shuffle.
+    """
+    ordinary, heavy = split_off_heavy_keys(df, key)
+    in_order = f"OVER (PARTITION BY `{key}` ORDER BY `{value}`, `{tie_break}`)"
+    result = ordinary.selectExpr("*", f"bigint(row_number() {in_order}) AS place", f"lag(`{value}`) {in_order} AS previous")
+    if heavy is None:
+        return result
+
+    slices = _Slices(heavy, [key], [value, tie_break])
     earlier = slices.across(_EARLIER)
     rows = slices.with_carried(_rows_before=f"sum(count(*)) {earlier}", _value_before=f"max(max(`{value}`)) {earlier}")
-    return rows.select(
-        *df.columns,
-        F.expr(f"coalesce(_rows_before, 0L) + row_number() {slices.inside()} AS place"),
-        F.expr(f"coalesce(lag(`{value}`) {slices.inside()}, _value_before) AS previous"),
-    )
+    place = F.expr(f"coalesce(_rows_before, 0L) + row_number() {slices.inside()} AS place")
+    previous = F.expr(f"coalesce(lag(`{value}`) {slices.inside()}, _value_before) AS previous")
+    return result.unionByName(rows.select(*df.columns, place, previous))

@@ -52,6 +52,12 @@ def column_agreement(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return compared.select(F.inline("pairs")).toDF(*names).withColumn("redundant", F.expr("n_equal = n_rows AND n_rows > 0"))
 
 
+def key_sizes(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How many non-null keys have one row, two rows and so on. Only the key columns are read."""
+    keys = df.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    return keys.groupBy("n_rows").agg(F.count("*").alias("n_keys"))
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """The non-null keys with several rows. ``n_versions`` counts their distinct rows, so 1 means plain repeats."""
     content = [name for name in df.columns if name != row_id]

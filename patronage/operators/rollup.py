@@ -1,10 +1,10 @@
 """Rolling purchases up to one row per customer, when one customer may hold a large part of the log.
 
-No step brings a customer's raw purchases together:
+Ordinary customers take a single shuffle. The purchases of heavy ones, such as a shared guest account, are never brought
+together:
 
 * Sums, counts and extremes are *partials*, which merge in any order and so are combined before every shuffle.
 * Gaps between purchases on the same day are 0 whole days, so the mean gap needs only each day's first and last time.
-  A customer has at most one such row per calendar day.
 * The median price needs only a count per distinct price.
 
 All functions take usable purchases (see :func:`patronage.operators.cleaning.usable_purchases`).
@@ -12,7 +12,7 @@ All functions take usable purchases (see :func:`patronage.operators.cleaning.usa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
@@ -20,14 +20,15 @@ from patronage.functions.times import elapsed_days, months_crossed, weekend_flag
 from patronage.operators.mix import Mix
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import TASK_VALUES, interpolated_quantile, with_ranks
+from patronage.operators.skew import split_off_heavy_keys
 
 CUSTOMER = "customer_id"
 
+# The partials that merge by something other than their sum.
 _EXTREMES = {"first_ts": "min", "last_ts": "max", "is_male": "max", "churn": "min", "age": "min"}
 
 
-def partials(purchases: DataFrame, mixes: Sequence[Mix] = (), keep: Sequence[str] = ()) -> DataFrame:
-    """What each purchase contributes to its customer's figures, beside the columns in ``keep``."""
+def _contributions(mixes: Sequence[Mix] = ()) -> list[Column]:
     plain = [
         "1L AS n_orders",
         "total_amount AS spend",
@@ -42,7 +43,12 @@ def partials(purchases: DataFrame, mixes: Sequence[Mix] = (), keep: Sequence[str
         "customer_age AS age",
     ]
     mixed = [column for mix in mixes for column in mix.indicators()]
-    return purchases.select(CUSTOMER, *keep, *map(F.expr, plain), weekend_flag("purchase_ts").alias("n_weekend"), *mixed)
+    return [*map(F.expr, plain), weekend_flag("purchase_ts").alias("n_weekend"), *mixed]
+
+
+def partials(purchases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What each purchase contributes to its customer's figures, beside the columns in ``keep``."""
+    return purchases.select(CUSTOMER, *keep, *_contributions())
 
 
 def merge_partials(parts: DataFrame, *keys: str) -> DataFrame:
@@ -52,11 +58,12 @@ def merge_partials(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(CUSTOMER, *keys).agg(*merged)
 
 
-def finish_partials(merged: DataFrame, *more: Column) -> DataFrame:
+def finish_partials(merged: DataFrame, *more: Column | str) -> DataFrame:
     """Turn one row of partials per customer into totals, means and shares, followed by ``more`` columns."""
     figures = [
         "coalesce(spend, 0) AS total_spend",
         "try_divide(spend, n_amounts) AS mean_spend",
+        *(["median_price"] if "median_price" in merged.columns else []),
         "coalesce(quantity, 0) AS total_quantity",
         "try_divide(quantity, n_quantities) AS mean_quantity",
         "n_returns / n_orders AS return_rate",
@@ -72,21 +79,24 @@ def finish_partials(merged: DataFrame, *more: Column) -> DataFrame:
 
 
 def customer_totals(purchases: DataFrame) -> DataFrame:
-    """The figures that do not depend on the order of a customer's purchases, in a single shuffle."""
+    """The figures that need no order among a customer's purchases, and so no care for heavy customers."""
     return finish_partials(merge_partials(partials(purchases)))
 
 
 def customer_summaries(
-    purchases: DataFrame, single_order_gap: float | None = 0.0, mixes: Sequence[Mix] = ()
+    purchases: DataFrame, single_order_gap: float | None = 0.0, mixes: Sequence[Mix] = (), median: bool = False
 ) -> DataFrame:
-    """:func:`customer_totals` with ``mean_gap_days``, ``life_months`` and the shares of ``mixes``.
+    """:func:`customer_totals` with ``mean_gap_days``, ``life_months``, any ``mixes`` and, if asked, ``median_price``.
 
     Each gap between successive purchases is floored to whole days before the mean is taken and rounded half-even.
     A customer with one order has no gap and gets ``single_order_gap``.
     """
-    days = merge_partials(partials(purchases, mixes).withColumn("day", F.to_date("first_ts")), "day")
-    previous = F.lag("last_ts").over(Window.partitionBy(CUSTOMER).orderBy("day"))
-    merged = merge_partials(days.withColumn("gap_days", elapsed_days(previous, F.col("first_ts"))).drop("day"))
+    contributions = _contributions(mixes)
+    ordinary, heavy = split_off_heavy_keys(purchases, CUSTOMER)
+    merged = _merge_whole_histories(ordinary, contributions, median)
+    if heavy is not None:
+        merged = merged.unionByName(_merge_day_by_day(heavy, contributions, median))
+
     mean_gap = F.coalesce(rounded_ratio(F.zeroifnull("gap_days"), F.col("n_orders") - 1), F.lit(single_order_gap))
     return finish_partials(
         merged,
@@ -96,25 +106,46 @@ def customer_summaries(
     )
 
 
-def median_prices(prices: DataFrame) -> DataFrame:
-    """Each customer's exact ``median_price``, from rows of a ``product_price`` and the ``n_orders`` that paid it."""
+def _gap_days(start: str, end: str) -> Column:
+    """For rows that each span a time, the whole days since the end of the customer's previous row."""
+    previous_end = F.expr(f"lag({end}) OVER (PARTITION BY {CUSTOMER} ORDER BY {start})")
+    return elapsed_days(previous_end, F.col(start)).alias("gap_days")
+
+
+def _merge_whole_histories(purchases: DataFrame, contributions: list[Column], median: bool) -> DataFrame:
+    """Windows and the aggregation share one shuffle by customer."""
+    ordered = [_gap_days("purchase_ts", "purchase_ts")]
+    if median:
+        by_price = f"PARTITION BY {CUSTOMER} ORDER BY product_price NULLS LAST"
+        place = f"row_number() OVER ({by_price})"
+        n = f"count(product_price) OVER ({by_price} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        # The middle price counts whole, or the two middle ones half each, so that the sum is the median.
+        middle = f"IF({place} * 2L - {n} IN (0, 1, 2), product_price / (2 - {n} % 2), NULL)"
+        ordered.append(F.expr(f"{middle} AS median_price"))
+    windowed = purchases.select("*", *ordered)
+    return merge_partials(windowed.select(CUSTOMER, *windowed.columns[-len(ordered) :], *contributions))
+
+
+def _merge_day_by_day(purchases: DataFrame, contributions: list[Column], median: bool) -> DataFrame:
+    """A customer's window holds at most one row per calendar day, however many purchases there are."""
+    days = merge_partials(purchases.select(CUSTOMER, F.to_date("purchase_ts").alias("day"), *contributions), "day")
+    merged = merge_partials(days.select("*", _gap_days("first_ts", "last_ts")).drop("day"))
+    return with_median_price(merged, purchases.withColumn("n_orders", F.lit(1))) if median else merged
+
+
+def with_median_price(customers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add each customer's exact ``median_price``, from rows of a ``product_price`` and the ``n_orders`` that paid it."""
     priced = prices.where(F.isnotnull("product_price"))
     counts = priced.groupBy(CUSTOMER, F.col("product_price").alias("value")).agg(F.sum("n_orders").alias("n"))
     # A short price list bounds every customer's tally. With a long one, large customers are ranked in slices.
-    is_short = priced.agg(F.approx_count_distinct("product_price")).first()[0] <= TASK_VALUES
+    is_short = priced.agg(F.approx_count_distinct("product_price", rsd=0.15)).first()[0] <= TASK_VALUES
     ranked = with_ranks(counts, [CUSTOMER]) if is_short else with_running_totals(counts, [CUSTOMER], ["value"], n="n")
-    return ranked.groupBy(CUSTOMER).agg(interpolated_quantile(0.5).alias("median_price"))
-
-
-def with_median_price(customers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add :func:`median_prices` to a customer table, after ``mean_spend``."""
-    columns = customers.columns
-    columns.insert(columns.index("mean_spend") + 1, "median_price")
-    return customers.join(median_prices(prices), CUSTOMER, "left").select(*columns)
+    medians = ranked.groupBy(CUSTOMER).agg(interpolated_quantile(0.5).alias("median_price"))
+    return customers.join(medians, CUSTOMER, "left")
 
 
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Number each customer's purchases in time order, and give each the whole days since the one before."""
-    ordered = with_previous(purchases.select("txn_id", CUSTOMER, "purchase_ts"), [CUSTOMER], "purchase_ts", "txn_id")
+    ordered = with_previous(purchases.select("txn_id", CUSTOMER, "purchase_ts"), CUSTOMER, "purchase_ts", "txn_id")
     ordered = ordered.withColumnsRenamed({"place": "order_no", "previous": "previous_ts"})
     return ordered.withColumn("gap_days", elapsed_days(F.col("previous_ts"), F.col("purchase_ts")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronage.functions.times import epoch_seconds, month_label, month_start
@@ -12,17 +12,31 @@ from patronage.operators.quantiles import QUARTILES
 WHOLE_LOG = "all"
 
 
-def quartiles_by_month(purchases: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Quartiles per month and overall. Each is an actual value, at most ``rank_error * n`` ranks from the true one."""
-    values = stack_columns(purchases.withColumn("month", month_start("purchase_ts")), columns, ["month"])
-    # Asking for half the allowed error leaves room for merging the summaries of many tasks.
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), int(2 / rank_error))
-    periods = values.groupingSets([["column_name", "month"], ["column_name"]], "column_name", "month").agg(
-        F.grouping("month").alias("overall"), F.count("*").alias("n"), estimates.alias("estimates")
-    )
-    named = periods.withColumn("period", F.when(F.col("overall") == 1, WHOLE_LOG).otherwise(month_label("month")))
-    listed = named.where(F.isnotnull("period")).select("*", F.posexplode("estimates").alias("position", "estimate"))
-    return listed.select("period", "column_name", (F.col("position") + 1).alias("quartile"), "n", "estimate")
+def _by_month(purchases: DataFrame) -> GroupedData:
+    return purchases.groupBy(month_start("purchase_ts").alias("month"))
+
+
+def _each_period(*labels: Column) -> Column:
+    """The periods that a month counts in. Purchases without a time count only in the whole log."""
+    return F.explode(F.array_compact(F.array(*labels, F.lit(WHOLE_LOG))))
+
+
+def quartiles_by_month(purchases: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
+    """Quartiles of whole-numbered columns per month and overall. Each estimate is one of the values.
+
+    KLL sketches are built per month and merged for the whole log. The default size keeps an estimate within 0.04% of
+    the ranks of the true quartile at 99% confidence, and within 0.1% for all practical purposes.
+    """
+    sketches = [
+        F.expr(f"struct(count(`{name}`) AS n, kll_sketch_agg_bigint(`{name}`, {sketch_size}) AS sketch) AS `{name}`")
+        for name in columns
+    ]
+    months = stack_columns(_by_month(purchases).agg(*sketches), columns, ["month"]).where("value.n > 0")
+    periods = months.withColumn("period", _each_period(month_label("month"))).groupBy("period", "column_name")
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("value.sketch"), F.lit(list(QUARTILES.values())))
+    merged = periods.agg(F.sum("value.n").alias("n"), estimates.alias("estimates"))
+    listed = merged.select("*", F.posexplode("estimates").alias("position", "estimate"))
+    return listed.selectExpr("period", "column_name", "position + 1 AS quartile", "n", "estimate")
 
 
 def distinct_by_period(purchases: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -32,11 +46,10 @@ def distinct_by_period(purchases: DataFrame, precision_bits: int = 15) -> DataFr
     standard error of 0.6%.
     """
     counted = {"customers": F.col("customer_id"), "times": epoch_seconds("purchase_ts")}
-    months = purchases.groupBy(month_start("purchase_ts").alias("month")).agg(
+    months = _by_month(purchases).agg(
         F.count("*").alias("n_rows"),
         *[F.hll_sketch_agg(value, precision_bits).alias(name) for name, value in counted.items()],
     )
-    periods = F.array_compact(F.array(month_label("month"), F.date_format("month", "yyyy"), F.lit(WHOLE_LOG)))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    spread = months.withColumn("period", F.explode(periods))
+    spread = months.withColumn("period", _each_period(month_label("month"), F.date_format("month", "yyyy")))
     return spread.groupBy("period").agg(F.sum("n_rows").alias("n_rows"), *estimates)

@@ -1,12 +1,13 @@
-"""Sales over the calendar. Each table takes one scan of the log, and periods without purchases are not filled in."""
+"""Sales over the calendar. Periods without purchases are not filled in.
 
-from collections.abc import Sequence
+Trends are computed from :func:`sales_facts`, whose figures all add up. A single trend reads the facts straight from the
+log; several trends can share one scan by reading them :func:`condensed`.
+"""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import times
-from patronage.functions.numbers import total
 from patronage.operators.joins import with_table_stats
 from patronage.operators.scaling import min_max_scale
 from patronage.sources.scratch import materialize
@@ -14,6 +15,17 @@ from patronage.sources.scratch import materialize
 TIME = "purchase_ts"
 MILLION = 1_000_000
 
+_FIGURES = {
+    "n_purchases": "1",
+    "sales": "coalesce(total_amount, 0)",
+    "n_amounts": "int(total_amount IS NOT NULL)",
+    "n_returns": "int(returned <=> 1)",
+    "n_missing": "int(returned IS NULL)",
+    "sales_missing": "IF(returned IS NULL, coalesce(total_amount, 0), 0)",
+    "n_churned": "int(churn <=> 1)",
+    "n_labelled": "int(churn IS NOT NULL)",
+}
+
 
 def with_calendar_columns(purchases: DataFrame) -> DataFrame:
     """Add the calendar fields that trends are grouped by."""
@@ -33,87 +45,87 @@ def with_calendar_columns(purchases: DataFrame) -> DataFrame:
     )
 
 
-def by_period(purchases: DataFrame, *segments: str, **periods: Column) -> GroupedData:
-    """The purchases that have a time, grouped by named calendar expressions and segment columns."""
-    named = [period.alias(name) for name, period in periods.items()]
-    return purchases.where(F.isnotnull(TIME)).groupBy(*named, *segments)
+def sales_facts(purchases: DataFrame, *segments: str) -> DataFrame:
+    """The purchases that have a time, as their month, weekday, hour, ``segments`` and additive figures."""
+    periods = {"month": times.month_start(TIME), "weekday": times.iso_weekday(TIME), "hour": F.hour(TIME)}
+    figures = [f"{sql} AS {name}" for name, sql in _FIGURES.items()]
+    return purchases.where(F.isnotnull(TIME)).withColumns(periods).selectExpr(*periods, *segments, *figures)
 
 
-def sales() -> Column:
-    """The amounts charged, refunds included, as the aggregate ``sales``."""
-    return total("total_amount").alias("sales")
+def totals_by(facts: DataFrame, *keys: str) -> DataFrame:
+    """The facts' figures summed per key. Spark leaves out the sums that nothing goes on to use."""
+    return facts.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in _FIGURES])
 
 
-def _with_millions(df: DataFrame) -> DataFrame:
-    return df.withColumn("sales_millions", F.col("sales") / MILLION)
+def condensed(facts: DataFrame) -> DataFrame:
+    """The same facts, summed per month, weekday, hour and segment, and kept for several trends to read."""
+    return materialize(totals_by(facts, *[name for name in facts.columns if name not in _FIGURES]))
 
 
-def by_complete_month(purchases: DataFrame, *figures: Column, segments: Sequence[str] = ()) -> DataFrame:
-    """Aggregates per ``month`` and segment, without the log's last month, which is unfinished and would look weak."""
-    months = materialize(by_period(purchases, *segments, month=times.month_start(TIME)).agg(*figures))
+def _complete_months(facts: DataFrame, *figures: str, segments: tuple[str, ...] = ()) -> DataFrame:
+    """Figures per month and segment, without the log's last month, which is unfinished and would look weak."""
+    months = materialize(totals_by(facts, "month", *segments).selectExpr("month", *segments, *figures))
     complete = with_table_stats(months, unfinished=F.max("month")).where("month < unfinished")
     return complete.drop("unfinished").withColumn("month", times.month_label("month"))
 
 
-def monthly_sales(purchases: DataFrame) -> DataFrame:
+_SALES_MILLIONS = f"sales / {MILLION} AS sales_millions"
+
+
+def monthly_sales(facts: DataFrame) -> DataFrame:
     """Sales per complete month."""
-    return _with_millions(by_complete_month(purchases, sales()))
+    return _complete_months(facts, "sales", _SALES_MILLIONS)
 
 
-def monthly_sales_by(purchases: DataFrame, segment: str) -> DataFrame:
+def monthly_sales_by(facts: DataFrame, segment: str) -> DataFrame:
     """Sales, mean amount and returns per complete month and non-null segment."""
-    figures = [sales(), F.avg("total_amount").alias("mean_amount"), F.expr("count_if(returned = 1) AS n_returns")]
-    return by_complete_month(purchases, *figures, segments=[segment]).where(F.isnotnull(segment))
+    figures = ["sales", "try_divide(sales, n_amounts) AS mean_amount", "n_returns"]
+    return _complete_months(facts, *figures, segments=(segment,)).where(F.isnotnull(segment))
 
 
-def monthly_sales_by_presence(purchases: DataFrame, of: str) -> DataFrame:
-    """Per complete month, the purchases and sales where ``of`` is missing beside those where it is present."""
-    cohorts = {"missing": F.isnull(of), "present": F.isnotnull(of)}
-    counts = [F.count_if(holds).alias(f"n_{name}") for name, holds in cohorts.items()]
-    sums = [total(F.when(holds, F.col("total_amount"))).alias(f"sales_{name}") for name, holds in cohorts.items()]
-    return by_complete_month(purchases, *counts, *sums)
+def monthly_sales_by_return_cohort(facts: DataFrame) -> DataFrame:
+    """Per complete month, the purchases and sales without a return flag beside those with one."""
+    counts = ["n_missing", "n_purchases - n_missing AS n_present"]
+    return _complete_months(facts, *counts, "sales_missing", "sales - sales_missing AS sales_present")
 
 
-def monthly_sales_and_churn(purchases: DataFrame) -> DataFrame:
+def monthly_sales_and_churn(facts: DataFrame) -> DataFrame:
     """Monthly sales and the churn rate of the month's purchases, each also scaled to [0, 1] to share an axis."""
-    months = by_complete_month(purchases, sales(), F.avg("churn").alias("churn_rate"))
+    months = _complete_months(facts, "sales", "try_divide(n_churned, n_labelled) AS churn_rate")
     return min_max_scale(months, sales_scaled="sales", churn_scaled="churn_rate")
 
 
-def year_weekday_sales(purchases: DataFrame) -> DataFrame:
+def year_weekday_sales(facts: DataFrame) -> DataFrame:
     """Sales per calendar year and day of the week."""
-    days = by_period(purchases, year=F.year(TIME), weekday=times.iso_weekday(TIME)).agg(sales())
-    return _with_millions(days.select(times.hyphenated(F.col("year"), F.col("weekday")).alias("year_weekday"), "*"))
+    days = totals_by(facts.withColumn("year", F.year("month")), "year", "weekday")
+    days = days.withColumn("year_weekday", times.hyphenated(F.col("year"), F.col("weekday")))
+    return days.selectExpr("year_weekday", "year", "weekday", "sales", _SALES_MILLIONS)
 
 
-def hourly_sales(purchases: DataFrame) -> DataFrame:
+def hourly_sales(facts: DataFrame) -> DataFrame:
     """Purchases and sales per hour of the day."""
-    return _with_millions(by_period(purchases, hour=F.hour(TIME)).agg(F.count("*").alias("n_purchases"), sales()))
-
-
-def _weekday_segments(purchases: DataFrame, segment: str) -> DataFrame:
-    return by_period(purchases, segment, weekday=times.iso_weekday(TIME)).agg(F.count("*").alias("n"), sales())
+    return totals_by(facts, "hour").selectExpr("hour", "n_purchases", "sales", _SALES_MILLIONS)
 
 
-def weekday_sales_by(purchases: DataFrame, segment: str) -> DataFrame:
+def weekday_sales_by(facts: DataFrame, segment: str) -> DataFrame:
     """Sales per weekday and non-null segment, beside all purchases of that weekday.
 
     A weekday without any known segment keeps one row, with neither a segment nor sales.
     """
-    parts = materialize(_weekday_segments(purchases, segment))
-    days = parts.groupBy("weekday").agg(F.sum("n").alias("day_purchases"), F.count(segment).alias("n_segments"))
+    parts = materialize(totals_by(facts, "weekday", segment).select("weekday", segment, "n_purchases", "sales"))
+    days = parts.groupBy("weekday").agg(F.sum("n_purchases").alias("day_purchases"), F.count(segment).alias("n_known"))
     is_known = F.isnotnull(segment)
-    shown = parts.join(F.broadcast(days), "weekday").where(is_known | (F.col("n_segments") == 0))
+    shown = parts.join(F.broadcast(days), "weekday").where(is_known | (F.col("n_known") == 0))
     millions = F.when(is_known, F.col("sales") / MILLION)
     return shown.select("weekday", segment, millions.alias("sales_millions"), "day_purchases")
 
 
-def weekday_segment_mean(purchases: DataFrame, segment: str) -> DataFrame:
+def weekday_segment_mean(facts: DataFrame, segment: str) -> DataFrame:
     """Purchases per weekday, and the unweighted mean of its known segments' sales."""
     mean_sales = F.avg(F.when(F.isnotnull(segment), F.col("sales")))
-    days = _weekday_segments(purchases, segment).groupBy("weekday")
+    days = totals_by(facts, "weekday", segment).groupBy("weekday")
     return days.agg(
-        F.sum("n").alias("n_purchases"),
+        F.sum("n_purchases").alias("n_purchases"),
         F.count(segment).alias(f"n_{segment}s"),
         (mean_sales / MILLION).alias("mean_sales_millions"),
     )

@@ -88,8 +88,9 @@ def _summarize(purchases: DataFrame) -> DataFrame:
 def _keep_new_messages(feed: DataFrame, table: str) -> None:
     """Store the messages that were not seen before, since later refreshes must still honour these corrections."""
     number = next_number(feed.sparkSession, table)
-    new = feed.where(_has_key())
+    new = latest_messages(feed)
     if number:
-        new = materialize(new.join(read_appended(feed.sparkSession, table), "feed_id", "left_anti"))
+        new = new.join(read_appended(feed.sparkSession, table), "feed_id", "left_anti")
+    new = materialize(new)
     if not new.isEmpty():
         append_once(new, table, number)

@@ -1,6 +1,8 @@
 """The exploratory profile of the raw purchase log."""
 
-from functools import reduce
+from collections import ChainMap
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from patronage.operators.cleaning import as_numbers, with_return_cohort
 from patronage.operators.correlation import correlation_matrix
 from patronage.operators.features import PAYMENT_METHODS
 from patronage.operators.ranking import first_rows
+from patronage.session import run_together
 from patronage.sources.schemas import CATEGORICALS, FLAGS, MEASURES, PURCHASE_KEY, PURCHASES, require_columns
-from patronage.sources.storage import publish, publish_all
+from patronage.sources.scratch import materialize
+from patronage.sources.storage import Builders, publish, publish_all
 
 NUMERIC = [*MEASURES, *FLAGS]
 DESCRIBED = [*NUMERIC, "purchase_ts"]
@@ -20,8 +24,9 @@ DESCRIBED = [*NUMERIC, "purchase_ts"]
 # The columns that are checked for being copies of each other.
 COMPARED = sorted([*NUMERIC, "age"])
 
-# The columns whose distributions are compared between purchases with and without a return flag.
+# The columns that are compared between purchases with and without a return flag, and between churners and stayers.
 BY_COHORT = [*MEASURES, "churn"]
+BY_CHURN = [*MEASURES, "returned"]
 
 
 def previews(purchases: DataFrame) -> DataFrame:
@@ -38,56 +43,82 @@ def previews(purchases: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def payment_crosstabs(purchases: DataFrame) -> DataFrame:
+def payment_crosstabs(purchases: DataFrame, weight: str = "1") -> DataFrame:
     """Purchases per payment method, by product category and by gender."""
-    return frequencies.crosstabs(purchases, ["product_category", "gender"], "payment_method", PAYMENT_METHODS)
+    return frequencies.crosstabs(purchases, ["product_category", "gender"], "payment_method", PAYMENT_METHODS, weight)
 
 
-def churn_points(purchases: DataFrame) -> DataFrame:
-    """The weighted points of every other numeric column against churn."""
-    return frequencies.label_points(as_numbers(purchases), [*MEASURES, "returned"], "churn")
+def profile_purchases(purchases: DataFrame, output: str) -> DataFrame:
+    """Publish the profile's tables under ``output``, and return the one-row ``headline`` that is drawn from them.
+
+    The log is first condensed three ways, by value, by category and by calendar, and most tables read only those.
+    """
+    spark = purchases.sparkSession
+    numbers = as_numbers(require_columns(purchases, PURCHASES.names, "the purchase log"))
+    sections = {
+        "distributions": lambda: _distribution_tables(numbers),
+        "categories": lambda: _category_tables(numbers),
+        "trends": lambda: _trend_tables(purchases),
+        "columns": lambda: _column_tables(purchases),
+    }
 
+    def publish_section(name: str) -> dict[str, DataFrame]:
+        return publish_all(spark, output, sections[name]())
 
-def profile_purchases(purchases: DataFrame, output: str) -> DataFrame:
-    """Publish the profile's tables under ``output``, and return the one-row ``headline`` that is drawn from them."""
-    require_columns(purchases, PURCHASES.names, "the purchase log")
-    # One scan feeds all distribution tables.
-    by_cohort = distributions.tally(with_return_cohort(as_numbers(purchases)), DESCRIBED, ["cohort"])
-    overall = by_cohort.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-
-    def of(counts: DataFrame, columns: list[str]) -> DataFrame:
-        return counts.where(F.col("column_name").isin(columns))
-
-    tables = publish_all(
-        purchases.sparkSession,
-        output,
-        {
-            "summary": lambda: distributions.describe(overall, DESCRIBED),
-            "column_profile": lambda: quality.column_profile(purchases),
-            "column_agreement": lambda: quality.column_agreement(purchases, COMPARED),
-            "duplicate_events": lambda: quality.duplicate_keys(purchases, PURCHASE_KEY, "txn_id"),
-            "value_shares": lambda: frequencies.value_shares(as_numbers(purchases), [*CATEGORICALS, *FLAGS]),
-            "category_pair_counts": lambda: frequencies.pair_counts(purchases, CATEGORICALS),
-            "payment_crosstabs": lambda: payment_crosstabs(purchases),
-            "box_stats": lambda: distributions.box_stats(of(overall, MEASURES)),
-            "histograms": lambda: distributions.histogram(of(overall, NUMERIC)),
-            "density_curves": lambda: distributions.density_curves(of(overall, NUMERIC)),
-            "monthly_sales": lambda: trends.monthly_sales(purchases),
-            "monthly_sales_by_gender": lambda: trends.monthly_sales_by(purchases, "gender"),
-            "year_weekday_sales": lambda: trends.year_weekday_sales(purchases),
-            "weekday_sales_by_gender": lambda: trends.weekday_sales_by(purchases, "gender"),
-            "hourly_sales": lambda: trends.hourly_sales(purchases),
-            "missing_returns_histograms": lambda: distributions.histogram(of(by_cohort, BY_COHORT)),
-            "missing_returns_shares": lambda: frequencies.shares_by_presence(purchases, CATEGORICALS, "returned"),
-            "missing_returns_monthly_sales": lambda: trends.monthly_sales_by_presence(purchases, "returned"),
-            "correlations": lambda: correlation_matrix(purchases, NUMERIC),
-            "feature_label_points": lambda: churn_points(purchases),
-        },
-    )
-    return publish(_headline(tables), f"{output}/headline")
+    published = run_together(spark, {name: partial(publish_section, name) for name in sections})
+    return publish(_headline(ChainMap(*published.values())), f"{output}/headline")
+
+
+def _distribution_tables(numbers: DataFrame) -> Builders:
+    counts = distributions.tally(with_return_cohort(numbers).withColumn("label", F.col("churn")), DESCRIBED, ["cohort", "label"])
+
+    def of(columns: list[str], *by: str) -> DataFrame:
+        wanted = counts.where(F.col("column_name").isin(columns))
+        return wanted.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
+
+    overall, by_cohort = materialize(of(NUMERIC)), materialize(of(BY_COHORT, "cohort"))
+    return {
+        "summary": lambda: distributions.describe(counts.drop("cohort", "label"), DESCRIBED),
+        "box_stats": lambda: distributions.box_stats(overall.where(F.col("column_name").isin(MEASURES))),
+        "histograms": lambda: distributions.histogram(overall),
+        "density_curves": lambda: distributions.density_curves(overall),
+        "missing_returns_histograms": lambda: distributions.histogram(by_cohort),
+        "feature_label_points": lambda: of(BY_CHURN, "label").dropna().selectExpr("column_name", "value", "label AS churn", "n"),
+    }
+
+
+def _category_tables(numbers: DataFrame) -> Builders:
+    joint = materialize(numbers.groupBy(*CATEGORICALS, *FLAGS).count())
+    return {
+        "value_shares": lambda: frequencies.value_shares(joint, [*CATEGORICALS, *FLAGS], weight="count"),
+        "category_pair_counts": lambda: frequencies.pair_counts(joint, CATEGORICALS, weight="count"),
+        "payment_crosstabs": lambda: payment_crosstabs(joint, weight="count"),
+        "missing_returns_shares": lambda: frequencies.shares_by_presence(joint, CATEGORICALS, "returned", weight="count"),
+    }
+
+
+def _trend_tables(purchases: DataFrame) -> Builders:
+    facts = trends.condensed(trends.sales_facts(purchases, "gender"))
+    return {
+        "monthly_sales": lambda: trends.monthly_sales(facts),
+        "monthly_sales_by_gender": lambda: trends.monthly_sales_by(facts, "gender"),
+        "missing_returns_monthly_sales": lambda: trends.monthly_sales_by_return_cohort(facts),
+        "year_weekday_sales": lambda: trends.year_weekday_sales(facts),
+        "weekday_sales_by_gender": lambda: trends.weekday_sales_by(facts, "gender"),
+        "hourly_sales": lambda: trends.hourly_sales(facts),
+    }
+
+
+def _column_tables(purchases: DataFrame) -> Builders:
+    return {
+        "column_profile": lambda: quality.column_profile(purchases),
+        "column_agreement": lambda: quality.column_agreement(purchases, COMPARED),
+        "rows_per_event": lambda: quality.key_sizes(purchases, PURCHASE_KEY),
+        "correlations": lambda: correlation_matrix(purchases, NUMERIC),
+    }
 
 
-def _headline(tables: dict[str, DataFrame]) -> DataFrame:
+def _headline(tables: Mapping[str, DataFrame]) -> DataFrame:
     def of_column(name: str, figure: Column) -> Column:
         return F.when(F.col("column_name") == name, figure)
 
@@ -104,13 +135,14 @@ def _headline(tables: dict[str, DataFrame]) -> DataFrame:
         F.max(of_column("returned", F.col("null_pct"))).alias("missing_returns_pct"),
     )
     ages = tables["column_agreement"].where("column_a = 'age' AND column_b = 'customer_age'")
+    repeated = tables["rows_per_event"].where("n_rows > 1")
     return profile.select(
         "n_rows",
         "n_columns",
         ages.select("n_equal").scalar().alias("n_age_equal"),
         "n_customers",
         "n_times",
-        tables["duplicate_events"].agg(total("n_rows")).scalar().alias("n_duplicate_event_rows"),
+        repeated.agg(total(F.col("n_rows") * F.col("n_keys"))).scalar().alias("n_duplicate_event_rows"),
         "missing_returns_pct",
         percent_set("returned").alias("returned_pct"),
         percent_set("churn").alias("churn_pct"),

@@ -62,8 +62,7 @@ FROM {_EXPLORED_CUSTOMERS}"""
 
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals, means and median price: the features that do not depend on other customers."""
-    purchases = _usable(spark, data_dir)
-    return rollup.with_median_price(rollup.customer_totals(purchases), rollup.partials(purchases, keep=["product_price"]))
+    return rollup.customer_summaries(_usable(spark, data_dir), median=True).drop("mean_gap_days", "life_months")
 
 
 CUSTOMER_ROLLUP_SQL = f"""

@@ -7,7 +7,7 @@ from patronage.operators.cleaning import as_numbers, with_return_cohort
 from patronage.operators.correlation import correlation_matrix
 from patronage.operators.distributions import tally
 from patronage.plans.customer_report import TIMES, measured_features, with_times_as_seconds
-from patronage.plans.purchase_report import BY_COHORT, DESCRIBED, NUMERIC, churn_points
+from patronage.plans.purchase_report import BY_CHURN, BY_COHORT, DESCRIBED, NUMERIC
 from patronage.queries.shared_sql import box_stats_of, cells, correlation_matrix_of, density_of, histogram_of
 from patronage.sources.schemas import CUSTOMERS, MEASURES, numeric_columns
 from patronage.sources.tables import read_table
@@ -85,12 +85,13 @@ def approx_purchase_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each numeric column plotted against churn, with their weights."""
-    return churn_points(read_table(spark, data_dir, "purchases"))
+    labelled = _numbers(spark, data_dir).dropna(subset="churn")
+    return distributions.count_values(labelled, BY_CHURN, ["churn"]).select("column_name", "value", "churn", "n")
 
 
 FEATURE_LABEL_POINTS_SQL = f"""
 SELECT column_name, value, churn, count(*) AS n
-FROM ({cells("purchases", [*MEASURES, "returned"], "BIGINT", "churn")}) WHERE churn IS NOT NULL GROUP BY ALL"""
+FROM ({cells("purchases", BY_CHURN, "BIGINT", "churn")}) WHERE churn IS NOT NULL GROUP BY ALL"""
 
 
 def purchase_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,15 +71,14 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the sparse linear model at its tuned penalty, which show the inputs that it does without."""
     train, scaler = _training(spark, data_dir)
     fit = fit_lasso(Folded.of(train, stratified=False))
-    return weight_table(spark, fit and fit.model, scaler.columns).withColumn("selected", F.col("weight") != 0)
+    weights = weight_table(spark, fit.model if fit.penalties else None, scaler.columns)
+    return weights.withColumn("selected", F.col("weight") != 0)
 
 
 def lasso_cv_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test customer's score under the sparse linear model; no rows unless training holds both labels."""
+    """Every test customer's score under the sparse linear model at its cross-validated penalty."""
     split = _split(spark, data_dir)
     fit = fit_lasso(Folded.of(split.train, stratified=False))
-    if fit is None:
-        return spark.createDataFrame([], "customer_id long, churn int, penalty double, score double")
     return _per_customer(split.test.withColumns({"penalty": F.lit(fit.penalty), "score": fit.model.output()}))
 
 

@@ -51,7 +51,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message of the feed once, and return the data quality of every delivery."""
     output = new_run_folder(spark, "feed-stream")
     feed.start_feed(stream_table(spark, data_dir, "purchase_feed"), output).awaitTermination()
-    return feed.delivery_quality(feed.stored_messages(spark, output))
+    return feed.delivery_quality(spark, output)
 
 
 STREAM_FEED_QUALITY_SQL = """

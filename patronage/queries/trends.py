@@ -13,6 +13,10 @@ SELECT *, strftime(purchase_ts, '%Y-%m') AS month
 FROM purchases WHERE purchase_ts < (SELECT date_trunc('month', max(purchase_ts)) FROM purchases))"""
 
 
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.sales_facts(read_table(spark, data_dir, "purchases"), "gender")
+
+
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fields of every purchase."""
     purchases = read_table(spark, data_dir, "purchases").select("txn_id", "purchase_ts")
@@ -29,7 +33,7 @@ FROM purchases"""
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per complete month."""
-    return trends.monthly_sales(read_table(spark, data_dir, "purchases"))
+    return trends.monthly_sales(_facts(spark, data_dir))
 
 
 MONTHLY_SALES_SQL = f"""
@@ -38,7 +42,7 @@ SELECT month, {_SALES} AS sales, sales / 1e6 AS sales_millions FROM {_COMPLETE_M
 
 def monthly_sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, mean amount and returns per complete month and gender."""
-    return trends.monthly_sales_by(read_table(spark, data_dir, "purchases"), "gender")
+    return trends.monthly_sales_by(_facts(spark, data_dir), "gender")
 
 
 MONTHLY_SALES_BY_GENDER_SQL = f"""
@@ -48,7 +52,7 @@ FROM {_COMPLETE_MONTHS} WHERE gender IS NOT NULL GROUP BY month, gender"""
 
 def missing_returns_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of purchases without a return flag beside the rest."""
-    return trends.monthly_sales_by_presence(read_table(spark, data_dir, "purchases"), "returned")
+    return trends.monthly_sales_by_return_cohort(_facts(spark, data_dir))
 
 
 MISSING_RETURNS_MONTHLY_SALES_SQL = f"""
@@ -60,7 +64,7 @@ FROM {_COMPLETE_MONTHS} GROUP BY month"""
 
 def rescaled_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales and monthly churn on one scale."""
-    return trends.monthly_sales_and_churn(read_table(spark, data_dir, "purchases"))
+    return trends.monthly_sales_and_churn(_facts(spark, data_dir))
 
 
 RESCALED_MONTHLY_SERIES_SQL = f"""
@@ -70,7 +74,7 @@ FROM (SELECT month, {_SALES} AS sales, avg(churn) AS churn_rate FROM {_COMPLETE_
 
 def year_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per year and day of the week."""
-    return trends.year_weekday_sales(read_table(spark, data_dir, "purchases"))
+    return trends.year_weekday_sales(_facts(spark, data_dir))
 
 
 YEAR_WEEKDAY_SALES_SQL = f"""
@@ -80,7 +84,7 @@ FROM (SELECT year(purchase_ts)::INT AS year, weekday, {_SALES} AS sales FROM {_T
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales per hour of the day."""
-    return trends.hourly_sales(read_table(spark, data_dir, "purchases"))
+    return trends.hourly_sales(_facts(spark, data_dir))
 
 
 HOURLY_SALES_SQL = f"""
@@ -90,7 +94,7 @@ FROM {_TIMED} GROUP BY 1"""
 
 def weekday_sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per weekday and gender, beside the whole day's purchase count."""
-    return trends.weekday_sales_by(read_table(spark, data_dir, "purchases"), "gender")
+    return trends.weekday_sales_by(_facts(spark, data_dir), "gender")
 
 
 WEEKDAY_SALES_BY_GENDER_SQL = f"""
@@ -102,7 +106,7 @@ USING (weekday)"""
 
 def weekday_segment_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per weekday, with the mean of that day's sales by gender."""
-    return trends.weekday_segment_mean(read_table(spark, data_dir, "purchases"), "gender")
+    return trends.weekday_segment_mean(_facts(spark, data_dir), "gender")
 
 
 WEEKDAY_SEGMENT_MEAN_SQL = f"""

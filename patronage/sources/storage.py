@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from patronage.session import run_together
 
+# Table names, and the functions that compute those tables.
+Builders = Mapping[str, Callable[[], DataFrame]]
+
 _NUMBERED = re.compile(r"/v(-?\d+)-[0-9a-f]{8}$")
 
 
@@ -60,9 +63,7 @@ def publish(df: DataFrame, table: str, partition_by: str | None = None) -> DataF
     return stored.select(*df.columns) if partition_by else stored
 
 
-def publish_all(
-    spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
+def publish_all(spark: SparkSession, folder: str, builders: Builders) -> dict[str, DataFrame]:
     """Build and publish independent tables side by side, each as ``<folder>/<name>``."""
 
     def build_and_publish(name: str) -> DataFrame:

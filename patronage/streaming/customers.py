@@ -35,8 +35,8 @@ def apply_purchases(purchases: DataFrame, batch: int, output: str) -> None:
         known = state.read().join(broadcast_if_small(current.select(CUSTOMER).distinct()), CUSTOMER, "left_semi")
         current = materialize(merge_partials(known.unionByName(current), "price"))
 
-    totals = finish_partials(merge_partials(current.drop("price")))
-    _customers(spark, output).upsert(with_median_price(totals, current.select(CUSTOMER, "price.*", "n_orders")), batch)
+    merged = with_median_price(merge_partials(current.drop("price")), current.select(CUSTOMER, "price.*", "n_orders"))
+    _customers(spark, output).upsert(finish_partials(merged), batch)
     # The partials are written last, so a replay after a stop starts from the same state as the first attempt.
     state.upsert(current, batch)
 

@@ -3,14 +3,13 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.numbers import total
 from patronage.session import run_together
 from patronage.sources.exports import accepted_rows, is_skipped, rejected_lines
-from patronage.sources.storage import append_once, read_appended
-from patronage.streaming.runner import start
+from patronage.sources.storage import append_once
+from patronage.streaming.runner import start, summed_counts
 
 
 def load_lines(lines: DataFrame, batch: int, output: str) -> None:
@@ -39,5 +38,4 @@ def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> Str
 
 def load_report(spark: SparkSession, output: str) -> DataFrame:
     """Per file, the lines skipped, accepted and rejected so far, and the accepted sales."""
-    counts = read_appended(spark, f"{output}/load_counts")
-    return counts.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    return summed_counts(spark, f"{output}/load_counts", "file_name")

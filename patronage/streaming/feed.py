@@ -1,34 +1,51 @@
-"""Removing redelivered messages from the purchase feed, and watching the quality of its deliveries."""
+"""Removing redelivered messages from the purchase feed, and watching the quality of its deliveries.
+
+A message may come again at any time, so no watermark could bound the state of a streaming ``dropDuplicates``. The table
+of stored messages is the state instead, and each micro-batch reads only the part of it that its own ids can be in.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.numbers import percent
-from patronage.sources.schemas import PURCHASE_FEED
-from patronage.streaming.runner import start
-
-
-def start_feed(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each message once to the Parquet table ``<output>/messages``.
-
-    A message may come again at any time, so the state keeps every id. On a large feed, use the RocksDB state store.
-    """
-    writer = feed.dropDuplicates(["feed_id"]).writeStream.format("parquet").option("path", f"{output}/messages")
-    return start(writer, output, every)
-
-
-def stored_messages(spark: SparkSession, output: str) -> DataFrame:
-    """The distinct messages so far."""
-    return spark.read.schema(PURCHASE_FEED).parquet(f"{output}/messages")
-
-
-def delivery_quality(messages: DataFrame) -> DataFrame:
-    """Per delivery, the messages without a key, with two different ages, and without a return flag."""
-    counts = messages.groupBy("batch_no").agg(
+from patronage.sources.storage import append_once, finished_writes, read_appended
+from patronage.streaming.runner import start, summed_counts
+
+
+def _unseen(messages: DataFrame, table: str) -> DataFrame:
+    spark = messages.sparkSession
+    if not finished_writes(spark, table):
+        return messages
+    stored = read_appended(spark, table)
+    # A copy has the id and the delivery number of its original. Both ranges reach the scan and skip row groups.
+    ranges = messages.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in ("batch_no", "feed_id")])
+    for name, (least, greatest) in ranges.first().asDict().items():
+        stored = stored.where(F.col(name).between(least, greatest))
+    return messages.join(stored, "feed_id", "left_anti")
+
+
+def store_messages(arrived: DataFrame, batch: int, output: str) -> None:
+    """Append a numbered batch's new messages to ``<output>/messages``, and their counts to ``quality_counts``."""
+    table = f"{output}/messages"
+    new = append_once(_unseen(arrived.distinct(), table), table, batch)
+    counts = new.groupBy("batch_no").agg(
         F.expr("count(*) AS n_messages"),
         F.expr("count_if(customer_id IS NULL OR purchase_ts IS NULL) AS n_keyless"),
         F.expr("count_if(age != customer_age) AS n_age_mismatch"),
         F.expr("count_if(returned IS NULL) AS n_missing_returns"),
     )
+    append_once(counts, f"{output}/quality_counts", batch)
+
+
+def start_feed(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Store each message of a stream once, in the tables under ``output``."""
+    return start(feed.writeStream.foreachBatch(partial(store_messages, output=output)), output, every)
+
+
+def delivery_quality(spark: SparkSession, output: str) -> DataFrame:
+    """Per delivery so far, the messages without a key, with two different ages, and without a return flag."""
+    counts = summed_counts(spark, f"{output}/quality_counts", "batch_no")
     return counts.withColumn("missing_returns_pct", percent(F.col("n_missing_returns"), F.col("n_messages")))

@@ -1,9 +1,19 @@
-"""Starting a stream with a checkpoint beside its output, so that it resumes where it stopped."""
+"""What the streams share: starting with a checkpoint beside the output, and adding up per-batch counts."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.sources.storage import read_appended
+
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run a micro-batch at an interval such as ``"5 minutes"``; without one, work off what has arrived and stop."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+def summed_counts(spark: SparkSession, table: str, *keys: str) -> DataFrame:
+    """The counts that the micro-batches have appended to a table, summed per key."""
+    counts = read_appended(spark, table)
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts.columns if name not in keys])

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.functions.times import month_label, month_start
+from patronage.functions.times import month_label
 from patronage.operators.joins import with_table_stats
-from patronage.operators.trends import by_period, sales
+from patronage.operators.trends import sales_facts, totals_by
 from patronage.sources.storage import publish, read_published
 from patronage.streaming.runner import start
 
@@ -16,7 +16,7 @@ def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = N
 
     There is no watermark: the state is one row per month, so a purchase can count however late it comes.
     """
-    months = by_period(purchases, month=month_start("purchase_ts")).agg(F.count("*").alias("n_purchases"), sales())
+    months = totals_by(sales_facts(purchases), "month").select("month", "n_purchases", "sales")
 
     def replace(totals: DataFrame, _batch: int) -> None:
         publish(totals.hint("rebalance"), f"{output}/months")

@@ -8,8 +8,8 @@ from patronage.models.bayes import BayesModel, fit_bayes
 from patronage.models.data import examples, fit_scaler
 from patronage.models.store import load_model, save_model
 from patronage.operators.evaluation import outcome_counts, with_scores
-from patronage.sources.storage import append_once, finished_writes, read_appended
-from patronage.streaming.runner import start
+from patronage.sources.storage import append_once, finished_writes
+from patronage.streaming.runner import start, summed_counts
 
 
 def train_once(train: DataFrame, output: str) -> None:
@@ -35,5 +35,4 @@ def start_scoring(customers: DataFrame, output: str, every: str | None = None) -
 
 def running_scores(spark: SparkSession, output: str) -> DataFrame:
     """One row: the customers dropped as incomplete so far, and the outcome counts, precision and F1 of the rest."""
-    counts = read_appended(spark, f"{output}/outcomes")
-    return with_scores(counts.agg(*[F.sum(name).alias(name) for name in counts.columns]))
+    return with_scores(summed_counts(spark, f"{output}/outcomes"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from patronage.models import search, trees
-from patronage.operators import joins, mix, quantiles, rollup
+from patronage.operators import joins, mix, quantiles, rollup, skew
 from patronage.session import build_session
 from tests import samples
 
@@ -61,6 +61,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_ROWS", 2)
         patch.setattr(joins, "HEAVY_KEYS", 5)
+        patch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        patch.setattr(skew, "HEAVY_ROWS", 2)
         patch.setattr(quantiles, "TASK_VALUES", 10)
         patch.setattr(quantiles, "BUCKETS", 16)
         patch.setattr(rollup, "TASK_VALUES", 2)

@@ -72,7 +72,7 @@ def test_lasso_with_fewer_rows_than_folds(spark):
         models.logistic_predict,
         models.logistic_coefficients,
         models.lasso_penalty_path,
-        models.lasso_cv_predict,
+        models.lasso_coefficients,
         models.naive_bayes_predict,
     ],
 )
@@ -81,6 +81,12 @@ def test_a_single_label_gives_no_rows(spark, tmp_path, query):
     assert query(spark, samples.write_tables(tmp_path, train_customers=stayers, test_customers=stayers)).count() == 0
 
 
+def test_the_lasso_scores_everyone_with_the_only_label(spark, tmp_path):
+    churners = [{**row, "churn": 1} for row in samples.random_customers(10, seed=2)]
+    data_dir = samples.write_tables(tmp_path, train_customers=churners, test_customers=churners)
+    assert models.lasso_cv_predict(spark, data_dir).select("penalty", "score").collect() == [(0, 1)] * 10
+
+
 def test_baselines_guess_at_the_churn_rate_regardless_of_the_label(spark, large_dir):
     rows = models.baseline_predictions(spark, large_dir).toPandas()
     rate = round(rows["churn"].mean(), 4)

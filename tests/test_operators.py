@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
-from patronage.operators import distributions, evaluation, quality
+from patronage.operators import distributions, evaluation, quality, skew
 from patronage.operators.correlation import correlations
 from patronage.operators.joins import join_per_key
 from patronage.operators.ordering import with_previous, with_running_totals
@@ -35,7 +35,7 @@ def test_running_totals_and_previous_values_continue_across_slices(spark, large_
     assert list(totals["w_so_far"]) == list(wanted["w"].cumsum())
     assert list(totals["w_total"]) == list(wanted["w"].transform("sum"))
 
-    ordered = with_previous(df, ["g"], "t", "id").withColumn("task", F.spark_partition_id())
+    ordered = with_previous(df, "g", "t", "id").withColumn("task", F.spark_partition_id())
     ordered = ordered.toPandas().sort_values(["g", "t", "id"])
     assert list(ordered["place"]) == list(wanted.cumcount() + 1)
     np.testing.assert_array_equal(ordered["previous"], wanted["t"].shift())
@@ -95,6 +95,16 @@ def test_consistency_counts_singletons_and_changing_keys(spark):
     assert quality.attribute_consistency(rows, "key", ["name"]).collect() == [("name", 1, 2)]
 
 
+def test_heavy_keys_are_set_apart_and_no_row_is_lost(spark, monkeypatch):
+    rows = spark.range(300_000).selectExpr("IF(id < 200000, id % 2, id) AS key")
+    assert [part.count() for part in skew.split_off_heavy_keys(rows, "key")] == [100_000, 200_000]
+    assert skew.split_off_heavy_keys(rows.where("key > 1"), "key")[1] is None
+
+    monkeypatch.setattr(skew, "HEAVY_KEYS", 1)
+    monkeypatch.setattr(skew, "OVERSIZE_ROWS", 50_000)
+    assert [part.count() for part in skew.split_off_heavy_keys(rows, "key")] == [0, 300_000]
+
+
 def test_rows_of_a_heavy_key_are_not_brought_together(spark, large_paths):
     rows = spark.range(0, 3000, numPartitions=6).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 100, 1)) AS key")
     sizes = rows.where("key != 3").groupBy("key").agg(F.count("*").alias("n"), F.sum("id").alias("summed"))

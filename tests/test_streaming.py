@@ -1,7 +1,5 @@
 """Every stream gives the batch result when its input arrives in pieces, out of order and across stops."""
 
-from contextlib import nullcontext
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -65,10 +63,10 @@ def test_customer_rollup(spark, awkward_dir, output, run_with_stops, table):
 
 
 def test_feed_quality(spark, awkward_dir, output, run_with_stops):
-    run_with_stops("purchase_feed", feed.start_feed, nullcontext())
-    messages = feed.stored_messages(spark, output)
+    run_with_stops("purchase_feed", feed.start_feed, stopped_before("quality_counts", 1))
+    messages = read_appended(spark, f"{output}/messages")
     assert_matches_sql(messages, "SELECT DISTINCT * FROM purchase_feed", awkward_dir)
-    assert_matches_sql(feed.delivery_quality(messages), streams.STREAM_FEED_QUALITY_SQL, awkward_dir)
+    assert_matches_sql(feed.delivery_quality(spark, output), streams.STREAM_FEED_QUALITY_SQL, awkward_dir)
 
 
 def test_churn_scoring_keeps_its_first_model(spark, awkward_dir, output, run_with_stops):
