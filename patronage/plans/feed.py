@@ -34,17 +34,22 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """
     spark = purchases.sparkSession
     require_columns(feed, PURCHASE_FEED.names, "the purchase feed")
-    table = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY)
-    if not table.has_base():
-        require_columns(purchases, PURCHASES.names, "the purchase log")
-        table.create(purchases.selectExpr("'log' AS origin", "txn_id AS origin_id", *PURCHASE_COLUMNS))
-
+    require_columns(purchases, PURCHASES.names, "the purchase log")
+    table, quarantine = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY), f"{output}/quarantine"
     delivered = {row["batch_no"] for row in feed.select("batch_no").distinct().collect()}
-    for number in sorted(delivered - table.applied()):
-        batch = feed.where(F.col("batch_no") == number)
-        append_once(batch.where(~_has_key()).distinct(), f"{output}/quarantine", number)
-        rows = latest_messages(batch).selectExpr("'feed' AS origin", "feed_id AS origin_id", *PURCHASE_COLUMNS)
-        table.upsert(rows, number)
+
+    def merge_batches() -> None:
+        if not table.has_base():
+            table.create(purchases.selectExpr("'log' AS origin", "txn_id AS origin_id", *PURCHASE_COLUMNS))
+        for number in sorted(delivered - table.applied()):
+            winners = latest_messages(feed.where(F.col("batch_no") == number))
+            table.upsert(winners.selectExpr("'feed' AS origin", "feed_id AS origin_id", *PURCHASE_COLUMNS), number)
+
+    def set_keyless_aside() -> None:
+        for number in sorted(delivered - set(finished_writes(spark, quarantine))):
+            append_once(feed.where((F.col("batch_no") == number) & ~_has_key()).distinct(), quarantine, number)
+
+    run_together(spark, {"purchases": merge_batches, "quarantine": set_keyless_aside})
     return table.read()
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop the checkpoint files of intermediate results that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report or an experiment compiles several hundred stages, and repeats many; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
