@@ -38,7 +38,8 @@ def fit_scaler(customers: DataFrame, inputs: Sequence[str] | None = None) -> Sta
 def examples(customers: DataFrame, scaler: Standardizer) -> DataFrame:
     """The complete rows as ``customer_id``, ``label`` and scaled ``features``."""
     rows = complete_rows(customers, scaler.columns)
-    return rows.select(F.col("customer_id").cast("long"), F.expr("int(churn) AS label"), scaler.vector().alias("features"))
+    key, label = F.col("customer_id").cast("long"), F.col("churn").cast("int")
+    return rows.select(key, label.alias("label"), scaler.vector().alias("features"))
 
 
 def standardized_sides(train: DataFrame, test: DataFrame, own_statistics: bool = False) -> DataFrame:

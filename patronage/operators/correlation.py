@@ -56,7 +56,8 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     over_pair = "OVER (PARTITION BY column_a, column_b)"
     shifts = [f"mean_{x} - try_divide(sum(n * mean_{x}) {over_pair}, sum(n) {over_pair}) AS shift_{x}" for x in "ab"]
-    varies = [f"(max(squares_{x}) > 0 OR min(IF(n > 0, mean_{x}, NULL)) < max(IF(n > 0, mean_{x}, NULL)))" for x in "ab"]
+    seen = "FILTER (WHERE n > 0)"
+    varies = [f"(max(squares_{x}) > 0 OR min(mean_{x}) {seen} < max(mean_{x}) {seen})" for x in "ab"]
     spreads = [f"sum(squares_{x} + n * shift_{x} * shift_{x})" for x in "ab"]
     pearson = f"try_divide(sum(products + n * shift_a * shift_b), sqrt({' * '.join(spreads)}))"
     return (

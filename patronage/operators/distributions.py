@@ -217,7 +217,10 @@ def binned_density_curves(df: DataFrame, columns: Sequence[str], points: int = D
     """
     values = stack_columns(df, columns)
     ranges = values.groupBy("column_name").agg(
-        F.count("*").alias("size"), F.min("value").alias("min"), F.max("value").alias("max"), F.std("value").alias("std")
+        F.count("*").alias("size"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.std("value").alias("std"),
     )
     varied = ranges.where("min < max").withColumn("cell_width", _bandwidth() / CELLS_PER_BANDWIDTH)
     cell = F.floor((F.col("value") - F.col("min")) / F.col("cell_width"))

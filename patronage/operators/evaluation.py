@@ -1,4 +1,4 @@
-"""Judging churn predictors from their outputs: ``fold``, ``model``, a 0/1 ``label`` and a ``score``.
+"""Evaluating churn predictors from their outputs: ``fold``, ``model``, a 0/1 ``label`` and a ``score``.
 
 One aggregation reduces the outputs to at most 201 counts per fold and model. Thresholds, confusion matrices, precision,
 F1 and the ROC of the decisions all follow from those counts; only the ROC of raw scores needs more.
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import f1, flag, precision
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.ordering import with_running_totals
+from patronage.sources.scratch import materialize
 
 RUN = ["fold", "model"]
 OUTCOMES = ["tn", "fp", "fn", "tp"]
@@ -81,7 +82,7 @@ def with_predictions(outputs: DataFrame, tuned_on: DataFrame | None = None) -> D
     """
     thresholds = best_outcomes(outputs if tuned_on is None else tuned_on).select(*RUN, "threshold")
     prediction = flag(F.col("score") > F.coalesce("threshold", F.lit(0.5)))
-    decided = outputs.join(broadcast_if_small(thresholds), RUN, "left")
+    decided = outputs.join(broadcast_if_small(materialize(thresholds)), RUN, "left")
     return decided.select(*outputs.columns, "threshold", prediction.alias("prediction"))
 
 

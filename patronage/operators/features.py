@@ -44,10 +44,13 @@ class FeatureSpec:
 
     def mixes(self, purchases: DataFrame) -> list[Mix]:
         """The category mix and the payment mix."""
-        wanted = [("product_category", "category", self.categories), ("payment_method", "payment", self.payment_methods)]
+
+        def mix(column: str, prefix: str, levels: Sequence[str] | None) -> Mix:
+            return Mix.discover(purchases, column, prefix) if levels is None else Mix(column, prefix, tuple(levels))
+
         return [
-            Mix.discover(purchases, column, prefix) if levels is None else Mix(column, prefix, tuple(levels))
-            for column, prefix, levels in wanted
+            mix("product_category", "category", self.categories),
+            mix("payment_method", "payment", self.payment_methods),
         ]
 
 
@@ -79,7 +82,9 @@ def with_lifetime_value(summaries: DataFrame) -> DataFrame:
             "lifespan": F.col("life_months") + LIFESPAN_OFFSET,
         }
     ).drop("_slowest", "_latest")
-    scaled = min_max_scale(components, spend_scaled="mean_spend", fidelity_scaled="fidelity", lifespan_scaled="lifespan")
+    scaled = min_max_scale(
+        components, spend_scaled="mean_spend", fidelity_scaled="fidelity", lifespan_scaled="lifespan"
+    )
     return scaled.withColumn("cltv", F.expr("spend_scaled * fidelity_scaled * lifespan_scaled"))
 
 

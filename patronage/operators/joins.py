@@ -1,5 +1,7 @@
 """Attaching table-wide and per-key figures to rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from patronage.sources.scratch import materialize
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute ``df`` and mark it for broadcast if a count shows that it is small; otherwise joins shuffle it."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_small(stored: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Mark a stored table for broadcast if a known bound, or else a count, shows that it is small.
+
+    A larger table is returned as it is, and joins shuffle it.
+    """
+    return F.broadcast(stored) if at_most <= BROADCAST_ROWS or stored.count() <= BROADCAST_ROWS else stored
 
 
 def with_table_stats(df: DataFrame, **stats: Column) -> DataFrame:

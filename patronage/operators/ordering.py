@@ -46,14 +46,15 @@ class _Slices:
         n_slices = self.rows.rdd.getNumPartitions()
         if n_slices <= 1:
             return self.rows.selectExpr("*", *[f"NULL AS {name}" for name in figures])
-        named = [F.expr(f"{sql} AS {name}") for name, sql in {"_spanned": f"count(*) {self.across(_ALL)}", **figures}.items()]
+        figures["_spanned"] = f"count(*) {self.across(_ALL)}"
+        named = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
         shared = self.rows.groupBy(*self.group, "_slice").agg(*named).where("_spanned > 1")
         in_place = self.rows.repartitionById(n_slices, "_slice")
         return in_place.join(F.broadcast(shared), [*self.group, "_slice"], "left")
 
 
 def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **weights: str) -> DataFrame:
-    """For each SQL weight, add its sum up to and including the row, ``<name>_so_far``, and the group's ``<name>_total``."""
+    """For each SQL weight, add ``<name>_so_far``, which includes the row's own, and the group's ``<name>_total``."""
     slices = _Slices(df, by, order)
     carried, added = {}, []
     for name, weight in weights.items():
@@ -76,7 +77,9 @@ def with_previous(df: DataFrame, key: str, value: str, tie_break: str) -> DataFr
     """
     ordinary, heavy = split_off_heavy_keys(df, key)
     in_order = f"OVER (PARTITION BY `{key}` ORDER BY `{value}`, `{tie_break}`)"
-    result = ordinary.selectExpr("*", f"bigint(row_number() {in_order}) AS place", f"lag(`{value}`) {in_order} AS previous")
+    result = ordinary.selectExpr(
+        "*", f"bigint(row_number() {in_order}) AS place", f"lag(`{value}`) {in_order} AS previous"
+    )
     if heavy is None:
         return result
 

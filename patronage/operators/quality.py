@@ -49,7 +49,8 @@ def column_agreement(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     names = ["column_a", "column_b", "n_rows", "n_compared", "n_equal"]
     compared = df.agg(F.array(*[compare(*pair) for pair in combinations(columns, 2)]).alias("pairs"))
-    return compared.select(F.inline("pairs")).toDF(*names).withColumn("redundant", F.expr("n_equal = n_rows AND n_rows > 0"))
+    pairs = compared.select(F.inline("pairs")).toDF(*names)
+    return pairs.withColumn("redundant", F.expr("n_equal = n_rows AND n_rows > 0"))
 
 
 def key_sizes(df: DataFrame, key: Sequence[str]) -> DataFrame:

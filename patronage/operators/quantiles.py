@@ -48,11 +48,10 @@ def quartiles(counts: DataFrame, series: Sequence[str]) -> DataFrame:
         F.expr("double(min(value)) AS low"), F.expr("double(max(value)) AS high"), F.expr("count(*) AS n_values")
     )
     if any(row["n_values"] > TASK_VALUES for row in ranges.collect()):
-        counts = counts.join(F.broadcast(ranges), list(series)).selectExpr(*series, "double(value) AS value", "n", "low", "high")
-        while True:
+        counts = counts.join(F.broadcast(ranges), list(series))
+        counts = _narrowed(counts.selectExpr(*series, "double(value) AS value", "n", "low", "high"), series)
+        while counts.where("low < high").count() > TASK_VALUES:
             counts = _narrowed(counts, series)
-            if counts.where("low < high").count() <= TASK_VALUES:
-                break
     found = [interpolated_quantile(share).alias(name) for name, share in QUARTILES.items()]
     return with_ranks(counts, series).groupBy(*series).agg(F.sum("n").alias("size"), *found)
 
@@ -66,7 +65,9 @@ def _narrowed(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     bucket = f"IF(low < high, floor((value - low) / (high - low) * {BUCKETS}), 0)"
     placed = counts.selectExpr(*series, "low AS range", f"{bucket} AS bucket", "value", "n")
     key = [*series, "range", "bucket"]
-    buckets = placed.groupBy(*key).agg(F.expr("min(value) AS value"), F.expr("max(value) AS high"), F.expr("sum(n) AS n"))
+    buckets = placed.groupBy(*key).agg(
+        F.expr("min(value) AS value"), F.expr("max(value) AS high"), F.expr("sum(n) AS n")
+    )
     holds_rank = " OR ".join(
         f"(n_so_far > floor({position}) AND n_so_far - n <= ceil({position}))"
         for position in map(_position, QUARTILES.values())

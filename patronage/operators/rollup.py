@@ -134,7 +134,7 @@ def _merge_day_by_day(purchases: DataFrame, contributions: list[Column], median:
 
 
 def with_median_price(customers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add each customer's exact ``median_price``, from rows of a ``product_price`` and the ``n_orders`` that paid it."""
+    """Add each customer's exact ``median_price``, from rows of a ``product_price`` and its ``n_orders``."""
     priced = prices.where(F.isnotnull("product_price"))
     counts = priced.groupBy(CUSTOMER, F.col("product_price").alias("value")).agg(F.sum("n_orders").alias("n"))
     # A short price list bounds every customer's tally. With a long one, large customers are ranked in slices.

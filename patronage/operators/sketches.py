@@ -33,7 +33,8 @@ def quartiles_by_month(purchases: DataFrame, columns: Sequence[str], sketch_size
     ]
     months = stack_columns(_by_month(purchases).agg(*sketches), columns, ["month"]).where("value.n > 0")
     periods = months.withColumn("period", _each_period(month_label("month"))).groupBy("period", "column_name")
-    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("value.sketch"), F.lit(list(QUARTILES.values())))
+    shares = F.lit(list(QUARTILES.values()))
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("value.sketch"), shares)
     merged = periods.agg(F.sum("value.n").alias("n"), estimates.alias("estimates"))
     listed = merged.select("*", F.posexplode("estimates").alias("position", "estimate"))
     return listed.selectExpr("period", "column_name", "position + 1 AS quartile", "n", "estimate")

@@ -23,7 +23,8 @@ def _has_key() -> Column:
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The last message for every purchase. Each task keeps one per purchase before the shuffle, so copies are cheap."""
     latest_first = Window.partitionBy(*PURCHASE_KEY).orderBy(F.desc("batch_no"), F.desc("feed_id"))
-    return feed.where(_has_key()).withColumn("place", F.row_number().over(latest_first)).where("place = 1").drop("place")
+    placed = feed.where(_has_key()).withColumn("place", F.row_number().over(latest_first))
+    return placed.where("place = 1").drop("place")
 
 
 def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from patronage.sources.storage import publish, publish_all
 
 
 def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
-    """Load export lines into ``<output>/purchases``, which is returned, and the bad ones into ``<output>/quarantine``."""
+    """Publish the good export lines as ``<output>/purchases``, which is returned, and the bad as ``quarantine``."""
     tables = {"purchases": lambda: accepted_rows(lines).drop("file_name"), "quarantine": lambda: rejected_lines(lines)}
     return publish_all(lines.sparkSession, output, tables)["purchases"]
 

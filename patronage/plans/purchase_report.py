@@ -70,30 +70,32 @@ def profile_purchases(purchases: DataFrame, output: str) -> DataFrame:
 
 
 def _distribution_tables(numbers: DataFrame) -> Builders:
-    counts = distributions.tally(with_return_cohort(numbers).withColumn("label", F.col("churn")), DESCRIBED, ["cohort", "label"])
+    labelled = with_return_cohort(numbers).withColumn("label", F.col("churn"))
+    counts = distributions.tally(labelled, DESCRIBED, ["cohort", "label"])
 
     def of(columns: list[str], *by: str) -> DataFrame:
         wanted = counts.where(F.col("column_name").isin(columns))
         return wanted.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
 
     overall, by_cohort = materialize(of(NUMERIC)), materialize(of(BY_COHORT, "cohort"))
+    by_churn = of(BY_CHURN, "label").dropna()
     return {
         "summary": lambda: distributions.describe(counts.drop("cohort", "label"), DESCRIBED),
         "box_stats": lambda: distributions.box_stats(overall.where(F.col("column_name").isin(MEASURES))),
         "histograms": lambda: distributions.histogram(overall),
         "density_curves": lambda: distributions.density_curves(overall),
         "missing_returns_histograms": lambda: distributions.histogram(by_cohort),
-        "feature_label_points": lambda: of(BY_CHURN, "label").dropna().selectExpr("column_name", "value", "label AS churn", "n"),
+        "feature_label_points": lambda: by_churn.selectExpr("column_name", "value", "label AS churn", "n"),
     }
 
 
 def _category_tables(numbers: DataFrame) -> Builders:
-    joint = materialize(numbers.groupBy(*CATEGORICALS, *FLAGS).count())
+    joint = materialize(numbers.groupBy(*CATEGORICALS, *FLAGS).agg(F.count("*").alias("n")))
     return {
-        "value_shares": lambda: frequencies.value_shares(joint, [*CATEGORICALS, *FLAGS], weight="count"),
-        "category_pair_counts": lambda: frequencies.pair_counts(joint, CATEGORICALS, weight="count"),
-        "payment_crosstabs": lambda: payment_crosstabs(joint, weight="count"),
-        "missing_returns_shares": lambda: frequencies.shares_by_presence(joint, CATEGORICALS, "returned", weight="count"),
+        "value_shares": lambda: frequencies.value_shares(joint, [*CATEGORICALS, *FLAGS], weight="n"),
+        "category_pair_counts": lambda: frequencies.pair_counts(joint, CATEGORICALS, weight="n"),
+        "payment_crosstabs": lambda: payment_crosstabs(joint, weight="n"),
+        "missing_returns_shares": lambda: frequencies.shares_by_presence(joint, CATEGORICALS, "returned", weight="n"),
     }
 
 

@@ -85,8 +85,9 @@ CUSTOMER_PROFILE_REPORT_SQL = f"WITH customers AS {_EXPLORED_CUSTOMERS}" + " UNI
 
 def lifetime_value_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime-value score, explained by its raw and scaled components."""
-    raw, scaled = ["mean_spend", "frequency", "fidelity", "lifespan"], ["spend_scaled", "fidelity_scaled", "lifespan_scaled"]
-    return features.customer_values(read_table(spark, data_dir, "purchases")).select("customer_id", *raw, *scaled, "cltv")
+    values = features.customer_values(read_table(spark, data_dir, "purchases"))
+    scaled = ["spend_scaled", "fidelity_scaled", "lifespan_scaled"]
+    return values.select("customer_id", "mean_spend", "frequency", "fidelity", "lifespan", *scaled, "cltv")
 
 
 LIFETIME_VALUE_COMPONENTS_SQL = f"""
@@ -135,7 +136,8 @@ def first_last_purchase_histograms(spark: SparkSession, data_dir: str) -> DataFr
     """When customers made their first and their last purchase."""
     customers = rollup.customer_totals(_usable(spark, data_dir))
     seconds = customers.select(epoch_seconds("first_ts").alias("first"), epoch_seconds("last_ts").alias("last"))
-    return histogram(tally(seconds, seconds.columns)).toDF("series", "bin", "low_seconds", "high_seconds", "n_customers")
+    bins = histogram(tally(seconds, seconds.columns))
+    return bins.toDF("series", "bin", "low_seconds", "high_seconds", "n_customers")
 
 
 _FIRST_AND_LAST = f"""
@@ -154,7 +156,8 @@ def customer_age_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.withColumns({"age_class": ages.label("age"), **ages.one_hot("age")})
 
 
-CUSTOMER_AGE_CLASSES_SQL = f"SELECT customer_id, age, {_age_class_above(18)} AS age_class, {_AGE_FLAGS} FROM {_CUSTOMERS}"
+CUSTOMER_AGE_CLASSES_SQL = f"""
+SELECT customer_id, age, {_age_class_above(18)} AS age_class, {_AGE_FLAGS} FROM {_CUSTOMERS}"""
 
 
 def customer_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +207,8 @@ def customer_totals_on_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged purchase with its customer's total quantity and spend."""
     purchases = read_table(spark, data_dir, "purchases").dropna(subset="returned")
     rows = purchases.select("txn_id", "customer_id", "quantity", "total_amount")
-    return with_key_stats(rows, "customer_id", customer_quantity=total("quantity"), customer_spend=total("total_amount"))
+    totals = {"customer_quantity": total("quantity"), "customer_spend": total("total_amount")}
+    return with_key_stats(rows, "customer_id", **totals)
 
 
 CUSTOMER_TOTALS_ON_ROWS_SQL = """
@@ -227,7 +231,8 @@ FROM {USABLE} GROUP BY customer_id, purchase_ts"""
 
 def customer_frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each customer bought each category and used each payment method."""
-    return mix.level_counts(_usable(spark, data_dir), category_counts="product_category", payment_counts="payment_method")
+    purchases = _usable(spark, data_dir)
+    return mix.level_counts(purchases, category_counts="product_category", payment_counts="payment_method")
 
 
 CUSTOMER_FREQUENCY_MAPS_SQL = f"""

@@ -63,7 +63,7 @@ PURCHASE_DENSITY_CURVES_SQL = density_of(cells("purchases", NUMERIC, "DOUBLE"),
 
 
 def missing_returns_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of purchases with and without a return flag, to judge whether dropping the latter biases the data."""
+    """Histograms of purchases with and without a return flag, to see whether dropping the latter biases the data."""
     return distributions.histogram(tally(with_return_cohort(_numbers(spark, data_dir)), BY_COHORT, ["cohort"]))
 
 

@@ -1,4 +1,4 @@
-"""Judging the saved outputs of an experiment."""
+"""Evaluating the saved outputs of an experiment."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ THRESHOLD_SWEEP_SQL = """
 WITH graded AS (FROM model_outputs QUALIFY bool_or(score NOT IN (0, 1)) OVER (PARTITION BY fold, model)),
 tried AS (SELECT *, step * 0.005::DOUBLE AS threshold FROM (SELECT *, unnest(range(200))::INT AS step FROM graded))
 SELECT fold, model, step, threshold, count(*) FILTER (label = 1 AND score > threshold) AS tp,
-       count(*) FILTER (label = 0 AND score > threshold) AS fp, count(*) FILTER (label = 1 AND score <= threshold) AS fn,
+       count(*) FILTER (label = 0 AND score > threshold) AS fp,
+       count(*) FILTER (label = 1 AND score <= threshold) AS fn,
        if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1
 FROM tried GROUP BY fold, model, step, threshold"""
 
@@ -62,7 +63,8 @@ GROUP BY fold, model, actual, predicted"""
 def score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and F1 of the churn class for every fold and model."""
     outcomes = evaluation.best_outcomes(_outputs(spark, data_dir))
-    return outcomes.selectExpr(*RUN, "threshold IS NOT NULL AS thresholded", "tn + fp + fn + tp AS n", "precision", "f1")
+    facts = ["threshold IS NOT NULL AS thresholded", "tn + fp + fn + tp AS n"]
+    return outcomes.selectExpr(*RUN, *facts, "precision", "f1")
 
 
 SCORE_MATRIX_SQL = f"SELECT fold, model, thresholded, n, precision, f1 FROM {_FIGURES}"

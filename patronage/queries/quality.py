@@ -9,7 +9,14 @@ from patronage.operators.cleaning import as_numbers, return_flags
 from patronage.plans import purchase_report
 from patronage.plans.customer_report import customer_consistency
 from patronage.queries.shared_sql import cells, half_even
-from patronage.sources.schemas import CATEGORICALS, CUSTOMER_ATTRIBUTES, FLAGS, PURCHASE_COLUMNS, PURCHASE_KEY, PURCHASES
+from patronage.sources.schemas import (
+    CATEGORICALS,
+    CUSTOMER_ATTRIBUTES,
+    FLAGS,
+    PURCHASE_COLUMNS,
+    PURCHASE_KEY,
+    PURCHASES,
+)
 from patronage.sources.scratch import new_run_folder
 from patronage.sources.tables import read_table
 

@@ -29,7 +29,9 @@ def pearson(first: str, second: str) -> str:
 def correlation_matrix_of(table: str, key: str, columns: list[str], decimals: int | None = None) -> str:
     """The pairwise-complete correlations of some columns."""
     corr = pearson("a.value", "b.value")
-    long = " UNION ALL ".join(f"SELECT {key} AS id, '{name}' AS name, {name}::DOUBLE AS value FROM {table}" for name in columns)
+    long = " UNION ALL ".join(
+        f"SELECT {key} AS id, '{name}' AS name, {name}::DOUBLE AS value FROM {table}" for name in columns
+    )
     return f"""
     WITH long AS ({long} UNION ALL SELECT NULL, unnest({columns}), NULL)
     SELECT a.name AS column_a, b.name AS column_b, count(a.value + b.value) AS n,
@@ -95,8 +97,8 @@ def customers_of(usable: str = USABLE, single_order_gap: str = "0") -> str:
     """Every figure of every customer, as a subquery."""
     return f"""(
     WITH gaps AS (
-        SELECT *, date_sub('day', lag(purchase_ts) OVER (PARTITION BY customer_id ORDER BY purchase_ts), purchase_ts) AS gap
-        FROM {usable}),
+        SELECT *, date_sub('day', lag(purchase_ts) OVER own, purchase_ts) AS gap
+        FROM {usable} WINDOW own AS (PARTITION BY customer_id ORDER BY purchase_ts)),
     rolled AS (
         SELECT customer_id,
                coalesce(sum(total_amount), 0)::BIGINT AS total_spend, avg(total_amount) AS mean_spend,

@@ -47,7 +47,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     offsets = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("offset"))
-    numbered = lines.join(broadcast_if_small(offsets), ["file_name", "block"])
+    numbered = lines.join(broadcast_if_small(materialize(offsets)), ["file_name", "block"])
     return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).select(*EXPORT_LINES.names)
 
 

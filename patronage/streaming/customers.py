@@ -32,7 +32,8 @@ def apply_purchases(purchases: DataFrame, batch: int, output: str) -> None:
     priced = usable_purchases(purchases).withColumn("price", F.struct("product_price"))
     current = materialize(merge_partials(partials(priced, keep=["price"]), "price"))
     if applied:
-        known = state.read().join(broadcast_if_small(current.select(CUSTOMER).distinct()), CUSTOMER, "left_semi")
+        changed = broadcast_if_small(materialize(current.select(CUSTOMER).distinct()))
+        known = state.read().join(changed, CUSTOMER, "left_semi")
         current = materialize(merge_partials(known.unionByName(current), "price"))
 
     merged = with_median_price(merge_partials(current.drop("price")), current.select(CUSTOMER, "price.*", "n_orders"))

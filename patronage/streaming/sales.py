@@ -19,7 +19,7 @@ def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = N
     months = totals_by(sales_facts(purchases), "month").select("month", "n_purchases", "sales")
 
     def replace(totals: DataFrame, _batch: int) -> None:
-        publish(totals.hint("rebalance"), f"{output}/months")
+        publish(totals, f"{output}/months")
 
     return start(months.writeStream.outputMode("complete").foreachBatch(replace), output, every)
 
@@ -27,4 +27,5 @@ def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = N
 def monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals so far. Every month but the latest is ``complete``."""
     months = with_table_stats(read_published(spark, f"{output}/months"), latest=F.max("month"))
-    return months.select(month_label("month").alias("month"), "n_purchases", "sales", F.expr("month < latest AS complete"))
+    months = months.selectExpr("month", "n_purchases", "sales", "month < latest AS complete")
+    return months.withColumn("month", month_label("month"))

@@ -19,11 +19,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows in an order that a last-digit difference in a double does not disturb."""
+    floats = [pa.types.is_floating(column.type) for column in table.columns]
+
     def order(row: tuple) -> tuple:
-        exact = [repr(value) for value, is_float in zip(row, floats, strict=True) if not is_float]
-        return exact, [-math.inf if value is None else value for value, is_float in zip(row, floats, strict=True) if is_float]
+        cells = list(zip(row, floats, strict=True))
+        exact = [repr(value) for value, is_float in cells if not is_float]
+        return exact, [-math.inf if value is None else value for value, is_float in cells if is_float]
 
-    floats = [pa.types.is_floating(column.type) for column in table.columns]
     return sorted(zip(*table.to_pydict().values(), strict=True), key=order)
 
 

@@ -73,7 +73,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(mix, "MAX_COUNTERS", 2)
         patch.setattr(search, "BLOCK_ROWS", 60)
         patch.setattr(trees, "MAX_TASK_ROWS", 40)
-        patch.setattr(trees, "BROADCAST_ROWS", 8)
         for name, value in settings.items():
             spark.conf.set(name, value)
         try:

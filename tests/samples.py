@@ -118,8 +118,8 @@ def awkward_purchases() -> list[dict]:
 
 def awkward_feed() -> list[dict]:
     draw = random.Random(3)
-    known = draw.sample(awkward_purchases(), 30)
-    corrections = [{**row, "total_amount": draw.randrange(99), "returned": draw.choice([0.0, None])} for row in known * 2]
+    known = draw.sample(awkward_purchases(), 30) * 2
+    corrections = [{**row, "total_amount": draw.randrange(99), "returned": draw.choice([0.0, None])} for row in known]
     vanishing = {**purchase(103, "2021-02-06 00:00:00"), "returned": None}
     latest = purchase(900, "2021-08-01 00:00:00")
     messages = numbered([*_random_purchases(draw, 40), *corrections, vanishing, latest], "feed_id")
@@ -130,10 +130,11 @@ def awkward_feed() -> list[dict]:
 def awkward_lines() -> list[dict]:
     draw = random.Random(4)
     spellings = [
-        *["", "NaN", '""', '"NaN"', "nan", " ", "0", "1", "2", "-0", "+1", "007", "1.0", "0.0", "1.00", '"1"', "-", "1 "],
-        *["9" * 15, "9" * 19, "٣", "1\n", '"a,b"', '"a""b"', 'a"b', '"a"b', '"a', '"""', '""""', "a\\", "#", "￿"],
+        *["", "NaN", '""', '"NaN"', "nan", " ", "0", "1", "2", "-0", "+1", "007", "1.0", "0.0", "1.00", '"1"'],
+        *["9" * 15, "9" * 19, "٣", "1\n", '"a,b"', '"a""b"', 'a"b', '"a"b', '"a', '"""', '""""', "a\\", "#"],
         *["2021-02-29 00:00:00", "2020-02-29 23:59:59", "2021-03-14 02:30:00", '"2021-01-01 00:00:00"', "2021-01-01"],
-        *["2021-01-01 24:00:00", "2021-01-01 00:00:60", "2021-1-01 00:00:00", "2021-01-01T00:00:00", "a,b"],
+        *["2021-01-01 24:00:00", "2021-01-01 00:00:60", "2021-1-01 00:00:00", "2021-01-01T00:00:00"],
+        *["a,b", "-", "1 ", "\uffff"],
     ]
     texts = [line_with(place, text) for place in (0, 1, 2, 5, 8, 9, 12) for text in spellings]
     texts += ["", ",".join(EXPORT_HEADER), "," * 12, GOOD_LINE[:30], line_with(9, '"' + 'x"",' * 5000 + '"')]
@@ -142,8 +143,8 @@ def awkward_lines() -> list[dict]:
     return numbered([*export_lines(texts[:200]), *export_lines(texts[200:], "b.csv"), *export_lines([], "")], "line_id")
 
 
-def random_customers(count: int, seed: int, first_id: int = 0) -> list[dict]:
-    """Customers with a signal in their churn, a constant input, some gaps, and a third who are copies of one another."""
+def random_customers(count: int, seed: int, twins: bool = False) -> list[dict]:
+    """Customers with a signal in their churn, a constant input and some gaps; with ``twins``, a third are equal."""
     draw = random.Random(seed)
 
     def member() -> dict:
@@ -152,12 +153,12 @@ def random_customers(count: int, seed: int, first_id: int = 0) -> list[dict]:
         row |= {"category_toys": 0.1, "is_male": draw.randrange(2), "total_spend": int(draw.paretovariate(1) * 10)}
         return row | {"payment_cash": 1 - row["payment_card"]}
 
-    twin = {**member(), "recency_days": 4} if seed % 2 else None
+    twin = {**member(), "recency_days": 4} if twins else None
     rows = [twin if twin and number % 3 == 0 else member() for number in range(count)]
     rows = [{**row, "churn": int(draw.random() < row["recency_days"] / 10)} for row in rows]
     for row in draw.sample(rows, count // 20):
         row[draw.choice(["churn", "age", "cltv"])] = None
-    return [{**row, "customer_id": key} for row, key in zip(rows, draw.sample(range(first_id, 9999), count), strict=True)]
+    return [{**row, "customer_id": key} for row, key in zip(rows, draw.sample(range(9999), count), strict=True)]
 
 
 def awkward_outputs() -> list[dict]:
@@ -184,7 +185,7 @@ def awkward_outputs() -> list[dict]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    train = random_customers(240, seed=1)
+    train = random_customers(240, seed=1, twins=True)
     return {
         "purchases": awkward_purchases(),
         "purchase_feed": awkward_feed(),

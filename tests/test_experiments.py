@@ -125,7 +125,8 @@ def test_current_customers_are_scored_by_the_saved_model(spark, medium_dir, tmp_
 
     scores, customers = (df.toPandas().sort_values("customer_id") for df in (result, customer_features(purchases)))
     train, _, inputs = brute_force.read_sides(medium_dir)
-    margins = _logistic_margins(train, (customers[inputs].to_numpy(float) - train.raw.mean(axis=0)) / train.raw.std(axis=0))
+    scaled = (customers[inputs].to_numpy(float) - train.raw.mean(axis=0)) / train.raw.std(axis=0)
+    margins = _logistic_margins(train, scaled)
     np.testing.assert_allclose(scores["probability"], (1 + np.tanh(margins / 2)) / 2, atol=1e-5)
     np.testing.assert_array_equal(scores["prediction"], scores["probability"].round())
     np.testing.assert_array_equal(scores["cltv"], customers["cltv"])

@@ -27,7 +27,8 @@ def test_ratios_are_rounded_half_even_exactly(spark):
 def test_running_totals_and_previous_values_continue_across_slices(spark, large_paths):
     draw = np.random.default_rng(0)
     groups = np.where(draw.random(900) < 0.6, 3, draw.integers(0, 40, 900))
-    rows = pd.DataFrame({"g": groups, "t": draw.integers(0, 5, 900), "id": draw.permutation(900), "w": draw.integers(-3, 9, 900)})
+    rows = pd.DataFrame({"g": groups, "t": draw.integers(0, 5, 900), "id": draw.permutation(900)})
+    rows["w"] = draw.integers(-3, 9, 900)
     wanted = rows.sort_values(["g", "t", "id"], ignore_index=True).groupby("g")
     df = spark.createDataFrame(rows)
 

@@ -13,7 +13,10 @@ def _sizes(df, column):
     return [row["count"] for row in df.groupBy(column).count().orderBy(column).collect()]
 
 
-@pytest.mark.parametrize(("size", "sides", "folds"), [(0, [], []), (2, [1, 1], [1, 1]), (10, [2, 8], [4, 3, 3]), (71, [15, 56], [24, 24, 23])])
+@pytest.mark.parametrize(
+    ("size", "sides", "folds"),
+    [(0, [], []), (2, [1, 1], [1, 1]), (10, [2, 8], [4, 3, 3]), (71, [15, 56], [24, 24, 23])],
+)
 def test_sizes_are_exact(spark, large_paths, size, sides, folds):
     assert _sizes(with_holdout_side(spark.range(size), "id"), "side") == sides
     assert _sizes(with_shuffled_fold(spark.range(size), "id"), "fold") == folds
@@ -56,7 +59,8 @@ def test_the_mode_fills_in_where_it_is_decided(spark, awkward_dir, large_paths):
     rate = rows.groupby("customer_id")["returned"].transform("mean")
     mode = rate.where(rate != 0.5).round()
     np.testing.assert_array_equal(rows["customer_mode"], mode)
-    assert list(rows["source"]) == list(np.select([rows["returned"].notna(), mode.notna()], ["given", "mode"], "random"))
+    sources = np.select([rows["returned"].notna(), mode.notna()], ["given", "mode"], "random")
+    assert list(rows["source"]) == list(sources)
     known = rows["returned"].fillna(mode)
     assert (known.isna() | (rows["returned_filled"] == known)).all()
     assert set(rows["returned_filled"][known.isna()]) == {0, 1}

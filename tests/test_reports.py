@@ -61,7 +61,8 @@ def test_customer_report(spark, awkward_dir, tmp_path):
         ("density_curves", "cltv", density_of(cells(figures, ["cltv"], "DOUBLE"), "column_name")),
         ("histograms", "last_ts", histogram_of(cells(figures, ["last_ts"], "BIGINT"), "column_name")),
     ]:
-        assert_matches_sql(read_published(spark, f"{tmp_path}/{name}").where(f"column_name = '{column}'"), sql, awkward_dir)
+        stored = read_published(spark, f"{tmp_path}/{name}")
+        assert_matches_sql(stored.where(f"column_name = '{column}'"), sql, awkward_dir)
     assert read_published(spark, f"{tmp_path}/correlations").count() == 27 * 27
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from patronage.models import trees
+from patronage.models import tree_levels, trees
 from patronage.models.data import Folded
 from patronage.models.subtree import majorities_by_depth
 from patronage.queries import models
@@ -9,8 +9,8 @@ from tests import brute_force, samples
 
 
 def _examples(spark, points, labels):
-    ids = np.arange(len(labels))
-    return samples.columns(spark, customer_id=ids, label=np.array(labels, np.int32), features=np.array(points, float).tolist())
+    features, labels = np.array(points, float).tolist(), np.array(labels, np.int32)
+    return samples.columns(spark, customer_id=np.arange(len(labels)), label=labels, features=features)
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -37,7 +37,8 @@ def test_listed_nodes_add_up_and_split_nearly_best(spark, request, folder):
         assert node["impurity"] == pytest.approx(2 * labels.mean() * (1 - labels.mean()))
         mass = remaining = node["n_train"] * node["impurity"]
         if node["feature"] is not None:
-            left, asked_left = (side.raw[:, inputs.index(node["feature"])] <= node["threshold"] for side in (train, test))
+            feature = inputs.index(node["feature"])
+            left, asked_left = (side.raw[:, feature] <= node["threshold"] for side in (train, test))
             remaining = check(2 * node_id, known & left, unknown & asked_left)
             remaining += check(2 * node_id + 1, known & ~left, unknown & ~asked_left)
         if node["depth"] < 3 and (best := brute_force.best_split(train.raw[known], labels)):
@@ -65,7 +66,8 @@ def test_levels_grown_by_spark_and_in_tasks_form_one_tree(spark, large_paths):
     draw = np.random.default_rng(1)
     points, asked = draw.integers(0, 4, (600, 3)), draw.integers(0, 4, (100, 3))
     labels = (draw.random(600) < (points[:, 0] + points[:, 1] * (points[:, 2] > 1)) / 7).astype(int)
-    tuning, found = trees.predict_tree(Folded.of(_examples(spark, points, labels)), _examples(spark, asked, [0] * 100), 3)
+    train, test = _examples(spark, points, labels), _examples(spark, asked, [0] * 100)
+    tuning, found = trees.predict_tree(Folded.of(train), test, max_depth=3)
 
     side = brute_force.Side(np.arange(600), labels, points, points)
     assert tuning.scores == pytest.approx(brute_force.tree_scores(side, 3))
@@ -81,8 +83,23 @@ def test_trees_grow_beyond_depth_thirty(spark):
 
 
 def test_a_large_node_within_one_bin_still_splits_and_copies_become_a_leaf(spark, monkeypatch):
-    monkeypatch.setattr(trees, "BINS", 1)
+    monkeypatch.setattr(tree_levels, "BINS", 1)
     monkeypatch.setattr(trees, "MAX_TASK_ROWS", 5)
     train = _examples(spark, [[0], [0], [0], [1], [1], [1]] * 9, [0, 0, 1, 1, 1, 0] * 9)
     _, found = trees.predict_tree(Folded.of(train), _examples(spark, [[0], [1]], [0, 0]), max_depth=4)
     assert sorted(found.select("customer_id", "prediction").collect()) == [(0, 0), (1, 1)]
+
+
+def test_a_crowd_of_equal_test_rows_is_spread_over_tasks(spark, monkeypatch):
+    finish = trees._finish_subtree
+
+    def finish_if_small(rows, max_depth):
+        if rows.num_rows > 200:
+            raise MemoryError(f"{rows.num_rows} rows in one task")
+        return finish(rows, max_depth)
+
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(trees, "_finish_subtree", finish_if_small)
+    train = _examples(spark, [[0], [1], [2], [3]] * 6, [0, 1, 0, 0] * 6)
+    _, found = trees.predict_tree(Folded.of(train), _examples(spark, [[1]] * 900 + [[0]], [0] * 901), max_depth=3)
+    assert sorted(found.select("customer_id", "prediction").collect()) == list(enumerate([1] * 900 + [0]))
