@@ -7,7 +7,7 @@ F1 and the ROC of the decisions all follow from those counts; only the ROC of ra
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import f1, flag, precision
+from patronage.functions.numbers import f1, flag, precision, total
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.ordering import with_running_totals
 from patronage.sources.scratch import materialize
@@ -20,10 +20,10 @@ THRESHOLD_STEP = 0.005
 THRESHOLD_COUNT = 200
 
 
-def outcome_counts(label: Column, prediction: Column) -> list[Column]:
-    """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``; rows without a label or a prediction count in none."""
-    cell = label * 2 + prediction
-    return [F.count_if(cell == number).alias(name) for number, name in enumerate(OUTCOMES)]
+def outcome_counts(weight: Column | int = 1) -> list[Column]:
+    """The aggregates ``tn``, ``fp``, ``fn`` and ``tp`` over rows with a ``label`` and a ``prediction``."""
+    cell = F.expr("label * 2 + prediction")
+    return [total(F.when(cell == number, weight)).alias(name) for number, name in enumerate(OUTCOMES)]
 
 
 def with_scores(outcomes: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def with_predictions(outputs: DataFrame, tuned_on: DataFrame | None = None) -> D
 
 def prediction_outcomes(predictions: DataFrame) -> DataFrame:
     """One row per fold and model: outcome counts, precision and F1 of a ``prediction`` column."""
-    return with_scores(predictions.groupBy(*RUN).agg(*outcome_counts(F.col("label"), F.col("prediction"))))
+    return with_scores(predictions.groupBy(*RUN).agg(*outcome_counts()))
 
 
 def confusion_matrices(outcomes: DataFrame) -> DataFrame:

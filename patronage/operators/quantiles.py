@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize, materialize_as_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -73,7 +73,7 @@ def _narrowed(counts: DataFrame, series: Sequence[str]) -> DataFrame:
         for position in map(_position, QUARTILES.values())
     )
     buckets = with_ranks(buckets, series).selectExpr("*", "value AS low", f"value < high AND ({holds_rank}) AS is_open")
-    buckets = materialize(buckets)
+    buckets = materialize_as_table(buckets)
 
     kept = placed.join(F.broadcast(buckets.where("is_open").select(*key, "low", "high")), key)
     return materialize(kept.select(*counts.columns).unionByName(buckets.where("NOT is_open").select(*counts.columns)))

@@ -120,8 +120,8 @@ def _merge_whole_histories(purchases: DataFrame, contributions: list[Column], me
         place = f"row_number() OVER ({by_price})"
         n = f"count(product_price) OVER ({by_price} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         # The middle price counts whole, or the two middle ones half each, so that the sum is the median.
-        middle = f"IF({place} * 2L - {n} IN (0, 1, 2), product_price / (2 - {n} % 2), NULL)"
-        ordered.append(F.expr(f"{middle} AS median_price"))
+        weight = f"get(array(1D, 0.5D), int(abs({place} * 2L - {n} - 1)))"
+        ordered.append(F.expr(f"product_price * {weight} AS median_price"))
     windowed = purchases.select("*", *ordered)
     return merge_partials(windowed.select(CUSTOMER, *windowed.columns[-len(ordered) :], *contributions))
 

@@ -34,3 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a result that a loop joins back to the rows that it came from.
+
+    A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates, so such a loop would square the
+    number on every turn until planning took minutes. A written table has its true size.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, "scratch")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

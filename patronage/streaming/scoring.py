@@ -28,7 +28,7 @@ def start_scoring(customers: DataFrame, output: str, every: str | None = None) -
         predictions = examples(arrived, scaler).select("customer_id", "label", model.prediction().alias("prediction"))
         saved = append_once(predictions, f"{output}/predictions", batch)
         dropped = (arrived.count() - F.count("*")).alias("n_dropped")
-        outcomes = saved.agg(dropped, *outcome_counts(F.col("label"), F.col("prediction")))
+        outcomes = saved.agg(dropped, *outcome_counts())
         append_once(outcomes, f"{output}/outcomes", batch)
 
     return start(customers.writeStream.foreachBatch(score), output, every)

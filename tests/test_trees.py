@@ -14,15 +14,26 @@ def _examples(spark, points, labels):
 
 
 @pytest.mark.parametrize("seed", range(8))
-def test_subtree_equals_a_recursively_grown_tree(seed):
+@pytest.mark.parametrize("most_copies", [1, 5])
+def test_subtree_equals_a_recursively_grown_tree(seed, most_copies):
     draw = np.random.default_rng(seed)
     points, asked = draw.integers(0, 6, (300, 4)).astype(float), draw.uniform(-1, 6, (200, 4))
     labels = (draw.random(300) < points[:, 0] / 6).astype(int)
-    found = np.column_stack(list(majorities_by_depth(points, labels, asked, 20)))
-    wanted = brute_force.tree_predictions(points, labels, asked, 20)
+    weights = draw.integers(1, most_copies + 1, 300)
+    found = np.column_stack(list(majorities_by_depth(points, labels, weights, asked, 20)))
+    wanted = brute_force.tree_predictions(points.repeat(weights, axis=0), labels.repeat(weights), asked, 20)
     np.testing.assert_array_equal(np.pad(found, [(0, 0), (0, 21 - found.shape[1])], mode="edge"), wanted)
 
 
+def test_a_subtree_does_not_depend_on_row_order():
+    draw = np.random.default_rng(0)
+    points = draw.integers(0, 9, (60_000, 6)).astype(float)
+    rows = points, (draw.random(60_000) < points[:, 0] / 9).astype(int), draw.integers(1, 1000, 60_000)
+    asked = draw.uniform(0, 8, (5000, 6))
+    forwards, backwards = (list(majorities_by_depth(*[part[::step] for part in rows], asked, 35)) for step in (1, -1))
+    np.testing.assert_array_equal(forwards, backwards)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_listed_nodes_add_up_and_split_nearly_best(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -82,6 +93,21 @@ def test_trees_grow_beyond_depth_thirty(spark):
     assert (tuning.best, tuning.scores[-1]) == (34, 1.0)
 
 
+def test_size_estimates_stay_small_over_many_levels(spark, monkeypatch):
+    estimates = []
+
+    def descend_and_note(rows, nodes, depth):
+        estimates.append(int(nodes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return tree_levels.descend(rows, nodes, depth)
+
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", 4)
+    monkeypatch.setattr(trees, "descend", descend_and_note)
+    values = list(range(10)) * 3
+    tuning = trees.tune_tree(Folded.of(_examples(spark, [[v] for v in values], [v % 2 for v in values])))
+    assert (tuning.best, tuning.scores[-1]) == (9, 1.0)
+    assert len(estimates) == 8 and max(estimates) < 10**6
+
+
 def test_a_large_node_within_one_bin_still_splits_and_copies_become_a_leaf(spark, monkeypatch):
     monkeypatch.setattr(tree_levels, "BINS", 1)
     monkeypatch.setattr(trees, "MAX_TASK_ROWS", 5)
