@@ -166,6 +166,8 @@ def stream_exports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def stream_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep monthly sales current."""
+    # The state is one row per month, and every shuffle partition would get a state store of its own.
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     _follow(spark, args, schemas.PURCHASES, sales.start_monthly_sales)
     return sales.monthly_totals(spark, args.output)
 

@@ -26,6 +26,9 @@ FENCE_DISTANCE = 1.5
 # A computed value this close to a fence or a bin edge counts as lying on it.
 EDGE_TOLERANCE = 1e-9
 
+# Scott's rule for the width of a density's kernel.
+_BANDWIDTH = "std * pow(size, -0.2)"
+
 # Smaller densities are reported as 0.
 LEAST_DENSITY = 1e-100
 
@@ -176,25 +179,17 @@ def shared_histogram(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summed.select("column_name", "bin", low.alias("low"), high.alias("high"), "n")
 
 
-def _bandwidth() -> Column:
-    """Scott's rule."""
-    return F.col("std") * F.col("size") ** -0.2
-
-
-def _kernel_sums(weighted: DataFrame, series: Sequence[str], points: int) -> DataFrame:
+def _kernel_sums(weighted: DataFrame, series: Sequence[str], points: int, bins: int) -> DataFrame:
     """Evaluate densities from rows of ``value`` and ``n`` that carry their series' size, min, max and std."""
-    least, greatest = F.col("min").cast("double"), F.col("max").cast("double")
-    spread = weighted.withColumn("bandwidth", _bandwidth()).withColumn("point", _each_below(points))
-    spread = spread.withColumn("x", least + F.col("point") * (greatest - least) / (points - 1))
-    offset = (F.col("x") - F.col("value")) / F.col("bandwidth")
-    mass = F.sum(F.col("n") * F.exp(offset * offset * -0.5))
-    density = mass / (F.first("bandwidth") * F.first("size") * math.sqrt(2 * math.pi))
-    return spread.groupBy(*series, "point").agg(
-        F.first("size").alias("size"),
-        F.first(greatest - least).alias("span"),
-        F.first("x").alias("x"),
-        F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"),
+    scaled = weighted.selectExpr("*", f"{_BANDWIDTH} AS bandwidth", "double(max) - min AS span")
+    spread = scaled.withColumn("point", _each_below(points)).selectExpr("*", f"min + point * span / {points - 1} AS x")
+    sums = spread.selectExpr("*", "(x - value) / bandwidth AS z").groupBy(*series, "point")
+    curves = sums.agg(
+        F.expr("sum(n * exp(z * z / -2)) / first(bandwidth * size * sqrt(2 * pi())) AS density"),
+        *[F.first(name).alias(name) for name in ("size", "span", "x")],
     )
+    curves = curves.withColumn("density", F.expr(f"IF(density < {LEAST_DENSITY}D, 0, density)"))
+    return curves.selectExpr(*series, "point", "size AS n", "x", "density", f"density * size * span / {bins} AS height")
 
 
 def density_curves(counts: DataFrame, points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -204,26 +199,22 @@ def density_curves(counts: DataFrame, points: int = DENSITY_POINTS, bins: int =
     """
     series = _series(counts)
     varied = moments(counts).where("min < max")
-    curves = _kernel_sums(counts.join(F.broadcast(varied), series), series, points)
-    height = F.col("density") * F.col("size") * F.col("span") / bins
-    return curves.select(*series, "point", "x", "density", height.alias("height"))
+    return _kernel_sums(counts.join(F.broadcast(varied), series), series, points, bins).drop("n")
 
 
-def binned_density_curves(df: DataFrame, columns: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
-    """Gaussian kernel densities within 1% of each curve's peak, for columns with too many distinct values to tally.
+def binned_density_curves(
+    df: DataFrame, columns: Sequence[str], points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """:func:`density_curves` within 1% of each curve's peak, for columns in which nearly every value is different.
 
     Values are merged into narrow cells, each standing at the mean of its values, so the work per point depends on the
-    number of cells rather than the number of rows.
+    number of cells rather than the number of rows. ``n`` is the column's number of values.
     """
     values = stack_columns(df, columns)
-    ranges = values.groupBy("column_name").agg(
-        F.count("*").alias("size"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.std("value").alias("std"),
-    )
-    varied = ranges.where("min < max").withColumn("cell_width", _bandwidth() / CELLS_PER_BANDWIDTH)
-    cell = F.floor((F.col("value") - F.col("min")) / F.col("cell_width"))
+    figures = ["count(*) AS size", "min(value) AS min", "max(value) AS max", "std(value) AS std"]
+    ranges = values.groupBy("column_name").agg(*map(F.expr, figures))
+    varied = ranges.where("min < max").selectExpr("*", f"{_BANDWIDTH} / {CELLS_PER_BANDWIDTH} AS cell_width")
+    cell = F.expr("floor((value - min) / cell_width) AS cell")
     cells = values.join(F.broadcast(varied), "column_name").groupBy(*ranges.columns, cell)
-    curves = _kernel_sums(cells.agg(F.avg("value").alias("value"), F.count("*").alias("n")), ["column_name"], points)
-    return curves.select("column_name", "point", F.col("size").alias("n"), "x", "density")
+    merged = cells.agg(F.avg("value").alias("value"), F.count("*").alias("n"))
+    return _kernel_sums(merged, ["column_name"], points, bins)

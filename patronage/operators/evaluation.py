@@ -46,15 +46,20 @@ def _outcomes_by_threshold(outputs: DataFrame) -> DataFrame:
         F.expr("count_if(label = 0) AS stayers"),
         F.expr("bool_or(score != 0 AND score != 1) AS thresholded"),
     )
-    steps = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_COUNT - 1))))
-    # A fold and model have at most 201 x 200 rows here, so one shuffle by them serves every later grouping.
-    outcomes = steps.repartition(*RUN).groupBy(*RUN, "step").agg(
+    runs = counts.groupBy(*RUN).agg(
+        F.expr("map_from_entries(collect_list(struct(cleared, struct(churners, stayers)))) AS by_cleared"),
+        F.expr("sum(churners) AS churners"),
+        F.expr("sum(stayers) AS stayers"),
         F.expr("bool_or(thresholded) AS thresholded"),
-        F.expr("sum(IF(cleared > step, 0, stayers)) AS tn"),
-        F.expr("sum(IF(cleared > step, stayers, 0)) AS fp"),
-        F.expr("sum(IF(cleared > step, 0, churners)) AS fn"),
-        F.expr("sum(IF(cleared > step, churners, 0)) AS tp"),
     )
+    # Scores that clear exactly `step` candidates are predicted to stay from that step on.
+    so_far = "OVER (PARTITION BY fold, model ORDER BY step)"
+    negatives = runs.selectExpr("*", f"explode(sequence(0, {THRESHOLD_COUNT - 1})) AS step").selectExpr(
+        "* EXCEPT (by_cleared)",
+        f"sum(coalesce(by_cleared[step].stayers, 0)) {so_far} AS tn",
+        f"sum(coalesce(by_cleared[step].churners, 0)) {so_far} AS fn",
+    )
+    outcomes = negatives.selectExpr("*", "stayers - tn AS fp", "churners - fn AS tp")
     return with_scores(outcomes).withColumn("threshold", F.col("step") * THRESHOLD_STEP)
 
 

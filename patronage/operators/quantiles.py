@@ -13,8 +13,8 @@ from patronage.sources.scratch import materialize, materialize_as_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most values of one series that are ranked in one task.
-TASK_VALUES = 200_000
+# The most values of one series that are ranked in one task. Ranking this many takes about as long as narrowing them.
+TASK_VALUES = 500_000
 
 # Each narrowing pass cuts every range that is still of interest into this many buckets.
 BUCKETS = 2_048

@@ -54,17 +54,27 @@ def score_checks(customers: DataFrame) -> DataFrame:
     return named.selectExpr("column_a AS pair", "n AS n_customers", "corr")
 
 
-def profile_customers(purchases: DataFrame, output: str) -> DataFrame:
-    """Publish the analyst's feature table and its profile under ``output``, and return :func:`score_checks`."""
+def profile_customers(purchases: DataFrame, output: str, exact_densities: bool = False) -> DataFrame:
+    """Publish the analyst's feature table and its profile under ``output``, and return :func:`score_checks`.
+
+    Densities are within 1% of their peak, unless ``exact_densities`` asks for 200 kernel terms per distinct value.
+    """
     require_columns(purchases, CUSTOMER_ATTRIBUTES, "the purchase log")
     customers = publish_features(purchases, f"{output}/features", EXPLORATORY_FEATURES)
-    counts = distributions.tally(with_times_as_seconds(customers), [*measured_features(customers), *TIMES])
+    numbers, profiled = with_times_as_seconds(customers), [*measured_features(customers), *TIMES]
+    counts = distributions.tally(numbers, profiled)
+
+    def density_curves() -> DataFrame:
+        if exact_densities:
+            return distributions.density_curves(counts)
+        return distributions.binned_density_curves(numbers, profiled).drop("n")
+
     tables = {
         "correlations": lambda: correlation_matrix(customers, numeric_columns(customers, ["customer_id"]), decimals=2),
         "attribute_consistency": lambda: customer_consistency(purchases),
         "box_stats": lambda: distributions.box_stats(counts.where(~F.col("column_name").isin(TIMES))),
         "histograms": lambda: distributions.histogram(counts),
-        "density_curves": lambda: distributions.density_curves(counts),
+        "density_curves": density_curves,
         "class_shares": lambda: class_shares(customers),
         "spend_by_churn_and_gender": lambda: mean_spend_by(customers, "churn", "is_male"),
         "slow_buyers": lambda: slow_buyers(customers),

@@ -138,4 +138,4 @@ def approx_customer_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the customer features other than the purchase mix, within 1% of each curve's peak."""
     customers = read_table(spark, data_dir, "train_customers")
     columns = [name for name in measured_features(customers) if not name.startswith(("category_", "payment_"))]
-    return distributions.binned_density_curves(with_times_as_seconds(customers), [*columns, *TIMES])
+    return distributions.binned_density_curves(with_times_as_seconds(customers), [*columns, *TIMES]).drop("height")

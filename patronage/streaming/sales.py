@@ -14,7 +14,8 @@ from patronage.streaming.runner import start
 def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Publish the totals of all months as ``<output>/months`` after every micro-batch.
 
-    There is no watermark: the state is one row per month, so a purchase can count however late it comes.
+    There is no watermark: the state is one row per month, so a purchase can count however late it comes. Spark keeps
+    one state store per shuffle partition of the first start, so start this stream with only a few.
     """
     months = totals_by(sales_facts(purchases), "month").select("month", "n_purchases", "sales")
 

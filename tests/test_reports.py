@@ -44,7 +44,7 @@ def test_purchase_report(spark, awkward_dir, tmp_path):
 
 
 def test_customer_report(spark, awkward_dir, tmp_path):
-    profile_customers(read_table(spark, awkward_dir, "purchases"), str(tmp_path))
+    profile_customers(read_table(spark, awkward_dir, "purchases"), str(tmp_path), exact_densities=True)
     _assert_tables(
         spark,
         tmp_path,
