@@ -34,12 +34,16 @@ def _tables(*names: str) -> Options:
 
 def _log_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--purchases", required=True, metavar="PATH", help="the purchase log")
-    parser.add_argument("--csv", action="store_true", help="the log is a trusted CSV export rather than Parquet")
+    kind = parser.add_mutually_exclusive_group()
+    kind.add_argument("--csv", action="store_true", help="the path is a trusted CSV export rather than Parquet")
+    kind.add_argument("--merged", action="store_true", help="the path is the output folder of merge-feed")
 
 
 def _log(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.csv:
         return read_purchase_csv(spark, args.purchases)
+    if args.merged:
+        return feed.merged_log(spark, args.purchases)
     # In an ingested export, the line's id is the purchase's.
     return read_path(spark, args.purchases).withColumnRenamed("line_id", "txn_id")
 

@@ -1,8 +1,8 @@
-"""Exact distribution tables: the numbers behind summaries, box plots, histograms and density curves.
+"""Distribution tables: the numbers behind summaries, box plots, histograms and density curves.
 
-They all start from a *tally*, with one row per series and distinct ``value`` and its count ``n``. Tallying takes one
-scan for any number of columns, and collapses frequent values before the shuffle. Every other column of a tally names
-the series. A series is a column of the source, or one of a few cohorts of it, so per-series figures are broadcast.
+The exact ones start from a *tally*: rows of a ``value`` and its count ``n``. Tallying takes one scan for any number of
+columns, and collapses frequent values before the shuffle. Every other column of a tally names the series. A series is
+a column of the source, or one of a few cohorts of it, so figures with one row per series are broadcast.
 """
 
 import math

@@ -1,11 +1,12 @@
-"""Attaching table-wide and per-key figures to rows."""
+"""Joins that stay even when one key holds a large part of the rows, and that broadcast only what is small."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.skew import HEAVY_KEYS
+from patronage.operators.skew import HEAVY_KEYS, heavy_key_condition
 from patronage.sources.scratch import materialize
 
 # The most rows of a narrow table that are ever broadcast.
@@ -51,3 +52,22 @@ def with_key_stats(rows: DataFrame, key: str, **stats: Column) -> DataFrame:
     named = [stat.alias(name) for name, stat in stats.items()]
     per_key = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_rows"), *named)
     return join_per_key(rows, per_key, key, "_rows")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in the stored table ``unwanted``; a key with a null matches nothing.
+
+    If that table is too large to broadcast, only its heavy keys are, and only the other keys' rows are shuffled.
+    """
+
+    def without(part: DataFrame, keys: DataFrame) -> DataFrame:
+        return part.join(keys, list(key), "left_anti").select(*rows.columns)
+
+    unwanted = unwanted.select(*key)
+    if unwanted.count() <= BROADCAST_ROWS:
+        return without(rows, F.broadcast(unwanted))
+    is_heavy = heavy_key_condition(rows, F.xxhash64(*key))
+    if is_heavy is None:
+        return without(rows, unwanted)
+    heavy = without(rows.where(is_heavy), broadcast_if_small(unwanted.where(is_heavy)))
+    return without(rows.where(~is_heavy), unwanted).unionByName(heavy)

@@ -95,7 +95,9 @@ def _count_by_join(purchases: DataFrame, columns: Sequence[str], levels: DataFra
     copies = max(counts.rdd.getNumPartitions(), purchases.sparkSession.sparkContext.defaultParallelism)
     copied = levels.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     spread = totals.withColumn("copy", F.pmod(F.hash("customer_id"), F.lit(copies)))
-    cells = spread.join(copied.hint("merge"), ["column_name", "copy"])
+    # The join's output is far larger than its input, so the number of tasks is not left to follow from the size.
+    key = ["column_name", "copy"]
+    cells = spread.repartition(copies, *key).join(copied.repartition(copies, *key).hint("merge"), key)
     return cells.join(counts, ["customer_id", "column_name", "level"], "left")
 
 

@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles of tallies, which are rows of a distinct ``value`` and its count ``n``.
+"""Exact, linearly interpolated quantiles of tallies, which are rows of a ``value`` and its count ``n``.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here a large tally is first narrowed, without
 sorting or shuffling it, until only the values near the wanted ranks are left apart.

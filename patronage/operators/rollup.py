@@ -24,6 +24,9 @@ from patronage.operators.skew import split_off_heavy_keys
 
 CUSTOMER = "customer_id"
 
+# The purchase columns that a summary without mixes or a median is computed from.
+SUMMARIZED = [CUSTOMER, "purchase_ts", "total_amount", "quantity", "returned", "gender", "churn", "customer_age"]
+
 # The partials that merge by something other than their sum.
 _EXTREMES = {"first_ts": "min", "last_ts": "max", "is_male": "max", "churn": "min", "age": "min"}
 

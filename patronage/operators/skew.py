@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_SHARE = 0.001
@@ -13,16 +13,22 @@ OVERSIZE_ROWS = 1_000_000
 HEAVY_KEYS = 10_000
 
 
-def split_off_heavy_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary keys, and those of the heavy keys if there are any. Keys must not be null.
+def heavy_key_condition(df: DataFrame, key: Column) -> Column | None:
+    """A condition that holds for the rows of heavy keys; ``None`` if there are none. The key must not be null.
 
-    Key sizes are estimated from a sample, which only decides which way a key's rows take: every row is in exactly one
-    of the two parts. If there are too many oversize keys to list, all keys count as heavy.
+    Key sizes are estimated from a sample, which only decides which way a key's rows take and never affects a result.
+    If there are too many oversize keys to list, all keys count as heavy.
     """
-    sizes = df.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).agg((F.count("*") / SAMPLE_SHARE).alias("rows"))
+    sampled = df.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0)
+    sizes = sampled.groupBy("key").agg((F.count("*") / SAMPLE_SHARE).alias("rows"))
     largest = sizes.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).take(HEAVY_KEYS)
     if not largest:
-        return df, None
+        return None
     is_listable = len(largest) < HEAVY_KEYS or largest[-1]["rows"] < OVERSIZE_ROWS
-    is_heavy = F.col(key).isin([row[key] for row in largest]) if is_listable else F.lit(True)
-    return df.where(~is_heavy), df.where(is_heavy)
+    return key.isin([row["key"] for row in largest]) if is_listable else F.lit(True)
+
+
+def split_off_heavy_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the heavy keys if there are any. Every row is in exactly one part."""
+    is_heavy = heavy_key_condition(df, F.col(key))
+    return (df, None) if is_heavy is None else (df.where(~is_heavy), df.where(is_heavy))

@@ -3,13 +3,13 @@
 A purchase is identified by its customer and time. The latest message for a purchase replaces it whole.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import usable_purchases
 from patronage.operators.features import VALUE_INPUTS, with_lifetime_value
-from patronage.operators.joins import join_per_key
-from patronage.operators.rollup import customer_summaries
+from patronage.operators.joins import join_per_key, without_keys
+from patronage.operators.rollup import SUMMARIZED, customer_summaries
 from patronage.session import run_together
 from patronage.sources.schemas import PURCHASE_COLUMNS, PURCHASE_FEED, PURCHASE_KEY, PURCHASES, require_columns
 from patronage.sources.scratch import materialize
@@ -54,6 +54,12 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+def merged_log(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`merge_feed` keeps, as a log for other jobs: log rows get even ids, and feed rows odd."""
+    merged = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY).read()
+    return merged.selectExpr("origin_id * 2 + int(origin = 'feed') AS txn_id", *PURCHASE_COLUMNS)
+
+
 def refresh_values(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """Bring ``<output>/values`` up to date with a feed, which may hold all deliveries so far or only the new ones.
 
@@ -77,10 +83,7 @@ def refresh_values(purchases: DataFrame, feed: DataFrame, output: str) -> DataFr
     if pending:
         touched = spark.read.parquet(*pending.values()).select("customer_id").distinct()
         sizes = touched.join(summaries.read(), "customer_id", "left").selectExpr("customer_id", "nvl(n_orders, 0) AS n")
-        corrections = materialize(latest_messages(read_appended(spark, messages)))
-        logged = purchases.join(corrections, PURCHASE_KEY, "left_anti")
-        current = logged.select(*PURCHASE_COLUMNS).unionByName(corrections.select(*PURCHASE_COLUMNS))
-        updated = materialize(_summarize(join_per_key(current, sizes, "customer_id", "n")))
+        updated = _summarize_again(sizes, purchases, latest_messages(read_appended(spark, messages)))
         summaries.upsert(updated, max(pending), removals=touched.join(updated, "customer_id", "left_anti"))
 
     values = with_lifetime_value(materialize(summaries.read()))
@@ -91,6 +94,16 @@ def _summarize(purchases: DataFrame) -> DataFrame:
     return customer_summaries(usable_purchases(purchases)).select(*VALUE_INPUTS)
 
 
+def _summarize_again(customers: DataFrame, purchases: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The summaries of some customers, who have about ``n`` purchases each, from the log and its corrections."""
+    logged = usable_purchases(purchases).selectExpr(*SUMMARIZED, "false AS is_correction")
+    both = logged.unionByName(corrections.selectExpr(*SUMMARIZED, "true AS is_correction"))
+    theirs = materialize(join_per_key(both, customers, "customer_id", "n"))
+    corrected = theirs.where("is_correction")
+    current = without_keys(theirs.where("NOT is_correction"), corrected, PURCHASE_KEY).unionByName(corrected)
+    return materialize(_summarize(current))
+
+
 def _keep_new_messages(feed: DataFrame, table: str) -> None:
     """Store the messages that were not seen before, since later refreshes must still honour these corrections."""
     number = next_number(feed.sparkSession, table)

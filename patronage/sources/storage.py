@@ -22,6 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import without_keys
 from patronage.session import run_together
 
 # Table names, and the functions that compute those tables.
@@ -151,7 +152,7 @@ class KeyedTable:
         changed = changed.drop("_place", "_keep", "_batch")
         if not self.has_base():
             return changed
-        return changed.unionByName(read_published(self.spark, base).join(changes, list(self.key), "left_anti"))
+        return changed.unionByName(without_keys(read_published(self.spark, base), changes, self.key))
 
     def _changes(self) -> dict[int, str]:
         return finished_writes(self.spark, f"{self.folder}/changes")

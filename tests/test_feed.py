@@ -1,6 +1,6 @@
 import pytest
 
-from patronage.plans.feed import merge_feed, refresh_values
+from patronage.plans.feed import merge_feed, merged_log, refresh_values
 from patronage.queries.loading import MERGE_PURCHASE_FEED_SQL, REFRESH_CUSTOMER_VALUES_SQL
 from patronage.sources.storage import read_appended
 from patronage.sources.tables import read_table
@@ -23,6 +23,7 @@ def test_a_stopped_merge_goes_on_and_a_finished_one_writes_nothing(spark, inputs
     assert set(tmp_path.rglob("*")) == files
     keyless = "SELECT DISTINCT * FROM purchase_feed WHERE customer_id IS NULL OR purchase_ts IS NULL"
     assert_matches_sql(read_appended(spark, f"{tmp_path}/quarantine"), keyless, awkward_dir)
+    assert merged_log(spark, str(tmp_path)).toPandas()["txn_id"].is_unique
 
 
 def test_refreshing_delivery_by_delivery_in_any_order_equals_a_rebuild(inputs, awkward_dir, tmp_path):

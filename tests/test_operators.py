@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import rounded_ratio
 from patronage.operators import distributions, evaluation, quality, skew
 from patronage.operators.correlation import correlations
-from patronage.operators.joins import join_per_key
+from patronage.operators.joins import join_per_key, without_keys
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import quartiles
 from patronage.operators.scaling import Standardizer
@@ -116,6 +116,14 @@ def test_rows_of_a_heavy_key_are_not_brought_together(spark, large_paths):
     assert joined[joined["key"] == 0]["task"].nunique() == 6
 
 
+def test_removing_keys_leaves_the_rows_of_heavy_and_null_keys_in_place(spark, large_paths):
+    rows = spark.range(0, 900, numPartitions=6).selectExpr("id", "array(NULL, -1, -2, id)[int(id % 4)] AS key")
+    unwanted = columns(spark, key=[-1, 3, 7, 7, None])
+    kept = without_keys(rows, unwanted, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(kept["id"]) == [number for number in range(900) if number % 4 != 1 and number not in (3, 7)]
+    assert kept[kept["key"] == -2]["task"].nunique() == kept[kept["key"].isna()]["task"].nunique() == 6
+
+
 def test_scaling_uses_the_population_deviation_of_the_fitted_rows(spark):
     scaler = Standardizer.fit(columns(spark, x=[1, 3], constant=[0.1, 0.1]), ["x", "constant"])
     assert scaler.apply(columns(spark, x=[1, 5], constant=[0.1, 2.1])).collect() == [(-1, 0), (3, 2)]
