@@ -90,6 +90,20 @@ def test_single_precision_filter_never_loses_a_neighbour(seed, size, k, spread,
         np.testing.assert_allclose(distances, wanted.ravel(), rtol=1e-12, atol=1e-11)
 
 
+def test_visitors_from_one_side_find_everything_within_their_radius(monkeypatch):
+    monkeypatch.setattr(geometry, "STRIP_ENTRIES", 5000)
+    draw = np.random.default_rng(0)
+    everyone = draw.normal(size=(6000, 4))
+    points, stock = everyone[everyone[:, 0] < 0][:400], everyone[everyone[:, 0] >= 0]
+    radii = draw.uniform(0, 1.5, len(points))
+    who, whom, distances = map(np.concatenate, zip(*geometry.closest_pairs(points, radii, stock, 5), strict=True))
+
+    order, true_distances = brute_force.nearest(points, stock, 5)
+    inside, truly_inside = distances <= radii[who], true_distances <= radii[:, None]
+    wanted = zip(truly_inside.nonzero()[0], order[truly_inside], strict=True)
+    assert sorted(zip(who[inside], whom[inside], strict=True)) == sorted(wanted)
+
+
 def test_cells_out_of_reach_hold_no_neighbour():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(3000, 3))
