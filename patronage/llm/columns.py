@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` as Arrow needs it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

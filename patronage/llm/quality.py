@@ -4,7 +4,7 @@ Texts are read once: :func:`build_ledger` measures each and sets a bit for every
 over those bits, so changing policy, comparing two, or asking what one rule costs needs only the ledger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,58 +65,68 @@ STRICT = Policy("strict-1", RULES)
 POLICIES = (MINIMAL, STANDARD, STRICT)
 
 
-def _n_matching(text: Column, characters: str) -> Column:
-    return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{characters}+"), 0), ""))
+def _with_twins(entries: Column, identity: Callable[[Column], Column]) -> Column:
+    """The entries whose identity, which must lead their sort order, another entry has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return identity(entry).isin(identity(F.get(ordered, i - 1)), identity(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)
 
 
 def _n_repeat_words(tokens: Column) -> Column:
-    """How many words lie in a window that occurs twice or more."""
-    starts = F.sequence(F.lit(0), F.size(tokens) - WINDOW_WORDS)
+    """How many words lie in a window that occurs twice or more. Hashes find the suspects, and their words decide."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(tokens, start + step) for step in range(WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["text"] == F.get(ordered, i - 1)["text"]) | (entry["text"] == F.get(ordered, i + 1)["text"])
+    def spelled_out(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(repeated: Column) -> Column:
-        added = F.transform(repeated, lambda start, i: F.least(start - F.get(repeated, i - 1), F.lit(WINDOW_WORDS)))
+    def covered(starts: Column) -> Column:
+        added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    # Different hashes prove that no window repeats, which spares most texts the sort.
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
-    windows = F.transform(starts, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("text"), i.alias("start")))
-    return (
-        F.when(F.size(tokens) <= WINDOW_WORDS, 0)
-        .when(n_hashes > F.size(tokens) - WINDOW_WORDS, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+    def count(hashes: Column) -> Column:
+        # Half a hash and a position share one number, as numbers sort far faster than structs.
+        tagged = F.transform(hashes, lambda digest, start: F.shiftleft(digest, 32) + start)
+        suspects = _with_twins(tagged, lambda entry: F.shiftright(entry, 32))
+        repeated = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+    starts = F.sequence(F.lit(0), F.size(tokens) - WINDOW_WORDS)
+    window_hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(tokens) <= WINDOW_WORDS, 0).otherwise(let(window_hashes, count))
 
 
 def _measurements(text: Column) -> Column:
     def measure(parts: Column) -> Column:
-        tokens, lines = parts["tokens"], parts["lines"]
+        tokens, lines, marked = parts["tokens"], parts["lines"], parts["marked"]
         distinct_lines = F.array_distinct(lines)
         word_chars = F.length(F.array_join(tokens, ""))
         figures = {
             "n_words": F.size(tokens),
             "word_chars": word_chars,
-            "n_symbols": _n_matching(text, "[#*$%&|<>]"),
+            "n_symbols": F.regexp_count(marked, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(distinct_lines),
             "n_repeat_words": _n_repeat_words(tokens),
             "n_chars": F.length(text),
             "n_lines": F.size(lines),
             "dup_line_chars": F.length(F.array_join(lines, "")) - F.length(F.array_join(distinct_lines, "")),
-            "n_letters": word_chars - _n_matching(text, r"[^\p{L}\p{M}\s]"),
-            "n_capitals": _n_matching(text, r"\p{Lu}"),
+            "n_letters": word_chars - F.regexp_count(marked, F.lit(r"[^\p{L}\p{M}\s]")),
+            "n_capitals": F.regexp_count(marked, F.lit(r"\p{Lu}")),
         }
         return F.struct(*[figure.cast("long").alias(name) for name, figure in figures.items()])
 
     lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(words(text).alias("tokens"), lines_with_words.alias("lines")), measure)
+    # The character counts need only what is left without small letters and spaces.
+    marked = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.struct(words(text).alias("tokens"), lines_with_words.alias("lines"), marked.alias("marked")), measure)
 
 
 def _evaluate(docs: DataFrame, carried: Column, rules: Sequence[Rule]) -> DataFrame:

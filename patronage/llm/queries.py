@@ -7,8 +7,9 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import quality, secrets, sharding, urls
-from patronage.llm.columns import text_or_empty
+from patronage.llm import decontamination, language_model, packing, quality, secrets, sharding, simhash, toxicity, urls
+from patronage.llm.columns import is_held_out, text_or_empty
+from patronage.llm.tokenizing import tokenizer_file
 from patronage.sources.scratch import materialize_as_table, new_run_folder
 
 URL_RULES = (
@@ -20,6 +21,9 @@ URL_RULES = (
 )
 
 SHARDS = 8
+TOXICITY_HOLD_OUT_ONE_IN = 5
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -42,11 +46,34 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(quality.build_ledger(read_corpus(spark, data_dir)))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that saw no label of the held-out fifth."""
+    docs, held_out = read_corpus(spark, data_dir), is_held_out(TOXICITY_HOLD_OUT_ONE_IN)
+    model = toxicity.train_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by the longest rule that fits its URL or else by the character models."""
     return urls.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
 
 
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Each piece of each document, with a checksum of its ids and its place in a sequence of 4096 tokens."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing plan of all documents."""
+    return packing_plan(read_corpus(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it matches best."""
+    return decontamination.flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of equal row counts and equal mixtures of sources."""
     text = text_or_empty().cast("binary")
@@ -58,6 +85,17 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the least id in its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    return language_model.score_documents(read_corpus(spark, data_dir))
+
+
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets from a new ledger: counts and a digest of the three base kinds, and all spans."""
     ledger = secrets.SecretLedger(spark, new_run_folder(spark, "secret-ledger"))

@@ -8,11 +8,12 @@ that holds the blob. The ledger holds positions only, never a secret.
 
 import codecs
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from patronage.llm.columns import let, running, text_or_empty
 from patronage.operators.joins import broadcast_if_small
@@ -158,15 +159,24 @@ class SecretLedger:
         kept = [name for name in versions.columns if name.lower() not in ("text", "findings")]
         return self._rows_with_findings(versions).select(*[F.col("row")[name].alias(name) for name in kept], "findings")
 
-    def redact(self, versions: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
+    def redact(
+        self, versions: DataFrame, mark: str = "[REDACTED]", derived: Mapping[str, Callable[[Column], Column]] | None = None
+    ) -> DataFrame:
         """Update the ledger, and return all rows and columns with each secret replaced by ``mark``.
 
-        Findings that overlap share one mark. Other texts, null ones included, are unchanged.
+        Findings that overlap share one mark. Where a text changes, the columns in ``derived`` that the table has are
+        computed anew from it. Other rows, those with a null text included, are unchanged.
         """
-        text = F.col("row")["text"]
-        redacted = F.when(F.size("findings") > 0, _replace_spans(text, F.col("findings"), mark)).otherwise(text)
-        columns = [(redacted if name == "text" else F.col("row")[name]).alias(name) for name in versions.columns]
-        return self._rows_with_findings(versions).select(*columns)
+        renewed = {"text": lambda text: text, **(derived or {})}
+        redacted = _replace_spans(F.col("row")["text"], F.col("findings"), mark)
+
+        def column(field: StructField) -> Column:
+            value = F.col("row")[field.name]
+            if field.name in renewed:
+                value = F.when(F.size("findings") > 0, renewed[field.name](redacted).cast(field.dataType)).otherwise(value)
+            return value.alias(field.name)
+
+        return self._rows_with_findings(versions).select(*map(column, versions.schema))
 
 
 def _replace_spans(text: Column, spans: Column, mark: str) -> Column:
