@@ -108,10 +108,12 @@ class LatentIndex:
 
         passages = np.flatnonzero(queries.is_passage)
         terms = queries.terms(passages)
-        vectors = _sum_rows(self._term_vectors, self._row_of[terms]) / _lengths(terms, idf)[:, None]
-        # Scaled so that a copy scores 1 however much of it the space holds, and a text shorter than a stride as much
-        # as one of a stride, whatever else its passage has.
-        coverage = np.sqrt(np.minimum((terms != _BLANK).sum(axis=1) / STRIDE, 1))
+        lengths = _lengths(terms, idf)
+        vectors = _sum_rows(self._term_vectors, self._row_of[terms]) / lengths[:, None]
+        # Scaled so that a copy scores 1 however much of it the space holds. A text of few or common words, which the
+        # rest of a passage would drown, is raised to the weight of an average stride.
+        average_stride = np.sqrt((np.exp(-idf) - np.exp(-idf.max())) @ idf**2)
+        coverage = lengths / np.maximum(lengths, average_stride)
         self._queries = (vectors.T / np.maximum((vectors**2).sum(axis=1) * coverage, 1e-9)).astype(np.float32)
         self._query_text = queries.text[passages]
 

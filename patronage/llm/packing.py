@@ -93,7 +93,7 @@ class _Sweep:
 
     def new_sequence(self, depth: Column, opened: int) -> Column:
         """The new sequence, if any, of a piece without a gap. Such pieces have the depths 0, -1, -2 and so on."""
-        return F.when(-depth < self.n_new * self.new_takes, opened + F.pmod(-depth, F.lit(max(self.n_new, 1))))
+        return F.when(-depth < self.n_new * self.new_takes, opened + F.floor(-depth / self.new_takes))
 
 
 def _match(state: DataFrame, opened: int, capacity: int) -> tuple[DataFrame, _Sweep]:
