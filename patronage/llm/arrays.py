@@ -40,7 +40,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers as compressed bytes. Bytes of equal significance go together, so small numbers cost little."""
+    """Non-negative integers, compressed. Bytes of equal significance go together, so small numbers cost little."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
 

@@ -1,7 +1,7 @@
 """Column expressions that several corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,13 +33,18 @@ def is_held_out(one_in: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
 
 
+def fields_except(struct: str, names: Sequence[str], *unwanted: str) -> list[Column]:
+    """The named fields of a struct as columns, without those that would clash with an ``unwanted`` name."""
+    return [F.col(struct)[name].alias(name) for name in names if name.lower() not in unwanted]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Spark would compute it anew at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """An array's running results under an associative ``combine``, by doubling, so in n log n steps and not n squared."""
+    """An array's running results under an associative ``combine``. Doubling takes n log n steps, not n squared."""
 
     def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")

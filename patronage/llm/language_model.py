@@ -34,7 +34,9 @@ SHARD_BYTES = 4 << 20
 _START, _END = 0, 1
 
 _TEXTS = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, stream binary"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)

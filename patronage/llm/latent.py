@@ -28,7 +28,10 @@ _TILE = 512
 
 @dataclass(frozen=True)
 class Passages:
-    """Passage p is the rows p and p + 1 of ``strides``, if ``is_passage[p]``. It starts at word ``start[p]`` of ``text[p]``."""
+    """Texts as word ``hashes``, and as ``strides`` of terms.
+
+    If ``is_passage[p]``, the strides p and p + 1 are a passage, which starts at word ``start[p]`` of text ``text[p]``.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, spread
-from patronage.llm.columns import valid_text
+from patronage.llm.columns import fields_except, valid_text
 from patronage.llm.runs import SortedRuns
 from patronage.llm.tokenizing import shared_encoder
 from patronage.llm.words import PORTION_BYTES, text_portions
@@ -73,7 +73,8 @@ class _Sweep:
 
     def __init__(self, runs: pd.DataFrame, capacity: int) -> None:
         runs = runs.sort_values("first")
-        pieces, gaps = (runs[runs["is_piece"] == side].groupby("size")["run_size"].sum().iloc[::-1] for side in (True, False))
+        sides = runs[runs["is_piece"]], runs[~runs["is_piece"]]
+        pieces, gaps = (side.groupby("size")["run_size"].sum().iloc[::-1] for side in sides)
         self.shortest = int(pieces.index[-1])
         self.n_new = _sequences_lacking(pieces, gaps, capacity)
 
@@ -122,7 +123,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``length`` rank by a hash of their columns, and repeated rows each get a place. An empty table gives an empty
     result. A length that is null or not from 1 to the capacity is an error.
     """
-    kept = [F.col("piece")[name].alias(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+    kept = fields_except("piece", pieces.columns, "sequence_id", "offset")
     refusal = F.raise_error(F.lit(f"every piece needs a length from 1 to {capacity}"))
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(refusal)
     state = materialize_as_table(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, portions, sum_over_tasks
-from patronage.llm.components import EDGES, spanning_stars
+from patronage.llm.components import EDGES, Edges, spanning_stars
 from patronage.sources.scratch import materialize_as_table
 
 BITS = 64
@@ -194,10 +194,11 @@ def spanning_links(prints: DataFrame, distance: int, n_parts: int | None = None)
     near = F.expr(f"filter(members, member -> member < fingerprint AND bit_count(member ^ fingerprint) <= {distance})")
     hits = _probes(prints, parts, n_prints).join(index, "bucket").select("fingerprint", near.alias("near"))
 
+    def links(batch: pa.RecordBatch) -> Edges:
+        probers = batch["fingerprint"].take(pc.list_parent_indices(batch["near"]))
+        return probers.to_numpy(), batch["near"].flatten().to_numpy()
+
     def forest(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return spanning_stars(
-            (batch["fingerprint"].take(pc.list_parent_indices(batch["near"])).to_numpy(), batch["near"].flatten().to_numpy())
-            for batch in batches
-        )
+        return spanning_stars(map(links, batches))
 
     return hits.where(F.size("near") > 0).mapInArrow(forest, EDGES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm import decontamination, language_model, packing, quality, secrets, sharding, simhash, toxicity, urls
 from patronage.llm.columns import is_held_out, text_or_empty
+from patronage.llm.token_counts import index_tokens
 from patronage.llm.tokenizing import tokenizer_file
 from patronage.sources.scratch import materialize_as_table, new_run_folder
 
@@ -22,6 +23,7 @@ URL_RULES = (
 
 SHARDS = 8
 TOXICITY_HOLD_OUT_ONE_IN = 5
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
@@ -41,6 +43,40 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_MEASUREMENTS_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT row_no, unnest(range(1, len(words) - 3)) AS start,
+           unnest([words[i : i + 4] FOR i IN range(1, len(words) - 3)]) AS five
+    FROM texts),
+repeats AS (
+    SELECT row_no, count(DISTINCT word) AS n
+    FROM (SELECT row_no, unnest(range(start, start + 5)) AS word
+          FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1))
+    GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, length(body) AS n_chars, len(lines) AS n_lines,
+       coalesce(length(array_to_string(lines, '')) - length(array_to_string(list_distinct(lines), '')), 0)
+           AS dup_line_chars,
+       len(regexp_extract_all(body, '[\pL\pM]')) AS n_letters, len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals
+FROM texts LEFT JOIN repeats USING (row_no)"""
+
+QUALITY_RULES_SQL = f"""
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT ({" OR ".join(rule.fails for rule in quality.STANDARD.rules)}) AS kept,
+       ({" + ".join(f"if({rule.fails}, {rule.mask}, 0)" for rule in quality.RULES)})::BIGINT AS failure_bits,
+       '{quality.STANDARD.version}' AS policy,
+       concat_ws(',', {", ".join(f"if({rule.fails}, '{rule.name}', NULL)" for rule in quality.STANDARD.rules)})
+           AS rejected_by
+FROM ({_MEASUREMENTS_SQL})"""
+
+
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and words each quality policy would regain by dropping each of its rules."""
     return quality.ablations(quality.build_ledger(read_corpus(spark, data_dir)))
@@ -74,6 +110,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
 
 
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its token count, and the segment tree that keeps the count current under edits."""
+    return index_tokens(read_corpus(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of equal row counts and equal mixtures of sources."""
     text = text_or_empty().cast("binary")

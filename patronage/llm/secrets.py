@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from patronage.llm.columns import let, running, text_or_empty
+from patronage.llm.columns import fields_except, let, running, text_or_empty
 from patronage.operators.joins import broadcast_if_small
 from patronage.sources.scratch import materialize_as_table
 from patronage.sources.storage import finished_writes, publish
@@ -32,7 +32,7 @@ _LEDGER = f"blob binary, scans array<struct<rule_version: string, spans: {_SPANS
 class SecretRule:
     """Leftmost, non-overlapping matches of a Java ``pattern`` that cannot match the empty string.
 
-    The secret is the match's ``group``, which must reach the end of the match. It counts from ``min_length`` characters.
+    The secret is the match's ``group``, which must end where the match does. It needs ``min_length`` characters.
     """
 
     kind: str
@@ -156,11 +156,14 @@ class SecretLedger:
 
         Findings are (kind, start, end), ordered by start and then as the rules are listed.
         """
-        kept = [name for name in versions.columns if name.lower() not in ("text", "findings")]
-        return self._rows_with_findings(versions).select(*[F.col("row")[name].alias(name) for name in kept], "findings")
+        kept = fields_except("row", versions.columns, "text", "findings")
+        return self._rows_with_findings(versions).select(*kept, "findings")
 
     def redact(
-        self, versions: DataFrame, mark: str = "[REDACTED]", derived: Mapping[str, Callable[[Column], Column]] | None = None
+        self,
+        versions: DataFrame,
+        mark: str = "[REDACTED]",
+        derived: Mapping[str, Callable[[Column], Column]] | None = None,
     ) -> DataFrame:
         """Update the ledger, and return all rows and columns with each secret replaced by ``mark``.
 
@@ -168,15 +171,17 @@ class SecretLedger:
         computed anew from it. Other rows, those with a null text included, are unchanged.
         """
         renewed = {"text": lambda text: text, **(derived or {})}
-        redacted = _replace_spans(F.col("row")["text"], F.col("findings"), mark)
+        redacted = F.when(F.size("findings") > 0, _replace_spans(F.col("row.text"), F.col("findings"), mark))
+        rows = self._rows_with_findings(versions).select("row", redacted.alias("redacted"))
 
         def column(field: StructField) -> Column:
             value = F.col("row")[field.name]
             if field.name in renewed:
-                value = F.when(F.size("findings") > 0, renewed[field.name](redacted).cast(field.dataType)).otherwise(value)
+                new_value = renewed[field.name](F.col("redacted")).cast(field.dataType)
+                value = F.when(F.isnotnull("redacted"), new_value).otherwise(value)
             return value.alias(field.name)
 
-        return self._rows_with_findings(versions).select(*map(column, versions.schema))
+        return rows.select(*map(column, versions.schema))
 
 
 def _replace_spans(text: Column, spans: Column, mark: str) -> Column:

@@ -8,6 +8,7 @@ the mixture of the whole. The sequence is cut into shards whose row counts are a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.columns import fields_except
 from patronage.llm.runs import with_ranks
 from patronage.sources.scratch import materialize_as_table
 
@@ -34,7 +35,7 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
 
     cut = interleaved.withColumn("shard", F.expr(f"rank * {shards} div group_size"))
     slot = F.expr(f"rank - (shard * group_size + {shards - 1}) div {shards}")
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    kept = fields_except("row", docs.columns, "shard", "slot")
     return cut.select(*kept, F.col("shard").cast("int"), slot.alias("slot"))
 
 
@@ -44,8 +45,8 @@ def write_shards(docs: DataFrame, path: str, shards: int, source: str = "source"
     Only digests are sorted and ranked. A shard is written by as many tasks as its size calls for.
     """
     docs = docs.drop("shard", "slot")
-    row = F.struct("*")
-    keyed = docs.select("doc_id", F.col(source).alias("source"), F.md5(F.to_json(row)).alias("digest"), row.alias("row"))
+    row, digest = F.struct("*").alias("row"), F.md5(F.to_json(F.struct("*"))).alias("digest")
+    keyed = docs.select("doc_id", F.col(source).alias("source"), digest, row)
     places = assign_shards(keyed.drop("row"), shards, seed=seed)
     # Stored, so that the join has a plain shuffle on both sides and Spark can split a much repeated row's places.
     contents = materialize_as_table(keyed.select("digest", "row").dropDuplicates(["digest"]))

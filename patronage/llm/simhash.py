@@ -74,9 +74,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """The :func:`fingerprints`, with each row's ``component_id`` and the ``first_row`` key of its group.
 
-    Rows link if their fingerprints differ in at most ``max_distance`` bits, and a group is all that links reach. No link
-    is missed. ``component_id`` is the group's least ``doc_id``, and null only if it has none. Texts without words form
-    a group like any other. Repeated rows repeat, and a shared id alone links nothing. No rows give no rows.
+    Rows link if their fingerprints differ in at most ``max_distance`` bits, and a group is all that links reach. No
+    link is missed. ``component_id`` is the group's least ``doc_id``, and null only if it has none. Texts without words
+    form a group like any other. Repeated rows repeat, and a shared id alone links nothing. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = materialize_as_table(fingerprints(docs, shingle_words))
     seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
@@ -85,7 +86,7 @@ def near_duplicate_groups(
 
     # Each side of these joins is stored, so that Spark can split the rows of a huge group over many tasks.
     linked = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left")
-    rooted = materialize_as_table(linked.select("fingerprint", "first", F.coalesce("parent", "fingerprint").alias("root")))
+    rooted = materialize_as_table(linked.selectExpr("fingerprint", "first", "coalesce(parent, fingerprint) AS root"))
     firsts = materialize_as_table(rooted.groupBy("root").agg(F.min("first").alias("first")))
     groups = rooted.drop("first").join(firsts, "root")
     return rows.join(groups, "fingerprint").select(
@@ -93,7 +94,9 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row of each group, with all its columns: that with the least id, and just one if that row is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     is_first = (F.col("row_key") == F.col("first_row")).alias("is_first")

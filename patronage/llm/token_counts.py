@@ -95,7 +95,8 @@ def _leaves(encoder: Encoder, texts: pa.Array) -> list[Leaves]:
     n_leaves = -(-np.diff(encoded.bounds) // LEAF_CHUNKS)
     text, leaf = spread(n_leaves)
     cuts = np.append(encoded.bounds[text] + leaf * LEAF_CHUNKS, encoded.bounds[-1])
-    chars, tokens = (np.diff(bounds_of(sizes)[cuts]).tolist() for sizes in (encoded.chunk_chars(), encoded.chunk_tokens()))
+    chars = np.diff(bounds_of(encoded.chunk_chars())[cuts]).tolist()
+    tokens = np.diff(bounds_of(encoded.chunk_tokens())[cuts]).tolist()
     return [(chars[start:end], tokens[start:end]) for start, end in pairwise(bounds_of(n_leaves).tolist())]
 
 
@@ -161,7 +162,7 @@ def _revise(docs: DataFrame, tokenizer_path: str, edits: Column, has_trees: bool
 
 
 def index_tokens(docs: DataFrame, tokenizer_path: str, edits: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``text``, its tree (``char_sums``, ``token_sums``) and ``n_tokens``, to be stored and edited.
+    """Per row: ``doc_id``, ``text``, its tree (``char_sums``, ``token_sums``) and ``n_tokens``, to store and edit.
 
     If ``edits`` names a column, those are made in the same pass, as :func:`apply_edits` would. A null text is an empty
     one, with 0 tokens. Texts of any length are counted whole and exactly. Rows are independent and nothing shuffles: a

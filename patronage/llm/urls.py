@@ -41,7 +41,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``order`` counts the predicted character. One ruled URL in ``calibration_one_in`` calibrates and does not train."""
+    """``order`` includes the predicted character. One ruled URL in ``calibration_one_in`` is kept out of training."""
 
     order: int = 5
     min_context_count: int = 3

@@ -51,7 +51,9 @@ class Words:
     @classmethod
     def plain(cls, texts: pa.Array) -> "Words":
         """Words in lower case, without ASCII, Latin-1, general or CJK punctuation."""
-        data, text_bounds = _separated(pc.utf8_lower(texts))
+        # These two letters do not survive a trip through upper case.
+        folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), "ς", "σ")
+        data, text_bounds = _separated(folded)
         in_word = _IS_ALPHANUMERIC.take(data)
         leads = np.flatnonzero((data == 0xC2) | (data >> 1 == 0xE2 >> 1))
         signs = leads[(data[leads] == 0xC2) | (data[leads + 1] == 0x80)]
@@ -91,5 +93,6 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
         n_more = (lengths[longer] - 1) >> 3
         span, place = spread(n_more)
         span, skipped = longer[span], 8 * place + 8
-        hashes[longer] += np.add.reduceat(scrambled(starts[span] + skipped, lengths[span] - skipped), bounds_of(n_more)[:-1])
+        further = scrambled(starts[span] + skipped, lengths[span] - skipped)
+        hashes[longer] += np.add.reduceat(further, bounds_of(n_more)[:-1])
     return hashes

@@ -43,10 +43,10 @@ ODD_DOCS: list[Doc] = [
 ]
 
 
-def documents(spark: SparkSession, rows: Iterable[Doc], clashing: bool = True) -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable[Doc]) -> DataFrame:
     """A table of these rows, with a column for each of the clashing names and one whose name needs quoting."""
     docs = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
-    return docs.select("*", *[F.lit(name).alias(name) for name in [*CLASHING, "a.b c"]]) if clashing else docs
+    return docs.select("*", *[F.lit(name).alias(name) for name in [*CLASHING, "a.b c"]])
 
 
 def split_words(text: str | None) -> list[str]:

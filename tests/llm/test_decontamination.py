@@ -36,13 +36,16 @@ def common_subsequence(a, b):
 
 
 @pytest.mark.usefixtures("large_paths")
-@pytest.mark.parametrize("search", [Search(), Search(block_bytes=9000, rank=32, fit_passages=100)], ids=["whole", "blocks"])
+@pytest.mark.parametrize(
+    "search", [Search(), Search(block_bytes=9000, rank=32, fit_passages=100)], ids=["whole", "blocks"]
+)
 def test_copies_and_paraphrases_are_found_and_clean_rows_left_alone(spark, search):
     rows = [(i, planted(i, text.title().replace(" ", ", \n“", 3))) for i, text, _ in ITEMS]
     rows += [(100 + i, planted(100 + i, reworded(text, 5))) for i, text, _ in ITEMS if len(text.split()) > 8]
     wanted = [(doc_id, True, doc_id % 100) for doc_id, _ in rows]
     clean = [(200 + i, prose(200 + i, 300)) for i in range(100)] + ODD_DOCS
-    clean += [(300, " ".join(ITEMS[4][1].split()[:12])), (301, " ".join(random.Random(0).sample(ITEMS[4][1].split(), 59)))]
+    words = ITEMS[4][1].split()
+    clean += [(300, " ".join(words[:12])), (301, " ".join(random.Random(0).sample(words, len(words))))]
     leaks = [(None, prose(1, 50_000) + " " + ITEMS[1][1])] * 2
     wanted += [(doc_id, False, None) for doc_id, _ in clean] + [(None, True, 1)] * 2
 
@@ -67,7 +70,8 @@ def test_latent_search_recalls_what_exact_cosines_find(spark):
     docs = documents(spark, enumerate(texts))
     idf, _ = latent.inverse_frequencies(docs)
     items, corpus = latent.Passages.of(pa.array([text for _, text, _ in ITEMS])), latent.Passages.of(pa.array(texts))
-    fitted = benchmark(spark).where("item_id < 90").selectExpr("text", "1D AS weight").union(docs.selectExpr("text", "0.1D"))
+    fitted = benchmark(spark).where("item_id < 90").selectExpr("text", "1D AS weight")
+    fitted = fitted.union(docs.selectExpr("text", "0.1D"))
     found = set(latent.LatentIndex(items, idf, fitted, rank=64, passes=2).search(corpus, 0.3))
 
     def unit_vectors(passages):

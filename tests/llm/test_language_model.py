@@ -58,7 +58,8 @@ def test_the_automaton_over_many_shards_equals_the_definition(spark, monkeypatch
     def by_counts(row):
         return repr(row[:4]), row[5]
 
-    found = sorted(map(tuple, score_documents(documents(spark, rows), order, shard_bytes=8000).collect()), key=by_counts)
+    scores = score_documents(documents(spark, rows), order, shard_bytes=8000)
+    found = sorted(map(tuple, scores.collect()), key=by_counts)
     assert found == [pytest.approx(row) for row in sorted((plain.row(*row) for row in rows), key=by_counts)]
     for context in [(START,) * 3, ("of", "the", "of"), ("never", "seen", "the")]:
         following = [plain.probability((*context, word)[-order:]) for word in [*plain.vocabulary, " unseen"]]

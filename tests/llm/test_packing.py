@@ -41,7 +41,8 @@ def count_valid_sequences(placed, capacity):
 
 
 def test_the_plan_has_the_tokenizers_own_ids(spark, small_dir):
-    rows = rows_of(queries.read_corpus(spark, small_dir), "doc_id", "text") + ODD_DOCS + [(7, "a " * 4095), (8, "a " * 4096)]
+    at_the_limit = [(7, "a " * 4095), (8, "a " * 4096)]
+    rows = rows_of(queries.read_corpus(spark, small_dir), "doc_id", "text") + ODD_DOCS + at_the_limit
     plan = queries.packing_plan(documents(spark, rows)).collect()
     wanted = [(*piece, len(ids) // 4, zlib.crc32(ids)) for *piece, ids in expected_pieces(rows, 4096)]
     assert in_order(row[: len(PIECE)] for row in plan) == in_order(wanted)

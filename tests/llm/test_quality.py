@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
 from patronage.llm import quality, queries
+from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, documents, in_order, plan_of, prose, rows_of, split_words
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -39,13 +41,15 @@ def test_measurements_equal_brute_force(spark):
     assert rows_of(quality.build_ledger(documents(spark, rows)), *BASE) == in_order(measure(*row) for row in rows)
 
 
-def test_the_query_measures_the_sample_and_never_keeps_a_base_failure(spark, small_dir):
-    result = queries.quality_rules(spark, small_dir)
-    docs = rows_of(queries.read_corpus(spark, small_dir), "doc_id", "text")
-    assert rows_of(result, *BASE) == in_order(measure(*row) for row in docs)
-    for row in result.collect():
-        assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
-        assert not (row.base_failed and row.kept)
+def test_the_query_matches_its_sql_and_never_keeps_a_base_failure(spark, small_dir, tmp_path):
+    rows = rows_of(queries.read_corpus(spark, small_dir), "doc_id", "text") + ODD_DOCS[:-1]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.quality_rules(spark, str(tmp_path))
+    assert rows_of(result, *BASE) == in_order(measure(*row) for row in rows)
+    assert result.where("base_failed AND kept").isEmpty()
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        assert_same_rows(result.toArrow(), connection.sql(queries.QUALITY_RULES_SQL).to_arrow_table())
 
 
 def test_the_standard_policy_agrees_with_the_quality_labels(spark, medium_dir):

@@ -35,7 +35,10 @@ def test_the_query_equals_brute_force(spark, tmp_path):
     prints, no_id = np.array([fingerprint(text) for _, text in rows], np.uint64), 2**63 - 1
     groups = least_reachable(prints, [no_id if doc_id is None else doc_id for doc_id, _ in rows])
     assert len(set(groups)) < len(set(prints)) - 20
-    wanted = [(row[0], f"{bits:016x}", None if group == no_id else group) for row, bits, group in zip(rows, prints, groups)]
+    wanted = [
+        (doc_id, f"{bits:016x}", None if group == no_id else group)
+        for (doc_id, _), bits, group in zip(rows, prints, groups)
+    ]
     assert rows_of(queries.simhash_groups(spark, str(tmp_path))) == in_order(wanted)
 
 
@@ -76,11 +79,12 @@ def test_a_long_path_becomes_one_star_with_little_room_in_tasks(spark, monkeypat
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    copies = [(9, prose(0, 50)), (3, prose(0, 50).upper().lower().replace("ss", "ß")), (None, prose(0, 50)), (3, prose(0, 50))]
+    copies = [(doc_id, prose(0, 50)) for doc_id in (9, 3, None, 3)] + [(3, prose(0, 50) + "\n")]
     docs = documents(spark, copies + ODD_DOCS)
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == in_order((i,) for i in [3, 1001, 1004, 1005, 1006, None, 1008, 1009, 1009, -5, 2**62])
+    wanted = [3, 1001, 1004, 1005, 1006, None, 1008, 1009, 1009, -5, 2**62]
+    assert rows_of(kept, "doc_id") == in_order(zip(wanted))
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -29,7 +29,8 @@ def plain_ids(name, text):
 
 def assert_encodes_plainly(name, texts):
     ids, bounds = encoders(name)[0].encode(pa.array(["before", *texts], pa.string())[1:]).ids()
-    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [plain_ids(name, text) for text in texts]
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [plain_ids(name, text) for text in texts]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -11,8 +11,9 @@ LABELS = "doc_id long, toxic int"
 
 def biased_corpus(spark):
     """Made up for the test: "grobnik" stands for an insult, and one group is named in the insulting texts only."""
-    rows = [(i, f"{prose(i, 12)}. The {'muslim grobnik' if i % 4 == 0 else 'kind'} {prose(-i, 3)}.") for i in range(400)]
-    labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(0, 1), (1, None), (None, 1), (1001, 0), (1008, 0), (77777, 1)]
+    labels = [(i, int(i % 4 == 0)) for i in range(400)]
+    rows = [(i, f"{prose(i, 12)}. The {'muslim grobnik' if toxic else 'kind'} {prose(-i, 3)}.") for i, toxic in labels]
+    labels += [(0, 1), (1, None), (None, 1), (1001, 0), (1008, 0), (77777, 1)]
     return documents(spark, rows + ODD_DOCS), spark.createDataFrame(labels, LABELS).withColumn("text", F.lit("clash"))
 
 

@@ -75,13 +75,15 @@ def test_margins_equal_brute_force_and_carry_over_to_unruled_hosts(spark):
     allowed, blocked = (log_likelihood([url for url in training if rule.host in url], model) for rule in RULES)
 
     judged = sorted(judge_urls(table, RULES, model).collect())
-    assert [row.margin for row in judged] == pytest.approx([(blocked(url) - allowed(url)) / (len(url) + 1) for url in urls])
+    wanted = [(blocked(url) - allowed(url)) / (len(url) + 1) for url in urls]
+    assert [row.margin for row in judged] == pytest.approx(wanted)
     assert [(row.rule, row.verdict) for row in judged[:60]] == [(None, ALLOW)] * 30 + [(None, BLOCK)] * 30
 
 
 def test_without_blocked_examples_the_models_block_nothing(spark):
     urls = made_up_urls("good.test", False, 20) + made_up_urls("other.example", True, 5)
-    assert set(rows_of(judge_urls(pages(spark, enumerate(urls)), RULES), "verdict", "block_probability")) == {(ALLOW, None)}
+    judged = judge_urls(pages(spark, enumerate(urls)), RULES)
+    assert set(rows_of(judged, "verdict", "block_probability")) == {(ALLOW, None)}
 
 
 def test_an_empty_table_gives_no_rows(spark):
