@@ -1,4 +1,7 @@
+import shutil
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from patronage.models import tree_levels, trees
@@ -34,7 +37,19 @@ def test_a_subtree_does_not_depend_on_row_order():
     np.testing.assert_array_equal(forwards, backwards)
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
+@pytest.fixture
+def beyond_sample_dir(large_dir, tmp_path):
+    """Four perturbed copies of the training customers, which are more than the sample that places the bins."""
+    train = pd.concat([pd.read_parquet(f"{large_dir}/train_customers.parquet").dropna()] * 4, ignore_index=True)
+    assert len(train) > tree_levels.BIN_SAMPLE_ROWS
+    measures = ["mean_spend", "median_price", "mean_gap_days", "recency_days", "return_rate", "cltv"]
+    train[measures] = train[measures] * np.random.default_rng(0).uniform(0.9, 1.1, (len(train), len(measures)))
+    train.assign(customer_id=train.index).to_parquet(tmp_path / "train_customers.parquet")
+    shutil.copyfile(f"{large_dir}/test_customers.parquet", tmp_path / "test_customers.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "beyond_sample_dir"])
 def test_listed_nodes_add_up_and_split_nearly_best(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     train, test, inputs = brute_force.read_sides(data_dir)
@@ -86,6 +101,22 @@ def test_levels_grown_by_spark_and_in_tasks_form_one_tree(spark, large_paths):
     assert list(found.toPandas().sort_values("customer_id")["prediction"]) == list(wanted)
 
 
+@pytest.mark.parametrize("bins", [2, 64])
+def test_the_size_of_tasks_changes_no_prediction_on_continuous_features(spark, monkeypatch, bins):
+    draw = np.random.default_rng(2)
+    points, asked = draw.normal(size=(1500, 3)), draw.normal(size=(2000, 3))
+    labels = (draw.normal(size=1500) < points[:, 0] + points[:, 1] * points[:, 2]).astype(int)
+    train, test = Folded.of(_examples(spark, points, labels)), _examples(spark, asked, [0] * 2000)
+    monkeypatch.setattr(tree_levels, "BINS", bins)
+
+    def grow(task_rows):
+        monkeypatch.setattr(trees, "MAX_TASK_ROWS", task_rows)
+        tuning, found = trees.predict_tree(train, test, max_depth=3, bin_sample_rows=500)
+        return tuning.scores, sorted(found.collect())
+
+    assert grow(100) == grow(100_000)
+
+
 def test_trees_grow_beyond_depth_thirty(spark):
     # With alternating labels, every split peels off one value, so 35 values need 34 levels.
     values = list(range(35)) * 3
