@@ -104,13 +104,18 @@ def test_visitors_from_one_side_find_everything_within_their_radius(monkeypatch)
     assert sorted(zip(who[inside], whom[inside], strict=True)) == sorted(wanted)
 
 
-def test_cells_out_of_reach_hold_no_neighbour():
-    draw = np.random.default_rng(0)
-    points = draw.normal(size=(3000, 3))
-    centres = geometry.spread_centres(points, 40)
-    cells = geometry.nearest_centre(points, centres)
-    asking = points[cells == 0]
-    counts, listed = geometry.cells_in_reach(asking, np.full(len(asking), 0.4), centres, 0)
+def test_cells_out_of_reach_hold_no_neighbour(monkeypatch):
+    monkeypatch.setattr(geometry, "CELL_ROWS", 100)
+    points = np.random.default_rng(0).normal(size=(3000, 3))
+    cells, asking = geometry.Cells(points), points[:80]
+    counts, listed = geometry.boxes_in_reach(asking, np.full(len(asking), 0.4), cells.lows, cells.highs)
     for point, reached in zip(asking, np.split(listed, counts.cumsum()[:-1]), strict=True):
-        assert set(cells[np.linalg.norm(points - point, axis=1) <= 0.4]) <= set(reached)
-    assert counts.mean() < len(centres) / 4
+        searched = {row for cell in reached for row in cells.members[cell]}
+        assert set(np.flatnonzero(np.linalg.norm(points - point, axis=1) <= 0.4)) <= searched
+    assert counts.mean() < len(cells.members) / 4
+
+
+def test_cells_stay_small_even_among_copies():
+    points = np.vstack([np.random.default_rng(0).normal(size=(20_000, 3)), np.zeros((10_000, 3))])
+    members = geometry.Cells(points).members
+    assert max(map(len, members)) <= geometry.CELL_ROWS and sorted(np.concatenate(members)) == list(range(len(points)))
