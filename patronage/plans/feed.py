@@ -3,6 +3,8 @@
 A purchase is identified by its customer and time. The latest message for a purchase replaces it whole.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,30 +32,61 @@ def latest_messages(feed: DataFrame) -> DataFrame:
 def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """Upsert the feed's batches, in order, into ``<output>/purchases``, which starts as a copy of the log.
 
-    Messages without a customer or time go to ``<output>/quarantine``. Batches that are in the table already are
-    skipped, so a rerun goes on with the first unfinished one. Returns the table, with each row's origin.
+    Each batch's unseen messages are first stored as a numbered step in ``<output>/messages``. A step is then merged
+    once, so a rerun goes on with the first unfinished one, and messages that come after the rest of their batch make
+    a step of their own. Those without a customer or time go to ``<output>/quarantine``. Returns the table, with each
+    row's origin.
     """
     spark = purchases.sparkSession
     require_columns(feed, PURCHASE_FEED.names, "the purchase feed")
     require_columns(purchases, PURCHASES.names, "the purchase log")
-    table, quarantine = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY), f"{output}/quarantine"
-    delivered = {row["batch_no"] for row in feed.select("batch_no").distinct().collect()}
-
-    def merge_batches() -> None:
-        if not table.has_base():
-            table.create(purchases.selectExpr("'log' AS origin", "txn_id AS origin_id", *PURCHASE_COLUMNS))
-        for number in sorted(delivered - table.applied()):
-            winners = latest_messages(feed.where(F.col("batch_no") == number))
-            table.upsert(winners.selectExpr("'feed' AS origin", "feed_id AS origin_id", *PURCHASE_COLUMNS), number)
+    table, messages = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY), f"{output}/messages"
+
+    preparations = {"messages": lambda: _store_unseen_by_batch(feed, messages)}
+    if not table.has_base():
+        logged = purchases.selectExpr("'log' AS origin", "txn_id AS origin_id", *PURCHASE_COLUMNS)
+        preparations["base"] = lambda: table.create(logged)
+    run_together(spark, preparations)
+    steps, reader = finished_writes(spark, messages), spark.read.schema(feed.schema)
+    stored = {step: reader.parquet(path) for step, path in steps.items()}
+
+    def merge_steps() -> None:
+        for step in sorted(set(steps) - table.applied()):
+            winners = latest_messages(stored[step])
+            if earlier := [path for number, path in steps.items() if number < step]:
+                winners = _unbeaten(winners, stored[step].first()["batch_no"], reader.parquet(*earlier))
+            table.upsert(winners.selectExpr("'feed' AS origin", "feed_id AS origin_id", *PURCHASE_COLUMNS), step)
 
     def set_keyless_aside() -> None:
-        for number in sorted(delivered - set(finished_writes(spark, quarantine))):
-            append_once(feed.where((F.col("batch_no") == number) & ~_has_key()).distinct(), quarantine, number)
+        for step in sorted(set(steps) - set(finished_writes(spark, f"{output}/quarantine"))):
+            append_once(stored[step].where(~_has_key()), f"{output}/quarantine", step)
 
-    run_together(spark, {"purchases": merge_batches, "quarantine": set_keyless_aside})
+    run_together(spark, {"purchases": merge_steps, "quarantine": set_keyless_aside})
     return table.read()
 
 
+def _store_unseen_by_batch(feed: DataFrame, table: str) -> None:
+    spark = feed.sparkSession
+    if first_step := next_number(spark, table):
+        unseen = feed.distinct().join(read_appended(spark, table), "feed_id", "left_anti")
+        feed = materialize(unseen)
+    batches = sorted(row["batch_no"] for row in feed.select("batch_no").distinct().collect())
+    writes = {
+        step: partial(append_once, feed.where(F.col("batch_no") == batch).distinct(), table, step)
+        for step, batch in enumerate(batches, first_step)
+    }
+    run_together(spark, writes)
+
+
+def _unbeaten(winners: DataFrame, batch: int, merged: DataFrame) -> DataFrame:
+    """Those winners of a batch for whose purchase no later message has been merged already."""
+    rivals = merged.where(F.col("batch_no") >= batch)
+    if rivals.isEmpty():
+        return winners
+    both = winners.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
+    return latest_messages(both).where("is_new")
+
+
 def merged_log(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`merge_feed` keeps, as a log for other jobs: log rows get even ids, and feed rows odd."""
     merged = KeyedTable(spark, f"{output}/purchases", PURCHASE_KEY).read()

@@ -7,6 +7,8 @@ from patronage.sources.tables import read_table
 from tests.compare import assert_matches_sql
 from tests.stops import stopped_before
 
+KEYLESS = "SELECT DISTINCT * FROM purchase_feed WHERE customer_id IS NULL OR purchase_ts IS NULL"
+
 
 @pytest.fixture
 def inputs(spark, awkward_dir):
@@ -21,11 +23,18 @@ def test_a_stopped_merge_goes_on_and_a_finished_one_writes_nothing(spark, inputs
 
     assert_matches_sql(merge_feed(*inputs, str(tmp_path)), MERGE_PURCHASE_FEED_SQL, awkward_dir)
     assert set(tmp_path.rglob("*")) == files
-    keyless = "SELECT DISTINCT * FROM purchase_feed WHERE customer_id IS NULL OR purchase_ts IS NULL"
-    assert_matches_sql(read_appended(spark, f"{tmp_path}/quarantine"), keyless, awkward_dir)
+    assert_matches_sql(read_appended(spark, f"{tmp_path}/quarantine"), KEYLESS, awkward_dir)
     assert merged_log(spark, str(tmp_path)).toPandas()["txn_id"].is_unique
 
 
+@pytest.mark.parametrize("early", ["feed_id % 2 = 0", "feed_id % 2 != 0", "batch_no = 10"])
+def test_late_messages_are_merged_but_never_beat_later_ones(spark, inputs, awkward_dir, tmp_path, early):
+    purchases, feed = inputs
+    merge_feed(purchases, feed.where(early), str(tmp_path))
+    assert_matches_sql(merge_feed(purchases, feed, str(tmp_path)), MERGE_PURCHASE_FEED_SQL, awkward_dir)
+    assert_matches_sql(read_appended(spark, f"{tmp_path}/quarantine"), KEYLESS, awkward_dir)
+
+
 def test_refreshing_delivery_by_delivery_in_any_order_equals_a_rebuild(inputs, awkward_dir, tmp_path):
     purchases, feed = inputs
     refresh_values(purchases, feed.where("batch_no = 10"), str(tmp_path))
