@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import without_keys
@@ -95,12 +95,15 @@ class KeyedTable:
 
     Changes are stored beside the base and applied on reading, by one anti-join. Rewriting only the affected
     partitions would save nothing, as late rows and corrections reach into every month and every range of customers.
+
+    With ``in_key_order``, every write is sorted by key, so that reading a few keys skips nearly all Parquet pages.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     compact_after: int = 32
+    in_key_order: bool = False
 
     def has_base(self) -> bool:
         """Whether a base has been written. A table without one starts out empty."""
@@ -108,7 +111,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the base. Its keys may repeat or be null; such rows stay until a change replaces their key."""
-        append_once(rows, f"{self.folder}/base", 0)
+        append_once(self._arranged(rows), f"{self.folder}/base", 0)
 
     def applied(self) -> set[int]:
         """The numbers of the batches that have been applied."""
@@ -129,30 +132,33 @@ class KeyedTable:
         changes = rows.withColumn("_keep", F.lit(True))
         if removals is not None:
             changes = changes.unionByName(removals.withColumn("_keep", F.lit(False)), allowMissingColumns=True)
-        _write(changes.withColumn("_batch", F.lit(batch).cast("long")), f"{self.folder}/changes", batch)
+        _write(self._arranged(changes.withColumn("_batch", F.lit(batch).cast("long"))), f"{self.folder}/changes", batch)
         if 1 + sum(number > compacted for number in applied) >= self.compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes so far into a new base, which keeps reading cheap."""
         if applied := self.applied():
-            append_once(self.read(), f"{self.folder}/compacted", max(applied))
+            append_once(self._arranged(self.read()), f"{self.folder}/compacted", max(applied))
 
-    def read(self) -> DataFrame:
-        """The table with every applied batch in effect."""
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The table with every applied batch in effect, or the part of it that a condition on ``keys`` selects."""
         compactions = self._compactions()
         compacted = max(compactions, default=float("-inf"))
         base = f"{self.folder}/compacted" if compactions else f"{self.folder}/base"
         pending = [path for batch, path in self._changes().items() if batch > compacted]
         if not pending:
-            return read_published(self.spark, base)
-        changes = self.spark.read.parquet(*pending)
+            return read_published(self.spark, base).where(keys)
+        changes = self.spark.read.parquet(*pending).where(keys)
         newest_first = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
         changed = changes.withColumn("_place", newest_first).where("_place = 1 AND _keep")
         changed = changed.drop("_place", "_keep", "_batch")
         if not self.has_base():
             return changed
-        return changed.unionByName(without_keys(read_published(self.spark, base), changes, self.key))
+        return changed.unionByName(without_keys(read_published(self.spark, base).where(keys), changes, self.key))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.key) if self.in_key_order else rows
 
     def _changes(self) -> dict[int, str]:
         return finished_writes(self.spark, f"{self.folder}/changes")

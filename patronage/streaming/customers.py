@@ -2,7 +2,8 @@
 
 A median cannot be updated from a few numbers, and state per customer would make a busy account one ever-growing value.
 The state is therefore a table of partials with one fixed-size row per customer and price. Partials merge in any order,
-so late purchases need no watermark.
+so late purchases need no watermark. They are stored in customer order, so a small batch reads only the Parquet pages
+that hold its own customers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,38 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.operators.cleaning import usable_purchases
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.rollup import CUSTOMER, finish_partials, merge_partials, partials, with_median_price
+from patronage.sources.schemas import CUSTOMERS
 from patronage.sources.scratch import materialize
 from patronage.sources.storage import KeyedTable
 from patronage.streaming.runner import start
 
+# A batch with more customers than this would touch most pages anyway, and scans the partials.
+MAX_LOOKUPS = 20_000
+
+_FIGURES = CUSTOMERS[: CUSTOMERS.names.index("age") + 1]
+
 
 def _customers(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/customers", [CUSTOMER])
 
 
+def _partials(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/partials", [CUSTOMER, "price"], in_key_order=True)
+
+
+def known_partials(rows: DataFrame, output: str) -> DataFrame:
+    """The stored partials of the customers who occur in ``rows``."""
+    state, changed = _partials(rows.sparkSession, output), materialize(rows.select(CUSTOMER).distinct())
+    listed = [f"{row[CUSTOMER]}L" for row in changed.take(MAX_LOOKUPS + 1)]
+    if len(listed) <= MAX_LOOKUPS:
+        return state.read(f"{CUSTOMER} IN ({', '.join(listed)})" if listed else "false")
+    return state.read().join(broadcast_if_small(changed), CUSTOMER, "left_semi")
+
+
 def apply_purchases(purchases: DataFrame, batch: int, output: str) -> None:
     """Merge a numbered batch of purchases into the partials, and upsert the customers that it changes."""
     spark = purchases.sparkSession
-    state = KeyedTable(spark, f"{output}/partials", [CUSTOMER, "price"])
+    state = _partials(spark, output)
     applied = state.applied()
     if batch in applied:
         return
@@ -32,9 +52,7 @@ def apply_purchases(purchases: DataFrame, batch: int, output: str) -> None:
     priced = usable_purchases(purchases).withColumn("price", F.struct("product_price"))
     current = materialize(merge_partials(partials(priced, keep=["price"]), "price"))
     if applied:
-        changed = broadcast_if_small(materialize(current.select(CUSTOMER).distinct()))
-        known = state.read().join(changed, CUSTOMER, "left_semi")
-        current = materialize(merge_partials(known.unionByName(current), "price"))
+        current = materialize(merge_partials(known_partials(current, output).unionByName(current), "price"))
 
     merged = with_median_price(merge_partials(current.drop("price")), current.select(CUSTOMER, "price.*", "n_orders"))
     _customers(spark, output).upsert(finish_partials(merged), batch)
@@ -49,5 +67,6 @@ def start_customer_rollup(purchases: DataFrame, output: str, every: str | None =
 
 
 def current_customers(spark: SparkSession, output: str) -> DataFrame:
-    """One row per customer, as of the last finished micro-batch."""
-    return _customers(spark, output).read()
+    """One row per customer, as of the last finished micro-batch; none before the first."""
+    table = _customers(spark, output)
+    return table.read() if table.applied() else spark.createDataFrame([], _FIGURES)

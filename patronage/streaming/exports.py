@@ -11,6 +11,8 @@ from patronage.sources.exports import accepted_rows, is_skipped, rejected_lines
 from patronage.sources.storage import append_once
 from patronage.streaming.runner import start, summed_counts
 
+_COUNTS = "file_name string, n_skipped long, n_accepted long, n_rejected long, sales long"
+
 
 def load_lines(lines: DataFrame, batch: int, output: str) -> None:
     """Append a numbered batch: good lines, typed, to ``purchases``, bad ones to ``quarantine``, and ``load_counts``.
@@ -38,4 +40,4 @@ def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> Str
 
 def load_report(spark: SparkSession, output: str) -> DataFrame:
     """Per file, the lines skipped, accepted and rejected so far, and the accepted sales."""
-    return summed_counts(spark, f"{output}/load_counts", "file_name")
+    return summed_counts(spark, f"{output}/load_counts", _COUNTS, "file_name")

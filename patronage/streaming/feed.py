@@ -14,6 +14,8 @@ from patronage.functions.numbers import percent
 from patronage.sources.storage import append_once, finished_writes, read_appended
 from patronage.streaming.runner import start, summed_counts
 
+_COUNTS = "batch_no int, n_messages long, n_keyless long, n_age_mismatch long, n_missing_returns long"
+
 
 def _unseen(messages: DataFrame, table: str) -> DataFrame:
     spark = messages.sparkSession
@@ -47,5 +49,5 @@ def start_feed(feed: DataFrame, output: str, every: str | None = None) -> Stream
 
 def delivery_quality(spark: SparkSession, output: str) -> DataFrame:
     """Per delivery so far, the messages without a key, with two different ages, and without a return flag."""
-    counts = summed_counts(spark, f"{output}/quality_counts", "batch_no")
+    counts = summed_counts(spark, f"{output}/quality_counts", _COUNTS, "batch_no")
     return counts.withColumn("missing_returns_pct", percent(F.col("n_missing_returns"), F.col("n_messages")))

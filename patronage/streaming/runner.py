@@ -1,10 +1,10 @@
 """What the streams share: starting with a checkpoint beside the output, and adding up per-batch counts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from patronage.sources.storage import read_appended
+from patronage.functions.numbers import total
+from patronage.sources.storage import finished_writes, read_appended
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -13,7 +13,7 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     return timed.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def summed_counts(spark: SparkSession, table: str, *keys: str) -> DataFrame:
-    """The counts that the micro-batches have appended to a table, summed per key."""
-    counts = read_appended(spark, table)
-    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts.columns if name not in keys])
+def summed_counts(spark: SparkSession, table: str, schema: str, *keys: str) -> DataFrame:
+    """The counts that the micro-batches have appended to a table with this schema, summed per key."""
+    counts = read_appended(spark, table) if finished_writes(spark, table) else spark.createDataFrame([], schema)
+    return counts.groupBy(*keys).agg(*[total(name).alias(name) for name in counts.columns if name not in keys])

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.times import month_label
 from patronage.operators.joins import with_table_stats
 from patronage.operators.trends import sales_facts, totals_by
-from patronage.sources.storage import publish, read_published
+from patronage.sources.storage import finished_writes, publish, read_published
 from patronage.streaming.runner import start
 
+_TOTALS = "month date, n_purchases long, sales long"
+
 
 def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Publish the totals of all months as ``<output>/months`` after every micro-batch.
@@ -27,6 +29,8 @@ def start_monthly_sales(purchases: DataFrame, output: str, every: str | None = N
 
 def monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals so far. Every month but the latest is ``complete``."""
-    months = with_table_stats(read_published(spark, f"{output}/months"), latest=F.max("month"))
+    table = f"{output}/months"
+    totals = read_published(spark, table) if finished_writes(spark, table) else spark.createDataFrame([], _TOTALS)
+    months = with_table_stats(totals, latest=F.max("month"))
     months = months.selectExpr("month", "n_purchases", "sales", "month < latest AS complete")
     return months.withColumn("month", month_label("month"))

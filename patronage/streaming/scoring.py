@@ -11,6 +11,8 @@ from patronage.operators.evaluation import outcome_counts, with_scores
 from patronage.sources.storage import append_once, finished_writes
 from patronage.streaming.runner import start, summed_counts
 
+_COUNTS = "n_dropped long, tn long, fp long, fn long, tp long"
+
 
 def train_once(train: DataFrame, output: str) -> None:
     """Fit and save ``<output>/model`` unless it exists, so that a restarted stream keeps scoring the same way."""
@@ -36,4 +38,4 @@ def start_scoring(customers: DataFrame, output: str, every: str | None = None) -
 
 def running_scores(spark: SparkSession, output: str) -> DataFrame:
     """One row: the customers dropped as incomplete so far, and the outcome counts, precision and F1 of the rest."""
-    return with_scores(summed_counts(spark, f"{output}/outcomes"))
+    return with_scores(summed_counts(spark, f"{output}/outcomes", _COUNTS))

@@ -62,6 +62,33 @@ def test_customer_rollup(spark, awkward_dir, output, run_with_stops, table):
     assert_matches_sql(customers.current_customers(spark, output), streams.STREAM_CUSTOMER_ROLLUP_SQL, awkward_dir)
 
 
+def _rows_scanned(df):
+    """Run a query, and add up the rows that its Parquet scans decoded."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, large_dir, output, monkeypatch):
+    purchases = read_table(spark, large_dir, "purchases")
+    ids = sorted(row[0] for row in purchases.dropna().select("customer_id").distinct().collect())
+    is_late = f"nvl(customer_id IN ({ids[10]}, {ids[-10]}), false)"
+    customers.apply_purchases(purchases.where(f"NOT {is_late} OR txn_id % 2 = 0"), 0, output)
+
+    whole = _rows_scanned(spark.read.parquet(f"{output}/partials/changes/*").select("n_orders"))
+    looked_up = customers.known_partials(purchases.where(is_late), output)
+    assert 0 < _rows_scanned(looked_up) < whole / 3
+    monkeypatch.setattr(customers, "MAX_LOOKUPS", 1)
+    assert set(customers.known_partials(purchases.where(is_late), output).collect()) == set(looked_up.collect())
+
+    customers.apply_purchases(purchases.where(f"{is_late} AND txn_id % 2 = 1"), 1, output)
+    assert_matches_sql(customers.current_customers(spark, output), streams.STREAM_CUSTOMER_ROLLUP_SQL, large_dir)
+
+
 def test_feed_quality(spark, awkward_dir, output, run_with_stops):
     run_with_stops("purchase_feed", feed.start_feed, stopped_before("quality_counts", 1))
     messages = read_appended(spark, f"{output}/messages")
