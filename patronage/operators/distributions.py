@@ -127,7 +127,8 @@ def outliers(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 def histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins from each series' least to its greatest value, empty bins included.
 
-    Bins are closed on the left, and the last on both sides. A constant series is widened by 0.5 each way.
+    Bins are closed on the left, and the last on both sides. A fraction that is stored a rounding error below an edge
+    counts as lying on it. A constant series is widened by 0.5 each way.
     """
     series = _series(counts)
     ranges = counts.groupBy(*series).agg(F.min("value").alias("min"), F.max("value").alias("max"))
@@ -136,7 +137,7 @@ def histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         position = quotient((value - least) * bins, greatest - least)
     else:
         value, least, greatest = F.col("value"), F.col("min"), F.col("max")
-        position = F.floor((value - least) * bins / (greatest - least))
+        position = F.floor((value - least) * bins / (greatest - least) + EDGE_TOLERANCE)
     is_constant = least == greatest
     bin_no = F.when(is_constant, bins // 2).otherwise(F.least(position, F.lit(bins - 1))).cast("int")
     filled = counts.join(F.broadcast(ranges), series).groupBy(*series, "min", "max", bin_no.alias("bin"))

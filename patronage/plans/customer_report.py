@@ -54,10 +54,11 @@ def score_checks(customers: DataFrame) -> DataFrame:
     return named.selectExpr("column_a AS pair", "n AS n_customers", "corr")
 
 
-def profile_customers(purchases: DataFrame, output: str, exact_densities: bool = False) -> DataFrame:
+def profile_customers(purchases: DataFrame, output: str, exact_densities: bool = True) -> DataFrame:
     """Publish the analyst's feature table and its profile under ``output``, and return :func:`score_checks`.
 
-    Densities are within 1% of their peak, unless ``exact_densities`` asks for 200 kernel terms per distinct value.
+    Exact densities take 200 kernel terms per distinct value. With ``exact_densities`` off, values are binned first,
+    and the curves are within 1% of their peak.
     """
     require_columns(purchases, CUSTOMER_ATTRIBUTES, "the purchase log")
     customers = publish_features(purchases, f"{output}/features", EXPLORATORY_FEATURES)

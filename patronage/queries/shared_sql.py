@@ -6,9 +6,10 @@ def half_even(numerator: str, denominator: str, decimals: int) -> str:
     return f"round_even({10**decimals} * ({numerator})::DOUBLE / nullif({denominator}, 0), 0) / {10**decimals}"
 
 
-def min_max(value: str) -> str:
-    """A value scaled to [0, 1] over all rows."""
-    return f"({value} - min({value}) OVER ()) / coalesce(nullif(max({value}) OVER () - min({value}) OVER (), 0), 1)"
+def min_max(value: str, window: str = "") -> str:
+    """A value scaled to [0, 1] over all rows, or over those of a window."""
+    least, greatest = (f"{extreme}({value}) OVER ({window})" for extreme in ("min", "max"))
+    return f"({value} - {least}) / coalesce(nullif({greatest} - {least}, 0), 1)"
 
 
 def cells(table: str, columns: list[str], as_type: str, keep: str = "") -> str:
@@ -40,14 +41,15 @@ def correlation_matrix_of(table: str, key: str, columns: list[str], decimals: in
     GROUP BY a.name, b.name"""
 
 
-def histogram_of(values: str, series: str) -> str:
-    """Fifteen equal bins for each series of whole-numbered ``value`` rows."""
+def histogram_of(values: str, series: str, whole: bool = True) -> str:
+    """Fifteen equal bins for each series of ``value`` rows, which are ``whole`` numbers or fractions."""
+    as_type = "HUGEINT" if whole else "DOUBLE"
+    position = "15 * (value - lo) // (hi - lo)" if whole else "floor(15 * (value - lo) / (hi - lo) + 1e-9)"
     return f"""
     WITH items AS ({values}),
-    ranges AS (SELECT {series}, min(value)::HUGEINT AS lo, max(value)::HUGEINT AS hi FROM items GROUP BY ALL),
+    ranges AS (SELECT {series}, min(value)::{as_type} AS lo, max(value)::{as_type} AS hi FROM items GROUP BY ALL),
     binned AS (
-        SELECT {series}, CASE WHEN lo = hi THEN 7 ELSE least(15 * (value - lo) // (hi - lo), 14) END::INT AS bin,
-               count(*) AS n
+        SELECT {series}, CASE WHEN lo = hi THEN 7 ELSE least({position}, 14) END::INT AS bin, count(*) AS n
         FROM items JOIN ranges USING ({series}) GROUP BY ALL),
     grid AS (SELECT *, unnest(range(15))::INT AS bin, (lo = hi)::INT / 2 AS margin FROM ranges)
     SELECT {series}, bin,

@@ -1,6 +1,6 @@
 """The tables that the reports write are those of the matching single queries."""
 
-from patronage.plans.customer_report import profile_customers
+from patronage.plans.customer_report import TIMES, measured_features, profile_customers
 from patronage.plans.purchase_report import profile_purchases
 from patronage.plans.results import evaluate_outputs
 from patronage.queries import customers, distributions, evaluation, quality, trends
@@ -44,7 +44,7 @@ def test_purchase_report(spark, awkward_dir, tmp_path):
 
 
 def test_customer_report(spark, awkward_dir, tmp_path):
-    profile_customers(read_table(spark, awkward_dir, "purchases"), str(tmp_path), exact_densities=True)
+    profile_customers(read_table(spark, awkward_dir, "purchases"), str(tmp_path))
     _assert_tables(
         spark,
         tmp_path,
@@ -55,14 +55,18 @@ def test_customer_report(spark, awkward_dir, tmp_path):
         slow_buyers=customers.SLOW_BUYERS_BY_ORDER_COUNT_SQL,
     )
 
-    figures = f"(SELECT cltv, epoch(last_ts) AS last_ts FROM {customers_of(single_order_gap='NULL')})"
-    for name, column, sql in [
-        ("box_stats", "cltv", box_stats_of(cells(figures, ["cltv"], "DOUBLE"))),
-        ("density_curves", "cltv", density_of(cells(figures, ["cltv"], "DOUBLE"), "column_name")),
-        ("histograms", "last_ts", histogram_of(cells(figures, ["last_ts"], "BIGINT"), "column_name")),
-    ]:
-        stored = read_published(spark, f"{tmp_path}/{name}")
-        assert_matches_sql(stored.where(f"column_name = '{column}'"), sql, awkward_dir)
+    in_seconds = ", ".join(f"epoch({name}) AS {name}" for name in TIMES)
+    figures = f"WITH figures AS (SELECT * REPLACE ({in_seconds}) FROM {customers_of(single_order_gap='NULL')})"
+    measured = measured_features(read_published(spark, f"{tmp_path}/features"))
+    profiled = f"{figures} {cells('figures', [*measured, *TIMES], 'DOUBLE')}"
+    _assert_tables(
+        spark,
+        tmp_path,
+        awkward_dir,
+        box_stats=box_stats_of(f"{figures} {cells('figures', measured, 'DOUBLE')}"),
+        density_curves=density_of(profiled, "column_name"),
+        histograms=histogram_of(profiled, "column_name", whole=False),
+    )
     assert read_published(spark, f"{tmp_path}/correlations").count() == 27 * 27
 
 
