@@ -1,7 +1,7 @@
 """Pearson correlations, each over the rows where both of its columns have a value.
 
-Spark's ``corr`` raises an error on a constant column, and hundreds of them in one aggregation are too many to compile.
-So each task reduces its rows to six moments per pair with NumPy, and one small shuffle merges the tasks.
+The pairs of a narrow table, such as the purchase log, take one aggregation. The hundreds of pairs of a wide one are too
+many to compile, so there each task reduces its rows to six moments per pair with NumPy, and one shuffle merges them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,11 +10,14 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.tables import listing
 
+# The most pairs that go into one aggregation.
+MAX_AGGREGATED_PAIRS = 30
+
 _MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
 
@@ -48,9 +51,26 @@ def _task_moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordB
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant."""
     columns = dict.fromkeys(name for pair in pairs for name in pair)
+    numbers = df.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns])
+    return _aggregated(numbers, pairs) if len(pairs) <= MAX_AGGREGATED_PAIRS else _from_task_moments(numbers, pairs)
+
+
+def _aggregated(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    def figures(first: str, second: str) -> Column:
+        a, b = f"`{first}`", f"`{second}`"
+        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+        # Spark's own corr raises an error on a constant column, and rounding can give such a column a tiny spread.
+        varies = " AND ".join(f"min({x}) {both} < max({x}) {both}" for x in (a, b))
+        pearson = "1D" if a == b else f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
+        found = F.expr(f"regr_count({a}, {b}) AS n"), F.expr(f"IF({varies}, {pearson}, NULL) AS corr")
+        return F.struct(F.lit(first).alias("column_a"), F.lit(second).alias("column_b"), *found)
+
+    return numbers.agg(F.array(*[figures(*pair) for pair in pairs]).alias("pairs")).select(F.inline("pairs"))
+
+
+def _from_task_moments(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     # One row of nulls makes sure that some task reports every pair, even if the table is empty.
-    blank = listing(df.sparkSession, "blank", [0]).drop("blank")
-    rows = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns]).unionByName(blank, True)
+    rows = numbers.unionByName(listing(numbers.sparkSession, "blank", [0]).drop("blank"), True)
     schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _MOMENTS]])
     tasks = rows.mapInArrow(partial(_task_moments, pairs), schema)
 

@@ -21,6 +21,7 @@ from patronage.operators.mix import Mix
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import TASK_VALUES, interpolated_quantile, with_ranks
 from patronage.operators.skew import split_off_heavy_keys
+from patronage.sources.scratch import materialize
 
 CUSTOMER = "customer_id"
 
@@ -54,11 +55,13 @@ def partials(purchases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return purchases.select(CUSTOMER, *keep, *_contributions())
 
 
+def _merged_figures(parts: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [F.expr(f"{_EXTREMES.get(name, 'sum')}({name}) AS {name}") for name in parts.columns if name not in keys]
+
+
 def merge_partials(parts: DataFrame, *keys: str) -> DataFrame:
     """Merge partials to one row per customer and further keys."""
-    figures = [name for name in parts.columns if name not in (CUSTOMER, *keys)]
-    merged = [F.expr(f"{_EXTREMES.get(name, 'sum')}({name}) AS {name}") for name in figures]
-    return parts.groupBy(CUSTOMER, *keys).agg(*merged)
+    return parts.groupBy(CUSTOMER, *keys).agg(*_merged_figures(parts, [CUSTOMER, *keys]))
 
 
 def finish_partials(merged: DataFrame, *more: Column | str) -> DataFrame:
@@ -131,9 +134,26 @@ def _merge_whole_histories(purchases: DataFrame, contributions: list[Column], me
 
 def _merge_day_by_day(purchases: DataFrame, contributions: list[Column], median: bool) -> DataFrame:
     """A customer's window holds at most one row per calendar day, however many purchases there are."""
-    days = merge_partials(purchases.select(CUSTOMER, F.to_date("purchase_ts").alias("day"), *contributions), "day")
-    merged = merge_partials(days.select("*", _gap_days("first_ts", "last_ts")).drop("day"))
-    return with_median_price(merged, purchases.withColumn("n_orders", F.lit(1))) if median else merged
+    day = F.to_date("purchase_ts").alias("day")
+    if not median:
+        return _merge_days(merge_partials(purchases.select(CUSTOMER, day, *contributions), "day"))
+
+    # One scan reduces the purchases both by day and by price. Only the rows by price lack a day.
+    parts = purchases.select(CUSTOMER, day, "product_price", *contributions)
+    keys = parts.columns[:3]
+    both_ways = parts.groupingSets([[CUSTOMER, "day"], [CUSTOMER, "product_price"]], *keys)
+    reduced = materialize(both_ways.agg(*_merged_figures(parts, keys)))
+    merged = _merge_days(reduced.where("day IS NOT NULL").drop("product_price"))
+    return with_median_price(merged, reduced.where("day IS NULL"))
+
+
+def with_day_gaps(days: DataFrame) -> DataFrame:
+    """Add ``gap_days`` to partials by customer and day. Summed over days, they are all of the customer's gaps."""
+    return days.select("*", _gap_days("first_ts", "last_ts"))
+
+
+def _merge_days(days: DataFrame) -> DataFrame:
+    return merge_partials(with_day_gaps(days).drop("day"))
 
 
 def with_median_price(customers: DataFrame, prices: DataFrame) -> DataFrame:

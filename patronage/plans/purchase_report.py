@@ -71,7 +71,7 @@ def profile_purchases(purchases: DataFrame, output: str) -> DataFrame:
 
 def _distribution_tables(numbers: DataFrame) -> Builders:
     labelled = with_return_cohort(numbers).withColumn("label", F.col("churn"))
-    counts = distributions.tally(labelled, DESCRIBED, ["cohort", "label"])
+    counts = distributions.tally(labelled, NUMERIC, ["cohort", "label"])
 
     def of(columns: list[str], *by: str) -> DataFrame:
         wanted = counts.where(F.col("column_name").isin(columns))
@@ -79,8 +79,13 @@ def _distribution_tables(numbers: DataFrame) -> Builders:
 
     overall, by_cohort = materialize(of(NUMERIC)), materialize(of(BY_COHORT, "cohort"))
     by_churn = of(BY_CHURN, "label").dropna()
+
+    def summary() -> DataFrame:
+        # Nearly every time is different, so only this table pays for tallying them.
+        return distributions.describe(overall.unionByName(distributions.tally(numbers, ["purchase_ts"])), DESCRIBED)
+
     return {
-        "summary": lambda: distributions.describe(counts.drop("cohort", "label"), DESCRIBED),
+        "summary": summary,
         "box_stats": lambda: distributions.box_stats(overall.where(F.col("column_name").isin(MEASURES))),
         "histograms": lambda: distributions.histogram(overall),
         "density_curves": lambda: distributions.density_curves(overall),
