@@ -1,10 +1,11 @@
 """From raw exports to the cleaned log and the customer feature table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.cleaning import clean_purchases
 from patronage.operators.features import MODEL_FEATURES, FeatureSpec, customer_features
-from patronage.sources.exports import accepted_rows, rejected_lines
+from patronage.operators.history import value_history
+from patronage.sources.exports import accepted_rows, read_csv_archive, rejected_lines
 from patronage.sources.storage import publish, publish_all
 
 
@@ -14,6 +15,11 @@ def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
     return publish_all(lines.sparkSession, output, tables)["purchases"]
 
 
+def load_archive(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish a folder of ordinary CSV files at ``output`` as one log, numbered in file order, and return it."""
+    return publish(read_csv_archive(spark, folder), output)
+
+
 def publish_clean_purchases(purchases: DataFrame, output: str) -> DataFrame:
     """Publish the cleaned log at ``output``, and return it as read back."""
     return publish(clean_purchases(purchases), output)
@@ -22,3 +28,8 @@ def publish_clean_purchases(purchases: DataFrame, output: str) -> DataFrame:
 def publish_features(purchases: DataFrame, output: str, spec: FeatureSpec = MODEL_FEATURES) -> DataFrame:
     """Publish the customer feature table at ``output``, and return it as read back."""
     return publish(customer_features(purchases, spec), output)
+
+
+def publish_value_history(purchases: DataFrame, output: str) -> DataFrame:
+    """Publish every customer's value at each month's end at ``output``, and return it as read back."""
+    return publish(value_history(purchases), output)

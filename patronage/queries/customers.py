@@ -10,8 +10,8 @@ from patronage.operators.cleaning import usable_purchases
 from patronage.operators.distributions import histogram, shared_histogram, tally
 from patronage.operators.joins import with_key_stats
 from patronage.plans import customer_report
-from patronage.plans.preparation import publish_features
-from patronage.queries.shared_sql import USABLE, cells, customers_of, half_even, histogram_of, pearson
+from patronage.plans.preparation import publish_features, publish_value_history
+from patronage.queries.shared_sql import USABLE, cells, customers_of, half_even, histogram_of, min_max, pearson
 from patronage.sources.scratch import new_run_folder
 from patronage.sources.tables import read_table
 
@@ -71,6 +71,31 @@ SELECT customer_id, total_spend, mean_spend, median_price, total_quantity, mean_
 FROM {_CUSTOMERS}"""
 
 
+def backfill_customer_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every customer's lifetime value and recency as they stood at each month's end, and return them."""
+    return publish_value_history(read_table(spark, data_dir, "purchases"), new_run_folder(spark, "value-history"))
+
+
+BACKFILL_CUSTOMER_VALUE_HISTORY_SQL = f"""
+WITH gaps AS (
+    SELECT *, strftime(purchase_ts, '%Y-%m') AS bought, date_sub('day', lag(purchase_ts) OVER own, purchase_ts) AS gap
+    FROM {USABLE} WINDOW own AS (PARTITION BY customer_id ORDER BY purchase_ts)),
+rolled AS (
+    SELECT month, customer_id, count(*) AS n_orders, avg(total_amount) AS mean_spend,
+           coalesce(round_even(avg(gap), 0), 0) AS mean_gap_days,
+           date_diff('month', min(purchase_ts), max(purchase_ts))::INT AS life_months,
+           date_sub('day', max(purchase_ts), max(max(purchase_ts)) OVER (PARTITION BY month)) AS recency_days
+    FROM (SELECT DISTINCT bought AS month FROM gaps) JOIN gaps ON bought <= month GROUP BY month, customer_id),
+parts AS (
+    SELECT *, n_orders * (max(mean_gap_days) OVER (PARTITION BY month) - mean_gap_days) AS fidelity,
+           life_months + 0.1::DOUBLE AS lifespan
+    FROM rolled)
+SELECT * EXCLUDE (fidelity, lifespan),
+       ({min_max("mean_spend", "PARTITION BY month")}) * ({min_max("fidelity", "PARTITION BY month")})
+       * ({min_max("lifespan", "PARTITION BY month")}) AS cltv
+FROM parts"""
+
+
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profile of the customer base, and return the correlations that test the lifetime-value score."""
     output = new_run_folder(spark, "customer-report")

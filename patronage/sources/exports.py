@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from patronage.functions import csv_fields
 from patronage.operators.joins import broadcast_if_small
+from patronage.operators.ordering import with_running_totals
 from patronage.sources.schemas import (
     EXPORT_HEADER,
     EXPORT_LINES,
@@ -16,18 +17,47 @@ from patronage.sources.schemas import (
 from patronage.sources.scratch import materialize
 
 
-def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Trusted CSV exports as a purchase log, with a ``txn_id`` that is unique within this read.
+def _read_records(spark: SparkSession, path: str, multi_line: bool, *origin: Column) -> DataFrame:
+    """The ``origin`` columns and the typed fields of every record."""
+
+    def typed(header: str, field: StructField) -> Column:
+        text = F.when(~F.col(header).isin(*csv_fields.MISSING), F.col(header))
+        if isinstance(field.dataType, TimestampNTZType):
+            return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias(field.name)
+        return text.cast(field.dataType).alias(field.name)
+
+    # The reader knows only one spelling of a missing value, so it delivers text and the casts follow.
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST", multiLine=multi_line)
+    texts = reader.schema(StructType([StructField(name, StringType()) for name in EXPORT_HEADER])).csv(path)
+    return texts.select(*origin, *map(typed, EXPORT_HEADER, PURCHASE_FIELDS))
+
+
+def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Trusted CSV exports as a purchase log, with a unique ``txn_id`` that follows from how the files are split.
+
+    Nothing is read or stored until the result is used. An empty field or ``NaN`` is a missing value in any column.
+    ``multi_line`` allows line breaks inside quotes, at the price that each file is read by one task.
 
     A wrong header or an unreadable value fails the read. Exports that may be damaged go through :func:`accepted_rows`.
     """
-    headed = [StructField(name, field.dataType) for name, field in zip(EXPORT_HEADER, PURCHASE_FIELDS, strict=True)]
-    reader = spark.read.options(
-        header=True, enforceSchema=False, escape='"', mode="FAILFAST", timestampNTZFormat="yyyy-MM-dd HH:mm:ss"
-    )
-    rows = reader.schema(StructType(headed)).csv(path).toDF(*PURCHASE_COLUMNS)
-    rows = rows.withColumn("returned", F.nanvl("returned", F.lit(None).cast("double")))
-    return materialize(rows.select(F.monotonically_increasing_id().alias("txn_id"), "*"))
+    return _read_records(spark, path, multi_line, F.monotonically_increasing_id().alias("txn_id"))
+
+
+def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files whose records may span lines, with a ``row_no`` that counts from 0 by file name and then position.
+
+    Values are read as in :func:`read_purchase_csv`. The files are scanned twice, first only to count their records,
+    so that the records themselves are neither stored nor shuffled.
+    """
+    origin = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position")
+    records = _read_records(spark, path, True, *origin)
+    files = records.groupBy("file").agg(F.count("*").alias("n"), F.max("position").alias("last"))
+    # The path is a URI, whose escapes would sort differently from the characters that they stand for.
+    by_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    counted = with_running_totals(materialize(files), [], [by_name], n="n")
+    offsets = materialize(counted.selectExpr("file", "n_so_far - 1 - last AS offset"))
+    numbered = records.join(broadcast_if_small(offsets), "file", "left")
+    return numbered.selectExpr("position + offset AS row_no", *PURCHASE_COLUMNS)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

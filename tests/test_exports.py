@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.csv_fields import is_valid
-from patronage.plans.preparation import ingest_exports
+from patronage.plans.preparation import ingest_exports, load_archive
 from patronage.sources.exports import accepted_rows, read_export_lines, read_purchase_csv, rejected_lines
 from patronage.sources.schemas import EXPORT_HEADER, PURCHASE_COLUMNS, PURCHASES
 from patronage.sources.storage import read_published
@@ -83,3 +83,32 @@ def test_a_trusted_export_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{','.join(reversed(EXPORT_HEADER))}\n{GOOD_LINE}\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_purchase_csv(spark, str(tmp_path)).collect()
+
+
+def test_nan_is_missing_in_every_column_for_both_readers(spark, tmp_path):
+    lines = [line_with(place, text) for place in range(len(PURCHASE_COLUMNS)) for text in ("NaN", '"NaN"', '""')]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(EXPORT_HEADER), *lines]))
+    trusted = read_purchase_csv(spark, str(tmp_path)).drop("txn_id").toArrow()
+    assert [column.null_count for column in trusted.columns] == [3] * len(PURCHASE_COLUMNS)
+    checked = accepted_rows(read_export_lines(spark, str(tmp_path)))
+    assert_same_rows(trusted, checked.select(*PURCHASE_COLUMNS).toArrow())
+
+
+@pytest.mark.parametrize("line", [line_with(3, "ten"), line_with(1, "2021-03-04"), GOOD_LINE + ",1"])
+def test_a_trusted_export_with_an_unreadable_line_is_refused(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"{','.join(EXPORT_HEADER)}\n{line}\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE_TIMESTAMP|MALFORMED"):
+        read_purchase_csv(spark, str(tmp_path)).collect()
+
+
+def test_an_archive_is_numbered_by_file_name_and_its_records_may_span_lines(spark, tmp_path, large_paths):
+    sizes = {"a b": 2, "a!": 0, "a#": 40, "b": 1, "c+": 3}
+    files = {name: [f"{name},\n{n}" for n in range(size)] for name, size in sizes.items()}
+    (tmp_path / "in").mkdir()
+    for name, texts in files.items():
+        records = [",".join(EXPORT_HEADER), *[line_with(9, f'"{text}"') for text in texts]]
+        (tmp_path / "in" / f"{name}.csv").write_text("\n".join(records))
+    wanted = [text for texts in files.values() for text in texts]
+    loaded = load_archive(spark, f"{tmp_path}/in", f"{tmp_path}/log")
+    assert sorted(loaded.select("row_no", "customer_name").collect()) == list(enumerate(wanted))
+    assert read_purchase_csv(spark, f"{tmp_path}/in", multi_line=True).count() == len(wanted)

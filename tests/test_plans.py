@@ -5,10 +5,14 @@ import shutil
 
 import pytest
 
+from patronage.operators import rollup
 from patronage.operators.cleaning import usable_purchases
-from patronage.operators.features import MODEL_FEATURES
+from patronage.operators.features import MODEL_FEATURES, customer_features
 from patronage.operators.rollup import customer_summaries
-from patronage.queries import customers, evaluation, loading, streams, trends
+from patronage.queries import customers, distributions, evaluation, loading, streams, trends
+from patronage.sources.exports import read_purchase_csv
+from patronage.sources.schemas import FLAGS, MEASURES
+from patronage.sources.scratch import materialize
 from patronage.sources.tables import read_table
 from tests.compare import assert_matches_sql
 
@@ -39,12 +43,13 @@ def _columns_read(plan):
         (trends.hourly_sales, 1, ["purchase_ts", "total_amount"]),
         (customers.customer_age_classes, 1, ["customer_id", "purchase_ts", "customer_age", "returned"]),
         (evaluation.score_matrix, 2, ["fold", "model", "label", "score"]),
+        (distributions.purchase_correlations, 1, [*MEASURES, *FLAGS]),
     ],
 )
 def test_one_pruned_scan_and_no_python(spark, small_dir, plan_of, query, shuffles, columns):
     plan = plan_of(query(spark, small_dir))
     assert (_shuffles(plan), _columns_read(plan)) == (shuffles, [columns])
-    assert "EvalPython" not in plan
+    assert "EvalPython" not in plan and "Arrow" not in plan
 
 
 def test_ordinary_customers_are_rolled_up_in_one_shuffle(spark, small_dir, plan_of):
@@ -54,12 +59,31 @@ def test_ordinary_customers_are_rolled_up_in_one_shuffle(spark, small_dir, plan_
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(purchase_ts), IsNotNull(returned)]" in plan
 
 
-def test_the_guest_account_takes_the_heavy_path_with_the_same_result(spark, large_dir, plan_of):
+def test_the_guest_account_takes_the_heavy_path_with_the_same_result(spark, large_dir, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rollup, "materialize", lambda df: stored.append(plan_of(df)) or materialize(df))
     result = customers.customer_rollup(spark, large_dir)
-    assert re.search(r"hashpartitioning\(customer_id#\d+L, day", plan_of(result))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, day", stored[0])
     assert_matches_sql(result, customers.CUSTOMER_ROLLUP_SQL, large_dir)
 
 
+def test_features_read_a_log_with_a_heavy_customer_at_most_three_times(spark, large_dir):
+    purchases, rows_read = read_table(spark, large_dir, "purchases"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    customer_features(purchases.mapInArrow(counted, purchases.schema)).toArrow()
+    assert 0 < rows_read.value <= 3 * purchases.count()
+
+
+def test_a_trusted_export_is_read_lazily_and_pruned(spark, tmp_path, plan_of):
+    plan = plan_of(read_purchase_csv(spark, str(tmp_path)).select("quantity"))
+    assert "Scan csv" in plan and "ExistingRDD" not in plan and _columns_read(plan) == [["Quantity"]]
+
+
 def test_a_table_may_be_a_folder_of_files(spark, small_dir, tmp_path):
     (tmp_path / "purchases.parquet").mkdir()
     for name in ("a", "b"):
