@@ -91,6 +91,17 @@ def with_predictions(outputs: DataFrame, tuned_on: DataFrame | None = None) -> D
     return decided.select(*outputs.columns, "threshold", prediction.alias("prediction"))
 
 
+def decide_by_training(scored: DataFrame) -> DataFrame:
+    """For one model's rows of ``side``, ``label`` and ``score``: the ``threshold`` that is best on the side ``train``,
+    each row's ``prediction``, and the ``precision`` and ``f1`` of its side. Without training rows there are no rows.
+    """
+    swept = materialize(_outcomes_by_threshold(scored.selectExpr("0 AS fold", "side AS model", "label", "score")))
+    best_step = swept.where("model = 'train'").agg(F.max(F.struct("f1", "step"))["step"]).scalar()
+    sides = swept.where(F.col("step") == best_step).selectExpr("model AS side", "threshold", "precision", "f1")
+    prediction = flag(F.col("score") > F.col("threshold")).alias("prediction")
+    return scored.join(F.broadcast(sides), "side").select(*scored.columns, "threshold", prediction, "precision", "f1")
+
+
 def prediction_outcomes(predictions: DataFrame) -> DataFrame:
     """One row per fold and model: outcome counts, precision and F1 of a ``prediction`` column."""
     return with_scores(predictions.groupBy(*RUN).agg(*outcome_counts()))

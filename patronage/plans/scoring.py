@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.data import examples, fit_scaler
+from patronage.models.data import examples, fit_scaler, model_inputs
 from patronage.models.linear import LinearModel
 from patronage.models.logistic import fit_logistic, with_probability
 from patronage.models.store import load_model, save_model
+from patronage.operators.drift import distribution_drift
 from patronage.operators.features import MODEL_FEATURES, FeatureSpec, customer_features
 from patronage.session import run_together
 from patronage.sources.schemas import require_columns
@@ -41,3 +42,10 @@ def train_and_score(
     }
     customers = run_together(train.sparkSession, steps)["customers"]
     return publish(score_customers(customers, model_table), f"{output}/scores")
+
+
+def input_drift(train: DataFrame, purchases: DataFrame, spec: FeatureSpec = MODEL_FEATURES) -> DataFrame:
+    """For each model input, how far the log's customers differ from those that a model would be trained on."""
+    inputs = model_inputs(train)
+    current = require_columns(customer_features(purchases, spec), inputs, "the customer table")
+    return distribution_drift(train, current, inputs)

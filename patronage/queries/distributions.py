@@ -8,6 +8,8 @@ from patronage.operators.correlation import correlation_matrix
 from patronage.operators.distributions import tally
 from patronage.plans.customer_report import TIMES, measured_features, with_times_as_seconds
 from patronage.plans.purchase_report import BY_CHURN, BY_COHORT, DESCRIBED, NUMERIC
+from patronage.plans.scoring import input_drift
+from patronage.queries.customers import CUSTOMER_FEATURES_SQL
 from patronage.queries.shared_sql import box_stats_of, cells, correlation_matrix_of, density_of, histogram_of
 from patronage.sources.schemas import CUSTOMERS, MEASURES, numeric_columns
 from patronage.sources.tables import read_table
@@ -15,6 +17,8 @@ from patronage.sources.tables import read_table
 _COHORT = "if(returned IS NULL, 'missing', 'present') AS cohort"
 _CUSTOMER_NUMBERS = [name for name in CUSTOMERS.names if name not in ("customer_id", *TIMES)]
 _CUSTOMER_MEASURES = [name for name in _CUSTOMER_NUMBERS if name not in ("churn", "is_male", "age_18_30", "age_30_70")]
+_BINNED_FEATURES = [name for name in _CUSTOMER_MEASURES if not name.startswith(("category_", "payment_"))]
+_MODEL_INPUTS = [name for name in _CUSTOMER_NUMBERS if name != "churn"]
 
 
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +138,40 @@ def customer_feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_FEATURE_BOX_STATS_SQL = box_stats_of(cells("train_customers", _CUSTOMER_MEASURES, "DOUBLE"))
 
 
+def customer_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen equal bins of each measured feature but the purchase mix. A value on an edge goes to the upper bin."""
+    counts = tally(read_table(spark, data_dir, "train_customers"), _BINNED_FEATURES)
+    return distributions.histogram(counts).withColumnRenamed("n", "n_customers")
+
+
+CUSTOMER_FEATURE_HISTOGRAMS_SQL = f"""
+SELECT * RENAME (n AS n_customers)
+FROM ({histogram_of(cells("train_customers", _BINNED_FEATURES, "DOUBLE"), "column_name", whole=False)})"""
+
+
+def customer_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model input, how far today's customers differ from the earlier members that the model learns from."""
+    return input_drift(read_table(spark, data_dir, "train_customers"), read_table(spark, data_dir, "purchases"))
+
+
+CUSTOMER_FEATURE_DRIFT_SQL = f"""
+WITH today AS ({CUSTOMER_FEATURES_SQL}),
+items AS (
+    SELECT *, round_even(value, 9) AS level
+    FROM ({cells("train_customers", _MODEL_INPUTS, "DOUBLE", "true AS old")}
+          UNION ALL {cells("today", _MODEL_INPUTS, "DOUBLE", "false AS old")})),
+shares AS (
+    SELECT *, sum(old::INT) OVER so_far / nullif(sum(old::INT) OVER whole, 0)
+              - sum(1 - old::INT) OVER so_far / nullif(sum(1 - old::INT) OVER whole, 0) AS apart,
+           level NOT BETWEEN min(level) FILTER (old) OVER whole AND max(level) FILTER (old) OVER whole AS outside
+    FROM items WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY level))
+SELECT column_name, count(*) FILTER (old) AS n_train, count(*) FILTER (NOT old) AS n_current,
+       avg(value) FILTER (old) AS train_mean, avg(value) FILTER (NOT old) AS current_mean,
+       sum(outside::INT) FILTER (NOT old)::BIGINT AS n_outside, max(abs(apart)) AS distance
+FROM (SELECT unnest({_MODEL_INPUTS}) AS column_name) LEFT JOIN shares USING (column_name)
+GROUP BY column_name"""
+
+
 def approx_customer_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the customer features other than the purchase mix, within 1% of each curve's peak."""
     customers = read_table(spark, data_dir, "train_customers")

@@ -11,7 +11,9 @@ from patronage.models.lasso import fit_lasso, penalty_table
 from patronage.models.linear import weight_table
 from patronage.models.logistic import fit_logistic, with_probability
 from patronage.models.search import APPROXIMATE
+from patronage.operators.evaluation import decide_by_training
 from patronage.operators.scaling import Standardizer
+from patronage.operators.splits import stack_sides
 from patronage.plans import experiments
 from patronage.plans.scoring import train_and_score
 from patronage.queries.splits import STANDARD_SCALE_SQL
@@ -82,6 +84,16 @@ def lasso_cv_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_customer(split.test.withColumns({"penalty": F.lit(fit.penalty), "score": fit.model.output()}))
 
 
+def lasso_threshold_on_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasso's decisions, precision and F1 on both sides, at a threshold that is tuned without the test labels."""
+    split = _split(spark, data_dir)
+    fit = fit_lasso(Folded.of(split.train, stratified=False))
+    scored = stack_sides(split.train, split.test).select(
+        "side", "customer_id", "label", F.lit(fit.penalty).alias("penalty"), fit.model.output().alias("score")
+    )
+    return _per_customer(decide_by_training(scored))
+
+
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's log odds of churn under naive Bayes; no rows unless training holds both labels."""
     split = _split(spark, data_dir)

@@ -1,4 +1,7 @@
+import shutil
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from patronage.models.data import Folded
@@ -61,6 +64,31 @@ def test_lasso_path_and_scores_match_coordinate_descent(spark, data_dir):
     assert 0 < terms["selected"][inputs].sum() < len(inputs)
 
 
+def test_a_threshold_tuned_on_training_ignores_the_test_labels(spark, data_dir, tmp_path):
+    shutil.copyfile(f"{data_dir}/train_customers.parquet", tmp_path / "train_customers.parquet")
+    test = spark.read.parquet(f"{data_dir}/test_customers.parquet")
+    test.withColumn("churn", 1 - test["churn"]).write.parquet(f"{tmp_path}/test_customers.parquet")
+    found, flipped = (
+        models.lasso_threshold_on_training(spark, folder).toPandas().set_index(["side", "customer_id"]).sort_index()
+        for folder in (data_dir, str(tmp_path))
+    )
+    pd.testing.assert_frame_equal(found.loc[:, "penalty":"prediction"], flipped.loc[:, "penalty":"prediction"])
+
+    alone = models.lasso_cv_predict(spark, data_dir).toPandas().sort_values("customer_id")
+    np.testing.assert_allclose(found.loc["test", "score"], alone["score"])
+    assert set(found["threshold"]) == {brute_force.best_threshold(*found.loc["train", ["churn", "score"]].to_numpy().T)}
+    assert list(found["prediction"]) == list(found["score"] > found["threshold"])
+    for _, side in found.groupby("side"):
+        np.testing.assert_allclose(side["f1"], brute_force.f1(side["churn"], side["prediction"]))
+        np.testing.assert_allclose(side["precision"], side["churn"][side["prediction"] == 1].mean())
+
+
+def test_a_lasso_that_does_not_converge_says_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("patronage.models.lasso.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        models.lasso_cv_predict(spark, small_dir)
+
+
 def test_lasso_with_fewer_rows_than_folds(spark):
     rows = samples.columns(spark, customer_id=[1, 2], label=[0, 1], features=[[-1.0], [1.0]])
     assert fit_lasso(Folded.of(rows, 3, stratified=False)).errors == pytest.approx([1.0] * 100)
@@ -85,6 +113,14 @@ def test_the_lasso_scores_everyone_with_the_only_label(spark, tmp_path):
     churners = [{**row, "churn": 1} for row in samples.random_customers(10, seed=2)]
     data_dir = samples.write_tables(tmp_path, train_customers=churners, test_customers=churners)
     assert models.lasso_cv_predict(spark, data_dir).select("penalty", "score").collect() == [(0, 1)] * 10
+    assert [row[2:] for row in models.lasso_threshold_on_training(spark, data_dir).collect()] == [
+        (1, 0, 1, 199 * 0.005, 1, 1, 1)
+    ] * 20
+
+
+def test_no_threshold_is_tuned_without_training_rows(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, test_customers=samples.random_customers(10, seed=2))
+    assert models.lasso_threshold_on_training(spark, data_dir).isEmpty()
 
 
 def test_baselines_guess_at_the_churn_rate_regardless_of_the_label(spark, large_dir):
