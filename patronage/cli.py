@@ -14,6 +14,7 @@ from patronage.plans import customer_report, experiments, feed, preparation, pur
 from patronage.session import build_session
 from patronage.sources import schemas
 from patronage.sources.exports import read_export_lines, read_purchase_csv
+from patronage.sources.storage import publish
 from patronage.sources.tables import read_path, stream_path
 from patronage.streaming import customers, exports, sales
 from patronage.streaming import feed as feed_stream
@@ -37,15 +38,16 @@ def _log_options(parser: argparse.ArgumentParser) -> None:
     kind = parser.add_mutually_exclusive_group()
     kind.add_argument("--csv", action="store_true", help="the path is a trusted CSV export rather than Parquet")
     kind.add_argument("--merged", action="store_true", help="the path is the output folder of merge-feed")
+    parser.add_argument("--multi-line", action="store_true", help="with --csv: quoted fields may hold line breaks")
 
 
 def _log(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.csv:
-        return read_purchase_csv(spark, args.purchases)
+        return read_purchase_csv(spark, args.purchases, args.multi_line)
     if args.merged:
         return feed.merged_log(spark, args.purchases)
-    # In an ingested export, the line's id is the purchase's.
-    return read_path(spark, args.purchases).withColumnRenamed("line_id", "txn_id")
+    # In an ingested export or a loaded archive, the line's id or the record's number is the purchase's id.
+    return read_path(spark, args.purchases).withColumnsRenamed({"line_id": "txn_id", "row_no": "txn_id"})
 
 
 def _export_options(parser: argparse.ArgumentParser) -> None:
@@ -54,6 +56,14 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--lines", metavar="PATH", help="a Parquet table of export lines")
 
 
+def _archive_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files", required=True, metavar="FOLDER", help="CSV files, whose records may span lines")
+
+
+def _density_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--binned-densities", action="store_true", help="cheaper curves, within 1%% of their peak")
+
+
 def _feature_options(parser: argparse.ArgumentParser) -> None:
     levels = "the levels that get a share column; give none to use all that occur"
     parser.add_argument("--exploratory", action="store_true", help="start from the analyst's variant of the table")
@@ -106,6 +116,11 @@ def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.ingest_exports(lines, args.output)
 
 
+def load_archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a folder of ordinary CSV files into one log, numbered in file order."""
+    return preparation.load_archive(spark, args.files, args.output)
+
+
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the cleaned purchase log."""
     return preparation.publish_clean_purchases(_log(spark, args), args.output)
@@ -116,6 +131,11 @@ def features(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.publish_features(_log(spark, args), args.output, _spec(args))
 
 
+def value_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish every customer's lifetime value and recency at each month's end."""
+    return preparation.publish_value_history(_log(spark, args), args.output)
+
+
 def profile_purchases(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the exploratory profile of the log."""
     return purchase_report.profile_purchases(_log(spark, args), args.output)
@@ -123,7 +143,7 @@ def profile_purchases(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def profile_customers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the profile of the customer base."""
-    return customer_report.profile_customers(_log(spark, args), args.output)
+    return customer_report.profile_customers(_log(spark, args), args.output, not args.binned_densities)
 
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,6 +172,11 @@ def score(spark: SparkSession, args: Arguments) -> DataFrame:
     return scoring.train_and_score(read_path(spark, args.train), _log(spark, args), args.output, _spec(args))
 
 
+def drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure how far the log's customers differ from the training customers in each model input."""
+    return publish(scoring.input_drift(read_path(spark, args.train), _log(spark, args), _spec(args)), args.output)
+
+
 def merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert deliveries into the stored purchase table."""
     return feed.merge_feed(_log(spark, args), read_path(spark, args.feed), args.output)
@@ -185,7 +210,7 @@ def stream_customers(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store each feed message once and report on every delivery."""
     _follow(spark, args, schemas.PURCHASE_FEED, feed_stream.start_feed)
-    return feed_stream.delivery_quality(feed_stream.stored_messages(spark, args.output))
+    return feed_stream.delivery_quality(spark, args.output)
 
 
 def stream_scores(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -197,15 +222,18 @@ def stream_scores(spark: SparkSession, args: Arguments) -> DataFrame:
 
 JOBS: dict[Job, list[Options]] = {
     ingest: [_export_options],
+    load_archive: [_archive_options],
     clean: [_log_options],
     features: [_log_options, _feature_options],
+    value_history: [_log_options],
     profile_purchases: [_log_options],
-    profile_customers: [_log_options],
+    profile_customers: [_log_options, _density_options],
     compare: [_tables("train", "test"), _tuning_options(experiments.COMPARISON)],
     holdout: [_log_options, _number_option("test-share", 0.2), _feature_options, _tuning_options(experiments.HOLDOUT)],
     cross_validate: [_log_options, _number_option("folds", 3), _feature_options, _tuning_options(Settings())],
     evaluate: [_tables("model-outputs")],
     score: [_tables("train"), _log_options, _feature_options],
+    drift: [_tables("train"), _log_options, _feature_options],
     merge_feed: [_log_options, _tables("feed")],
     refresh_values: [_log_options, _tables("feed")],
     stream_exports: [_stream_options],

@@ -4,8 +4,40 @@ import pytest
 
 from patronage import cli
 from patronage.sources.schemas import EXPORT_HEADER
+from patronage.sources.storage import read_published
 from tests.samples import GOOD_LINE, line_with
 
+LOG, TRAIN = "--purchases {data}/purchases.parquet", "--train {data}/train_customers.parquet"
+QUICK = "--max-neighbours 3 --max-depth 2"
+
+# Each job's options, a table that it must write, and a column of its result.
+BATCH_JOBS = {
+    "ingest": ("--lines {data}/export_lines.parquet", "quarantine", "line_id"),
+    "load-archive": ("--files {inbox}", "", "row_no"),
+    "clean": (LOG, "", "is_weekend"),
+    "features": (LOG, "", "cltv"),
+    "value-history": (LOG, "", "month"),
+    "profile-purchases": (LOG, "headline", "n_rows"),
+    "profile-customers": (f"{LOG} --binned-densities", "density_curves", "corr"),
+    "compare": (f"{TRAIN} --test {{data}}/test_customers.parquet {QUICK}", "predictions", "f1"),
+    "holdout": (f"{LOG} {QUICK}", "tree_nodes", "lasso_score"),
+    "cross-validate": (f"{LOG} {QUICK} --folds 2", "mean_scores", "fold"),
+    "evaluate": ("--model-outputs {data}/model_outputs.parquet", "mean_roc", "mean_f1"),
+    "score": (f"{TRAIN} {LOG}", "scores", "probability"),
+    "drift": (f"{TRAIN} {LOG}", "", "distance"),
+    "merge-feed": (f"{LOG} --feed {{data}}/purchase_feed.parquet", "purchases/changes", "origin"),
+    "refresh-values": (f"{LOG} --feed {{data}}/purchase_feed.parquet", "values", "cltv"),
+}
+
+# Each stream's input table, its further options, and a table that it must write.
+STREAMS = {
+    "stream-exports": ("export_lines", "", "load_counts"),
+    "stream-sales": ("purchases", "", "months"),
+    "stream-customers": ("purchases", "", "customers/changes"),
+    "stream-feed": ("purchase_feed", "", "messages"),
+    "stream-scores": ("test_customers", TRAIN, "predictions"),
+}
+
 
 @pytest.fixture
 def run(spark):
@@ -34,6 +66,34 @@ def test_a_stream_catches_up_and_stops(run, small_dir, tmp_path):
     assert run(f"stream-sales --source {tmp_path}/inbox --output {tmp_path}/sales").where("NOT complete").count() == 1
 
 
+def test_every_job_is_run_here():
+    assert {*BATCH_JOBS, *STREAMS} == {job.__name__.replace("_", "-") for job in cli.JOBS}
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_a_batch_job_writes_its_table_and_returns_rows(spark, run, small_dir, tmp_path, job):
+    options, table, column = BATCH_JOBS[job]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "export.csv").write_text(f"{','.join(EXPORT_HEADER)}\n{GOOD_LINE}")
+    result = run(f"{job} {options.format(data=small_dir, inbox=tmp_path / 'inbox')} --output {tmp_path}/out")
+    assert not result.dropna(subset=column).isEmpty()
+    assert not read_published(spark, f"{tmp_path}/out/{table}").isEmpty()
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_survives_an_empty_inbox_and_then_takes_what_arrives(spark, run, small_dir, tmp_path, job):
+    source, options, table = STREAMS[job]
+    (tmp_path / "inbox").mkdir()
+    command = f"{job} {options.format(data=small_dir)} --source {tmp_path}/inbox --output {tmp_path}/out"
+    before = run(command)
+    assert not any(map(any, before.collect()))
+
+    shutil.copy(f"{small_dir}/{source}.parquet", tmp_path / "inbox")
+    after = run(command)
+    assert after.dtypes == before.dtypes and any(map(any, after.collect()))
+    assert not read_published(spark, f"{tmp_path}/out/{table}").isEmpty()
+
+
 def test_tuning_options_reach_the_job(run, small_dir, monkeypatch):
     monkeypatch.setattr(cli.experiments, "holdout_study", lambda *given: given)
     given = run(f"holdout --purchases {small_dir}/purchases.parquet --output out --seed 7 --no-exact-neighbours")
