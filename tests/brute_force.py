@@ -134,3 +134,37 @@ def tree_scores(train: Side, max_depth: int = 35) -> np.ndarray:
 
 def best_threshold(labels: np.ndarray, scores: np.ndarray) -> float:
     return max((f1(labels, scores > step * 0.005), step * 0.005) for step in range(200))[1]
+
+
+def tuned_tree(train: Side, test: Side, extra_depth: int) -> np.ndarray:
+    depth = int(tree_scores(train).round(12).argmax()) + 1 + extra_depth
+    return tree_predictions(train.scaled, train.labels, test.scaled - 1e-12, depth)[:, -1]
+
+
+def tuned_lasso(train: Side, test: Side, n_folds: int) -> np.ndarray:
+    top = np.abs(train.scaled.T @ (train.labels - train.labels.mean())).max() / len(train.ids)
+    penalties, errors = top * 10 ** (-3 * np.arange(100) / 99), np.zeros(100)
+    folds = folds_of(np.zeros(len(train.ids)), n_folds)
+    for held in (folds == fold for fold in range(n_folds)):
+        path = lasso_path(train.scaled[~held], train.labels[~held], penalties)
+        errors += [np.mean((train.scaled[held] @ w + b - train.labels[held]) ** 2) for w, b in path]
+    weights, intercept = lasso_path(train.scaled, train.labels, penalties[: errors.argmin() + 1])[-1]
+    return test.scaled @ weights + intercept
+
+
+def bayes_predictions(train: Side, test: Side) -> np.ndarray:
+    def log_posterior(known: np.ndarray) -> np.ndarray:
+        variance = known.var(axis=0) + 1e-9
+        surprise = np.log(variance) + (test.scaled - known.mean(axis=0)) ** 2 / variance
+        return np.log(len(known)) - surprise.sum(axis=1) / 2
+
+    return log_posterior(train.scaled[train.labels == 1]) > log_posterior(train.scaled[train.labels == 0])
+
+
+def mean_roc(folds: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The (fpr, tpr) points of each fold's labels and 0/1 predictions, padded with ones and averaged by position."""
+    curves = [
+        [[0, 0], *([(found[labels == side] >= level).mean() for side in (0, 1)] for level in np.unique(found)[::-1])]
+        for labels, found in folds
+    ]
+    return np.mean([curve + [[1, 1]] * (max(map(len, curves)) - len(curve)) for curve in curves], axis=0)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from patronage.functions.draws import DEFAULT_SEED, uniform
 from patronage.models import contest
 from patronage.models.contest import Settings
 from patronage.operators.features import customer_features
@@ -11,7 +12,7 @@ from patronage.plans.scoring import train_and_score, train_churn_model
 from patronage.queries import models
 from patronage.sources.storage import read_published
 from patronage.sources.tables import read_sides, read_table
-from tests import brute_force
+from tests import brute_force, samples
 from tests.compare import assert_same_rows
 from tests.stops import stopped_before
 
@@ -25,6 +26,29 @@ def _logistic_margins(train, points):
     return points @ weights[:-1] + weights[-1]
 
 
+def _random_guesses(spark, test):
+    drawn = samples.columns(spark, id=test.ids).select("id", uniform("id", DEFAULT_SEED, "baseline"))
+    return np.array([draw for _, draw in sorted(drawn.collect())]) < round(test.labels.mean(), 4)
+
+
+def _assert_all_models(spark, found, lasso_scores, train, test, settings):
+    """``found`` maps model names to predictions in id order."""
+    np.testing.assert_allclose(lasso_scores, brute_force.tuned_lasso(train, test, settings.lasso_folds), atol=2e-3)
+    k, votes = brute_force.knn_votes(train, test)
+    wanted = {
+        contest.RANDOM: _random_guesses(spark, test),
+        contest.ZEROS: np.zeros(len(test.ids)),
+        contest.ONES: np.ones(len(test.ids)),
+        contest.LOGISTIC: _logistic_margins(train, test.scaled) > 0,
+        contest.LASSO: lasso_scores > brute_force.best_threshold(test.labels, lasso_scores),
+        contest.BAYES: brute_force.bayes_predictions(train, test),
+        contest.KNN: votes * 2 > k,
+        contest.TREE: brute_force.tuned_tree(train, test, settings.extra_depth),
+    }
+    for model, predictions in found.items():
+        np.testing.assert_array_equal(predictions, wanted[model], model)
+
+
 def test_the_comparison_agrees_with_each_model_on_its_own(spark, awkward_dir, tmp_path):
     scores = experiments.compare_models(*read_sides(spark, awkward_dir), str(tmp_path)).toPandas().set_index("model")
     _, test, _ = brute_force.read_sides(awkward_dir)
@@ -76,11 +100,9 @@ def test_holdout_study(spark, small_dir, tmp_path):
 
     is_test = customers["customer_id"].isin(held["customer_id"])
     train, test, _ = brute_force.sides_of(customers[~is_test], customers[is_test], own_statistics=True)
-    k, votes = brute_force.knn_votes(train, test)
-    assert list(held["knn"]) == list(votes * 2 > k)
-    assert list(held["logit"]) == list(_logistic_margins(train, test.scaled) > 0)
-    scores = held["lasso_score"].to_numpy()
-    assert list(held["lasso"]) == list(scores > brute_force.best_threshold(test.labels, scores))
+    found = {model: held[column] for model, column in experiments.HOLDOUT_COLUMNS.items()}
+    settings = Settings(lasso_folds=5, extra_depth=0)
+    _assert_all_models(spark, found, held["lasso_score"].to_numpy(), train, test, settings)
 
     sizes = {"side_balance": 2, "logistic_weights": 24, "scores": 6, "confusion_matrices": 24}
     sizes |= {"f1_by_neighbours": 25, "f1_by_depth": 35, "f1_by_threshold": 200, "error_by_penalty": 100}
@@ -102,10 +124,18 @@ def test_cross_validation_resumes_with_the_missing_fold(spark, small_dir, tmp_pa
 
     customers = customer_features(purchases).toPandas().dropna()
     assert len(saved) == len(saved.drop_duplicates(["model", "customer_id"])) == 8 * len(customers)
-    for _, rows in saved[saved["model"] == contest.KNN].groupby("fold"):
+    for _, rows in saved.groupby("fold"):
         is_test = customers["customer_id"].isin(rows["customer_id"])
-        k, votes = brute_force.knn_votes(*brute_force.sides_of(customers[~is_test], customers[is_test])[:2])
-        assert list(rows["prediction"]) == list(votes * 2 > k)
+        train, test, _ = brute_force.sides_of(customers[~is_test], customers[is_test])
+        found = {model: run["prediction"] for model, run in rows.groupby("model")}
+        lasso_scores = rows["score"][rows["model"] == contest.LASSO].to_numpy()
+        _assert_all_models(spark, found, lasso_scores, train, test, Settings())
+
+    curves = _stored(spark, tmp_path, "mean_roc").sort_values("point")
+    for model, rows in saved.groupby("model"):
+        folds = [(run["label"].to_numpy(), run["prediction"].to_numpy()) for _, run in rows.groupby("fold")]
+        curve = curves[curves["model"] == model]
+        np.testing.assert_allclose(curve[["mean_fpr", "mean_tpr"]], brute_force.mean_roc(folds))
 
     runs = saved.groupby(["model", "fold"])[["label", "prediction"]]
     wanted = runs.apply(lambda run: brute_force.f1(run["label"], run["prediction"])).groupby("model").mean()
