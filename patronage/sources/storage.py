@@ -96,6 +96,9 @@ class KeyedTable:
     Changes are stored beside the base and applied on reading, by one anti-join. Rewriting only the affected
     partitions would save nothing, as late rows and corrections reach into every month and every range of customers.
 
+    Every ``compact_after`` batches the changes are folded into one set. The base is rewritten only once they amount to
+    a quarter of it, so small batches never pay for a large table.
+
     With ``in_key_order``, every write is sorted by key, so that reading a few keys skips nearly all Parquet pages.
     """
 
@@ -123,18 +126,17 @@ class KeyedTable:
         Each of ``rows`` replaces all stored rows with its key, and the keys in ``removals`` leave the table. A key may
         occur once per batch. Where batches disagree the greater number wins, in whatever order they were applied.
         """
-        applied = self.applied()
-        if batch in applied:
+        if batch in self.applied():
             return
-        compacted = max(self._compactions(), default=float("-inf"))
+        compacted = max([*self._compactions(), *self._folds()], default=float("-inf"))
         if batch <= compacted:
             raise ValueError(f"batch {batch} comes too late: {self.folder} is compacted up to batch {compacted}")
         changes = rows.withColumn("_keep", F.lit(True))
         if removals is not None:
             changes = changes.unionByName(removals.withColumn("_keep", F.lit(False)), allowMissingColumns=True)
         _write(self._arranged(changes.withColumn("_batch", F.lit(batch).cast("long"))), f"{self.folder}/changes", batch)
-        if 1 + sum(number > compacted for number in applied) >= self.compact_after:
-            self.compact()
+        if len(self._pending()) >= self.compact_after:
+            self._fold()
 
     def compact(self) -> None:
         """Fold the changes so far into a new base, which keeps reading cheap."""
@@ -143,19 +145,35 @@ class KeyedTable:
 
     def read(self, keys: Column | str = "true") -> DataFrame:
         """The table with every applied batch in effect, or the part of it that a condition on ``keys`` selects."""
-        compactions = self._compactions()
-        compacted = max(compactions, default=float("-inf"))
-        base = f"{self.folder}/compacted" if compactions else f"{self.folder}/base"
-        pending = [path for batch, path in self._changes().items() if batch > compacted]
-        if not pending:
-            return read_published(self.spark, base).where(keys)
+        if not (pending := self._pending()):
+            return self._base().where(keys)
         changes = self.spark.read.parquet(*pending).where(keys)
-        newest_first = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        changed = changes.withColumn("_place", newest_first).where("_place = 1 AND _keep")
-        changed = changed.drop("_place", "_keep", "_batch")
+        changed = self._newest(changes).where("_keep").drop("_keep", "_batch")
         if not self.has_base():
             return changed
-        return changed.unionByName(without_keys(read_published(self.spark, base).where(keys), changes, self.key))
+        return changed.unionByName(without_keys(self._base().where(keys), changes, self.key))
+
+    def _fold(self) -> None:
+        changes = self.spark.read.parquet(*self._pending())
+        if self.has_base() and 4 * changes.count() < self._base().count():
+            append_once(self._arranged(self._newest(changes)), f"{self.folder}/folded", max(self.applied()))
+        else:
+            self.compact()
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return changes.withColumn("_place", newest_first).where("_place = 1").drop("_place")
+
+    def _base(self) -> DataFrame:
+        return read_published(self.spark, f"{self.folder}/{'compacted' if self._compactions() else 'base'}")
+
+    def _pending(self) -> list[str]:
+        """The changes that the base lacks: the latest folded set, and the batches after it."""
+        covered, folded = max(self._compactions(), default=float("-inf")), []
+        for number, path in self._folds().items():
+            if number > covered:
+                covered, folded = number, [path]
+        return folded + [path for batch, path in self._changes().items() if batch > covered]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.key) if self.in_key_order else rows
@@ -165,3 +183,6 @@ class KeyedTable:
 
     def _compactions(self) -> dict[int, str]:
         return finished_writes(self.spark, f"{self.folder}/compacted")
+
+    def _folds(self) -> dict[int, str]:
+        return finished_writes(self.spark, f"{self.folder}/folded")

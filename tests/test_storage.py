@@ -49,6 +49,19 @@ def test_upserts_replace_add_and_remove(spark, tmp_path, compact_after):
     assert sorted(row["value"] for row in table.read().collect()) == ["back", "c", "d", "f", "late", "new"]
 
 
+def test_small_batches_are_folded_and_leave_a_large_base_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.create(spark.range(100).selectExpr("id", "0 AS batch"))
+    for batch in range(1, 7):
+        removed = spark.range(90 + batch, 91 + batch)
+        table.upsert(spark.range(batch).selectExpr("id", f"{batch} AS batch"), batch, removed)
+    wanted = {key: 6 * (key < 6) for key in range(100) if not 91 <= key <= 96}
+    assert dict(table.read().collect()) == wanted and not (tmp_path / "compacted").exists()
+
+    table.upsert(spark.range(40).selectExpr("id", "7 AS batch"), 7)
+    assert dict(table.read().collect()) == wanted | dict.fromkeys(range(40), 7) and (tmp_path / "compacted").exists()
+
+
 def test_a_batch_older_than_the_last_compaction_is_refused(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=1)
     table.upsert(spark.range(1), 5)
