@@ -12,7 +12,6 @@ so adding pleasant words does not cancel an insult.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -159,11 +158,19 @@ def _swap_penalty(examples: DataFrame, features: np.ndarray, identity_terms: Seq
     mention = re.compile(rf"\b(?:{any_term})\b")
     size = len(features)
 
-    def swaps(text: str) -> Iterator[tuple[str, str]]:
-        for sentence in _SENTENCE_END.split(text):
-            for term in sorted(set(mention.findall(sentence))):
+    def swaps(texts: list[str]) -> Iterator[list[tuple[str, str]]]:
+        """Each sentence with each of its swapped versions, a portion at a time."""
+        pairs, n_chars = [], 0
+        for sentence in (sentence for text in texts for sentence in _SENTENCE_END.split(text)):
+            for term in sorted(set(mention.findall(sentence)) & others.keys()):
                 parts = re.split(rf"\b{re.escape(term)}\b", sentence)
-                yield from ((sentence, other.join(parts)) for other in others.get(term, ()))
+                pairs += [(sentence, other.join(parts)) for other in others[term]]
+                n_chars += len(others[term]) * (2 * len(sentence) + size)
+                if n_chars > PORTION_BYTES:
+                    yield pairs
+                    pairs, n_chars = [], 0
+        if pairs:
+            yield pairs
 
     def products(batches: Batches) -> Iterator[np.ndarray]:
         # The extra last cell counts the pairs.
@@ -171,7 +178,7 @@ def _swap_penalty(examples: DataFrame, features: np.ndarray, identity_terms: Seq
         for batch in text_portions(batches):
             texts = pc.utf8_lower(batch["text"])
             mentioning = texts.filter(pc.match_substring_regex(texts, rf"(?:^|\PL)(?:{any_term})(?:\PL|$)"))
-            for pairs in batched((pair for text in mentioning.to_pylist() for pair in swaps(text)), 1000):
+            for pairs in swaps(mentioning.to_pylist()):
                 text, column, value = _densities(pa.array([side for pair in pairs for side in pair]), features)
                 used, column = np.unique(column, return_inverse=True)
                 sides = np.zeros((2 * len(pairs), len(used)))

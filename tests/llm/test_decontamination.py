@@ -65,6 +65,13 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[0] != 2]
 
 
+def test_a_part_of_a_very_long_item_is_a_match(spark):
+    items = [(1, prose(7000, 30_000), None), (2, "same " * 100_000, None)]
+    rows = [(1, planted(1, " ".join(items[0][1].split()[9000:9600]))), (2, items[1][1]), (3, prose(3, 5000))]
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(flagged, "doc_id", "item_id") == [(1, 1), (2, 2), (3, None)]
+
+
 def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [planted(i, reworded(ITEMS[i % 48][1], 2 + i % 5)) for i in range(150)]
     docs = documents(spark, enumerate(texts))
