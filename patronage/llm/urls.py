@@ -142,14 +142,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = Url
     null, other columns are ignored, and an empty table gives an empty result.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
-    trains = F.pmod(F.xxhash64("url"), F.lit(model.calibration_one_in)) != 0
-    urls = materialize_as_table(rows.select("url").distinct())
-    margins = _gram_margins(_with_rule(urls, rules).withColumn("trains", trains), model)
-
-    characters = join_per_key(urls.select("url", _grams(model.order)), margins, "gram", "uses")
-    scored = materialize_as_table(characters.groupBy("url").agg(F.avg("log_ratio").alias("margin")))
-    probability = _block_probability(_with_rule(scored, rules).withColumn("trains", trains))
+    # A digest stands for the URL wherever there is a row per character.
+    digest, trains = F.unhex(F.md5("url")), F.pmod(F.xxhash64("url"), F.lit(model.calibration_one_in)) != 0
+    distinct = _with_rule(rows.select("url").distinct(), rules)
+    urls = materialize_as_table(distinct.select("url", digest.alias("digest"), "ruled", trains.alias("trains")))
+
+    per_url = ["digest", "ruled", "trains"]
+    characters = join_per_key(urls.select(*per_url, _grams(model.order)), _gram_margins(urls, model), "gram", "uses")
+    scored = materialize_as_table(characters.groupBy(*per_url).agg(F.avg("log_ratio").alias("margin")))
+    probability = _block_probability(scored)
     verdict = F.coalesce("ruled", F.when(probability > model.block_above, BLOCK).otherwise(ALLOW))
-    return _with_rule(rows.join(scored, "url"), rules).select(
+    joined = rows.withColumn("digest", digest).join(scored.select("digest", "margin"), "digest")
+    return _with_rule(joined, rules).select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "margin", probability.alias("block_probability")
     )
