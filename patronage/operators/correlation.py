@@ -1,7 +1,8 @@
 """Pearson correlations, each over the rows where both of its columns have a value.
 
-The pairs of a narrow table, such as the purchase log, take one aggregation. The hundreds of pairs of a wide one are too
-many to compile, so there each task reduces its rows to six moments per pair with NumPy, and one shuffle merges them.
+Spark's ``corr`` raises an error on a constant column, so parts of the table are reduced to six moments per pair, and a
+small shuffle merges those. A narrow table, such as the purchase log, is reduced by one aggregation. The hundreds of
+pairs of a wide one are too many to compile, so there each task reduces its rows with NumPy.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,13 +11,13 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.tables import listing
 
-# The most pairs that go into one aggregation.
-MAX_AGGREGATED_PAIRS = 30
+# The most columns whose moments fit the hundred fields of an aggregation that Spark compiles.
+MAX_AGGREGATED_COLUMNS = 10
 
 _MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
@@ -48,31 +49,41 @@ def _task_moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordB
     yield pa.record_batch([*map(list, zip(*pairs, strict=True)), *moments], names=["column_a", "column_b", *_MOMENTS])
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant."""
-    columns = dict.fromkeys(name for pair in pairs for name in pair)
-    numbers = df.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns])
-    return _aggregated(numbers, pairs) if len(pairs) <= MAX_AGGREGATED_PAIRS else _from_task_moments(numbers, pairs)
-
-
-def _aggregated(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    def figures(first: str, second: str) -> Column:
-        a, b = f"`{first}`", f"`{second}`"
-        both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
-        # Spark's own corr raises an error on a constant column, and rounding can give such a column a tiny spread.
-        varies = " AND ".join(f"min({x}) {both} < max({x}) {both}" for x in (a, b))
-        pearson = "1D" if a == b else f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-        found = F.expr(f"regr_count({a}, {b}) AS n"), F.expr(f"IF({varies}, {pearson}, NULL) AS corr")
-        return F.struct(F.lit(first).alias("column_a"), F.lit(second).alias("column_b"), *found)
+def _pattern_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The moments of each pair among the rows that lack the same columns, which can share each column's sums."""
+    # Measuring from a row that counts in every pair keeps the sums of products from cancelling.
+    origin = rows.dropna().first() or [0] * len(rows.columns)
+    names = [f"`{name}`" for name in rows.columns]
+    shifted = rows.selectExpr(*[f"{x} - double('{start!r}') AS {x}" for x, start in zip(names, origin, strict=True)])
+    lists = {
+        "means": [f"IF(min({x}) < max({x}), sum({x}) / count(*), min({x}))" for x in names],
+        "squares": [f"IF(min({x}) < max({x}), sum({x} * {x}) - sum({x}) * sum({x}) / count(*), 0)" for x in names],
+        "sums": [f"sum(`{a}` * `{b}`)" for a, b in pairs],
+    }
+    pattern = F.expr(" + ".join(f"int({x} IS NULL) * {2**place}" for place, x in enumerate(names)))
+    patterns = shifted.groupBy(pattern).agg(
+        F.count("*").alias("size"), *[F.expr(f"array({', '.join(items)}) AS {name}") for name, items in lists.items()]
+    )
 
-    return numbers.agg(F.array(*[figures(*pair) for pair in pairs]).alias("pairs")).select(F.inline("pairs"))
+    places = ", ".join(f"({rows.columns.index(a)}, {rows.columns.index(b)}, {n})" for n, (a, b) in enumerate(pairs))
+    figures = ["size", "means[a]", "means[b]", "squares[a]", "squares[b]", "sums[pair] - size * means[a] * means[b]"]
+    return patterns.selectExpr("*", f"inline(array({places})) AS (a, b, pair)").select(
+        *[F.get(F.lit(rows.columns), side).alias(f"column_{side}") for side in "ab"],
+        *[F.expr(f"nvl2(means[a] + means[b], {x}, 0D) AS {name}") for x, name in zip(figures, _MOMENTS, strict=True)],
+    )
 
 
-def _from_task_moments(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    # One row of nulls makes sure that some task reports every pair, even if the table is empty.
-    rows = numbers.unionByName(listing(numbers.sparkSession, "blank", [0]).drop("blank"), True)
-    schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _MOMENTS]])
-    tasks = rows.mapInArrow(partial(_task_moments, pairs), schema)
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant."""
+    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    # One row of nulls makes sure that every pair is reported, even if the table is empty.
+    blank = listing(df.sparkSession, "blank", [0]).drop("blank")
+    rows = df.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns]).unionByName(blank, True)
+    if len(columns) <= MAX_AGGREGATED_COLUMNS:
+        parts = _pattern_moments(rows, pairs)
+    else:
+        schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _MOMENTS]])
+        parts = rows.mapInArrow(partial(_task_moments, pairs), schema)
 
     over_pair = "OVER (PARTITION BY column_a, column_b)"
     shifts = [f"mean_{x} - try_divide(sum(n * mean_{x}) {over_pair}, sum(n) {over_pair}) AS shift_{x}" for x in "ab"]
@@ -81,7 +92,7 @@ def _from_task_moments(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) ->
     spreads = [f"sum(squares_{x} + n * shift_{x} * shift_{x})" for x in "ab"]
     pearson = f"try_divide(sum(products + n * shift_a * shift_b), sqrt({' * '.join(spreads)}))"
     return (
-        tasks.selectExpr("*", *shifts)
+        parts.selectExpr("*", *shifts)
         .groupBy("column_a", "column_b")
         .agg(F.expr("bigint(sum(n)) AS n"), F.expr(f"IF({' AND '.join(varies)}, {pearson}, NULL) AS corr"))
     )

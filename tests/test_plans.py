@@ -43,7 +43,7 @@ def _columns_read(plan):
         (trends.hourly_sales, 1, ["purchase_ts", "total_amount"]),
         (customers.customer_age_classes, 1, ["customer_id", "purchase_ts", "customer_age", "returned"]),
         (evaluation.score_matrix, 2, ["fold", "model", "label", "score"]),
-        (distributions.purchase_correlations, 1, [*MEASURES, *FLAGS]),
+        (distributions.purchase_correlations, 2, [*MEASURES, *FLAGS]),
     ],
 )
 def test_one_pruned_scan_and_no_python(spark, small_dir, plan_of, query, shuffles, columns):
