@@ -46,15 +46,15 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     if not table.has_base():
         logged = purchases.selectExpr("'log' AS origin", "txn_id AS origin_id", *PURCHASE_COLUMNS)
         preparations["base"] = lambda: table.create(logged)
-    run_together(spark, preparations)
+    new_steps = run_together(spark, preparations)["messages"]
     steps, reader = finished_writes(spark, messages), spark.read.schema(feed.schema)
     stored = {step: reader.parquet(path) for step, path in steps.items()}
 
     def merge_steps() -> None:
         for step in sorted(set(steps) - table.applied()):
-            winners = latest_messages(stored[step])
-            if earlier := [path for number, path in steps.items() if number < step]:
-                winners = _unbeaten(winners, stored[step].first()["batch_no"], reader.parquet(*earlier))
+            # This run's steps are in batch order, so only those of earlier runs can hold a later message.
+            rivals = [path for number, path in steps.items() if number < step and number not in new_steps]
+            winners = _unbeaten(stored[step], reader.parquet(*rivals)) if rivals else latest_messages(stored[step])
             table.upsert(winners.selectExpr("'feed' AS origin", "feed_id AS origin_id", *PURCHASE_COLUMNS), step)
 
     def set_keyless_aside() -> None:
@@ -65,7 +65,8 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def _store_unseen_by_batch(feed: DataFrame, table: str) -> None:
+def _store_unseen_by_batch(feed: DataFrame, table: str) -> set[int]:
+    """Returns the numbers of the steps that it adds."""
     spark = feed.sparkSession
     if first_step := next_number(spark, table):
         unseen = feed.distinct().join(read_appended(spark, table), "feed_id", "left_anti")
@@ -75,15 +76,13 @@ def _store_unseen_by_batch(feed: DataFrame, table: str) -> None:
         step: partial(append_once, feed.where(F.col("batch_no") == batch).distinct(), table, step)
         for step, batch in enumerate(batches, first_step)
     }
-    run_together(spark, writes)
+    return set(run_together(spark, writes))
 
 
-def _unbeaten(winners: DataFrame, batch: int, merged: DataFrame) -> DataFrame:
-    """Those winners of a batch for whose purchase no later message has been merged already."""
-    rivals = merged.where(F.col("batch_no") >= batch)
-    if rivals.isEmpty():
-        return winners
-    both = winners.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
+def _unbeaten(step: DataFrame, merged: DataFrame) -> DataFrame:
+    """A step's latest messages for those purchases for which no later message has been merged already."""
+    rivals = merged.where(F.col("batch_no") >= step.first()["batch_no"])
+    both = step.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
     return latest_messages(both).where("is_new")
 
 
