@@ -39,18 +39,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed. Bytes of equal significance go together, so small numbers cost little."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], 8 * size, "zstd"), np.uint8).reshape(8, size)
-    return np.stack(planes, axis=1).view("<u8").ravel().astype(dtype)
-
-
 def sum_over_tasks(
     df: DataFrame, summands: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:

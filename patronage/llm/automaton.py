@@ -16,7 +16,10 @@ import numpy as np
 # Contexts share a trust if their counts have the same number of binary digits.
 COUNT_CLASSES = 64
 
-_TRUST_STEPS = 4
+# A gain is a token's share after a context over its probability after the shorter one, rounded to one of these.
+GAINS = np.append(0, 2 ** (np.arange(-31, 96) / 2))
+
+_TRUSTS = np.arange(1000) / 1000
 
 # The stream is read in lanes of this many tokens, all advancing together.
 _LANE_TOKENS = 128
@@ -66,32 +69,31 @@ def _count_class(counts: np.ndarray) -> np.ndarray:
 
 
 def trust_evidence(levels: list[Level], counts: list[np.ndarray], unigrams: Unigrams, trains: np.ndarray) -> np.ndarray:
-    """Per context length and count class: the training tokens that a context explains, and those that it is asked for.
+    """The training tokens, counted by context length, the context's count class, and the gain that it brings.
 
-    This is deleted interpolation: each token is predicted from the counts without itself, and Newton steps find the
-    trust under which those predictions are likeliest.
+    As in deleted interpolation, each token is predicted from the counts without itself. Shorter contexts are blended
+    half and half for this, so that the evidence of shards simply adds up, however the corpus was cut.
     """
-    evidence = np.zeros((2, len(levels) - 1, COUNT_CLASSES))
+    evidence = []
     shorter = unigrams.probability(counts[0][levels[0].at[trains]] - 1)
     for n, level in enumerate(levels[1:], 1):
         grams = level.at[trains]
         others = counts[n - 1][level.context[grams]] - 1
-        classes, gain = _count_class(others), (counts[n][grams] - 1) / np.maximum(others, 1) - shorter
-        trust = np.where(np.arange(COUNT_CLASSES) > 0, 0.3, 0)
-        for _ in range(_TRUST_STEPS):
-            slope = gain / (shorter + trust[classes] * gain)
-            step = np.bincount(classes, slope, COUNT_CLASSES) / (np.bincount(classes, slope**2, COUNT_CLASSES) + 1)
-            trust[1:] = np.clip(trust + step, trust / 3, (1 + trust) / 2)[1:]
-        asked = np.bincount(classes, minlength=COUNT_CLASSES)
-        evidence[:, n - 1] = trust * asked, asked
-        shorter += trust[classes] * gain
-    return evidence
+        seen = (counts[n][grams] - 1) / np.maximum(others, 1)
+        gain = np.searchsorted(np.sqrt(GAINS[:-1] * GAINS[1:]), seen / shorter)
+        evidence.append(np.bincount(_count_class(others) * len(GAINS) + gain, minlength=COUNT_CLASSES * len(GAINS)))
+        shorter = np.where(others > 0, (shorter + seen) / 2, shorter)
+    return np.concatenate(evidence)
 
 
 def estimate_trust(evidence: np.ndarray) -> np.ndarray:
-    """The trusts for the summed evidence of all shards. They stay below 1, so no text is impossible."""
-    explained, asked = evidence
-    return explained / (asked + 1)
+    """Per context length and count class, the trust under which the summed evidence is likeliest.
+
+    One imagined token without gain keeps every trust below 1, and at 0 where there is no evidence.
+    """
+    log_likelihoods = np.log(1 - _TRUSTS + _TRUSTS * GAINS[:, None])
+    totals = evidence.reshape(-1, COUNT_CLASSES, len(GAINS)) @ log_likelihoods + log_likelihoods[0]
+    return _TRUSTS[totals.argmax(axis=-1)]
 
 
 class Automaton:

@@ -11,7 +11,6 @@ Words and n-grams are identified across shards by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm import automaton
-from patronage.llm.arrays import Batches, bounds_of, mix, pack, spread, sum_over_tasks, unpack
+from patronage.llm.arrays import Batches, bounds_of, mix, spread, sum_over_tasks
 from patronage.llm.columns import is_held_out, valid_text
+from patronage.llm.encodings import from_cells, from_varint_cells, pack, to_cells, to_varint_cells, unpack
 from patronage.llm.words import Words, text_portions
 from patronage.sources.scratch import materialize_as_table, releasing_shuffles
 
@@ -33,6 +33,7 @@ SHARD_BYTES = 4 << 20
 # Stand in for the hashes of the marks before and after a text.
 _START, _END = 0, 1
 
+_ASKING_ORDER = [("n", "ascending"), ("owner", "ascending")]
 _TEXTS = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, stream binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -92,7 +93,7 @@ def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int)
 
 
 def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> DataFrame:
-    """Per shard and owner, the training ``counts`` of the shard's n-grams, in the order of their local numbers."""
+    """Per shard and owner, the training ``counts`` of the shard's n-grams, in the order of their hashes."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -104,31 +105,30 @@ def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> Data
             by_hash = np.argsort(hashes)
             hashes, counts = hashes[by_hash], counts[by_hash]
             owners, firsts = np.unique((hashes >> 32) * np.uint64(n_owners) >> 32, return_index=True)
-            packets = [slice(start, end) for start, end in pairwise([*firsts, len(hashes)])]
+            bounds = np.append(firsts, len(hashes))
             columns = {
                 "owner": owners.astype(np.int64),
                 "shard": np.full(len(owners), row["shard"]),
-                "steps": [pack(np.diff(hashes[packet], prepend=np.uint64(0))) for packet in packets],
-                "counts": [pack(counts[packet]) for packet in packets],
+                "hashes": to_cells(hashes.astype("<u8", copy=False), bounds),
+                "counts": to_varint_cells(counts, bounds),
             }
             yield pa.record_batch(columns)
 
     def answer(packets: pa.Table) -> pa.Table:
-        asked = [np.cumsum(unpack(steps, np.uint64)) for steps in packets["steps"].to_pylist()]
-        distinct, entry = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(entry, np.concatenate([unpack(counts) for counts in packets["counts"].to_pylist()]))
-        answers = np.split(totals[entry], bounds_of(np.array([len(hashes) for hashes in asked]))[1:-1])
+        asked, byte_bounds = from_cells(packets["hashes"])
+        distinct, entry = np.unique(asked.view("<u8"), return_inverse=True)
+        totals = np.bincount(entry, from_varint_cells(packets["counts"])).astype(np.int64)
         of_tokens, once = totals[distinct != _START], np.arange(len(packets)) == 0
         columns = {
             "owner": packets["owner"],
             "shard": packets["shard"],
-            "counts": [pack(counts) for counts in answers],
+            "counts": to_varint_cells(totals[entry], byte_bounds // 8),
             "owned_tokens": once * int(of_tokens.sum()),
             "owned_distinct": once * np.count_nonzero(of_tokens),
         }
         return pa.table(columns)
 
-    packets = shards.drop("doc_ids").mapInArrow(ask, "owner long, shard long, steps binary, counts binary")
+    packets = shards.drop("doc_ids").mapInArrow(ask, "owner long, shard long, hashes binary, counts binary")
     answers = "owner long, shard long, counts binary, owned_tokens long, owned_distinct long"
     return packets.groupBy("owner").applyInArrow(answer, answers).withColumn("n", F.lit(n))
 
@@ -144,19 +144,19 @@ def _with_counts(shards: DataFrame, answers: DataFrame, order: int, unigrams: au
     """Each shard with the ``counts`` of its n-grams by level, and its ``evidence`` on how far to trust contexts."""
 
     def gather(own: pa.Table, answered: pa.Table) -> pa.Table:
-        (row,), answered = own.to_pylist(), answered.sort_by("owner").select(["n", "counts"]).to_pylist()
-        shard = _Shard.of(row, order)
+        (row,) = own.to_pylist()
+        shard, received = _Shard.of(row, order), from_varint_cells(answered.sort_by(_ASKING_ORDER)["counts"])
         levels, counts = automaton.find_ngrams(shard.stream, order), []
-        for n, hashes in enumerate(_hashes(levels, row["words"]), 1):
+        for hashes in _hashes(levels, row["words"]):
             counts.append(np.empty(len(hashes), np.int64))
-            counts[-1][np.argsort(hashes)] = np.concatenate([unpack(a["counts"]) for a in answered if a["n"] == n])
+            counts[-1][np.argsort(hashes)], received = np.split(received, [len(hashes)])
         evidence = automaton.trust_evidence(levels, counts, unigrams, shard.positions(~shard.held_out))
         texts = own.select(["doc_ids", "held_out", "n_tokens", "stream"])
         texts = texts.append_column("counts", _as_row(pa.array([pack(level) for level in counts])))
-        return texts.append_column("evidence", _as_row(pa.array(evidence.ravel())))
+        return texts.append_column("evidence", pa.array([pack(evidence)]))
 
     both = shards.groupBy("shard").cogroup(answers.select("shard", "n", "owner", "counts").groupBy("shard"))
-    return both.applyInArrow(gather, f"{_TEXTS}, counts array<binary>, evidence array<double>")
+    return both.applyInArrow(gather, f"{_TEXTS}, counts array<binary>, evidence binary")
 
 
 def _scores(counted: DataFrame, order: int, unigrams: automaton.Unigrams, trust: np.ndarray) -> DataFrame:
@@ -207,10 +207,9 @@ def score_documents(
         unigrams = automaton.Unigrams(totals[0] or 0, totals[1] or 0)
         counted = materialize_as_table(_with_counts(shards, reduce(DataFrame.union, answers), order, unigrams))
 
-    shape = (2, order - 1, automaton.COUNT_CLASSES)
-
     def evidence(batches: Batches) -> Iterator[np.ndarray]:
-        return (batch["evidence"].flatten().to_numpy().reshape(-1, *shape).sum(axis=0) for batch in batches)
+        return (unpack(row["evidence"]) for row in _rows(batches))
 
-    trust = automaton.estimate_trust(sum_over_tasks(counted.select("evidence"), evidence, shape))
+    n_cells = (order - 1) * automaton.COUNT_CLASSES * len(automaton.GAINS)
+    trust = automaton.estimate_trust(sum_over_tasks(counted.select("evidence"), evidence, (n_cells,)))
     return _scores(counted, order, unigrams, trust)

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from patronage.llm.arrays import bounds_of
-from patronage.llm.words import IS_SPACE, hash_spans, text_bytes
+from patronage.llm.encodings import from_cells
+from patronage.llm.words import IS_SPACE, hash_spans
 
 # The most chunks, and bytes of chunks and ids, that a worker remembers.
 MEMO_CHUNKS = 2_000_000
@@ -38,7 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where white space begins and between a letter and a comma or full stop, and each text's bounds."""
-    data, text_bounds = text_bytes(texts)
+    data, text_bounds = from_cells(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     # Characters that are surely no white space: visible ASCII, and those of two bytes from U+00C0.
     ends_solid = (data > 0x20) & (data < 0x7F)
@@ -97,7 +98,7 @@ class Encoder:
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
         if len(self._chunks) > MEMO_CHUNKS or self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        data, bounds = text_bytes(chunks)
+        data, bounds = from_cells(chunks)
         hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
         order = np.argsort(hashes)
         hashes, chunks = hashes[order], chunks.take(order)

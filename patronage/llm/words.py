@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from patronage.llm.arrays import Batches, bounds_of, mix, portions, spread
+from patronage.llm.encodings import from_cells
 
 # The text that a task works on at a time. Working arrays take some tens of times as much.
 PORTION_BYTES = 1 << 20
@@ -25,14 +26,6 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[pa.R
             yield batch[rows]
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the texts end to end, and the bounds of each text in them."""
-    data = texts.buffers()[2]
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    bounds = np.frombuffer(texts.buffers()[1], width, len(texts) + 1, texts.offset * np.dtype(width).itemsize)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], (bounds - bounds[0]).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class Words:
     """Word i is ``data[starts[i]:][:lengths[i]]``, and text t has the words ``bounds[t]`` up to ``bounds[t + 1]``."""
@@ -76,7 +69,7 @@ class Words:
 
 
 def _separated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return text_bytes(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type)))
+    return from_cells(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type)))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from patronage.llm import automaton, queries
+from patronage.llm import automaton, encodings, queries
 from patronage.llm.language_model import score_documents
 from tests.llm.corpora import ODD_DOCS, documents, lower_words, prose, rows_of
 
@@ -50,8 +50,7 @@ class PlainModel:
 def test_the_automaton_over_many_shards_equals_the_definition(spark, monkeypatch, order):
     trust = np.random.default_rng(0).uniform(0.1, 0.9, (order - 1, automaton.COUNT_CLASSES))
     trust[:, 0] = 0
-    monkeypatch.setattr(automaton, "estimate_trust", {(2, order - 1, automaton.COUNT_CLASSES): trust}.get)
-    monkeypatch.setattr("patronage.llm.language_model.sum_over_tasks", lambda df, summands, shape: shape)
+    monkeypatch.setattr(automaton, "estimate_trust", lambda evidence: trust)
     rows = [(i, f"{prose(i % 9, 20)} {prose(i, i)}") for i in range(120)] + ODD_DOCS
     plain = PlainModel(rows, order, trust)
 
@@ -79,6 +78,11 @@ def test_held_out_word_order_beats_the_same_words_shuffled(spark):
     assert ordered.score / 200 == pytest.approx(math.log10(1 / 3), rel=0.1)
 
 
+def test_scores_do_not_depend_on_how_the_corpus_is_cut(spark):
+    docs = documents(spark, [(i, f"{prose(i % 9, 20)} {prose(i, 30)}") for i in range(100)])
+    assert rows_of(score_documents(docs)) == rows_of(score_documents(docs.repartition(5), shard_bytes=2000))
+
+
 def test_contexts_that_tell_nothing_earn_no_trust(spark):
     scores = score_documents(documents(spark, [(i, prose(i, 300)) for i in range(200)])).where("held_out")
     assert scores.selectExpr("sum(score) / sum(base_score)").first()[0] == pytest.approx(1, abs=0.01)
@@ -92,3 +96,10 @@ def test_the_query_predicts_held_out_documents_better_than_word_counts(spark, me
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert rows_of(score_documents(documents(spark, [(None, "a b")]))) == [(None, True, 3, 0, 0, 0.0, 0.0)]
     assert score_documents(documents(spark, [])).count() == 0
+
+
+def test_counts_of_any_size_survive_both_encodings():
+    values = np.array([0, *[2**bits + step for bits in range(1, 62) for step in (-1, 0)]])
+    cells = encodings.to_varint_cells(values, np.array([0, 5, 5, len(values)]))
+    assert list(encodings.from_varint_cells(cells)) == list(encodings.unpack(encodings.pack(values))) == list(values)
+    assert list(encodings.from_varint_cells(cells[2:])) == list(values[5:])
