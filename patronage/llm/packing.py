@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import Batches, spread
+from patronage.llm.arrays import Batches, bounds_of, spread
 from patronage.llm.columns import fields_except, valid_text
+from patronage.llm.encodings import to_cells
 from patronage.llm.runs import SortedRuns
 from patronage.llm.tokenizing import shared_encoder
 from patronage.llm.words import PORTION_BYTES, text_portions
@@ -38,13 +39,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, 4 * PORTION_BYTES):
+        for batch in text_portions(batches, 2 * PORTION_BYTES):
             ids, bounds = encoder().encode(batch["text"]).ids()
-            ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+            ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             doc, piece = spread(-(-sizes // capacity))
             lengths = np.minimum(sizes[doc] - piece * capacity, capacity)
-            offsets = np.append(0, 4 * np.cumsum(lengths)).astype(np.int32)
-            contents = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            contents = to_cells(ids, bounds_of(lengths))
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), piece * capacity, lengths, contents]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 

@@ -136,7 +136,7 @@ def _revise(docs: DataFrame, tokenizer_path: str, edits: Column, has_trees: bool
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def revise(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, 4 * PORTION_BYTES):
+        for batch in text_portions(batches, 2 * PORTION_BYTES):
             if has_trees:
                 trees = list(map(SegmentTree, batch["char_sums"].to_pylist(), batch["token_sums"].to_pylist()))
             else:

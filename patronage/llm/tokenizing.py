@@ -16,20 +16,22 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from patronage.llm.arrays import bounds_of
-from patronage.llm.encodings import from_cells
+from patronage.llm.encodings import from_cells, to_cells
 from patronage.llm.words import IS_SPACE, hash_spans
 
-# The most chunks, and bytes of chunks and ids, that a worker remembers.
-MEMO_CHUNKS = 2_000_000
-MEMO_BYTES = 64 << 20
+# A worker remembers at most this many chunks, and this many bytes each of their text and of their ids.
+MEMO_CHUNKS = 1_500_000
+MEMO_BYTES = 28 << 20
 
-# The memo is copied whenever it grows, which fewer new chunks than this are not worth.
+# The memo's index is copied whenever it grows, which fewer new chunks than this are not worth.
 _WORTH_REMEMBERING = 1000
 _CHUNKS_PER_CALL = 2000
 
+_ID = np.dtype("<u4")
+_HASH_MASK = 0xFFFFFFFF_00000000
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_PROBE = "It's a test,  with\n\n odd\t spaces   (and 3.14, e.g. l'été ́x)...\r\n  The end. "
+_PROBE = "It's a test,  with\n\n odd\t spaces \u00a0 (and 3.14, e.g. l'été \u0301x)...\r\n  The end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,8 +51,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[stops[_IS_LETTER[data[stops]]] + 1] = True
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, text_bounds)
+    return to_cells(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
 @dataclass(frozen=True)
@@ -63,58 +64,90 @@ class Encoded:
     distinct_ids: pa.Array
 
     def chunk_chars(self) -> np.ndarray:
-        return pc.utf8_length(self.distinct).to_numpy()[self.codes]
+        return pc.utf8_length(self.distinct.view(pa.string())).to_numpy()[self.codes]
 
     def chunk_tokens(self) -> np.ndarray:
-        return pc.list_value_length(self.distinct_ids).to_numpy()[self.codes]
+        return (pc.binary_length(self.distinct_ids).to_numpy() // _ID.itemsize)[self.codes]
 
     def ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
-        return self.distinct_ids.take(self.codes).flatten().to_numpy(), bounds_of(self.chunk_tokens())[self.bounds]
+        data, _ = from_cells(self.distinct_ids.take(self.codes))
+        return data.view(_ID), bounds_of(self.chunk_tokens())[self.bounds]
+
+
+class _Cells:
+    """A binary column that grows inside buffers of a fixed size, so that appending copies only what is new."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds, self.size = np.empty(MEMO_BYTES, np.uint8), np.zeros(MEMO_CHUNKS + 1, np.int32), 0
+
+    def has_room(self, cells: pa.Array) -> bool:
+        return self.size + len(cells) < len(self._bounds) and cells.nbytes <= len(self._data) - self._bounds[self.size]
+
+    def append(self, cells: pa.Array) -> None:
+        (data, bounds), used = from_cells(cells), self._bounds[self.size]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = used + bounds
+        self.size += len(cells)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(entries)
+
+
+class _Memo:
+    """Chunks and their ids. The sorted index holds 32 bits of a chunk's hash above the number of its entry."""
+
+    def __init__(self) -> None:
+        self.chunks, self.ids, self._index = _Cells(), _Cells(), np.empty(0, np.uint64)
+        # The first entry has the greatest hash, so that every search lands on some entry.
+        self.add(np.array([_HASH_MASK], np.uint64), pa.array([b""]), pa.array([b""]))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        return self._index[np.searchsorted(self._index, hashes)] & 0xFFFFFFFF
+
+    def add(self, hashes: np.ndarray, chunks: pa.Array, ids: pa.Array) -> bool:
+        """Remember chunks, given by ascending hash. Returns whether there was room."""
+        if has_room := self.chunks.has_room(chunks) and self.ids.has_room(ids):
+            keys = hashes + np.arange(self.chunks.size, self.chunks.size + len(chunks), dtype=np.uint64)
+            self._index = np.insert(self._index, np.searchsorted(self._index, keys), keys)
+            self.chunks.append(chunks)
+            self.ids.append(ids)
+        return has_room
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the chunks it has met. It adds no special tokens."""
+    """A tokenizer that remembers the ids of the chunks it has met, in bounded memory. It adds no special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._memo = Tokenizer.from_str(definition), _Memo()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids()[0].tolist() != whole:
             raise ValueError("this tokenizer's tokens cross white space or punctuation, so texts cannot be cut there")
 
     def encode(self, texts: pa.Array) -> Encoded:
+        # Arrow would otherwise hold on to the working memory of earlier calls.
+        pa.default_memory_pool().release_unused()
         chunks, bounds = _chunks(texts)
         coded = chunks.dictionary_encode()
         return Encoded(bounds, coded.indices.to_numpy(), coded.dictionary, self._ids_of(coded.dictionary))
 
-    def _forget(self) -> None:
-        """Start the memo anew. Its one entry has the greatest hash, so that every search lands on an entry."""
-        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._chunks, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
-
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        if len(self._chunks) > MEMO_CHUNKS or self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
         data, bounds = from_cells(chunks)
-        hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
+        hashes = hash_spans(data, bounds[:-1], np.diff(bounds)) & _HASH_MASK
         order = np.argsort(hashes)
         hashes, chunks = hashes[order], chunks.take(order)
-        places = np.searchsorted(self._hashes, hashes)
-        entries = self._entries[places]
+        entries = self._memo.find(hashes)
         # The hash only finds an entry. The text decides, so a collision costs time and nothing else.
-        is_new = pc.not_equal(self._chunks.take(entries), chunks).to_numpy(zero_copy_only=False)
+        is_new = pc.not_equal(self._memo.chunks.take(entries), chunks).to_numpy(zero_copy_only=False)
 
         new_chunks = chunks.filter(is_new)
-        new_ids = self._tokenize(new_chunks)
-        found = pa.concat_arrays([self._ids.take(entries[~is_new]), new_ids])
-        if len(new_chunks) >= _WORTH_REMEMBERING:
-            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
-            self._entries = np.insert(self._entries, places[is_new], len(self._chunks) + np.arange(len(new_chunks)))
-            self._chunks = pa.concat_arrays([self._chunks, new_chunks])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        new_ids = self._tokenize(new_chunks.view(pa.string()))
+        found = pa.concat_arrays([self._memo.ids.take(entries[~is_new]), new_ids])
+        if len(new_chunks) >= _WORTH_REMEMBERING and not self._memo.add(hashes[is_new], new_chunks, new_ids):
+            self._memo = _Memo()
         return found.take(np.argsort(np.concatenate([order[~is_new], order[is_new]])))
 
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
@@ -124,7 +157,7 @@ class Encoder:
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(bounds_of(np.array(sizes)).astype(np.int32), pa.array(ids, pa.uint32()))
+        return to_cells(np.array(ids, _ID), bounds_of(np.array(sizes)))
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:

@@ -42,6 +42,7 @@ def test_chunks_encode_like_the_whole_text(name, texts):
 
 def test_the_memo_may_fill_and_start_anew(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_CHUNKS", 3000)
+    encoders.cache_clear()
     for seed in range(6):
         assert_encodes_plainly(NAMES[0], [prose(seed, 3000), prose(seed, 2000).upper()])
 
