@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.skew import HEAVY_KEYS, heavy_key_condition
+from patronage.operators.skew import HEAVY_KEYS, heaviest_keys
 from patronage.sources.scratch import materialize
 
 # The most rows of a narrow table that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
+# A table whose rows may have any size counts as one narrow row for every so many bytes.
+NARROW_ROW_BYTES = 100
+
 
 def broadcast_if_small(stored: DataFrame, at_most: float = math.inf) -> DataFrame:
     """Mark a stored table for broadcast if a known bound, or else a count, shows that it is small.
@@ -54,20 +57,42 @@ def with_key_stats(rows: DataFrame, key: str, **stats: Column) -> DataFrame:
     return join_per_key(rows, per_key, key, "_rows")
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in the stored table ``unwanted``; a key with a null matches nothing.
+def _fits_broadcast(table: DataFrame, wide: bool) -> bool:
+    if not wide:
+        return table.count() <= BROADCAST_ROWS
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= BROADCAST_ROWS * NARROW_ROW_BYTES
+
 
-    If that table is too large to broadcast, only its heavy keys are, and only the other keys' rows are shuffled.
+def join_evenly(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join to a table with one row per key, in which no task gets all rows of a hot key.
+
+    The entries of the heavy keys, which are few, are broadcast, so that their rows stay in place while the rest
+    shuffle evenly. If entries may be ``wide``, their bytes are measured first. Both tables may be read repeatedly.
     """
+    # Equal numbers of different types have different hashes.
+    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key])
+    if not (heavy_keys := heaviest_keys(rows, digest)):
+        return rows.join(per_key, list(key), how)
+    is_heavy = digest.isin(list(heavy_keys))
+    sent = per_key.where(is_heavy).dropDuplicates(list(key))
+    if not wide or _fits_broadcast(sent, wide):
+        sent = F.broadcast(sent)
+    ordinary = rows.where(~is_heavy).join(per_key.where(~is_heavy), list(key), how)
+    return ordinary.union(rows.where(is_heavy).join(sent, list(key), how))
+
+
+def look_up(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
+) -> DataFrame:
+    """Like :func:`join_evenly`, but no row is shuffled if the stored table ``per_key`` is small enough to broadcast."""
+    if _fits_broadcast(per_key, wide):
+        return rows.join(F.broadcast(per_key), list(key), how)
+    return join_evenly(rows, per_key, key, how, wide)
+
 
-    def without(part: DataFrame, keys: DataFrame) -> DataFrame:
-        return part.join(keys, list(key), "left_anti").select(*rows.columns)
-
-    unwanted = unwanted.select(*key)
-    if unwanted.count() <= BROADCAST_ROWS:
-        return without(rows, F.broadcast(unwanted))
-    is_heavy = heavy_key_condition(rows, F.xxhash64(*key))
-    if is_heavy is None:
-        return without(rows, unwanted)
-    heavy = without(rows.where(is_heavy), broadcast_if_small(unwanted.where(is_heavy)))
-    return without(rows.where(~is_heavy), unwanted).unionByName(heavy)
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in the stored table ``unwanted``, where it may repeat. A null matches nothing."""
+    return look_up(rows, unwanted.select(*key), key, "left_anti").select(*rows.columns)

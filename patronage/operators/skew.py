@@ -13,19 +13,25 @@ OVERSIZE_ROWS = 1_000_000
 HEAVY_KEYS = 10_000
 
 
-def heavy_key_condition(df: DataFrame, key: Column) -> Column | None:
-    """A condition that holds for the rows of heavy keys; ``None`` if there are none. The key must not be null.
+def heaviest_keys(df: DataFrame, key: Column) -> dict[object, float]:
+    """The heavy keys with their estimated rows, at most ``HEAVY_KEYS`` of them. The key must not be null.
 
     Key sizes are estimated from a sample, which only decides which way a key's rows take and never affects a result.
-    If there are too many oversize keys to list, all keys count as heavy.
     """
     sampled = df.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0)
     sizes = sampled.groupBy("key").agg((F.count("*") / SAMPLE_SHARE).alias("rows"))
-    largest = sizes.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).take(HEAVY_KEYS)
-    if not largest:
+    return dict(sizes.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).take(HEAVY_KEYS))
+
+
+def heavy_key_condition(df: DataFrame, key: Column) -> Column | None:
+    """A condition that holds for the rows of the :func:`heaviest_keys`; ``None`` if there are none.
+
+    If there are too many oversize keys to list, all keys count as heavy.
+    """
+    if not (largest := heaviest_keys(df, key)):
         return None
-    is_listable = len(largest) < HEAVY_KEYS or largest[-1]["rows"] < OVERSIZE_ROWS
-    return key.isin([row["key"] for row in largest]) if is_listable else F.lit(True)
+    is_listable = len(largest) < HEAVY_KEYS or min(largest.values()) < OVERSIZE_ROWS
+    return key.isin(list(largest)) if is_listable else F.lit(True)
 
 
 def split_off_heavy_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:

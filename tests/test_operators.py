@@ -1,5 +1,6 @@
 """The general operators against NumPy, pandas and exact arithmetic."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import rounded_ratio
 from patronage.operators import distributions, evaluation, quality, skew
 from patronage.operators.correlation import correlations
-from patronage.operators.joins import join_per_key, without_keys
+from patronage.operators.joins import join_evenly, join_per_key, look_up, without_keys
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import quartiles
 from patronage.operators.scaling import Standardizer
@@ -150,3 +151,22 @@ def test_a_constant_fold_is_padded_in_the_mean_curve(outputs):
     both = outputs.unionByName(outputs.withColumns({"fold": F.lit(1), "score": F.lit(0.0)}))
     points = evaluation.mean_roc(evaluation.best_outcomes(both)).orderBy("point").select("mean_fpr", "mean_tpr")
     np.testing.assert_allclose(points.collect(), [(0, 0), (2 / 3, 1), (1, 1)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_even_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, large_paths, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 900, numPartitions=6).selectExpr("id", key)
+    per_key = spark.range(0, 900, 2).selectExpr("int(id) AS key", "-id AS value")
+    joined = join_evenly(rows, per_key, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(per_key, "key", how).collect()))
+    assert max(Counter((row.key, row.task) for row in joined).values()) == 50
+
+
+def test_wide_entries_are_broadcast_only_if_their_bytes_are_few(spark, large_paths):
+    def is_broadcast(n_chars):
+        per_key = spark.range(1).selectExpr("id AS key", f"repeat('x', {n_chars}) AS value")
+        joined = look_up(spark.range(9).selectExpr("id % 2 AS key"), per_key, ["key"], wide=True)
+        return "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    assert is_broadcast(10) and not is_broadcast(1000)
