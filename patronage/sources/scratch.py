@@ -3,12 +3,22 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# What a reader, a writer or a transfer to Python holds at a time of rows that are megabytes each.
+_BUFFER_BYTES = 8 << 20
+
+# Parquet would buffer a hundred rows before it checks their size, and copy large cells to dictionaries and statistics.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": _BUFFER_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,27 +49,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
+def materialize_as_table(df: DataFrame, large_rows: bool = False) -> DataFrame:
     """Like :func:`materialize`, for a result that a loop joins back to the rows that it came from.
 
     A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates, so such a loop would square the
     number on every turn until planning took minutes. A written table has its true size.
+
+    With ``large_rows``, the table is written and read a few rows at a time.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, "scratch")
-    df.write.parquet(path)
+    df.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free each query's shuffle files when the query ends, for steps that store their results.
 
     Otherwise the files stay until the next garbage collection, and a chain of large shuffles piles up on disk.
     """
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send large rows to Python a few at a time, for steps that store their results."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BUFFER_BYTES))

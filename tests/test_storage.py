@@ -1,9 +1,10 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronage.sources import storage
-from patronage.sources.scratch import materialize, shared_folder
+from patronage.sources.scratch import materialize, materialize_as_table, shared_folder
 from patronage.sources.storage import KeyedTable
 from patronage.sources.tables import read_path
 from tests.samples import columns
@@ -74,6 +75,13 @@ def test_intermediate_results_are_computed_once(spark):
     assert drawn.collect() == drawn.collect()
 
 
+def test_large_rows_are_stored_a_few_to_a_row_group(spark):
+    noise = "array_join(transform(sequence(1, 8000), i -> sha2(concat(id, ' ', i), 512)), '') AS noise"
+    (file,) = materialize_as_table(spark.range(0, 20, numPartitions=1).selectExpr(noise), large_rows=True).inputFiles()
+    layout = pq.read_metadata(file)
+    assert layout.num_rows == 20 and layout.num_row_groups > 1
+
+
 def _session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: setting))
