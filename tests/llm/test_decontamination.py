@@ -65,6 +65,20 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[0] != 2]
 
 
+def test_an_unbroken_excerpt_is_a_match_however_little_of_the_item_it_is(spark):
+    draw, rows = random.Random(0), []
+    for item_id, text, _ in ITEMS:
+        for n_words in (12, 13, 20, 28) if len(words := text.split()) >= 59 else ():
+            for _ in range(4):
+                start = draw.randrange(len(words) - n_words)
+                rows.append((n_words, item_id, f"quote {' '.join(words[start : start + n_words])} unquote"))
+    docs = documents(spark, [(i, planted(i, excerpt)) for i, (_, _, excerpt) in enumerate(rows)])
+    flagged = flag_contaminated(docs, benchmark(spark)).where("contaminated").collect()
+    assert all(row.item_id == rows[row.doc_id][1] for row in flagged)
+    found = Counter(rows[row.doc_id][0] for row in flagged)
+    assert found[12] == 0 and found[13] >= 0.9 * 64 and found[20] == found[28] == 64
+
+
 def test_a_part_of_a_very_long_item_is_a_match(spark):
     items = [(1, prose(7000, 30_000), None), (2, "same " * 100_000, None)]
     rows = [(1, planted(1, " ".join(items[0][1].split()[9000:9600]))), (2, items[1][1]), (3, prose(3, 5000))]
