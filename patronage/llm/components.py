@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches
+from patronage.operators.joins import join_evenly
 from patronage.sources.scratch import materialize_as_table
 
 EDGES = "node long, parent long"
@@ -56,8 +57,8 @@ def _merged_in_tasks(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each edge on the least parent of its parent."""
-    least = materialize_as_table(edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("least")))
-    joined = edges.join(least, F.col("parent") == F.col("via"), "left")
+    least = materialize_as_table(edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least"))
+    joined = join_evenly(edges, least, ["parent"], "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, portions, sum_over_tasks
 from patronage.llm.components import EDGES, Edges, spanning_stars
+from patronage.operators.skew import HEAVY_KEYS
 from patronage.sources.scratch import materialize_as_table
 
 BITS = 64
@@ -32,6 +33,9 @@ HISTOGRAM_BITS = 11
 # A bucket is stored in blocks of at most this many fingerprints, so that no row or task has to hold a crowded one.
 BLOCK_SIZE = 256
 
+# A larger bucket is checked in tiles of about this many members.
+TILE_SIZE = 4096
+
 _PROBES_PER_BATCH = 500_000
 
 
@@ -180,6 +184,25 @@ def _probes(prints: DataFrame, parts: Sequence[_Part], n_prints: int) -> DataFra
     return prints.mapInArrow(probe, "bucket long, fingerprint long")
 
 
+def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each probe with each block of its bucket.
+
+    The most crowded buckets are square grids of tiles, which go to different tasks. A probe visits one ``line`` of its
+    grid and a block one ``column``, so the two meet exactly once. Any other bucket is a single tile.
+    """
+    full_blocks = index.where(F.size("members") == BLOCK_SIZE)
+    sides = full_blocks.groupBy("bucket").agg(F.ceil(F.count("*") * BLOCK_SIZE / TILE_SIZE).alias("side"))
+    grids = F.broadcast(sides.where("side > 1").orderBy(F.desc("side"), "bucket").limit(HEAVY_KEYS))
+
+    def in_tiles(rows: DataFrame, by: str, own: str, every: str) -> DataFrame:
+        side = F.coalesce("side", F.lit(1))
+        tiles = F.pmod(F.xxhash64(by), side).alias(own), F.explode(F.sequence(F.lit(0), side - 1)).alias(every)
+        return rows.join(grids, "bucket", "left").select(*rows.columns, *tiles)
+
+    blocks = in_tiles(index, "members", "column", "line")
+    return in_tiles(probes, "fingerprint", "line", "column").join(blocks, ["bucket", "line", "column"])
+
+
 def spanning_links(prints: DataFrame, distance: int, n_parts: int | None = None) -> DataFrame:
     """Edges (``node``, ``parent``) that connect exactly the fingerprints that links of at most ``distance`` bits do.
 
@@ -189,10 +212,9 @@ def spanning_links(prints: DataFrame, distance: int, n_parts: int | None = None)
     """
     n_prints = prints.count()
     parts = _plan(prints, n_prints, distance, n_parts or choose_part_count(n_prints, distance))
-    # Stored, so that the join has a plain shuffle on both sides and Spark can split a crowded bucket.
     index = materialize_as_table(_index(prints, parts))
     near = F.expr(f"filter(members, member -> member < fingerprint AND bit_count(member ^ fingerprint) <= {distance})")
-    hits = _probes(prints, parts, n_prints).join(index, "bucket").select("fingerprint", near.alias("near"))
+    hits = _candidates(_probes(prints, parts, n_prints), index).select("fingerprint", near.alias("near"))
 
     def links(batch: pa.RecordBatch) -> Edges:
         probers = batch["fingerprint"].take(pc.list_parent_indices(batch["near"]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from patronage.llm.columns import fields_except, let, running, text_or_empty
-from patronage.operators import joins
+from patronage.operators.joins import look_up
 from patronage.sources.scratch import materialize_as_table
 from patronage.sources.storage import finished_writes, publish
 
@@ -146,11 +146,9 @@ class SecretLedger:
 
     def _rows_with_findings(self, versions: DataFrame) -> DataFrame:
         self.update(versions)
-        # Only blobs with a secret are listed. Stored, so that Spark can split a much copied blob if the join shuffles.
+        # Only blobs with a secret are listed.
         found = materialize_as_table(self._findings_by_blob())
-        if found.select(F.explode("findings")).count() <= joins.BROADCAST_ROWS:
-            found = F.broadcast(found)
-        joined = versions.select(_blob(), F.struct("*").alias("row")).join(found, "blob", "left")
+        joined = look_up(versions.select(_blob(), F.struct("*").alias("row")), found, ["blob"], "left", wide=True)
         return joined.select("row", F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"))
 
     def scan(self, versions: DataFrame) -> DataFrame:

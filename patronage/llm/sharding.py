@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.columns import fields_except
 from patronage.llm.runs import with_ranks
+from patronage.operators.joins import join_evenly
 from patronage.sources.scratch import materialize_as_table
 
 
@@ -48,7 +49,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, source: str = "source"
     row, digest = F.struct("*").alias("row"), F.md5(F.to_json(F.struct("*"))).alias("digest")
     keyed = docs.select("doc_id", F.col(source).alias("source"), digest, row)
     places = assign_shards(keyed.drop("row"), shards, seed=seed)
-    # Stored, so that the join has a plain shuffle on both sides and Spark can split a much repeated row's places.
     contents = materialize_as_table(keyed.select("digest", "row").dropDuplicates(["digest"]))
-    placed = places.join(contents, "digest").select("row.*", "shard", "slot")
+    placed = join_evenly(places, contents, ["digest"], wide=True).select("row.*", "shard", "slot")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

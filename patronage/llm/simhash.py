@@ -19,7 +19,7 @@ from patronage.llm.components import connected_components
 from patronage.llm.pigeonhole import spanning_links
 from patronage.llm.rows import keyed_rows, row_key, without_rows
 from patronage.llm.words import IS_SPACE, Words, text_portions
-from patronage.operators.joins import broadcast_if_small
+from patronage.operators.joins import join_evenly, look_up
 from patronage.sources.scratch import materialize_as_table
 
 SHINGLE_WORDS = 4
@@ -84,12 +84,11 @@ def near_duplicate_groups(
     distinct = materialize_as_table(rows.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     stars = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
 
-    # Each side of these joins is stored, so that Spark can split the rows of a huge group over many tasks.
     linked = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left")
     rooted = materialize_as_table(linked.selectExpr("fingerprint", "first", "coalesce(parent, fingerprint) AS root"))
     firsts = materialize_as_table(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    groups = rooted.drop("first").join(firsts, "root")
-    return rows.join(groups, "fingerprint").select(
+    groups = join_evenly(rooted.drop("first"), firsts, ["root"])
+    return join_evenly(rows, groups, ["fingerprint"]).select(
         *rows.columns, F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("first_row")
     )
 
@@ -104,5 +103,5 @@ def keep_one_per_group(
     kept, repeated = without_rows(docs, keys), keys.where("is_first")
     if repeated.isEmpty():
         return kept
-    copies = keyed_rows(docs).join(broadcast_if_small(repeated), "row_key", "left_semi")
+    copies = look_up(keyed_rows(docs), repeated, ["row_key"], "left_semi")
     return kept.union(copies.dropDuplicates(["row_key"]).select("row.*"))

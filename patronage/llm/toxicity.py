@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from patronage.llm.arrays import Batches, bounds_of, mix, sum_over_tasks
 from patronage.llm.columns import valid_text
 from patronage.llm.words import PORTION_BYTES, Words, hash_spans, text_portions
-from patronage.operators.joins import broadcast_if_small
+from patronage.operators.joins import look_up
 from patronage.sources.scratch import materialize_as_table
 
 # Neutral names of groups. The terms of one line can take each other's place in a sentence.
@@ -240,7 +240,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     marked = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = marked.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic"))
-    labelled = docs.select("doc_id", valid_text()).join(broadcast_if_small(materialize_as_table(verdicts)), "doc_id")
+    labelled = look_up(docs.select("doc_id", valid_text()), materialize_as_table(verdicts), ["doc_id"])
     draw = (F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40).alias("draw")
     examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).select("*", draw)
 

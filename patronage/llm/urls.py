@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.columns import ascii_lower, let
-from patronage.operators.joins import broadcast_if_small, join_per_key
+from patronage.operators.joins import join_evenly, join_per_key, look_up
 from patronage.sources.scratch import materialize_as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -102,8 +102,7 @@ def _gram_margins(urls: DataFrame, model: UrlModel) -> DataFrame:
 
     level = F.struct(F.length("suffix"), *[name for name in evidence.columns if name != "suffix"])
     return (
-        grams.select("gram", "uses", suffix)
-        .join(broadcast_if_small(evidence), "suffix")
+        look_up(grams.select("gram", "uses", suffix), evidence, ["suffix"])
         .groupBy("gram", "uses")
         .agg(F.sort_array(F.collect_list(level)).alias("levels"))
         .select("gram", "uses", (log_probability(BLOCK) - log_probability(ALLOW)).alias("log_ratio"))
@@ -152,7 +151,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = Url
     scored = materialize_as_table(characters.groupBy(*per_url).agg(F.avg("log_ratio").alias("margin")))
     probability = _block_probability(scored)
     verdict = F.coalesce("ruled", F.when(probability > model.block_above, BLOCK).otherwise(ALLOW))
-    joined = rows.withColumn("digest", digest).join(scored.select("digest", "margin"), "digest")
+    joined = join_evenly(rows.withColumn("digest", digest), scored.select("digest", "margin"), ["digest"])
     return _with_rule(joined, rules).select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "margin", probability.alias("block_probability")
     )

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -46,6 +47,7 @@ def test_the_query_equals_brute_force(spark, tmp_path):
 @pytest.mark.parametrize(("distance", "n_parts"), [(4, None), (4, 2), (5, 3)])
 def test_no_link_is_missed_among_chains_crowds_and_correlated_bits(spark, monkeypatch, distance, n_parts):
     monkeypatch.setattr(pigeonhole, "BLOCK_SIZE", 8)
+    monkeypatch.setattr(pigeonhole, "TILE_SIZE", 32)
     draw, values = random.Random(distance), [0]
     for _ in range(600):
         values.append(values[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.choice([3, 4, 4, 4, 5, 6]))))
@@ -57,6 +59,28 @@ def test_no_link_is_missed_among_chains_crowds_and_correlated_bits(spark, monkey
     assert [roots.get(value, value) for value in prints] == least_reachable(prints, prints, distance)
 
 
+@pytest.mark.usefixtures("large_paths")
+def test_a_crowded_bucket_is_shared_by_tasks_and_each_probe_meets_each_block_once(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(pigeonhole, "TILE_SIZE", 20)
+    index = spark.range(50).selectExpr("if(id < 40, 0, id) AS bucket", "sequence(4 * id, 4 * id + 3) AS members")
+    probes = spark.range(200).selectExpr("if(id < 160, 0, id div 4) AS bucket", "id AS fingerprint")
+    met = pigeonhole._candidates(probes, index).selectExpr("fingerprint", "members[0]", "spark_partition_id()")
+    rows = rows_of(met)
+    wanted = rows_of(probes.join(index, "bucket").selectExpr("fingerprint", "members[0]"))
+    assert in_order(row[:2] for row in rows) == wanted
+    assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 3
+
+
+@pytest.mark.usefixtures("large_paths")
+def test_no_task_gets_all_copies_of_one_text(spark):
+    text = f"if(id % 3 = 1, '{prose(0, 40)}', string(id)) AS text"
+    groups = simhash.near_duplicate_groups(spark.range(0, 360, numPartitions=4).selectExpr("id AS doc_id", text))
+    rows = rows_of(groups.selectExpr("doc_id", "component_id", "spark_partition_id()"))
+    assert sorted(row[:2] for row in rows) == [(i, 1 if i % 3 == 1 else i) for i in range(360)]
+    assert len({task for _, group, task in rows if group == 1}) > 1
+
+
 def test_thresholds_are_the_cheapest_that_cover_the_distance():
     costs = list(np.random.default_rng(0).exponential(size=(3, 6, 50)).cumsum(axis=1))
     for i, thresholds in enumerate(pigeonhole.allocate(costs).T):
