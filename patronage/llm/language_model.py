@@ -22,7 +22,7 @@ from patronage.llm.arrays import Batches, bounds_of, mix, spread, sum_over_tasks
 from patronage.llm.columns import is_held_out, valid_text
 from patronage.llm.encodings import from_cells, from_varint_cells, pack, to_cells, to_varint_cells, unpack
 from patronage.llm.words import Words, text_portions
-from patronage.sources.scratch import materialize_as_table, releasing_shuffles
+from patronage.sources.scratch import in_small_batches, materialize_as_table, releasing_shuffles
 
 ORDER = 3
 HOLD_OUT_ONE_IN = 10
@@ -67,9 +67,22 @@ def _as_row(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _filled(batches: Batches, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The texts in batches of about ``shard_bytes``, however small the batches are in which they arrive."""
+    held, n_bytes = [], 0
+    for batch in text_portions(batches, shard_bytes // 16 + 1):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= shard_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int) -> DataFrame:
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, shard_bytes):
+        for batch in _filled(batches, shard_bytes):
             words = Words.between_spaces(batch["text"])
             bounds, (text, place) = bounds_of(words.counts + order), spread(words.counts)
             hashes = np.full(bounds[-1], _START, np.uint64)
@@ -159,6 +172,14 @@ def _with_counts(shards: DataFrame, answers: DataFrame, order: int, unigrams: au
     return both.applyInArrow(gather, f"{_TEXTS}, counts array<binary>, evidence binary")
 
 
+def _trust(counted: DataFrame, order: int) -> np.ndarray:
+    def evidence(batches: Batches) -> Iterator[np.ndarray]:
+        return (unpack(row["evidence"]) for row in _rows(batches))
+
+    n_cells = (order - 1) * automaton.COUNT_CLASSES * len(automaton.GAINS)
+    return automaton.estimate_trust(sum_over_tasks(counted.select("evidence"), evidence, (n_cells,)))
+
+
 def _scores(counted: DataFrame, order: int, unigrams: automaton.Unigrams, trust: np.ndarray) -> DataFrame:
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -196,20 +217,15 @@ def score_documents(
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
-    shards = materialize_as_table(_shards(docs, order, hold_out_one_in, shard_bytes))
-    # An owner gets no more entries than one shard of short words holds.
-    n_positions = shards.agg(F.sum("size")).first()[0] or 0
-    n_owners = max(n_positions * 4 // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with releasing_shuffles(spark), in_small_batches(spark):
+        shards = materialize_as_table(_shards(docs, order, hold_out_one_in, shard_bytes), large_rows=True)
+        # An owner gets no more entries than one shard of short words holds.
+        n_positions = shards.agg(F.sum("size")).first()[0] or 0
+        n_owners = max(n_positions * 4 // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    with releasing_shuffles(spark):
         answers = [materialize_as_table(_corpus_counts(shards, n, order, n_owners)) for n in range(1, order + 1)]
         totals = answers[0].agg(F.sum("owned_tokens"), F.sum("owned_distinct")).first()
         unigrams = automaton.Unigrams(totals[0] or 0, totals[1] or 0)
-        counted = materialize_as_table(_with_counts(shards, reduce(DataFrame.union, answers), order, unigrams))
-
-    def evidence(batches: Batches) -> Iterator[np.ndarray]:
-        return (unpack(row["evidence"]) for row in _rows(batches))
-
-    n_cells = (order - 1) * automaton.COUNT_CLASSES * len(automaton.GAINS)
-    trust = automaton.estimate_trust(sum_over_tasks(counted.select("evidence"), evidence, (n_cells,)))
-    return _scores(counted, order, unigrams, trust)
+        counted = _with_counts(shards, reduce(DataFrame.union, answers), order, unigrams)
+        counted = materialize_as_table(counted, large_rows=True)
+        return materialize_as_table(_scores(counted, order, unigrams, _trust(counted, order)))
