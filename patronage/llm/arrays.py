@@ -29,6 +29,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers. If value and place fit one number, a far faster plain sort does it."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(values, kind="stable")
+    tagged = values.astype(np.int64, copy=False) << place_bits
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    tagged &= (1 << place_bits) - 1
+    return tagged
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scramble of unsigned 64-bit values."""
     values = values ^ (values >> 30)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from patronage.llm.arrays import stable_order
+
 # Contexts share a trust if their counts have the same number of binary digits.
 COUNT_CLASSES = 64
 
@@ -45,10 +47,12 @@ def find_ngrams(stream: np.ndarray, order: int) -> list[Level]:
     levels = [Level(stream, nothing, np.arange(n_words, dtype=np.int32), nothing)]
     while len(levels) < order:
         below = levels[-1].at
-        keys, at = np.unique(np.roll(below, 1).astype(np.int64) * n_words + stream, return_inverse=True)
-        suffix = np.empty(len(keys), np.int32)
-        suffix[at] = below
-        levels.append(Level(at.astype(np.int32), *(part.astype(np.int32) for part in divmod(keys, n_words)), suffix))
+        context = np.roll(below, 1)
+        keys = context.astype(np.int64) * n_words + stream
+        by_key, at = stable_order(keys), np.empty(len(stream), np.int32)
+        is_new = np.diff(keys[by_key], prepend=-1) != 0
+        at[by_key], first = np.cumsum(is_new, dtype=np.int32) - 1, by_key[is_new]
+        levels.append(Level(at, context[first], stream[first], below[first]))
     return levels
 
 
@@ -80,7 +84,8 @@ def trust_evidence(levels: list[Level], counts: list[np.ndarray], unigrams: Unig
         grams = level.at[trains]
         others = counts[n - 1][level.context[grams]] - 1
         seen = (counts[n][grams] - 1) / np.maximum(others, 1)
-        gain = np.searchsorted(np.sqrt(GAINS[:-1] * GAINS[1:]), seen / shorter)
+        gain, again = np.zeros(len(seen), np.int64), np.flatnonzero(seen)
+        gain[again] = np.searchsorted(np.sqrt(GAINS[:-1] * GAINS[1:]), seen[again] / shorter[again])
         evidence.append(np.bincount(_count_class(others) * len(GAINS) + gain, minlength=COUNT_CLASSES * len(GAINS)))
         shorter = np.where(others > 0, (shorter + seen) / 2, shorter)
     return np.concatenate(evidence)
@@ -96,6 +101,28 @@ def estimate_trust(evidence: np.ndarray) -> np.ndarray:
     return _TRUSTS[totals.argmax(axis=-1)]
 
 
+class _ArcTable:
+    """Finds ascending keys by their hashes. The few that lose their slot to another are found by binary search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._bits = keys, (3 * len(keys)).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        slots, places = self._slot(keys), np.arange(len(keys), dtype=np.int32)
+        self._slots[slots] = places
+        losers = np.flatnonzero(self._slots[slots] != places)
+        self._loser_keys, self._losers = keys[losers], np.append(losers, -1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - self._bits).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each wanted key, and whether it is there at all."""
+        places = self._slots[self._slot(wanted)].astype(np.int64)
+        unsure = np.flatnonzero((places >= 0) & (self._keys[places] != wanted))
+        places[unsure] = self._losers[np.searchsorted(self._loser_keys, wanted[unsure])]
+        return places, self._keys[places] == wanted
+
+
 class Automaton:
     """State 0 is the empty context, and the n-grams shorter than the order follow level by level."""
 
@@ -120,7 +147,8 @@ class Automaton:
             seen = counts[n + 1] / np.maximum(counts[n], 1)[longer.context]
             probability += trusted[longer.context] * (seen - probability)
 
-        self._keys, self._weights, self._targets = map(np.concatenate, (keys, weights, targets))
+        self._arcs = _ArcTable(np.concatenate(keys))
+        self._weights, self._targets = map(np.concatenate, (weights, targets))
         self._failures, self._failure_weights = map(np.concatenate, (failures, failure_weights))
 
     def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -128,12 +156,12 @@ class Automaton:
         weights, moving = np.zeros(len(states)), np.arange(len(states))
         while len(moving):
             here = states[moving]
-            wanted = here * self._n_words + words[moving]
-            arcs = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-            found = self._keys[arcs] == wanted
-            weights[moving] += np.where(found, self._weights[arcs], self._failure_weights[here])
-            states[moving] = np.where(found, self._targets[arcs], self._failures[here])
-            moving = moving[~found]
+            arcs, found = self._arcs.find(here * self._n_words + words[moving])
+            hit, miss = np.flatnonzero(found), np.flatnonzero(~found)
+            arrived, arcs, moving, here = moving[hit], arcs[hit], moving[miss], here[miss]
+            weights[arrived] += self._weights[arcs]
+            weights[moving] += self._failure_weights[here]
+            states[arrived], states[moving] = self._targets[arcs], self._failures[here]
         return weights
 
     def traverse(self, stream: np.ndarray) -> np.ndarray:

@@ -36,10 +36,14 @@ def from_cells(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def to_varint_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Like :func:`to_cells`, with seven bits of a non-negative integer per byte. The eighth says that more follow."""
-    sizes = np.maximum(-(-np.frexp(values)[1] // 7), 1)
-    number, place = spread(sizes)
-    digits = (values[number] >> 7 * place & 0x7F | (place + 1 < sizes[number]) << 7).astype(np.uint8)
-    return to_cells(digits, bounds_of(sizes)[bounds])
+    # Most counts fit one byte, so only the others are taken apart.
+    large, sizes = np.flatnonzero(values > 0x7F), np.ones(len(values), np.int64)
+    sizes[large] = -(-np.frexp(values[large])[1] // 7)
+    starts, (number, place) = bounds_of(sizes), spread(sizes[large])
+    number, digits = large[number], np.empty(starts[-1], np.uint8)
+    digits[starts[:-1]] = values
+    digits[starts[number] + place] = values[number] >> 7 * place & 0x7F | (place + 1 < sizes[number]) << 7
+    return to_cells(digits, starts[bounds])
 
 
 def from_varint_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm import automaton
-from patronage.llm.arrays import Batches, bounds_of, mix, spread, sum_over_tasks
+from patronage.llm.arrays import Batches, bounds_of, mix, spread, stable_order, sum_over_tasks
 from patronage.llm.columns import is_held_out, valid_text
 from patronage.llm.encodings import from_cells, from_varint_cells, pack, to_cells, to_varint_cells, unpack
 from patronage.llm.words import Words, text_portions
@@ -55,8 +55,9 @@ class _Shard:
 
     def positions(self, of: np.ndarray | bool = True, marks: int = 0) -> np.ndarray:
         """A mask of the tokens of the chosen texts, and of so many start marks before each."""
-        text, place = spread(self.n_tokens + self.order - 1)
-        return np.broadcast_to(of, len(self.n_tokens))[text] & (place >= self.order - 1 - marks)
+        mask = np.repeat(np.broadcast_to(of, len(self.n_tokens)), sizes := self.n_tokens + self.order - 1)
+        mask[bounds_of(sizes)[:-1, None] + np.arange(self.order - 1 - marks)] = False
+        return mask
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -87,9 +88,10 @@ def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int)
             bounds, (text, place) = bounds_of(words.counts + order), spread(words.counts)
             hashes = np.full(bounds[-1], _START, np.uint64)
             hashes[bounds[text] + order - 1 + place], hashes[bounds[1:] - 1] = words.hashes(), _END
-            distinct, stream, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+            coded = pa.array(hashes).dictionary_encode()
+            distinct, stream = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             # Frequent words get the small numbers, which pack tightly.
-            by_use = np.argsort(-uses, kind="stable")
+            by_use = np.argsort(-np.bincount(stream), kind="stable")
             columns = {
                 "doc_ids": _as_row(batch["doc_id"]),
                 "held_out": _as_row(batch["held_out"]),
@@ -105,8 +107,13 @@ def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int)
     return shards.withColumn("shard", F.monotonically_increasing_id())
 
 
+def _asking_order(hashes: np.ndarray) -> np.ndarray:
+    """By the upper half of the hash, which decides the owner."""
+    return stable_order((hashes >> 32).view(np.int64))
+
+
 def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> DataFrame:
-    """Per shard and owner, the training ``counts`` of the shard's n-grams, in the order of their hashes."""
+    """Per shard and owner, the training ``counts`` of the shard's n-grams, in the order in which it asked."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -115,13 +122,14 @@ def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> Data
             hashes = _hashes(levels, row["words"])[-1]
             # An n-gram that ends in the last start mark is the context of a first word, and so needs its count.
             counts = np.bincount(levels[-1].at[shard.positions(~shard.held_out, marks=1)], minlength=len(hashes))
-            by_hash = np.argsort(hashes)
+            by_hash = _asking_order(hashes)
             hashes, counts = hashes[by_hash], counts[by_hash]
-            owners, firsts = np.unique((hashes >> 32) * np.uint64(n_owners) >> 32, return_index=True)
+            owners = ((hashes >> 32) * np.uint64(n_owners) >> 32).view(np.int64)
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
             bounds = np.append(firsts, len(hashes))
             columns = {
-                "owner": owners.astype(np.int64),
-                "shard": np.full(len(owners), row["shard"]),
+                "owner": owners[firsts],
+                "shard": np.full(len(firsts), row["shard"]),
                 "hashes": to_cells(hashes.astype("<u8", copy=False), bounds),
                 "counts": to_varint_cells(counts, bounds),
             }
@@ -162,7 +170,7 @@ def _with_counts(shards: DataFrame, answers: DataFrame, order: int, unigrams: au
         levels, counts = automaton.find_ngrams(shard.stream, order), []
         for hashes in _hashes(levels, row["words"]):
             counts.append(np.empty(len(hashes), np.int64))
-            counts[-1][np.argsort(hashes)], received = np.split(received, [len(hashes)])
+            counts[-1][_asking_order(hashes)], received = np.split(received, [len(hashes)])
         evidence = automaton.trust_evidence(levels, counts, unigrams, shard.positions(~shard.held_out))
         texts = own.select(["doc_ids", "held_out", "n_tokens", "stream"])
         texts = texts.append_column("counts", _as_row(pa.array([pack(level) for level in counts])))

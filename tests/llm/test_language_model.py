@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from patronage.llm import automaton, encodings, queries
+from patronage.llm import arrays, automaton, encodings, queries
 from patronage.llm.language_model import score_documents
 from tests.llm.corpora import ODD_DOCS, documents, lower_words, prose, rows_of
 
@@ -103,3 +103,9 @@ def test_counts_of_any_size_survive_both_encodings():
     cells = encodings.to_varint_cells(values, np.array([0, 5, 5, len(values)]))
     assert list(encodings.from_varint_cells(cells)) == list(encodings.unpack(encodings.pack(values))) == list(values)
     assert list(encodings.from_varint_cells(cells[2:])) == list(values[5:])
+
+
+@pytest.mark.parametrize("bits", [3, 40, 62])
+def test_the_quick_order_is_a_stable_sort_for_values_of_any_size(bits):
+    values = np.random.default_rng(0).integers(0, 2**bits, 1000).repeat(2)[::-1]
+    assert arrays.stable_order(values).tolist() == np.argsort(values, kind="stable").tolist()
