@@ -13,7 +13,7 @@ from patronage.operators.features import EXPLORATORY_FEATURES, MODEL_FEATURES, F
 from patronage.plans import customer_report, experiments, feed, preparation, purchase_report, results, scoring
 from patronage.session import build_session
 from patronage.sources import schemas
-from patronage.sources.exports import read_export_lines, read_purchase_csv
+from patronage.sources.exports import read_purchase_csv
 from patronage.sources.storage import publish
 from patronage.sources.tables import read_path, stream_path
 from patronage.streaming import customers, exports, sales
@@ -112,8 +112,9 @@ def _follow(spark: SparkSession, args: Arguments, schema: StructType, start: Cal
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports into a typed table and set bad lines aside."""
-    lines = read_export_lines(spark, args.files) if args.files else read_path(spark, args.lines)
-    return preparation.ingest_exports(lines, args.output)
+    if args.files:
+        return preparation.ingest_files(spark, args.files, args.output)
+    return preparation.ingest_exports(read_path(spark, args.lines), args.output)
 
 
 def load_archive(spark: SparkSession, args: Arguments) -> DataFrame:

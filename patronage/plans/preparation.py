@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators.cleaning import clean_purchases
 from patronage.operators.features import MODEL_FEATURES, FeatureSpec, customer_features
 from patronage.operators.history import value_history
-from patronage.sources.exports import accepted_rows, read_csv_archive, rejected_lines
+from patronage.sources.exports import accepted_rows, read_csv_archive, read_export_lines, rejected_lines
+from patronage.sources.scratch import with_fixed_splits
 from patronage.sources.storage import publish, publish_all
 
 
@@ -15,9 +16,16 @@ def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
     return publish_all(lines.sparkSession, output, tables)["purchases"]
 
 
+def ingest_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """:func:`ingest_exports` for the lines of a folder of CSV files."""
+    with with_fixed_splits(spark):
+        return ingest_exports(read_export_lines(spark, folder), output)
+
+
 def load_archive(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Publish a folder of ordinary CSV files at ``output`` as one log, numbered in file order, and return it."""
-    return publish(read_csv_archive(spark, folder), output)
+    with with_fixed_splits(spark):
+        return publish(read_csv_archive(spark, folder), output)
 
 
 def publish_clean_purchases(purchases: DataFrame, output: str) -> DataFrame:

@@ -43,11 +43,19 @@ def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False)
     return _read_records(spark, path, multi_line, F.monotonically_increasing_id().alias("txn_id"))
 
 
+def _numbered(position: str) -> Column:
+    """A row's position plus its ``offset``, provided that it is among the ``n`` up to ``last`` that were counted."""
+    refusal = F.raise_error(F.lit("the files or their splits changed after they were counted; see with_fixed_splits"))
+    was_counted = F.expr(f"{position} BETWEEN last - n + 1 AND last")
+    return F.when(was_counted, F.col(position) + F.col("offset")).otherwise(refusal)
+
+
 def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose records may span lines, with a ``row_no`` that counts from 0 by file name and then position.
 
     Values are read as in :func:`read_purchase_csv`. The files are scanned twice, first only to count their records,
-    so that the records themselves are neither stored nor shuffled.
+    so that the records themselves are neither stored nor shuffled. Call this and use its result inside
+    ``with_fixed_splits``, or else the loss of an executor between the scans may fail the read.
     """
     origin = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position")
     records = _read_records(spark, path, True, *origin)
@@ -55,30 +63,29 @@ def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     # The path is a URI, whose escapes would sort differently from the characters that they stand for.
     by_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     counted = with_running_totals(materialize(files), [], [by_name], n="n")
-    offsets = materialize(counted.selectExpr("file", "n_so_far - 1 - last AS offset"))
+    offsets = materialize(counted.selectExpr("file", "n", "last", "n_so_far - 1 - last AS offset"))
     numbered = records.join(broadcast_if_small(offsets), "file", "left")
-    return numbered.selectExpr("position + offset AS row_no", *PURCHASE_COLUMNS)
+    return numbered.select(_numbered("position").alias("row_no"), *PURCHASE_COLUMNS)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as one row per line: ``line_id``, ``file_name``, ``line_no`` and ``raw_line``.
 
     A large file is read by many tasks. Ids are consecutive within a block of a file, so a line's number follows from
-    its id and the line counts of the blocks before it, and the lines themselves need no shuffle.
+    its id and the line counts of the blocks before it, and the lines themselves are neither stored nor shuffled. As
+    with :func:`read_csv_archive`, call this and use its result inside ``with_fixed_splits``.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("raw_line"),
-        )
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("raw_line"),
     )
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("line_id").alias("last"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("offset"))
-    numbered = lines.join(broadcast_if_small(materialize(offsets)), ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).select(*EXPORT_LINES.names)
+    offsets = materialize(blocks.withColumn("offset", last_line_no - F.col("last")))
+    numbered = lines.join(broadcast_if_small(offsets), ["file_name", "block"], "left")
+    return numbered.withColumn("line_no", _numbered("line_id")).select(*EXPORT_LINES.names)
 
 
 def is_skipped() -> Column:

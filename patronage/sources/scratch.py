@@ -65,12 +65,15 @@ def materialize_as_table(df: DataFrame, large_rows: bool = False) -> DataFrame:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -84,3 +87,9 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Send large rows to Python a few at a time, for steps that store their results."""
     return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BUFFER_BYTES))
+
+
+def with_fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make all scans of some files split them alike. Left alone, Spark goes by the cores that it has at the moment."""
+    name = "spark.sql.files.minPartitionNum"
+    return _setting(spark, name, spark.conf.get(name, None) or str(spark.sparkContext.defaultParallelism))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.csv_fields import is_valid
-from patronage.plans.preparation import ingest_exports, load_archive
+from patronage.plans.preparation import ingest_exports, ingest_files, load_archive
+from patronage.sources import storage
 from patronage.sources.exports import accepted_rows, read_export_lines, read_purchase_csv, rejected_lines
 from patronage.sources.schemas import EXPORT_HEADER, PURCHASE_COLUMNS, PURCHASES
 from patronage.sources.storage import read_published
@@ -112,3 +113,31 @@ def test_an_archive_is_numbered_by_file_name_and_its_records_may_span_lines(spar
     loaded = load_archive(spark, f"{tmp_path}/in", f"{tmp_path}/log")
     assert sorted(loaded.select("row_no", "customer_name").collect()) == list(enumerate(wanted))
     assert read_purchase_csv(spark, f"{tmp_path}/in", multi_line=True).count() == len(wanted)
+
+
+@pytest.fixture
+def shrink_cluster(spark, tmp_path):
+    """Writes four exports of three purchases, and gives a function after which Spark plans as if it had one core."""
+    (tmp_path / "in").mkdir()
+    for file in range(4):
+        records = [line_with(9, f"{file}-{n}") for n in range(3)]
+        (tmp_path / "in" / f"{file}.csv").write_text("\n".join([",".join(EXPORT_HEADER), *records]))
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    yield lambda: spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+@pytest.mark.parametrize("job", [load_archive, ingest_files])
+def test_a_load_survives_losing_cores_between_counting_and_writing(spark, tmp_path, monkeypatch, shrink_cluster, job):
+    write = storage._write
+    monkeypatch.setattr(storage, "_write", lambda *arguments: shrink_cluster() or write(*arguments))
+    rows = job(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("customer_name").collect()
+    assert [row.customer_name for row in rows] == [f"{file}-{n}" for file in range(4) for n in range(3)]
+    assert job is ingest_files or [row.row_no for row in rows] == list(range(12))
+
+
+def test_lines_are_refused_rather_than_misnumbered_if_the_splits_change(spark, tmp_path, shrink_cluster):
+    lines = read_export_lines(spark, f"{tmp_path}/in")
+    shrink_cluster()
+    with pytest.raises(Exception, match="splits changed"):
+        lines.collect()
