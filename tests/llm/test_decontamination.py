@@ -76,7 +76,22 @@ def test_an_unbroken_excerpt_is_a_match_however_little_of_the_item_it_is(spark):
     flagged = flag_contaminated(docs, benchmark(spark)).where("contaminated").collect()
     assert all(row.item_id == rows[row.doc_id][1] for row in flagged)
     found = Counter(rows[row.doc_id][0] for row in flagged)
-    assert found[12] == 0 and found[13] >= 0.9 * 64 and found[20] == found[28] == 64
+    assert found[12] == 0 and found[13] == found[20] == found[28] == 64
+
+
+def test_every_excerpt_and_whole_item_is_found_whatever_surrounds_it(spark):
+    # The spam around the quotes is made up for the test.
+    rows = []
+    for item_id, text, _ in ITEMS[:12]:
+        words = text.split()
+        for quote in [text, *(" ".join(words[start : start + 13]) for start in range(len(words) - 12))]:
+            seed = len(rows)
+            spam = f" spam{seed} " * (20 + seed % 16)
+            rows += [(item_id, doc) for doc in (planted(seed, quote), spam + quote + spam, spam + quote)]
+    words = ITEMS[4][1].split()
+    rows += [(None, " ".join(words[:12])), (None, " ".join(words[12:24]))]
+    flagged = flag_contaminated(documents(spark, enumerate(doc for _, doc in rows)), benchmark(spark))
+    assert rows_of(flagged, "doc_id", "item_id") == in_order(enumerate(item_id for item_id, _ in rows))
 
 
 def test_a_part_of_a_very_long_item_is_a_match(spark):
