@@ -65,6 +65,21 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[0] != 2]
 
 
+def test_half_of_a_stand_in_answer_will_do_but_not_half_of_a_given_one(spark):
+    items = [item for item in ITEMS if len(item[1].split()) > 8]
+    rows = [(i, planted(i, reworded(text, 3))) for i, text, _ in items]
+    wanted = [(i, i) for i, _ in rows] + [(100, None), (101, None), (102, 3), (103, None)]
+    _, question, answer = ITEMS[3]
+    words = reworded(question, 3).split()
+    unfinished = " ".join(words[:-4])
+    rows += [(100, unfinished), (101, f"{unfinished} {reworded(answer, 3)}")]
+    # With one word in each gap, just half of the item fits into one and a half times its length.
+    rows += [(102, " ".join(f"{word} gap{i}" for i, word in enumerate(words))), (103, " of the ".join(words))]
+    docs = documents(spark, rows)
+    assert rows_of(flag_contaminated(docs, benchmark(spark)), "doc_id", "item_id") == in_order(wanted)
+    assert flag_contaminated(docs, benchmark(spark), answer="answer").where("contaminated").isEmpty()
+
+
 def test_an_unbroken_excerpt_is_a_match_however_little_of_the_item_it_is(spark):
     draw, rows = random.Random(0), []
     for item_id, text, _ in ITEMS:
