@@ -16,6 +16,9 @@ PORTION_BYTES = 1 << 20
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 
+# The characters that part the words of ``Words.plain``, as ranges for a regular expression.
+PLAIN_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{203F}\x{3000}-\x{303F}"
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 

@@ -116,6 +116,17 @@ def test_a_part_of_a_very_long_item_is_a_match(spark):
     assert rows_of(flagged, "doc_id", "item_id") == [(1, 1), (2, 2), (3, None)]
 
 
+def test_an_excerpt_across_a_cut_of_a_long_item_is_a_match(spark):
+    items, rows = [], []
+    for item_id, gap in enumerate([" ", " - ", " — "]):
+        words = prose(7100 + item_id, 700).split()
+        items.append((item_id, gap.join(words), None))
+        for start in [*range(243, 257), *range(499, 513)]:
+            rows += [(item_id, " ".join(words[start : start + 13])), (None, " ".join(words[start : start + 12]))]
+    flagged = flag_contaminated(documents(spark, enumerate(doc for _, doc in rows)), benchmark(spark, items))
+    assert rows_of(flagged, "doc_id", "item_id") == in_order(enumerate(item_id for item_id, _ in rows))
+
+
 def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [planted(i, reworded(ITEMS[i % 48][1], 2 + i % 5)) for i in range(150)]
     docs = documents(spark, enumerate(texts))
