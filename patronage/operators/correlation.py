@@ -1,100 +1,46 @@
 """Pearson correlations, each over the rows where both of its columns have a value.
 
-Spark's ``corr`` raises an error on a constant column, so parts of the table are reduced to six moments per pair, and a
-small shuffle merges those. A narrow table, such as the purchase log, is reduced by one aggregation. The hundreds of
-pairs of a wide one are too many to compile, so there each task reduces its rows with NumPy.
+A row becomes one cell per pair of columns, and one aggregation keeps each pair's co-moments about its own running
+means. Large values therefore do not cancel, and no column has a say in the correlation of two others. Cells are
+reduced in the task that makes them, so only a row per pair and task is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.tables import listing
 
-# The most columns whose moments fit the hundred fields of an aggregation that Spark compiles.
-MAX_AGGREGATED_COLUMNS = 10
-
-_MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
-
-
-def _moments(a: np.ndarray, b: np.ndarray) -> list[float]:
-    if not len(a):
-        return [0.0] * len(_MOMENTS)
-    # Measuring from the first value gives a constant column exactly that mean, and exactly no spread.
-    mean_a, mean_b = (values[0] + (values - values[0]).mean() for values in (a, b))
-    a, b = a - mean_a, b - mean_b
-    return [len(a), mean_a, mean_b, a @ a, b @ b, a @ b]
-
-
-def _merged(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Combine two sets of moments, by the update formulas of Chan, Golub and LeVeque (1979)."""
-    share = new[0] / np.maximum(old[0] + new[0], 1)
-    shift_a, shift_b = shifts = new[1:3] - old[1:3]
-    between = old[0] * share * np.array([shift_a * shift_a, shift_b * shift_b, shift_a * shift_b])
-    return np.vstack([old[0] + new[0], old[1:3] + shifts * share, old[3:] + new[3:] + between])
-
-
-def _task_moments(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    moments = np.zeros((len(_MOMENTS), len(pairs)))
-    for batch in batches:
-        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        known = {name: ~np.isnan(column) for name, column in values.items()}
-        found = [_moments(values[a][both], values[b][both]) for a, b in pairs for both in [known[a] & known[b]]]
-        moments = _merged(moments, np.transpose(found))
-    yield pa.record_batch([*map(list, zip(*pairs, strict=True)), *moments], names=["column_a", "column_b", *_MOMENTS])
-
-
-def _pattern_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The moments of each pair among the rows that lack the same columns, which can share each column's sums."""
-    # Measuring from a row that counts in every pair keeps the sums of products from cancelling.
-    origin = rows.dropna().first() or [0] * len(rows.columns)
-    names = [f"`{name}`" for name in rows.columns]
-    shifted = rows.selectExpr(*[f"{x} - double('{start!r}') AS {x}" for x, start in zip(names, origin, strict=True)])
-    lists = {
-        "means": [f"IF(min({x}) < max({x}), sum({x}) / count(*), min({x}))" for x in names],
-        "squares": [f"IF(min({x}) < max({x}), sum({x} * {x}) - sum({x}) * sum({x}) / count(*), 0)" for x in names],
-        "sums": [f"sum(`{a}` * `{b}`)" for a, b in pairs],
-    }
-    pattern = F.expr(" + ".join(f"int({x} IS NULL) * {2**place}" for place, x in enumerate(names)))
-    patterns = shifted.groupBy(pattern).agg(
-        F.count("*").alias("size"), *[F.expr(f"array({', '.join(items)}) AS {name}") for name, items in lists.items()]
-    )
-
-    places = ", ".join(f"({rows.columns.index(a)}, {rows.columns.index(b)}, {n})" for n, (a, b) in enumerate(pairs))
-    figures = ["size", "means[a]", "means[b]", "squares[a]", "squares[b]", "sums[pair] - size * means[a] * means[b]"]
-    return patterns.selectExpr("*", f"inline(array({places})) AS (a, b, pair)").select(
-        *[F.get(F.lit(rows.columns), side).alias(f"column_{side}") for side in "ab"],
-        *[F.expr(f"nvl2(means[a] + means[b], {x}, 0D) AS {name}") for x, name in zip(figures, _MOMENTS, strict=True)],
-    )
-
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n`` and ``corr`` for each listed pair of columns, in one scan. ``corr`` is null if a column is constant."""
-    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    values = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in columns)
     # One row of nulls makes sure that every pair is reported, even if the table is empty.
     blank = listing(df.sparkSession, "blank", [0]).drop("blank")
-    rows = df.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns]).unionByName(blank, True)
-    if len(columns) <= MAX_AGGREGATED_COLUMNS:
-        parts = _pattern_moments(rows, pairs)
-    else:
-        schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _MOMENTS]])
-        parts = rows.mapInArrow(partial(_task_moments, pairs), schema)
-
-    over_pair = "OVER (PARTITION BY column_a, column_b)"
-    shifts = [f"mean_{x} - try_divide(sum(n * mean_{x}) {over_pair}, sum(n) {over_pair}) AS shift_{x}" for x in "ab"]
-    seen = "FILTER (WHERE n > 0)"
-    varies = [f"(max(squares_{x}) > 0 OR min(mean_{x}) {seen} < max(mean_{x}) {seen})" for x in "ab"]
-    spreads = [f"sum(squares_{x} + n * shift_{x} * shift_{x})" for x in "ab"]
-    pearson = f"try_divide(sum(products + n * shift_a * shift_b), sqrt({' * '.join(spreads)}))"
+    rows = df.selectExpr(f"array({values}) AS row").unionByName(blank, allowMissingColumns=True)
+
+    # A pair is one number: the place of its first column in the upper half, and that of its second in the lower.
+    numbers = ", ".join(str(columns.index(a) << 16 | columns.index(b)) for a, b in dict.fromkeys(pairs))
+    first, second = F.expr("pair >> 16"), F.expr("pair & 65535")
+    cells = rows.selectExpr("row", f"explode(array({numbers})) AS pair")
+    cells = cells.select("pair", F.get("row", first).alias("a"), F.get("row", second).alias("b"))
+
+    # Spark's ``corr`` raises an error on a constant column, and merging tasks can leave one a trace of spread.
+    varies = "min(nvl2(b, a, NULL)) < max(nvl2(b, a, NULL)) AND min(nvl2(a, b, NULL)) < max(nvl2(a, b, NULL))"
+    pearson = "try_divide(regr_sxy(b, a), sqrt(regr_sxx(b, a) * regr_syy(b, a)))"
+    figures = [f"IF({varies}, {pearson}, NULL) AS corr", "regr_count(b, a) AS n"]
     return (
-        parts.selectExpr("*", *shifts)
-        .groupBy("column_a", "column_b")
-        .agg(F.expr("bigint(sum(n)) AS n"), F.expr(f"IF({' AND '.join(varies)}, {pearson}, NULL) AS corr"))
+        cells.groupBy("pair")
+        .agg(*map(F.expr, figures))
+        .select(
+            F.get(F.lit(columns), first).alias("column_a"),
+            F.get(F.lit(columns), second).alias("column_b"),
+            "n",
+            F.when((first == second) | (F.abs("corr") > 1), F.sign("corr")).otherwise(F.col("corr")).alias("corr"),
+        )
     )
 
 

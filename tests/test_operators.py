@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
 from patronage.operators import distributions, evaluation, quality, skew
-from patronage.operators.correlation import correlations
+from patronage.operators.correlation import correlation_matrix, correlations
 from patronage.operators.joins import join_evenly, join_per_key, look_up, without_keys
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import quartiles
 from patronage.operators.scaling import Standardizer
+from patronage.sources.schemas import FLAGS, MEASURES
+from patronage.sources.tables import read_table
 from tests.samples import columns
 
 
@@ -92,6 +94,22 @@ def test_correlations_use_the_rows_that_have_both_values(spark, large_paths):
     }
 
 
+@pytest.mark.parametrize("n_more_columns", [0, 12])
+def test_an_empty_column_and_large_values_do_not_disturb_correlations(spark, small_dir, n_more_columns):
+    names, more = [*MEASURES, *FLAGS], {f"x{i}": F.hash("txn_id", F.lit(i)) for i in range(n_more_columns)}
+    changes = {"returned": F.lit(None).cast("double"), "quantity": F.col("quantity") + 10**9}
+    log = read_table(spark, small_dir, "purchases").withColumns(changes | more).repartition(3)
+    values = log.select(names).toPandas().astype(float)
+
+    def by_numpy(a, b):
+        both = values[[a, b]].dropna().to_numpy()
+        return len(both), pytest.approx(np.corrcoef(both.T)[0, 1], abs=2e-7) if len(both) else None
+
+    found = {row[:2]: row[2:] for row in correlation_matrix(log, [*names, *more]).collect()}
+    assert [found[a, b] for a in names for b in names] == [by_numpy(a, b) for a in names for b in names]
+    assert found["quantity", "quantity"][1] == 1
+
+
 def test_consistency_counts_singletons_and_changing_keys(spark):
     rows = columns(spark, key=[1, 1, 1, 2, 2, 2, 2, 3], name=list("AABAABBC"))
     assert quality.attribute_consistency(rows, "key", ["name"]).collect() == [("name", 1, 2)]
