@@ -17,7 +17,42 @@ from patronage.sources.schemas import (
 from patronage.sources.scratch import materialize
 
 
-def _read_records(spark: SparkSession, path: str, multi_line: bool, *origin: Column) -> DataFrame:
+def _text_schema(*names: str) -> StructType:
+    # The reader knows only one spelling of a missing value, so it delivers text and the casts follow.
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _line_records(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of files with one record on each line."""
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.csv(path, _text_schema(*EXPORT_HEADER))
+
+
+def _spanning_records(spark: SparkSession, path: str, record_end: str) -> DataFrame:
+    """The fields of files whose quoted text may hold line ends of any kind, which stay as they are written.
+
+    Left to detect a file's line end, the reader also rewrites it inside quotes. So it is told that a line feed ends a
+    record, and the carriage return that Windows puts before it is taken off the last field here, which is a number.
+    That would fail the reader's own checks of the header and of blank lines, so those are made here too.
+    """
+    first, last = F.col(EXPORT_HEADER[0]), EXPORT_HEADER[-1]
+    reader = spark.read.options(escape='"', multiLine=True, lineSep=record_end, columnNameOfCorruptRecord="malformed")
+    records = reader.csv(path, _text_schema(*EXPORT_HEADER, "malformed")).withColumn(last, F.rtrim(last, F.lit("\r")))
+    fields = F.concat_ws(",", *EXPORT_HEADER)
+
+    def refuse(reason: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{reason} in "), "_metadata.file_path", F.lit(": "), fields))
+
+    return records.where(
+        F.when(F.btrim("malformed", F.lit("\r\n")) == "", False)
+        .when(F.isnotnull("malformed"), refuse(f"a record does not have {len(EXPORT_HEADER)} fields"))
+        .when(first.try_cast("long").isNotNull() | first.isNull() | first.isin(*csv_fields.MISSING), True)
+        .when(F.lower(fields) == ",".join(EXPORT_HEADER).lower(), False)
+        .otherwise(refuse("a record is neither a purchase nor the expected header"))
+    )
+
+
+def _typed(records: DataFrame, *origin: Column) -> DataFrame:
     """The ``origin`` columns and the typed fields of every record."""
 
     def typed(header: str, field: StructField) -> Column:
@@ -26,21 +61,20 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool, *origin: Col
             return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias(field.name)
         return text.cast(field.dataType).alias(field.name)
 
-    # The reader knows only one spelling of a missing value, so it delivers text and the casts follow.
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST", multiLine=multi_line)
-    texts = reader.schema(StructType([StructField(name, StringType()) for name in EXPORT_HEADER])).csv(path)
-    return texts.select(*origin, *map(typed, EXPORT_HEADER, PURCHASE_FIELDS))
+    return records.select(*origin, *map(typed, EXPORT_HEADER, PURCHASE_FIELDS))
 
 
-def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False, record_end: str = "\n") -> DataFrame:
     """Trusted CSV exports as a purchase log, with a unique ``txn_id`` that follows from how the files are split.
 
     Nothing is read or stored until the result is used. An empty field or ``NaN`` is a missing value in any column.
-    ``multi_line`` allows line breaks inside quotes, at the price that each file is read by one task.
+    ``multi_line`` allows line ends inside quotes, and keeps them as written, at the price that each file is read by
+    one task. Its records may end in LF or CRLF, also mixed; for a bare CR, give that as ``record_end``.
 
     A wrong header or an unreadable value fails the read. Exports that may be damaged go through :func:`accepted_rows`.
     """
-    return _read_records(spark, path, multi_line, F.monotonically_increasing_id().alias("txn_id"))
+    records = _spanning_records(spark, path, record_end) if multi_line else _line_records(spark, path)
+    return _typed(records, F.monotonically_increasing_id().alias("txn_id"))
 
 
 def _numbered(position: str) -> Column:
@@ -50,7 +84,7 @@ def _numbered(position: str) -> Column:
     return F.when(was_counted, F.col(position) + F.col("offset")).otherwise(refusal)
 
 
-def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_archive(spark: SparkSession, path: str, record_end: str = "\n") -> DataFrame:
     """CSV files whose records may span lines, with a ``row_no`` that counts from 0 by file name and then position.
 
     Values are read as in :func:`read_purchase_csv`. The files are scanned twice, first only to count their records,
@@ -58,7 +92,7 @@ def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     ``with_fixed_splits``, or else the loss of an executor between the scans may fail the read.
     """
     origin = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position")
-    records = _read_records(spark, path, True, *origin)
+    records = _typed(_spanning_records(spark, path, record_end), *origin)
     files = records.groupBy("file").agg(F.count("*").alias("n"), F.max("position").alias("last"))
     # The path is a URI, whose escapes would sort differently from the characters that they stand for.
     by_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))

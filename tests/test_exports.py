@@ -1,5 +1,6 @@
 import calendar
-from itertools import product
+from collections import Counter
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,57 @@ def test_an_archive_is_numbered_by_file_name_and_its_records_may_span_lines(spar
     assert read_purchase_csv(spark, f"{tmp_path}/in", multi_line=True).count() == len(wanted)
 
 
+# Every text of up to four of these characters, and one that is longer than the reader's buffer.
+BROKEN_TEXTS = ["".join(chars) for n in range(1, 5) for chars in product('\r\n", a', repeat=n)] + ["a\r\n" * 500_000]
+
+
+def write_export(path, record_ends, quote_all=False):
+    """An export with the broken texts as names, every spelling of churn, and a blank line at the end."""
+    rows = [GOOD_LINE.split(",") for _ in BROKEN_TEXTS]
+    for row, text, churn in zip(rows, BROKEN_TEXTS, cycle(["1", "", "NaN"])):
+        row[9], row[12] = text.replace('"', '""'), churn
+    lines = [",".join(f'"{x}"' if quote_all or i == 9 else x for i, x in enumerate(r)) for r in [EXPORT_HEADER, *rows]]
+    path.write_bytes("".join(line + end for line, end in zip([*lines, ""], cycle(record_ends))).encode())
+    return list(zip(BROKEN_TEXTS, cycle([1, None, None])))
+
+
+def test_quoted_line_ends_stay_as_written_whatever_ends_the_records(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    styles = product([["\n"], ["\r\n"], ["\r\n", "\n"]], [False, True])
+    wanted = [row for n, style in enumerate(styles) for row in write_export(tmp_path / "in" / f"{n}.csv", *style)]
+    loaded = load_archive(spark, f"{tmp_path}/in", f"{tmp_path}/log").select("row_no", "customer_name", "churn")
+    assert sorted(loaded.collect()) == [(number, *row) for number, row in enumerate(wanted)]
+    scanned = read_purchase_csv(spark, f"{tmp_path}/in", multi_line=True).select("customer_name", "churn")
+    assert Counter(map(tuple, scanned.collect())) == Counter(wanted)
+
+
+def test_records_may_end_in_a_bare_carriage_return_on_request(spark, tmp_path):
+    wanted = write_export(tmp_path / "a.csv", ["\r"])
+    scanned = read_purchase_csv(spark, str(tmp_path), multi_line=True, record_end="\r")
+    assert scanned.select("customer_name", "churn").collect() == wanted
+
+
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{','.join(EXPORT_HEADER)}\r\n{GOOD_LINE}\r\n".encode("utf-8-sig"))
+    assert read_purchase_csv(spark, str(tmp_path), multi_line=True).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("header", "line", "reason"),
+    [
+        (reversed(EXPORT_HEADER), GOOD_LINE, "expected header"),
+        ([*EXPORT_HEADER[:-2], "Churn", "Gender"], GOOD_LINE, "expected header"),
+        (EXPORT_HEADER, GOOD_LINE + ",1", "13 fields"),
+        (EXPORT_HEADER, "7,", "13 fields"),
+        (EXPORT_HEADER, line_with(3, "ten"), "CAST_INVALID_INPUT"),
+    ],
+)
+def test_spanning_records_are_checked_like_single_lines(spark, tmp_path, header, line, reason):
+    (tmp_path / "a.csv").write_bytes(f"{','.join(header)}\r\n{line}\r\n".encode())
+    with pytest.raises(Exception, match=reason):
+        read_purchase_csv(spark, str(tmp_path), multi_line=True).collect()
+
+
 @pytest.fixture
 def shrink_cluster(spark, tmp_path):
     """Writes four exports of three purchases, and gives a function after which Spark plans as if it had one core."""
