@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ordering import with_places
@@ -69,11 +69,14 @@ class Split:
 
 @dataclass(frozen=True)
 class Folded:
-    """Training examples with an inner ``fold`` for tuning, their number and the number of folds."""
+    """Training examples with an inner ``fold`` for tuning, their number, the number of folds, and the ``rule`` that
+    gives an example its fold.
+    """
 
     rows: DataFrame
     size: int
     folds: int
+    rule: Column
 
     @classmethod
     def of(cls, train: DataFrame, folds: int = 3, stratified: bool = True) -> "Folded":
@@ -88,7 +91,8 @@ class Folded:
 
         passed = [f"int({group} = {row['group']} AND customer_id >= {row['customer_id']})" for row in starts]
         size = sum(row["group_size"] for row in starts if row["place"] == 1)
-        return cls(train.selectExpr("*", " + ".join(["-1", *passed]) + " AS fold"), size, folds)
+        rule = F.expr(" + ".join(["-1", *passed]))
+        return cls(train.withColumn("fold", rule), size, folds, rule)
 
 
 def with_test_rows(folded: DataFrame, test: DataFrame | None) -> DataFrame:

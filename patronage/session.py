@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,3 +40,14 @@ def run_together(spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]
     with ThreadPoolExecutor(MAX_CONCURRENT_TASKS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
         return {name: future.result() for name, future in running.items()}
+
+
+def once(task: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that several threads may call: the first runs ``task``, and the others wait for its result."""
+    lock, remembered = Lock(), cache(task)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

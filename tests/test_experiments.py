@@ -76,11 +76,15 @@ def test_the_comparison_agrees_with_each_model_on_its_own(spark, awkward_dir, tm
         assert scores.loc[model, "f1"] == pytest.approx(brute_force.f1(test.labels, predictions))
 
 
-def test_every_model_predicts_the_only_label_in_training(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("label", "settings", "dissenter"),
+    [(1, Settings(exact_neighbours=False, threshold_on_test=False), contest.ZEROS), (0, Settings(), contest.ONES)],
+)
+def test_every_model_predicts_the_only_label_in_training(spark, awkward_dir, tmp_path, label, settings, dissenter):
     train, test = read_sides(spark, awkward_dir)
-    settings = Settings(exact_neighbours=False, threshold_on_test=False)
-    scores = experiments.compare_models(train.where("churn = 1"), test, str(tmp_path), settings).collect()
-    assert {row["model"] for row in scores if row["tn"] + row["fn"]} == {contest.RANDOM, contest.ZEROS}
+    scores = experiments.compare_models(train.where(f"churn = {label}"), test, str(tmp_path), settings)
+    others = scores.where("tn + fn > 0" if label else "fp + tp > 0").collect()
+    assert {row["model"] for row in others} == {contest.RANDOM, dissenter}
 
 
 def test_experiments_on_empty_tables(spark, empty_dir):

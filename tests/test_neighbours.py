@@ -4,8 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.models import geometry
-from patronage.models.data import Folded
+from patronage.models.data import TEST_FOLD, Folded
 from patronage.models.knn import predict_knn, similar_customers
+from patronage.models.search import nearest_neighbours
+from patronage.operators.scaling import Standardizer
 from patronage.queries import models
 from tests import brute_force, samples
 
@@ -70,6 +72,29 @@ def test_everyone_votes_when_there_are_fewer_than_k(spark):
     assert predictions.select("k", "churn_votes", "prediction").collect() == [(1, 1, 1)]
 
 
+@pytest.mark.usefixtures("large_paths")
+def test_one_search_serves_views_that_scale_and_deal_the_rows_differently(spark):
+    draw = np.random.default_rng(0)
+    points = np.vstack([draw.normal(size=(400, 3)), np.ones((40, 3))]) + [0, 1e6, 0]
+    folds, ids = draw.integers(TEST_FOLD, 3, (len(points), 3)), np.arange(len(points))
+    scalers = [Standardizer(("a", "b", "c"), (0, 1e6, 5), scale) for scale in [(1, 1, 1), (30, 1, 0.1), (0.2, 9, 1)]]
+    rows = samples.columns(spark, customer_id=ids, features=points.tolist(), folds=folds.tolist())
+    rows = rows.selectExpr("customer_id", "0 AS label", "features", "cast(folds AS array<int>)")
+
+    found = nearest_neighbours(rows, rows, len(points), 7, scalers=scalers).orderBy("customer_id").collect()
+    for view, (scaler, dealt) in enumerate(zip(scalers, folds.T, strict=True)):
+        scaled = (points - scaler.means) / scaler.deviations
+        for row in found:
+            allowed = ids[(dealt != dealt[row.customer_id]) & (dealt != TEST_FOLD)]
+            order, _ = brute_force.nearest(scaled[[row.customer_id]], scaled[allowed], 7)
+            assert [neighbour.id for neighbour in row.neighbours[view]] == list(allowed[order[0]])
+
+
+def _closest(points, radii, stock, k):
+    batches = geometry.closest_pairs(geometry.Cells.of(points, TEST_FOLD), radii, geometry.Cells.of(stock), k)
+    return map(np.concatenate, zip(*batches, strict=True))
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(
     seed=st.integers(0, 10**6),
@@ -86,7 +111,7 @@ def test_single_precision_filter_never_loses_a_neighbour(seed, size, k, spread,
     all_distances = np.sqrt(((points[:, None] - stock) ** 2).sum(axis=2))
     wanted = np.sort(all_distances, axis=1)[:, :k]
     for radii in (np.full(9, np.inf), wanted[:, -1]):
-        _, _, distances = map(np.concatenate, zip(*geometry.closest_pairs(points, radii, stock, k), strict=True))
+        _, _, distances = _closest(points, radii, stock, k)
         np.testing.assert_allclose(distances, wanted.ravel(), rtol=1e-12, atol=1e-11)
 
 
@@ -96,7 +121,7 @@ def test_visitors_from_one_side_find_everything_within_their_radius(monkeypatch)
     everyone = draw.normal(size=(6000, 4))
     points, stock = everyone[everyone[:, 0] < 0][:400], everyone[everyone[:, 0] >= 0]
     radii = draw.uniform(0, 1.5, len(points))
-    who, whom, distances = map(np.concatenate, zip(*geometry.closest_pairs(points, radii, stock, 5), strict=True))
+    who, whom, distances = _closest(points, radii, stock, 5)
 
     order, true_distances = brute_force.nearest(points, stock, 5)
     inside, truly_inside = distances <= radii[who], true_distances <= radii[:, None]
@@ -104,18 +129,34 @@ def test_visitors_from_one_side_find_everything_within_their_radius(monkeypatch)
     assert sorted(zip(who[inside], whom[inside], strict=True)) == sorted(wanted)
 
 
-def test_cells_out_of_reach_hold_no_neighbour(monkeypatch):
-    monkeypatch.setattr(geometry, "CELL_ROWS", 100)
-    points = np.random.default_rng(0).normal(size=(3000, 3))
-    cells, asking = geometry.Cells(points), points[:80]
-    counts, listed = geometry.boxes_in_reach(asking, np.full(len(asking), 0.4), cells.lows, cells.highs)
+@pytest.mark.parametrize("deviations", [(1, 1, 1), (0.2, 1, 0.7)])
+def test_regions_out_of_reach_hold_no_neighbour(deviations):
+    points, view = np.random.default_rng(0).normal(size=(3000, 3)), geometry.Scaling(0, np.array(deviations))
+    pivots, asking = geometry.place_pivots(points, 45, passes=3), points[:80]
+    region = geometry.nearest_pivot(points, pivots)
+    boxes = [np.array([end(points[region == n], axis=0) for n in range(len(pivots))]) for end in (np.min, np.max)]
+    regions = geometry.Regions(pivots, geometry.Scaling(), *boxes)
+    counts, listed = regions.in_reach(asking, np.full((len(asking), 1), 0.4), [view])
     for point, reached in zip(asking, np.split(listed, counts.cumsum()[:-1]), strict=True):
-        searched = {row for cell in reached for row in cells.members[cell]}
-        assert set(np.flatnonzero(np.linalg.norm(points - point, axis=1) <= 0.4)) <= searched
-    assert counts.mean() < len(cells.members) / 4
+        assert set(region[np.linalg.norm(view(points - point), axis=1) <= 0.4]) <= set(reached)
+    assert counts.mean() < len(pivots) / 4
+
+
+def test_ten_times_the_candidates_take_under_three_times_the_comparisons(monkeypatch):
+    compared, bounds = [], geometry._Screen.bounds
+    monkeypatch.setattr(geometry._Screen, "bounds", lambda *x: compared.append(len(x[1]) * len(x[2])) or bounds(*x))
+
+    def per_visitor(size):
+        draw = np.random.default_rng(0)
+        points = draw.uniform(size=(size, 7)) @ np.linalg.qr(draw.normal(size=(23, 7))).Q.T
+        compared.clear()
+        _closest(points, np.full(size, np.inf), points, 25)
+        return sum(compared) / size
+
+    assert per_visitor(30_000) < 3 * per_visitor(3_000)
 
 
 def test_cells_stay_small_even_among_copies():
     points = np.vstack([np.random.default_rng(0).normal(size=(20_000, 3)), np.zeros((10_000, 3))])
-    members = geometry.Cells(points).members
+    members = geometry.Cells.of(points).members
     assert max(map(len, members)) <= geometry.CELL_ROWS and sorted(np.concatenate(members)) == list(range(len(points)))
