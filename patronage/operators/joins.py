@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.bloom import screen
 from patronage.operators.skew import HEAVY_KEYS, heaviest_keys
 from patronage.sources.scratch import materialize
 
@@ -64,6 +65,11 @@ def _fits_broadcast(table: DataFrame, wide: bool) -> bool:
     return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= BROADCAST_ROWS * NARROW_ROW_BYTES
 
 
+def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    # Equal numbers of different types have different hashes.
+    return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key])
+
+
 def join_evenly(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
 ) -> DataFrame:
@@ -72,8 +78,7 @@ def join_evenly(
     The entries of the heavy keys, which are few, are broadcast, so that their rows stay in place while the rest
     shuffle evenly. If entries may be ``wide``, their bytes are measured first. Both tables may be read repeatedly.
     """
-    # Equal numbers of different types have different hashes.
-    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key])
+    digest = _digest(rows, key)
     if not (heavy_keys := heaviest_keys(rows, digest)):
         return rows.join(per_key, list(key), how)
     is_heavy = digest.isin(list(heavy_keys))
@@ -93,6 +98,20 @@ def look_up(
     return join_evenly(rows, per_key, key, how, wide)
 
 
+def look_up_sparse(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
+) -> DataFrame:
+    """Like :func:`look_up`, for large rows of which most have no entry.
+
+    If ``per_key`` is too large to broadcast, a Bloom filter of its keys is, and only the rows that pass it shuffle.
+    """
+    if _fits_broadcast(per_key, wide):
+        return rows.join(F.broadcast(per_key), list(key), how)
+    suspects, cleared = screen(rows, per_key, _digest(rows, key))
+    joined = join_evenly(suspects, per_key, key, how, wide)
+    return joined.unionByName(cleared, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in the stored table ``unwanted``, where it may repeat. A null matches nothing."""
     return look_up(rows, unwanted.select(*key), key, "left_anti").select(*rows.columns)

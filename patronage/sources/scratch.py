@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,14 @@ _LARGE_ROW_OPTIONS = {
     "parquet.column.statistics.enabled": False,
 }
 
+# Where the running step of :func:`store_in_turn` keeps its scratch tables.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
+# Per session and setting: how many steps rely on it at the moment, and its value before the first of them.
+_settings_lock = Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_before: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
@@ -37,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,17 +74,57 @@ def materialize_as_table(df: DataFrame, large_rows: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps one after another, each to the stored result of the one before. Only the last result is left.
+
+    A step's input and scratch tables stay in the shared folder until its own result is complete, so it survives lost
+    executors. Then this removes them, and after a failure it removes all that it made. ``df`` itself is not touched.
+    """
+    spark, made = df.sparkSession, []
+
+    def remove_all_but(n_last: int) -> None:
+        while len(made) > n_last:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    try:
+        for step in steps:
+            scratch, result = new_run_folder(spark, "step"), new_run_folder(spark, "result")
+            made += [scratch, result]
+            outside = _step_folder.set(scratch)
+            try:
+                df = step(df)
+            finally:
+                _step_folder.reset(outside)
+            df.write.parquet(result)
+            df = spark.read.schema(df.schema).parquet(result)
+            remove_all_but(1)
+    except BaseException:
+        remove_all_but(0)
+        raise
+    return df
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Hold a setting. Where steps overlap, in threads or nested, the first sets it and the last puts it back."""
+    key = spark, name
+    with _settings_lock:
+        if not _setting_users[key]:
+            _settings_before[key] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+        _setting_users[key] += 1
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _settings_lock:
+            _setting_users[key] -= 1
+            if not _setting_users[key]:
+                del _setting_users[key]
+                if (before := _settings_before.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
-from patronage.operators import distributions, evaluation, quality, skew
+from patronage.operators import bloom, distributions, evaluation, quality, skew
 from patronage.operators.correlation import correlation_matrix, correlations
-from patronage.operators.joins import join_evenly, join_per_key, look_up, without_keys
+from patronage.operators.joins import join_evenly, join_per_key, look_up, look_up_sparse, without_keys
 from patronage.operators.ordering import with_previous, with_running_totals
 from patronage.operators.quantiles import quartiles
 from patronage.operators.scaling import Standardizer
@@ -188,3 +188,22 @@ def test_wide_entries_are_broadcast_only_if_their_bytes_are_few(spark, large_pat
         return "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
     assert is_broadcast(10) and not is_broadcast(1000)
+
+
+@pytest.mark.parametrize(("max_pages", "most_others"), [(bloom.MAX_PAGES, 0.01), (2, 0.3)])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, monkeypatch, max_pages, most_others):
+    monkeypatch.setattr(bloom, "MAX_PAGES", max_pages)
+    suspects, cleared = bloom.screen(spark.range(100_000), spark.range(0, 100_000, 5), F.xxhash64("id"))
+    assert "hashpartitioning" not in cleared._jdf.queryExecution().executedPlan().toString()
+    suspects, cleared = (part.toArrow()["id"].to_numpy() for part in (suspects, cleared))
+    assert sorted([*suspects, *cleared]) == list(range(100_000)) and all(cleared % 5)
+    assert len(suspects) - 20_000 < most_others * 80_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_look_up_equals_a_plain_join(spark, large_paths, how):
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    per_key = spark.range(0, 900, 10).selectExpr("int(id) AS key", "-id AS value")
+    assert Counter(look_up_sparse(rows, per_key, ["key"], how).collect()) == Counter(
+        rows.join(per_key, "key", how).collect()
+    )
