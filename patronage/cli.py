@@ -9,6 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronage.models.contest import Settings
+from patronage.models.data import Split
+from patronage.models.importance import input_importance
+from patronage.operators.calibration import calibration
+from patronage.operators.cohorts import cohort_retention
+from patronage.operators.differences import paired_differences
+from patronage.operators.evaluation import with_predictions
 from patronage.operators.features import EXPLORATORY_FEATURES, MODEL_FEATURES, FeatureSpec
 from patronage.plans import customer_report, experiments, feed, preparation, purchase_report, results, scoring
 from patronage.session import build_session
@@ -137,6 +143,16 @@ def value_history(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.publish_value_history(_log(spark, args), args.output)
 
 
+def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank customers as they stood before the last months, and compare with what they spent in those."""
+    return preparation.backtest_values(_log(spark, args), args.output, args.test_months)
+
+
+def cohorts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish how many customers of each month of first purchase buy again in each later month."""
+    return publish(cohort_retention(_log(spark, args)), args.output)
+
+
 def profile_purchases(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the exploratory profile of the log."""
     return purchase_report.profile_purchases(_log(spark, args), args.output)
@@ -168,6 +184,23 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     return results.evaluate_outputs(read_path(spark, args.model_outputs), args.output)
 
 
+def differences(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare every two models of saved outputs on the same customers, with standard errors."""
+    outputs = read_path(spark, args.model_outputs)
+    decided = outputs if "prediction" in outputs.columns else with_predictions(outputs)
+    return publish(paired_differences(decided), args.output)
+
+
+def calibrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish predicted against observed churn for the scores of saved outputs."""
+    return publish(calibration(read_path(spark, args.model_outputs), args.bins), args.output)
+
+
+def importance(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure what churn prediction loses without each group of inputs."""
+    return publish(input_importance(Split.of(read_path(spark, args.train), read_path(spark, args.test))), args.output)
+
+
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a churn model and score the log's customers."""
     return scoring.train_and_score(read_path(spark, args.train), _log(spark, args), args.output, _spec(args))
@@ -227,12 +260,17 @@ JOBS: dict[Job, list[Options]] = {
     clean: [_log_options],
     features: [_log_options, _feature_options],
     value_history: [_log_options],
+    backtest: [_log_options, _number_option("test-months", preparation.TEST_MONTHS)],
+    cohorts: [_log_options],
     profile_purchases: [_log_options],
     profile_customers: [_log_options, _density_options],
     compare: [_tables("train", "test"), _tuning_options(experiments.COMPARISON)],
     holdout: [_log_options, _number_option("test-share", 0.2), _feature_options, _tuning_options(experiments.HOLDOUT)],
     cross_validate: [_log_options, _number_option("folds", 3), _feature_options, _tuning_options(Settings())],
     evaluate: [_tables("model-outputs")],
+    differences: [_tables("model-outputs")],
+    calibrate: [_tables("model-outputs"), _number_option("bins", 10)],
+    importance: [_tables("train", "test")],
     score: [_tables("train"), _log_options, _feature_options],
     drift: [_tables("train"), _log_options, _feature_options],
     merge_feed: [_log_options, _tables("feed")],

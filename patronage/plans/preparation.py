@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators.backtest import TEST_MONTHS, earlier_values, lift_by_tenth
 from patronage.operators.cleaning import clean_purchases
 from patronage.operators.features import MODEL_FEATURES, FeatureSpec, customer_features
 from patronage.operators.history import value_history
@@ -41,3 +42,9 @@ def publish_features(purchases: DataFrame, output: str, spec: FeatureSpec = MODE
 def publish_value_history(purchases: DataFrame, output: str) -> DataFrame:
     """Publish every customer's value at each month's end at ``output``, and return it as read back."""
     return publish(value_history(purchases), output)
+
+
+def backtest_values(purchases: DataFrame, output: str, test_months: int = TEST_MONTHS) -> DataFrame:
+    """Publish the earlier value and later spend of all ``customers``, and the ``lift`` per tenth, which is returned."""
+    customers = publish(earlier_values(purchases, test_months), f"{output}/customers")
+    return publish(lift_by_tenth(customers), f"{output}/lift")

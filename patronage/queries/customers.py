@@ -7,10 +7,11 @@ from patronage.functions.numbers import total
 from patronage.functions.times import epoch_seconds
 from patronage.operators import features, mix, rollup
 from patronage.operators.cleaning import usable_purchases
+from patronage.operators.cohorts import cohort_retention
 from patronage.operators.distributions import histogram, shared_histogram, tally
 from patronage.operators.joins import with_key_stats
 from patronage.plans import customer_report
-from patronage.plans.preparation import publish_features, publish_value_history
+from patronage.plans.preparation import backtest_values, publish_features, publish_value_history
 from patronage.queries.shared_sql import USABLE, cells, customers_of, half_even, histogram_of, min_max, pearson
 from patronage.sources.scratch import new_run_folder
 from patronage.sources.tables import read_table
@@ -278,3 +279,48 @@ CUSTOMER_MIX_SHARES_SQL = f"""
 WITH used AS ({_MIX_CELLS})
 SELECT customer_id, column_name, level, avg((value = level)::INT) AS share
 FROM used JOIN (SELECT DISTINCT column_name, value AS level FROM used) USING (column_name) GROUP BY ALL"""
+
+
+def lifetime_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenth of the customers spent in the last year, ranked by lifetime value or by spend before it."""
+    return backtest_values(read_table(spark, data_dir, "purchases"), new_run_folder(spark, "backtest"))
+
+
+_TEST_END = f"(SELECT date_trunc('month', max(purchase_ts)) FROM {USABLE})"
+_TEST_START = f"{_TEST_END} - INTERVAL 12 MONTH"
+
+LIFETIME_VALUE_BACKTEST_SQL = f"""
+WITH later AS (
+    SELECT customer_id, count(*) AS orders, sum(total_amount) AS spend FROM {USABLE}
+    WHERE purchase_ts >= {_TEST_START} AND purchase_ts < {_TEST_END} GROUP BY customer_id),
+valued AS (
+    SELECT customer_id, unnest(['cltv', 'total_spend']) AS ranking,
+           unnest([printf('%.8e', cltv)::DOUBLE, total_spend]) AS value
+    FROM {customers_of(f"(FROM {USABLE} WHERE purchase_ts < {_TEST_START})")} WHERE cltv IS NOT NULL),
+ranked AS (
+    SELECT *, 10 * (rank() OVER (PARTITION BY ranking ORDER BY value DESC) - 1)
+              // count(*) OVER (PARTITION BY ranking) AS tenth,
+           avg(coalesce(spend, 0)) OVER (PARTITION BY ranking) AS average
+    FROM valued LEFT JOIN later USING (customer_id))
+SELECT ranking, tenth::INT AS tenth, count(*) AS n_customers, count(orders) AS n_buyers,
+       coalesce(sum(spend), 0)::BIGINT AS later_spend, later_spend / n_customers / nullif(average, 0) AS lift
+FROM ranked GROUP BY ranking, tenth, average"""
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of first purchase, the share of those customers who buy again so many months later."""
+    return cohort_retention(read_table(spark, data_dir, "purchases"))
+
+
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH dated AS (
+    SELECT customer_id, date_trunc('month', purchase_ts) AS month, max(month) OVER () AS unfinished,
+           min(month) OVER (PARTITION BY customer_id) AS cohort
+    FROM purchases),
+tried AS (
+    SELECT *, unnest(range(date_diff('month', cohort, unfinished)))::INT AS months_later
+    FROM (SELECT DISTINCT * FROM dated WHERE customer_id IS NOT NULL AND month < unfinished))
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_later, count(*) FILTER (month = cohort) AS cohort_size,
+       count(*) FILTER (date_diff('month', cohort, month) = months_later) AS n_active,
+       n_active / cohort_size AS retention
+FROM tried GROUP BY cohort, months_later"""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import evaluation
+from patronage.operators.calibration import calibration
+from patronage.operators.differences import paired_differences
 from patronage.operators.evaluation import RUN
 from patronage.plans.results import evaluate_outputs
 from patronage.sources.scratch import new_run_folder
@@ -129,3 +131,65 @@ EVALUATE_SAVED_RESULTS_SQL = f"""
 SELECT model, count(*)::INT AS n_folds, avg(precision) AS mean_precision, avg(f1) AS mean_f1,
        if(count(auc) = count(*), avg(auc), NULL) AS mean_auc
 FROM {_FIGURES} GROUP BY model"""
+
+
+def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn, by tenths of the score's range and of its ranks, for every fold and model."""
+    return calibration(_outputs(spark, data_dir))
+
+
+CHURN_SCORE_CALIBRATION_SQL = """
+WITH placed AS (
+    SELECT *, len([edge FOR edge IN range(1, 10) IF edge / 10 <= score]) AS by_score,
+           10 * (rank() OVER (PARTITION BY fold, model ORDER BY score) - 1)
+           // count(*) OVER (PARTITION BY fold, model) AS by_rank
+    FROM model_outputs),
+binned AS (
+    SELECT fold, model, basis, bin, count(*) AS n, count(*) FILTER (label = 1) AS n_churn, avg(score) AS mean_score
+    FROM (SELECT *, unnest(['score', 'rank']) AS basis, unnest([by_score, by_rank])::INT AS bin FROM placed)
+    GROUP BY ALL)
+SELECT *, n_churn / n AS churn_rate,
+       sum(n * abs(mean_score - n_churn / n)) OVER bins / sum(n) OVER bins AS calibration_error
+FROM binned WINDOW bins AS (PARTITION BY fold, model, basis)"""
+
+
+def paired_model_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models' precision, F1 and areas on the same customers, with the standard error of each difference."""
+    return paired_differences(evaluation.with_predictions(_outputs(spark, data_dir)))
+
+
+PAIRED_MODEL_DIFFERENCES_SQL = f"""
+WITH decided AS ({APPLY_BEST_THRESHOLD_SQL}),
+sides AS (
+    SELECT fold, a.model AS model_a, b.model AS model_b, customer_id, label, unnest([1, -1]) AS side,
+           unnest([a.score, b.score]) AS value, unnest([a.prediction, b.prediction]) AS decision
+    FROM decided a JOIN decided b USING (fold, customer_id, label) WHERE a.model < b.model),
+ranked AS (
+    SELECT *, sum(label) OVER run AS churners, sum(1 - label) OVER run AS stayers,
+           if(label = 1, sum(1 - label) OVER (run ORDER BY value) - sum(1 - label) OVER ties / 2,
+              sum(label) OVER (run ORDER BY value DESC) - sum(label) OVER ties / 2) AS wins
+    FROM sides
+    WINDOW run AS (PARTITION BY fold, model_a, model_b, side), ties AS (PARTITION BY fold, model_a, model_b, side, value)
+    QUALIFY least(churners, stayers) >= 2),
+counted AS (
+    SELECT *, sum(label * decision) OVER run - gone * label * decision AS tp,
+           sum((1 - label) * decision) OVER run - gone * (1 - label) * decision AS fp,
+           churners - gone * label AS p, stayers - gone * (1 - label) AS q,
+           sum(label * wins) OVER run - gone * wins AS won
+    FROM (SELECT *, unnest([0, 1]) AS gone FROM ranked)
+    WINDOW run AS (PARTITION BY fold, model_a, model_b, side, gone)),
+measured AS (
+    SELECT *, unnest(['precision', 'f1', 'auc', 'score_auc']) AS metric,
+           unnest([if(tp = 0, 0, tp / (tp + fp)), 2 * tp / (tp + fp + p), (1 + tp / p - fp / q) / 2, won / p / q]) AS x
+    FROM counted),
+customers AS (
+    SELECT fold, model_a, model_b, metric, customer_id, sum(side * x) FILTER (gone = 1) AS difference,
+           max(x) FILTER (gone = 0 AND side = 1) AS a, max(x) FILTER (gone = 0 AND side = -1) AS b
+    FROM measured GROUP BY ALL),
+folds AS (
+    SELECT fold, model_a, model_b, metric, count(*) AS n, max(a) AS a, max(b) AS b,
+           (count(*) - 1) * var_pop(difference) AS variance
+    FROM customers GROUP BY ALL)
+SELECT model_a, model_b, metric, count(*)::INT AS n_folds, sum(n)::BIGINT AS n_customers, avg(a) AS mean_a,
+       avg(b) AS mean_b, sqrt(sum(variance)) / count(*) AS std_error
+FROM folds GROUP BY model_a, model_b, metric"""

@@ -7,6 +7,7 @@ from patronage.models import knn, trees
 from patronage.models.baselines import with_baselines
 from patronage.models.bayes import fit_bayes
 from patronage.models.data import Folded, Split, complete_rows, examples, fit_scaler, model_inputs
+from patronage.models.importance import input_importance
 from patronage.models.lasso import fit_lasso, penalty_table
 from patronage.models.linear import weight_table
 from patronage.models.logistic import fit_logistic, with_probability
@@ -56,6 +57,11 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_customer(with_probability(split.test, model))
 
 
+def churn_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logistic model loses on the test customers when it is fitted without each group of inputs."""
+    return input_importance(_split(spark, data_dir))
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one standard deviation of each input moves the odds of churn."""
     train, scaler = _training(spark, data_dir)

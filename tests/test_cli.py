@@ -17,12 +17,17 @@ BATCH_JOBS = {
     "clean": (LOG, "", "is_weekend"),
     "features": (LOG, "", "cltv"),
     "value-history": (LOG, "", "month"),
+    "backtest": (f"{LOG} --test-months 6", "customers", "lift"),
+    "cohorts": (LOG, "", "retention"),
     "profile-purchases": (LOG, "headline", "n_rows"),
     "profile-customers": (f"{LOG} --binned-densities", "density_curves", "corr"),
     "compare": (f"{TRAIN} --test {{data}}/test_customers.parquet {QUICK}", "predictions", "f1"),
     "holdout": (f"{LOG} {QUICK}", "tree_nodes", "lasso_score"),
     "cross-validate": (f"{LOG} {QUICK} --folds 2", "mean_scores", "fold"),
     "evaluate": ("--model-outputs {data}/model_outputs.parquet", "mean_roc", "mean_f1"),
+    "differences": ("--model-outputs {data}/model_outputs.parquet", "", "std_error"),
+    "calibrate": ("--model-outputs {data}/model_outputs.parquet --bins 5", "", "calibration_error"),
+    "importance": (f"{TRAIN} --test {{data}}/test_customers.parquet", "", "loss_increase"),
     "score": (f"{TRAIN} {LOG}", "scores", "probability"),
     "drift": (f"{TRAIN} {LOG}", "", "distance"),
     "merge-feed": (f"{LOG} --feed {{data}}/purchase_feed.parquet", "purchases/changes", "origin"),
