@@ -1,15 +1,19 @@
 """NumPy and Arrow helpers for the operators that work on batches inside tasks."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 
+# Sums travel in chunks of this many cells. All tasks' sums are collected as they are if they have few cells together.
+_CHUNK_CELLS = 1024
+COLLECTED_CELLS = 1 << 20
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these sizes begin, and where the last ends."""
@@ -41,6 +45,12 @@ def stable_order(values: np.ndarray) -> np.ndarray:
     return tagged
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order of first appearance, and each value's place among them."""
+    coded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scramble of unsigned 64-bit values."""
     values = values ^ (values >> 30)
@@ -52,18 +62,36 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def sum_over_tasks(
-    df: DataFrame, summands: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]
+    df: DataFrame,
+    summands: Callable[[Batches], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+    n_tasks: float = math.inf,
 ) -> np.ndarray:
-    """The sum of the arrays, all of one fixed shape, that ``summands`` makes of each task's batches."""
+    """The sum of the arrays, all of one fixed shape, that ``summands`` makes of each task's batches.
+
+    A shuffle adds up the tasks' sums, unless ``n_tasks`` shows that they are few.
+    """
+    size, schema = math.prod(shape), "chunk int, cells binary"
+    grid = -(-size // _CHUNK_CELLS), min(size, _CHUNK_CELLS)
+
+    def as_rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+        yield pa.record_batch({"chunk": used, "cells": pa.array([total[n].tobytes() for n in used], pa.binary())})
 
-    def partial_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def task_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(grid)
         for summand in summands(batches):
-            total += summand
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
-
-    cells = df.mapInArrow(partial_sum, "cell long, value double").groupBy("cell").agg(F.sum("value")).toArrow()
-    total = np.zeros(shape)
-    total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-    return total
+            total.ravel()[:size] += summand.ravel()
+        return as_rows(total)
+
+    def added(batches: Batches) -> np.ndarray:
+        total = np.zeros(grid)
+        for batch in batches:
+            for chunk, cells in zip(*batch.to_pydict().values()):
+                total[chunk] += np.frombuffer(cells)
+        return total
+
+    sums = df.mapInArrow(task_sum, schema)
+    if n_tasks * size > COLLECTED_CELLS:
+        sums = sums.repartition("chunk").mapInArrow(lambda batches: as_rows(added(batches)), schema)
+    return added(sums.toArrow().to_batches()).ravel()[:size].reshape(shape)

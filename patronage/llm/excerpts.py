@@ -1,60 +1,42 @@
-"""Exact retrieval: in which passages of a corpus an unbroken run of the words of a few given texts begins."""
+"""Exact retrieval: where in a corpus an unbroken run of the words of some given texts begins."""
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
 import numpy as np
 
 from patronage.llm.arrays import spread
-from patronage.llm.latent import STRIDE, Passages
+from patronage.llm.latent import Passages
+from patronage.llm.postings import Postings
 
 # Odd, and so invertible modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-_FILTER_BITS = 20
 
-
-def _run_hashes(words: np.ndarray, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+def _run_hashes(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
     """Per length, a polynomial hash of the run that begins at each word, as a difference of running sums."""
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * np.full(len(words), _BASE, np.uint64).cumprod(), out=sums[1:])
     unshift = np.full(len(sums), _INVERSE, np.uint64).cumprod()
     for length in lengths:
-        yield (sums[length:] - sums[:-length]) * unshift[:-length]
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - _FILTER_BITS).view(np.int64)
+        yield length, (sums[length:] - sums[:-length]) * unshift[:-length]
 
 
 class ExcerptIndex:
-    """Every run of ``run_words[t]`` words of each text t of ``queries``. A text with a 0 there has none."""
-
-    def __init__(self, queries: Passages, run_words: Sequence[int]) -> None:
-        self._lengths = sorted(set(run_words) - {0})
-        self._texts_of: dict[int, list[int]] = {}
-        self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
-        counts = np.diff(queries.bounds)
-        text, place = spread(counts)
-        for length, hashes in zip(self._lengths, _run_hashes(queries.hashes, self._lengths)):
-            starts = np.flatnonzero((np.take(run_words, text) == length) & (place + length <= counts[text]))
-            self._may_hold[_slots(hashes[starts])] = True
-            for run, query in dict.fromkeys(zip(hashes[starts].tolist(), text[starts].tolist())):
-                self._texts_of.setdefault(run, []).append(query)
-
-    def search(self, corpus: Passages) -> Iterator[tuple[int, int]]:
-        """Every (passage, query text) where a run of the text begins. Hashes may collide, which only adds pairs."""
-        for length, hashes in zip(self._lengths, _run_hashes(corpus.hashes, self._lengths)):
-            starts = np.flatnonzero(self._may_hold.take(_slots(hashes)))
-            starts = starts[[run in self._texts_of for run in hashes[starts].tolist()]]
-            text = np.searchsorted(corpus.bounds, starts, side="right") - 1
-            within = starts + length <= corpus.bounds[text + 1]
-            starts, text = starts[within], text[within]
-            strides = np.searchsorted(corpus.text, text) + (starts - corpus.bounds[text]) // STRIDE
-            # The last stride of a text begins no passage, but ends the one before.
-            passages = np.where(corpus.is_passage[strides], strides, strides - 1)
-            for passage, hits in groupby(zip(passages.tolist(), hashes[starts].tolist()), itemgetter(0)):
-                for query in sorted({query for _, run in hits for query in self._texts_of[run]}):
-                    yield passage, query
+    """Every run of ``run_words`` words of the texts of ``queries``, and each shorter text whole."""
+
+    def __init__(self, queries: Passages, run_words: int) -> None:
+        self._queries, self._runs, counts = queries, {}, np.diff(queries.bounds)
+        (text, place), lengths = spread(counts), np.minimum(counts, run_words)
+        for length, hashes in _run_hashes(queries.hashes, np.unique(lengths[lengths > 0]).tolist()):
+            starts = np.flatnonzero((lengths[text] == length) & (place + length <= counts[text]))
+            self._runs[length] = Postings(hashes[starts], text[starts], starts)
+
+    def search(self, corpus: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of all finds: the corpus's word at which a run begins, and the query text that it is from."""
+        for length, hashes in _run_hashes(corpus.hashes, list(self._runs)):
+            for starts, positions in self._runs[length].find(hashes):
+                is_true = starts + length <= corpus.bounds[corpus.text_at(starts) + 1]
+                for step in range(length):
+                    is_true &= corpus.hashes[starts + step] == self._queries.hashes[positions + step]
+                yield starts[is_true], self._queries.text_at(positions[is_true])

@@ -1,8 +1,12 @@
-"""Latent semantic retrieval: which passages of a corpus resemble the passages of a few given texts.
+"""Latent semantic retrieval: which passages of a corpus resemble the passages of some given texts.
 
 A passage is two consecutive strides of words, so passages overlap by half. It is a TF-IDF vector over hashed words.
 Only the words of the given texts can add to a cosine with them, so the latent space spans just those, and all other
 words count towards a passage's length alone.
+
+The given passages' latent vectors are filed under their rarer pairs of nearby words. A passage of the corpus takes its
+cosines only with the vectors that its own pairs lead to, which are a few in ten thousand. If half of a text's
+words survive a rewording, some of the survivors are neighbours or next but one.
 """
 
 from collections.abc import Iterator
@@ -13,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronage.llm.arrays import Batches, bounds_of, spread, sum_over_tasks
+from patronage.llm.postings import Postings
 from patronage.llm.words import Words, text_portions
 
 STRIDE = 16
@@ -22,13 +27,23 @@ TERM_BITS = 18
 # One more term than there are hashes, to fill up the last stride of a text.
 _BLANK = 1 << TERM_BITS
 
+# Terms beyond this many share the columns of the TF-IDF matrix, which bounds the space whatever the given texts.
+MAX_COLUMNS = 1 << 14
+
+# How far apart the two words of a pair may be in a given text, and in the corpus, where words may have been put in.
+_FILED_GAPS = (1, 2)
+_PROBED_GAPS = (1, 2, 3)
+
+# The share of a given text's pairs, from the rarest, under which it is filed.
+FILED_SHARE = 0.4
+
 # Passages are projected this many at a time, which keeps the work in the processor's cache.
-_TILE = 512
+_TILE = 128
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts as word ``hashes``, and as ``strides`` of terms.
+    """Texts as word ``hashes`` between ``bounds``, and as ``strides`` of terms between ``stride_bounds``.
 
     If ``is_passage[p]``, the strides p and p + 1 are a passage, which starts at word ``start[p]`` of text ``text[p]``.
     """
@@ -36,6 +51,7 @@ class Passages:
     hashes: np.ndarray
     bounds: np.ndarray
     strides: np.ndarray
+    stride_bounds: np.ndarray
     text: np.ndarray
     start: np.ndarray
     is_passage: np.ndarray
@@ -49,7 +65,7 @@ class Passages:
         shift = np.repeat(first_stride[:-1] * STRIDE - words.bounds[:-1], words.counts)
         terms[np.arange(len(hashes)) + shift] = hashes >> 64 - TERM_BITS
         is_passage = (stride + 1 < n_strides[text]) & (words.counts[text] > 0)
-        return cls(hashes, words.bounds, terms.reshape(-1, STRIDE), text, stride * STRIDE, is_passage)
+        return cls(hashes, words.bounds, terms.reshape(-1, STRIDE), first_stride, text, stride * STRIDE, is_passage)
 
     def terms(self, passages: np.ndarray) -> np.ndarray:
         return np.hstack([self.strides[passages], self.strides[passages + 1]])
@@ -57,102 +73,152 @@ class Passages:
     def words(self, text: int) -> np.ndarray:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
+    def text_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, side="right") - 1
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's IDF, by the strides of all texts that hold it, and the number of strides."""
+    def passage_from(self, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The passage of each text whose first stride holds this word, or else the nearest that the text has."""
+        first = self.stride_bounds[texts]
+        return np.clip(first + starts // STRIDE, first, self.stride_bounds[texts + 1] - 2)
+
+
+def stride_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """For each term the number of strides of all texts that hold it, and the number of strides."""
 
-    def stride_counts(batches: Batches) -> Iterator[np.ndarray]:
+    def of_batches(batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_portions(batches):
             ordered = np.sort(Passages.of(batch["text"]).strides, axis=1)
             counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) != 0], minlength=_BLANK + 1)
             counts[_BLANK] = len(ordered)
             yield counts
 
-    counts = sum_over_tasks(texts.select("text"), stride_counts, (_BLANK + 1,))
-    idf = np.log((counts[_BLANK] + 2) / (counts + 1)).astype(np.float32)
-    idf[_BLANK] = 0
-    return idf, int(counts[_BLANK])
+    counts = sum_over_tasks(texts.select("text"), of_batches, (_BLANK + 1,))
+    return counts[:_BLANK], int(counts[_BLANK])
 
 
-def _lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The length of each row's TF-IDF vector. The k-th use of a term adds 2k - 1 to the square of its count."""
-    ordered, place = np.sort(terms, axis=1), np.arange(terms.shape[1])
-    first_use = np.maximum.accumulate(np.where(np.diff(ordered, axis=1, prepend=-1) != 0, place, 0), axis=1)
-    return np.sqrt((idf[ordered] ** 2 * (2 * (place - first_use) + 1)).sum(axis=1))
-
-
-def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each line of ``rows``, the sum of those rows of ``table``."""
-    total = table.take(rows[:, 0], axis=0)
-    for more in rows.T[1:]:
-        total += table.take(more, axis=0)
-    return total
+def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Each term's IDF by its :func:`stride_counts`, with 0 for the blank, and the number of strides."""
+    counts, n_strides = stride_counts(texts)
+    return np.append(np.log((n_strides + 2) / (counts + 1)), 0).astype(np.float32), n_strides
 
 
-class LatentIndex:
-    """The passages of ``queries`` in a latent space of the given rank.
+class LatentSpace:
+    """A space of the given rank over the ``terms`` that the given texts have.
 
-    The space is fitted, by randomised SVD with power iterations (Halko, Martinsson and Tropp), to the unit passage
-    vectors of ``weighted_texts`` (text, weight). Tasks multiply by their own passages, which never leave them.
+    It is fitted, by randomised SVD with power iterations (Halko, Martinsson and Tropp), to the unit passage vectors of
+    ``weighted_texts`` (text, weight). Tasks multiply by their own passages, which never leave them.
     """
 
-    def __init__(self, queries: Passages, idf: np.ndarray, weighted_texts: DataFrame, rank: int, passes: int) -> None:
-        self._idf = idf
-        terms = np.union1d(queries.strides, [_BLANK])
-        # Terms that no query has share the last row with the blank, whose weight is 0.
-        self._row_of = np.full(_BLANK + 1, len(terms) - 1, np.int32)
-        self._row_of[terms] = np.arange(len(terms))
-        self._row_idf = idf[terms][:, None]
+    def __init__(
+        self, terms: np.ndarray, idf: np.ndarray, n_strides: int, weighted_texts: DataFrame, rank: int, passes: int
+    ) -> None:
+        self.is_unseen = idf > np.log((n_strides + 2) / 1.5)
+        self.idf, self._weights, self._column_of = idf, np.zeros_like(idf), np.zeros(len(idf), np.int32)
+        self._weights[terms], n_columns = idf[terms], min(len(terms), MAX_COLUMNS)
+        self._column_of[terms[np.argsort(idf[terms], kind="stable")]] = np.arange(len(terms)) % n_columns
 
-        basis = np.random.default_rng(0).standard_normal((len(terms), min(rank + 10, len(terms))))
+        basis = np.random.default_rng(0).standard_normal((n_columns, min(rank + 10, n_columns)))
         for _ in range(passes):
-            basis = np.linalg.svd(self._gram_times(weighted_texts, basis), full_matrices=False).U
-        self._term_vectors = (basis[:, :rank] * self._row_idf).astype(np.float32)
-
-        passages = np.flatnonzero(queries.is_passage)
-        terms = queries.terms(passages)
-        lengths = _lengths(terms, idf)
-        vectors = _sum_rows(self._term_vectors, self._row_of[terms]) / lengths[:, None]
-        # Scaled so that a copy scores 1 however much of it the space holds. A text of few or common words, which the
-        # rest of a passage would drown, is raised to the weight of an average stride.
-        average_stride = np.sqrt((np.exp(-idf) - np.exp(-idf.max())) @ idf**2)
-        coverage = lengths / np.maximum(lengths, average_stride)
-        self._queries = (vectors.T / np.maximum((vectors**2).sum(axis=1) * coverage, 1e-9)).astype(np.float32)
-        self._query_text = queries.text[passages]
+            basis = np.linalg.svd(self._gram_times(weighted_texts, basis.astype(np.float32)), full_matrices=False).U
+        self._basis = basis[:, :rank].astype(np.float32)
 
     def _gram_times(self, weighted_texts: DataFrame, basis: np.ndarray) -> np.ndarray:
         """A'WA times the basis, where A has a row per passage and W holds the weights."""
-        idf, row_of, weighted_basis = self._idf, self._row_of, (basis * self._row_idf).astype(np.float32)
 
         def products(batches: Batches) -> Iterator[np.ndarray]:
-            total = np.zeros(weighted_basis.shape)
+            total = np.zeros(basis.shape)
             for batch in text_portions(batches):
                 found, weights = Passages.of(batch["text"]), batch["weight"].to_numpy()
                 every = np.flatnonzero(found.is_passage)
-                for start in range(0, len(every), _TILE):
-                    passages = every[start : start + _TILE]
+                for passages in (every[start : start + _TILE] for start in range(0, len(every), _TILE)):
                     terms = found.terms(passages)
-                    used, column = np.unique(row_of[terms], return_inverse=True)
+                    used, column = np.unique(self._column_of[terms], return_inverse=True)
                     cells = (np.arange(len(passages))[:, None] * len(used) + column).ravel()
-                    counts = np.bincount(cells, minlength=len(passages) * len(used)).astype(np.float32)
-                    counts = counts.reshape(len(passages), len(used))
-                    scale = (weights[found.text[passages]] / _lengths(terms, idf) ** 2).astype(np.float32)
-                    total[used] += counts.T @ (counts @ weighted_basis[used] * scale[:, None])
+                    rows = np.bincount(cells, self._weights[terms].ravel(), len(passages) * len(used))
+                    rows = rows.astype(np.float32).reshape(len(passages), len(used))
+                    scale = (weights[found.text[passages]] / self.lengths(terms) ** 2).astype(np.float32)
+                    total[used] += rows.T @ (rows @ basis[used] * scale[:, None])
             yield total
 
-        return sum_over_tasks(weighted_texts, products, basis.shape) * self._row_idf
+        return sum_over_tasks(weighted_texts, products, basis.shape)
+
+    def lengths(self, terms: np.ndarray) -> np.ndarray:
+        """The length of each row's TF-IDF vector. The k-th use of a term adds 2k - 1 to the square of its count."""
+        ordered, place = np.sort(terms, axis=1), np.arange(terms.shape[1])
+        first_use = np.maximum.accumulate(np.where(np.diff(ordered, axis=1, prepend=-1) != 0, place, 0), axis=1)
+        return np.sqrt((self.idf[ordered] ** 2 * (2 * (place - first_use) + 1)).sum(axis=1))
+
+    def vectors(self, terms: np.ndarray) -> np.ndarray:
+        """The latent vector of each row's unit TF-IDF vector."""
+        vectors = np.empty((len(terms), 1, self._basis.shape[1]), np.float32)
+        for tile in (slice(start, start + _TILE) for start in range(0, len(terms), _TILE)):
+            weights = (self._weights[terms[tile]] / self.lengths(terms[tile])[:, None]).astype(np.float32)
+            vectors[tile] = weights[:, None] @ self._basis.take(self._column_of[terms[tile]], axis=0)
+        return vectors[:, 0]
+
+
+def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return firsts * np.uint64(0x9E3779B97F4A7C15) + seconds
+
+
+class LatentIndex:
+    """The passages of those texts of ``queries`` that have ``min_words`` words. Each is filed by itself alone."""
+
+    def __init__(self, queries: Passages, space: LatentSpace, min_words: int = 2) -> None:
+        self._queries, self._space, idf = queries, space, space.idf
+        self._row = queries.is_passage.cumsum() - 1
+        terms = queries.terms(np.flatnonzero(queries.is_passage))
+        self._vectors = space.vectors(terms)
+        lengths = np.concatenate([space.lengths(part) for part in np.array_split(terms, len(terms) // 4096 + 1)])
+        # Scaled so that a copy scores 1 however much of it the space holds. A text of few or common words, which the
+        # rest of a passage would drown, is raised to the weight of an average stride.
+        average_stride = np.sqrt((np.exp(-idf) - np.exp(-idf.max())) @ idf**2)
+        coverage, held = lengths / np.maximum(lengths, average_stride), (self._vectors**2).sum(axis=1)
+        self._vectors /= np.maximum(held * coverage, 1e-9)[:, None]
+        self._lengths = lengths * coverage
+        self._postings = self._filed(min_words)
+
+    def _filed(self, min_words: int) -> Postings:
+        """The rarer part of each text's pairs. Those with a word that the corpus lacks could never be hit."""
+        hashes, counts, space = self._queries.hashes, np.diff(self._queries.bounds), self._space
+        (text, place), rarity = spread(counts), np.where(space.is_unseen, -np.inf, space.idf)[hashes >> 64 - TERM_BITS]
+        room = np.where(counts >= min_words, counts, 0)[text] - place
+        firsts = [np.flatnonzero(room > gap) for gap in _FILED_GAPS]
+        first, second = np.concatenate(firsts), np.concatenate([at + gap for at, gap in zip(firsts, _FILED_GAPS)])
+        rarest_first = np.lexsort((-rarity[first] - rarity[second], text[first]))
+        of_text, rank = spread(n_pairs := np.bincount(text[first]))
+        filed = rarest_first[rank < FILED_SHARE * n_pairs[of_text]]
+        return Postings(_pair_keys(hashes[first[filed]], hashes[second[filed]]), text[first[filed]], first[filed])
+
+    def _meetings(self, corpus: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of the corpus's passages that hit a filed pair, each with the given passage that lines up best."""
+        queries, n_strides = self._queries, len(self._queries.strides)
+        keys = np.column_stack([_pair_keys(corpus.hashes, np.roll(corpus.hashes, -gap)) for gap in _PROBED_GAPS])
+        for hits, there in self._postings.find(keys.ravel()):
+            here, gap = divmod(hits, len(_PROBED_GAPS))
+            text, query = corpus.text_at(here), queries.text_at(there)
+            word, given_word = here - corpus.bounds[text], there - queries.bounds[query]
+            passages = corpus.passage_from(text, np.stack([word, word - STRIDE]))
+            aligned = queries.passage_from(query, corpus.start[passages] + given_word - word + STRIDE // 2)
+            is_inside = here + np.take(_PROBED_GAPS, gap) < corpus.bounds[text + 1]
+            met = np.sort((passages * n_strides + aligned)[:, is_inside], axis=None)
+            met = met[np.diff(met, prepend=-1) > 0]
+            yield from (divmod(part, n_strides) for part in np.array_split(met, len(met) // (8 * _TILE) + 1))
+
+    def _exact_cosines(self, terms: np.ndarray, given: np.ndarray) -> np.ndarray:
+        uses = (terms[:, :, None] == self._queries.terms(given)[:, None]).sum(axis=2, dtype=np.uint8)
+        products = (uses * self._space.idf[terms] ** 2).sum(axis=1)
+        return products / self._space.lengths(terms) / self._lengths[self._row[given]]
 
     def search(self, corpus: Passages, min_cosine: float) -> Iterator[tuple[int, int]]:
-        """Every (passage, query text) whose cosine, as the latent space estimates it, is at least ``min_cosine``."""
-        rows, squares = self._row_of[corpus.strides], (self._idf[corpus.strides] ** 2).sum(axis=1)
-        for start in range(0, len(rows) - 1, _TILE):
-            tile = slice(start, start + _TILE + 1)
-            by_stride = _sum_rows(self._term_vectors, rows[tile]) @ self._queries
-            products = by_stride[:-1] + by_stride[1:]
-            # Repeated terms only lengthen a vector, so the length without them rules out most passages cheaply.
-            may_reach = products.max(axis=1) >= min_cosine * np.sqrt(squares[tile][:-1] + squares[tile][1:])
-            near = np.flatnonzero(may_reach & corpus.is_passage[tile][:-1])
-            if len(near):
-                reached = products[near] >= min_cosine * _lengths(corpus.terms(start + near), self._idf)[:, None]
-                passage, query = np.nonzero(reached)
-                yield from dict.fromkeys(zip((start + near[passage]).tolist(), self._query_text[query].tolist()))
+        """The (passage, query text) whose cosine, as the latent space estimates it, is at least ``min_cosine``.
+
+        Common words weigh more in that space, so a pair is discarded if its true cosine is not even half as much.
+        """
+        for passages, given in self._meetings(corpus):
+            distinct, place = np.unique(passages, return_inverse=True)
+            vectors = self._space.vectors(corpus.terms(distinct))
+            is_near = np.einsum("ij,ij->i", vectors[place], self._vectors[self._row[given]]) >= min_cosine
+            passages, given = passages[is_near], given[is_near]
+            is_real = self._exact_cosines(corpus.terms(passages), given) >= min_cosine / 2
+            yield from zip(passages[is_real].tolist(), self._queries.text[given[is_real]].tolist())

@@ -1,6 +1,6 @@
 """Finding and hashing the words of many texts at once, on their UTF-8 bytes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,23 @@ PORTION_BYTES = 1 << 20
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 
-# The characters that part the words of ``Words.plain``, as ranges for a regular expression.
-PLAIN_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{203F}\x{3000}-\x{303F}"
+# Ranges of code points: Latin-1, general, CJK and full-width punctuation.
+_SIGNS = [
+    (0x0080, 0x00BF),
+    (0x2000, 0x203F),
+    (0x3000, 0x303F),
+    (0xFF01, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+]
+
+# Scripts without spaces whose characters are syllables or words: kana and Han.
+_SYLLABLES = [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)]
+
+# Scripts without spaces whose characters are letters: Thai, Lao, Tibetan and Myanmar, and Khmer.
+_LETTERS = [(0x0E00, 0x109F), (0x1780, 0x17FF)]
+_LETTERS_PER_WORD = 4
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -29,6 +44,19 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[pa.R
             yield batch[rows]
 
 
+def filled_portions(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """The texts in batches of about ``size`` bytes, however small the batches are in which they arrive."""
+    held, n_bytes = [], 0
+    for batch in text_portions(batches, size // 16 + 1):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 @dataclass(frozen=True)
 class Words:
     """Word i is ``data[starts[i]:][:lengths[i]]``, and text t has the words ``bounds[t]`` up to ``bounds[t + 1]``."""
@@ -41,24 +69,38 @@ class Words:
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
         """Whatever lies between ASCII white space, with A to Z in lower case."""
-        data, text_bounds = _separated(pc.ascii_lower(texts))
-        return cls._runs(data, text_bounds, ~IS_SPACE.take(data))
+        data, text_bounds = separated(pc.ascii_lower(texts))
+        return cls.of_runs(data, text_bounds, ~IS_SPACE.take(data))
 
     @classmethod
     def plain(cls, texts: pa.Array) -> "Words":
-        """Words in lower case, without ASCII, Latin-1, general or CJK punctuation."""
+        """Words in lower case, without ASCII, Latin-1, general or CJK punctuation.
+
+        In Chinese and Japanese each character is a word. Thai and similar scripts are cut, about every fourth letter,
+        where a hash of the two letters around the cut says so; a phrase is thus cut alike in any surroundings.
+        """
         # These two letters do not survive a trip through upper case.
         folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), "ς", "σ")
-        data, text_bounds = _separated(folded)
+        data, text_bounds = separated(folded)
         in_word = _IS_ALPHANUMERIC.take(data)
-        leads = np.flatnonzero((data == 0xC2) | (data >> 1 == 0xE2 >> 1))
-        signs = leads[(data[leads] == 0xC2) | (data[leads + 1] == 0x80)]
-        in_word[signs] = in_word[signs + 1] = in_word[signs[data[signs] != 0xC2] + 2] = False
-        return cls._runs(data, text_bounds, in_word)
+        starts, ends, codes = _wide_characters(data)
+        for step in range(3):
+            in_word[np.minimum(starts + step, ends - 1)[_is_among(codes, _SIGNS)]] = False
+        alone, letters = _is_among(codes, _SYLLABLES), np.flatnonzero(_is_among(codes, _LETTERS))
+        drawn = mix((codes[letters[:-1]] << 32 | codes[letters[1:]]).view(np.uint64)) % _LETTERS_PER_WORD == 0
+        between = starts[letters[1:]][drawn & (ends[letters[:-1]] == starts[letters[1:]])]
+        return cls.of_runs(data, text_bounds, in_word, np.concatenate([starts[alone], ends[alone], between]))
 
     @classmethod
-    def _runs(cls, data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray) -> "Words":
+    def of_runs(
+        cls, data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray, cuts: Sequence[int] = ()
+    ) -> "Words":
+        """The runs of bytes that are ``in_word``, also parted before the bytes ``cuts``. No text may end in one."""
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        if len(cuts):
+            is_cut = np.zeros_like(in_word)
+            is_cut[cuts] = in_word[cuts] & in_word[cuts - 1]
+            edges = np.sort(np.concatenate([edges, np.flatnonzero(is_cut).repeat(2)]))
         starts = np.ascontiguousarray(edges[::2])
         return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_bounds))
 
@@ -71,8 +113,23 @@ class Words:
         return hash_spans(self.data, self.starts, self.lengths)
 
 
-def _separated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return from_cells(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type)))
+def separated(texts: pa.Array, end: str = " ") -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts, each followed by ``end``, and the bounds of each in them."""
+    return from_cells(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(end, texts.type)))
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and code point of each Latin-1 sign and each character of three or four bytes."""
+    starts = np.flatnonzero((data == 0xC2) | (data >= 0xE0))
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    codes = data[starts] & (0x7F >> sizes)
+    for step in range(1, 4):
+        codes = np.where(step < sizes, codes << 6 | data.take(starts + step, mode="clip") & 0x3F, codes)
+    return starts, starts + sizes, codes
+
+
+def _is_among(codes: np.ndarray, ranges: Sequence[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted((np.array(ranges) + [0, 1]).ravel(), codes, side="right") % 2 == 1
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

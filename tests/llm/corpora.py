@@ -4,6 +4,8 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ _SYLLABLES = "ba ke li mo nu ra se ti vo zu an er ol ém ßt".split()
 
 # Names that the operators use for their own columns.
 CLASHING = """row row_key blob findings kept policy failure_bits n_words shard slot rank group slice position place size
-draw fingerprint component_id first score held_out toxic piece length offset sequence_id best item_id edits""".split()
+draw fingerprint component_id first score held_out toxic piece length offset sequence_id best item_id edits
+phrase count receiver lost line n_lines n_dropped evidence""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -67,3 +70,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        return in_order(connection.sql(sql).fetchall())

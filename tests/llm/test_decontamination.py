@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronage.llm import latent, queries
-from patronage.llm.decontamination import Search, drop_contaminated, flag_contaminated
+from patronage.llm import latent, matching, queries
+from patronage.llm.decontamination import Search, drop_contaminated, find_matches, flag_contaminated
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose, rows_of
 
 ITEMS = [(i, prose(5000 + i, n_words), f"answer {i} follows") for i, n_words in enumerate([8, 15, 20, 40, 59, 200] * 8)]
@@ -113,10 +113,12 @@ def test_a_part_of_a_very_long_item_is_a_match(spark):
     items = [(1, prose(7000, 30_000), None), (2, "same " * 100_000, None)]
     rows = [(1, planted(1, " ".join(items[0][1].split()[9000:9600]))), (2, items[1][1]), (3, prose(3, 5000))]
     flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(flagged, "doc_id", "item_id") == [(1, 1), (2, 2), (3, None)]
+    quoting, copy, clean = rows_of(flagged, "doc_id", "item_id", "evidence", "overlap")
+    assert (copy, clean) == ((2, 2, "copy", 1), (3, None, None, 0))
+    assert quoting == (1, 1, "excerpt", pytest.approx(600 / 30_000, abs=1e-4))
 
 
-def test_an_excerpt_across_a_cut_of_a_long_item_is_a_match(spark):
+def test_an_excerpt_from_anywhere_in_a_long_item_is_a_match(spark):
     items, rows = [], []
     for item_id, gap in enumerate([" ", " - ", " — "]):
         words = prose(7100 + item_id, 700).split()
@@ -127,14 +129,86 @@ def test_an_excerpt_across_a_cut_of_a_long_item_is_a_match(spark):
     assert rows_of(flagged, "doc_id", "item_id") == in_order(enumerate(item_id for item_id, _ in rows))
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "一列火车以每小时六十公里的速度从甲地开往乙地，两地相距二百四十公里，请问这列火车需要几个小时才能到达？"
+    thai = "รถไฟขบวนหนึ่งแล่นจากเมืองแรกไปยังเมืองที่สองด้วยความเร็วหกสิบกิโลเมตรต่อชั่วโมงจะต้องใช้เวลาเดินทางทั้งหมดกี่ชั่วโมง"
+    items = [(1, "Who painted Guernica first?", None), (2, chinese, None), (3, thai, None), (4, "Paris", None)]
+    texts = {
+        "Who painted Guernica first?": (1, "copy", None),
+        "Today we ask: WHO painted 'Guernica' first, and why did anyone paint it again?": (1, "copy", None),
+        "Who painted it first? Guernica.": (None, None, None),
+        chinese: (2, "copy", None),
+        f"今天的作业如下{chinese.replace('，', ', ')}答完请交给老师": (2, "copy", None),
+        f"他说{chinese[5:19]}然后就走了": (2, "excerpt", None),
+        "今天天气很好，我们坐火车从北京去上海，一共用了五个小时。": (None, None, None),
+        f"คำถามวันนี้{thai}ครับ": (3, "copy", None),
+        "วันนี้อากาศดีมากเราจึงนั่งรถไฟไปยังเมืองที่สองและใช้เวลาเดินทางทั้งหมดห้าชั่วโมง": (None, None, None),
+        "paris!": (4, "copy", None),
+        "We went to Paris in the spring.": (None, None, 4),
+    }
+    docs = documents(spark, enumerate(texts))
+    flagged = flag_contaminated(docs, benchmark(spark, items)).orderBy("doc_id")
+    assert flagged.select("item_id", "evidence", "weak_item_id").collect() == list(texts.values())
+
+
+def test_long_sequences_are_compared_in_bands(monkeypatch):
+    monkeypatch.setattr(matching, "BAND_WORDS", 7)
+    draw = random.Random(0)
+    for _ in range(300):
+        a, b = (draw.choices(range(draw.randint(1, 9)), k=draw.randrange(40)) for _ in range(2))
+        assert matching.common_subsequence(a, b) == common_subsequence(a, b)
+
+
+def plain_match(item, words):
+    """The whole rule for an item of thirteen or more words without an answer, over a whole short document."""
+
+    def runs(of, length):
+        return {tuple(of[start : start + length]) for start in range(len(of) - length + 1)}
+
+    def closes(stretch):
+        is_answered = stretch[-1] in item[-4:] and common_subsequence(item[-4:], stretch[-8:]) >= 2
+        return is_answered and 2 * common_subsequence(item, stretch) >= len(item)
+
+    overlap = common_subsequence(item, words) / len(item)
+    stretches = (words[max(end - 3 * len(item) // 2, 0) : end] for end in range(1, len(words) + 1))
+    is_paraphrase = overlap >= 0.5 and (tuple(item[-4:]) in runs(words, 4) or any(map(closes, stretches)))
+    return overlap >= 0.75 or is_paraphrase or bool(runs(item, 13) & runs(words, 13))
+
+
+def test_recall_against_the_whole_rule_with_megabytes_of_items_in_any_blocks(spark, large_dir):
+    draw, docs = random.Random(0), queries.read_corpus(spark, large_dir).select("text").toArrow()["text"].to_pylist()
+    words = [word for text in docs[:3000] for word in re.findall(r"[^\W_]+", text.lower().replace("ß", "ss"))]
+    stretches = {tuple(words[start : start + draw.randint(15, 60)]) for start in range(0, len(words) - 60, 60)}
+    items = sorted(item for item in stretches if len(set(item)) > 0.7 * len(item))
+    assert sum(len(" ".join(item)) for item in items) > 3_000_000
+
+    def leak(item, every):
+        changed = [draw.choice(words) if i % every == 1 else word for i, word in enumerate(item)]
+        return [*draw.choices(words, k=draw.randrange(40)), *changed, *draw.choices(words, k=draw.randrange(40))]
+
+    texts = [leak(item, 2 + i % 2) for i, item in enumerate(draw.sample(items, 120))]
+    wanted = {
+        (doc_id, item_id)
+        for doc_id, (text, present) in enumerate(zip(texts, map(set, texts)))
+        for item_id, item in enumerate(items)
+        if sum(map(present.__contains__, item)) >= min(len(item) / 2, 13) and plain_match(item, text)
+    }
+    table = spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))}))
+    corpus = documents(spark, [*enumerate(map(" ".join, texts)), *enumerate(docs[3000:3300], 1000)])
+    whole, in_blocks = (rows_of(find_matches(corpus, table, way)) for way in (Search(), Search(block_bytes=2 << 20)))
+    found = {(key.id, item_id) for key, item_id, *_ in whole if key.id < 1000}
+    assert whole == in_blocks and found <= wanted and len(wanted) > 100 and len(found) >= 0.9 * len(wanted)
+
+
 def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [planted(i, reworded(ITEMS[i % 48][1], 2 + i % 5)) for i in range(150)]
     docs = documents(spark, enumerate(texts))
-    idf, _ = latent.inverse_frequencies(docs)
+    idf, n_strides = latent.inverse_frequencies(docs)
     items, corpus = latent.Passages.of(pa.array([text for _, text, _ in ITEMS])), latent.Passages.of(pa.array(texts))
     fitted = benchmark(spark).where("item_id < 90").selectExpr("text", "1D AS weight")
     fitted = fitted.union(docs.selectExpr("text", "0.1D"))
-    found = set(latent.LatentIndex(items, idf, fitted, rank=64, passes=2).search(corpus, 0.3))
+    space = latent.LatentSpace(np.unique(items.strides), idf, n_strides, fitted, rank=64, passes=2)
+    found = set(latent.LatentIndex(items, space).search(corpus, 0.3))
 
     def unit_vectors(passages):
         terms = np.union1d(items.strides, corpus.strides)
