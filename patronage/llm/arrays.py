@@ -93,5 +93,6 @@ def sum_over_tasks(
 
     sums = df.mapInArrow(task_sum, schema)
     if n_tasks * size > COLLECTED_CELLS:
-        sums = sums.repartition("chunk").mapInArrow(lambda batches: as_rows(added(batches)), schema)
+        n_adders = min(grid[0], df.sparkSession.sparkContext.defaultParallelism)
+        sums = sums.repartitionById(n_adders, "chunk").mapInArrow(lambda batches: as_rows(added(batches)), schema)
     return added(sums.toArrow().to_batches()).ravel()[:size].reshape(shape)
