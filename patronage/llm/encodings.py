@@ -1,10 +1,8 @@
-"""Compact binary forms of integer arrays, for rows that each stand for many values."""
+"""Compact binary forms of arrays and tables, for rows that each stand for many values."""
 
 import numpy as np
 import pyarrow as pa
 
-from patronage.llm.arrays import bounds_of, spread
-
 
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers, compressed. Bytes of equal significance go together, so small numbers cost little."""
@@ -18,6 +16,16 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.stack(planes, axis=1).view("<u8").ravel().astype(dtype)
 
 
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """A batch of rows without its schema, compressed."""
+    plain = rows.serialize()
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
+def unpack_rows(packed: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), schema)
+
+
 def to_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of ``values`` as a binary column, with a cell for each stretch between ``bounds``."""
     offsets = (bounds * values.itemsize).astype(np.int32)
@@ -32,22 +40,3 @@ def from_cells(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     width = np.dtype(np.int64 if cells.type in (pa.large_string(), pa.large_binary()) else np.int32)
     bounds = np.frombuffer(offsets, width, len(cells) + 1, cells.offset * width.itemsize)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], (bounds - bounds[0]).astype(np.int64)
-
-
-def to_varint_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Like :func:`to_cells`, with seven bits of a non-negative integer per byte. The eighth says that more follow."""
-    # Most counts fit one byte, so only the others are taken apart.
-    large, sizes = np.flatnonzero(values > 0x7F), np.ones(len(values), np.int64)
-    sizes[large] = -(-np.frexp(values[large])[1] // 7)
-    starts, (number, place) = bounds_of(sizes), spread(sizes[large])
-    number, digits = large[number], np.empty(starts[-1], np.uint8)
-    digits[starts[:-1]] = values
-    digits[starts[number] + place] = values[number] >> 7 * place & 0x7F | (place + 1 < sizes[number]) << 7
-    return to_cells(digits, starts[bounds])
-
-
-def from_varint_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The integers of all cells, end to end."""
-    digits, _ = from_cells(cells)
-    sizes = np.diff(np.flatnonzero(digits < 0x80), prepend=-1)
-    return np.add.reduceat((digits & 0x7F) << 7 * spread(sizes)[1], bounds_of(sizes)[:-1])

@@ -2,8 +2,9 @@
 
 No n-gram is pruned, so the model grows with the corpus and is never in one place. The corpus is stored as shards of
 word numbers. Every shard sends its distinct n-grams, with its own counts, to the tasks that own their hashes, and gets
-the corpus-wide counts back. A frequent n-gram is thus one entry per shard, and owners fill evenly. Each shard then
-builds the part of the :mod:`~patronage.llm.automaton` that it can reach and walks through its text once.
+the corpus-wide counts back, both ways through an :mod:`~patronage.llm.exchange`. A frequent n-gram is thus one entry
+per shard, and owners fill evenly. Each shard then builds the part of the :mod:`~patronage.llm.automaton` that it can
+reach and walks through its text once.
 
 Words and n-grams are identified across shards by 64-bit hashes.
 """
@@ -20,20 +21,24 @@ from pyspark.sql import functions as F
 from patronage.llm import automaton
 from patronage.llm.arrays import Batches, bounds_of, mix, spread, stable_order, sum_over_tasks
 from patronage.llm.columns import is_held_out, valid_text
-from patronage.llm.encodings import from_cells, from_varint_cells, pack, to_cells, to_varint_cells, unpack
-from patronage.llm.words import Words, text_portions
+from patronage.llm.encodings import pack, unpack
+from patronage.llm.exchange import PACKETS, Exchange, store_numbered
+from patronage.llm.words import Words, filled_portions
 from patronage.sources.scratch import in_small_batches, materialize_as_table, releasing_shuffles
 
 ORDER = 3
 HOLD_OUT_ONE_IN = 10
 
-# The text in one shard. A task needs about 40 times as much memory; larger shards send fewer and larger packets.
+# The text in one shard. A task needs about 40 times as much memory; larger shards repeat fewer n-grams.
 SHARD_BYTES = 4 << 20
 
 # Stand in for the hashes of the marks before and after a text.
 _START, _END = 0, 1
 
-_ASKING_ORDER = [("n", "ascending"), ("owner", "ascending")]
+_QUESTIONS = {"hash": pa.uint64(), "count": pa.int32(), "shard": pa.int32()}
+# A turn is a length of n-grams and an owner, numbered in the order in which a shard asks.
+_ANSWERS = {"turn": pa.int32(), "count": pa.int64()}
+
 _TEXTS = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, stream binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -68,22 +73,9 @@ def _as_row(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _filled(batches: Batches, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The texts in batches of about ``shard_bytes``, however small the batches are in which they arrive."""
-    held, n_bytes = [], 0
-    for batch in text_portions(batches, shard_bytes // 16 + 1):
-        held.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= shard_bytes:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, n_bytes = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int) -> DataFrame:
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in _filled(batches, shard_bytes):
+        for batch in filled_portions(batches, shard_bytes):
             words = Words.between_spaces(batch["text"])
             bounds, (text, place) = bounds_of(words.counts + order), spread(words.counts)
             hashes = np.full(bounds[-1], _START, np.uint64)
@@ -103,8 +95,7 @@ def _shards(docs: DataFrame, order: int, hold_out_one_in: int, shard_bytes: int)
             yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out(hold_out_one_in).alias("held_out"), valid_text())
-    shards = texts.mapInArrow(encode, f"{_TEXTS}, words binary, size long")
-    return shards.withColumn("shard", F.monotonically_increasing_id())
+    return texts.mapInArrow(encode, f"{_TEXTS}, words binary, size long")
 
 
 def _asking_order(hashes: np.ndarray) -> np.ndarray:
@@ -112,8 +103,8 @@ def _asking_order(hashes: np.ndarray) -> np.ndarray:
     return stable_order((hashes >> 32).view(np.int64))
 
 
-def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> DataFrame:
-    """Per shard and owner, the training ``counts`` of the shard's n-grams, in the order in which it asked."""
+def _corpus_counts(shards: DataFrame, n: int, order: int, out: Exchange, back: Exchange) -> DataFrame:
+    """Packets for each shard with the training counts of its n-grams, and each owner's tokens and distinct n-grams."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -124,34 +115,22 @@ def _corpus_counts(shards: DataFrame, n: int, order: int, n_owners: int) -> Data
             counts = np.bincount(levels[-1].at[shard.positions(~shard.held_out, marks=1)], minlength=len(hashes))
             by_hash = _asking_order(hashes)
             hashes, counts = hashes[by_hash], counts[by_hash]
-            owners = ((hashes >> 32) * np.uint64(n_owners) >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            bounds = np.append(firsts, len(hashes))
-            columns = {
-                "owner": owners[firsts],
-                "shard": np.full(len(firsts), row["shard"]),
-                "hashes": to_cells(hashes.astype("<u8", copy=False), bounds),
-                "counts": to_varint_cells(counts, bounds),
-            }
-            yield pa.record_batch(columns)
+            owners, sender = (hashes >> 32) * np.uint64(out.n_receivers) >> 32, row["receiver"]
+            origin = np.full(len(hashes), sender, np.int32)
+            yield from out.packets(sender, owners, hash=hashes, count=counts, shard=origin).to_batches()
 
     def answer(packets: pa.Table) -> pa.Table:
-        asked, byte_bounds = from_cells(packets["hashes"])
-        distinct, entry = np.unique(asked.view("<u8"), return_inverse=True)
-        totals = np.bincount(entry, from_varint_cells(packets["counts"])).astype(np.int64)
-        of_tokens, once = totals[distinct != _START], np.arange(len(packets)) == 0
-        columns = {
-            "owner": packets["owner"],
-            "shard": packets["shard"],
-            "counts": to_varint_cells(totals[entry], byte_bounds // 8),
-            "owned_tokens": once * int(of_tokens.sum()),
-            "owned_distinct": once * np.count_nonzero(of_tokens),
-        }
-        return pa.table(columns)
-
-    packets = shards.drop("doc_ids").mapInArrow(ask, "owner long, shard long, hashes binary, counts binary")
-    answers = "owner long, shard long, counts binary, owned_tokens long, owned_distinct long"
-    return packets.groupBy("owner").applyInArrow(answer, answers).withColumn("n", F.lit(n))
+        asked, turn = out.rows(packets), (n - 1) * out.n_receivers + packets["receiver"][0].as_py()
+        distinct, entry = np.unique(asked["hash"].to_numpy(), return_inverse=True)
+        totals = np.bincount(entry, asked["count"].to_numpy()).astype(np.int64)
+        turns, of_tokens = np.full(len(entry), turn, np.int32), totals[distinct != _START]
+        replies = back.packets(turn, asked["shard"].to_numpy(), turn=turns, count=totals[entry])
+        once = np.arange(len(replies)) == 0
+        replies = replies.append_column("owned_tokens", [once * int(of_tokens.sum())])
+        return replies.append_column("owned_distinct", [once * np.count_nonzero(of_tokens)])
+
+    questions = out.deliver(shards.drop("doc_ids").mapInArrow(ask, PACKETS))
+    return questions.applyInArrow(answer, f"{PACKETS}, owned_tokens long, owned_distinct long")
 
 
 def _hashes(levels: list[automaton.Level], packed_words: bytes) -> list[np.ndarray]:
@@ -161,12 +140,14 @@ def _hashes(levels: list[automaton.Level], packed_words: bytes) -> list[np.ndarr
     return hashes
 
 
-def _with_counts(shards: DataFrame, answers: DataFrame, order: int, unigrams: automaton.Unigrams) -> DataFrame:
+def _with_counts(
+    shards: DataFrame, answers: DataFrame, back: Exchange, order: int, unigrams: automaton.Unigrams
+) -> DataFrame:
     """Each shard with the ``counts`` of its n-grams by level, and its ``evidence`` on how far to trust contexts."""
 
-    def gather(own: pa.Table, answered: pa.Table) -> pa.Table:
-        (row,) = own.to_pylist()
-        shard, received = _Shard.of(row, order), from_varint_cells(answered.sort_by(_ASKING_ORDER)["counts"])
+    def gather(own: pa.Table, packets: pa.Table) -> pa.Table:
+        (row,), answered = own.to_pylist(), back.rows(packets)
+        shard, received = _Shard.of(row, order), answered["count"].to_numpy()[stable_order(answered["turn"].to_numpy())]
         levels, counts = automaton.find_ngrams(shard.stream, order), []
         for hashes in _hashes(levels, row["words"]):
             counts.append(np.empty(len(hashes), np.int64))
@@ -176,7 +157,7 @@ def _with_counts(shards: DataFrame, answers: DataFrame, order: int, unigrams: au
         texts = texts.append_column("counts", _as_row(pa.array([pack(level) for level in counts])))
         return texts.append_column("evidence", pa.array([pack(evidence)]))
 
-    both = shards.groupBy("shard").cogroup(answers.select("shard", "n", "owner", "counts").groupBy("shard"))
+    both = back.grouped(shards).cogroup(back.deliver(answers))
     return both.applyInArrow(gather, f"{_TEXTS}, counts array<binary>, evidence binary")
 
 
@@ -226,14 +207,14 @@ def score_documents(
         raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
     with releasing_shuffles(spark), in_small_batches(spark):
-        shards = materialize_as_table(_shards(docs, order, hold_out_one_in, shard_bytes), large_rows=True)
+        shards, n_shards = store_numbered(_shards(docs, order, hold_out_one_in, shard_bytes))
         # An owner gets no more entries than one shard of short words holds.
         n_positions = shards.agg(F.sum("size")).first()[0] or 0
-        n_owners = max(n_positions * 4 // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        out, back = Exchange(_QUESTIONS, n_positions * 4 // shard_bytes + 1), Exchange(_ANSWERS, n_shards)
 
-        answers = [materialize_as_table(_corpus_counts(shards, n, order, n_owners)) for n in range(1, order + 1)]
+        answers = [materialize_as_table(_corpus_counts(shards, n, order, out, back)) for n in range(1, order + 1)]
         totals = answers[0].agg(F.sum("owned_tokens"), F.sum("owned_distinct")).first()
         unigrams = automaton.Unigrams(totals[0] or 0, totals[1] or 0)
-        counted = _with_counts(shards, reduce(DataFrame.union, answers), order, unigrams)
+        counted = _with_counts(shards, reduce(DataFrame.union, answers), back, order, unigrams)
         counted = materialize_as_table(counted, large_rows=True)
         return materialize_as_table(_scores(counted, order, unigrams, _trust(counted, order)))

@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patronage.llm import arrays, automaton, encodings, queries
+from patronage.llm import arrays, automaton, encodings, exchange, queries
 from patronage.llm.language_model import score_documents
 from tests.llm.corpora import ODD_DOCS, documents, lower_words, prose, rows_of
 
@@ -78,7 +79,8 @@ def test_held_out_word_order_beats_the_same_words_shuffled(spark):
     assert ordered.score / 200 == pytest.approx(math.log10(1 / 3), rel=0.1)
 
 
-def test_scores_do_not_depend_on_how_the_corpus_is_cut(spark):
+def test_scores_do_not_depend_on_how_the_corpus_is_cut_or_relayed(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
     docs = documents(spark, [(i, f"{prose(i % 9, 20)} {prose(i, 30)}") for i in range(100)])
     assert rows_of(score_documents(docs)) == rows_of(score_documents(docs.repartition(5), shard_bytes=2000))
 
@@ -100,9 +102,9 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
 
 def test_counts_of_any_size_survive_both_encodings():
     values = np.array([0, *[2**bits + step for bits in range(1, 62) for step in (-1, 0)]])
-    cells = encodings.to_varint_cells(values, np.array([0, 5, 5, len(values)]))
-    assert list(encodings.from_varint_cells(cells)) == list(encodings.unpack(encodings.pack(values))) == list(values)
-    assert list(encodings.from_varint_cells(cells[2:])) == list(values[5:])
+    rows = pa.record_batch({"count": values})
+    assert list(encodings.unpack(encodings.pack(values))) == list(values)
+    assert encodings.unpack_rows(encodings.pack_rows(rows[5:]), rows.schema) == rows[5:]
 
 
 @pytest.mark.parametrize("bits", [3, 40, 62])
