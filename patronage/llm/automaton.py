@@ -72,6 +72,11 @@ def _count_class(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 
 
+def interpolated(shorter: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """The probabilities of n-grams, from those after their shorter contexts and the trust per count class."""
+    return shorter + trust[_count_class(context_counts)] * (counts / np.maximum(context_counts, 1) - shorter)
+
+
 def trust_evidence(levels: list[Level], counts: list[np.ndarray], unigrams: Unigrams, trains: np.ndarray) -> np.ndarray:
     """The training tokens, counted by context length, the context's count class, and the gain that it brings.
 
@@ -143,9 +148,8 @@ class Automaton:
             trusted, longer = trust[n][_count_class(counts[n])], levels[n + 1]
             failures.append(first_state[n] + level.suffix)
             failure_weights.append(np.log10(1 - trusted))
-            probability, is_arc = probability[longer.suffix], counts[n + 1] > 0
-            seen = counts[n + 1] / np.maximum(counts[n], 1)[longer.context]
-            probability += trusted[longer.context] * (seen - probability)
+            probability = interpolated(probability[longer.suffix], counts[n + 1], counts[n][longer.context], trust[n])
+            is_arc = counts[n + 1] > 0
 
         self._arcs = _ArcTable(np.concatenate(keys))
         self._weights, self._targets = map(np.concatenate, (weights, targets))

@@ -40,9 +40,8 @@ _QUESTIONS = {"hash": pa.uint64(), "count": pa.int32(), "shard": pa.int32()}
 _ANSWERS = {"turn": pa.int32(), "count": pa.int64()}
 
 _TEXTS = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, stream binary"
-_SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-)
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
+score double, left_out_score double"""
 
 
 @dataclass(frozen=True)
@@ -169,13 +168,47 @@ def _trust(counted: DataFrame, order: int) -> np.ndarray:
     return automaton.estimate_trust(sum_over_tasks(counted.select("evidence"), evidence, (n_cells,)))
 
 
+def _left_out_scores(
+    shard: _Shard,
+    levels: list[automaton.Level],
+    counts: list[np.ndarray],
+    unigrams: automaton.Unigrams,
+    trust: np.ndarray,
+) -> np.ndarray:
+    """Each training text's log10 probability once its own n-grams are taken out of the counts."""
+    n_tokens, counted = shard.n_tokens[~shard.held_out], shard.positions(~shard.held_out, marks=1)
+    text, place = spread(n_tokens + 1)
+    tokens, grams = np.flatnonzero(place), [level.at[counted] for level in levels]
+    others = [total[gram] - _uses_in_own_text(gram, text) for total, gram in zip(counts, grams)]
+
+    private = tokens[others[0][tokens] == 0]
+    n_private = np.bincount(text[private], 1 / counts[0][grams[0][private]], len(n_tokens)).round()
+    rest = (unigrams.n_tokens - n_tokens).repeat(n_tokens), (unigrams.n_distinct - n_private).repeat(n_tokens)
+    probability = automaton.Unigrams(*rest).probability(others[0][tokens])
+    for n in range(1, len(levels)):
+        probability = automaton.interpolated(probability, others[n][tokens], others[n - 1][tokens - 1], trust[n - 1])
+    return np.bincount(text[tokens], np.log10(probability), len(n_tokens))
+
+
+def _uses_in_own_text(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
+    uses, repeated = np.ones(len(grams), np.int64), np.flatnonzero(np.bincount(grams)[grams] > 1)
+    by_gram = repeated[stable_order(grams[repeated])]
+    runs = np.flatnonzero(np.diff(grams[by_gram], prepend=-1) | np.diff(text[by_gram], prepend=-1))
+    lengths = np.diff(runs, append=len(by_gram))
+    uses[by_gram] = lengths.repeat(lengths)
+    return uses
+
+
 def _scores(counted: DataFrame, order: int, unigrams: automaton.Unigrams, trust: np.ndarray) -> DataFrame:
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             shard, counts = _Shard.of(row, order), [unpack(level) for level in row["counts"]]
-            model = automaton.Automaton(automaton.find_ngrams(shard.stream, order), counts, unigrams, trust)
-            is_token, starts = shard.positions(), bounds_of(shard.n_tokens)[:-1]
-            word_counts = counts[0][shard.stream[is_token]]
+            levels, is_token = automaton.find_ngrams(shard.stream, order), shard.positions()
+            weights = automaton.Automaton(levels, counts, unigrams, trust).traverse(shard.stream)
+            word_counts, starts = counts[0][shard.stream[is_token]], bounds_of(shard.n_tokens)[:-1]
+            scores = np.add.reduceat(weights[is_token], starts)
+            left_out = scores.copy()
+            left_out[~shard.held_out] = _left_out_scores(shard, levels, counts, unigrams, trust)
             columns = {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "held_out": shard.held_out,
@@ -183,7 +216,8 @@ def _scores(counted: DataFrame, order: int, unigrams: automaton.Unigrams, trust:
                 "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
                 "train_tokens": np.full(len(starts), unigrams.n_tokens),
                 "base_score": np.add.reduceat(np.log10(unigrams.probability(word_counts)), starts),
-                "score": np.add.reduceat(model.traverse(shard.stream)[is_token], starts),
+                "score": scores,
+                "left_out_score": left_out,
             }
             yield pa.record_batch(columns)
 
@@ -193,12 +227,16 @@ def _scores(counted: DataFrame, order: int, unigrams: automaton.Unigrams, trust:
 def score_documents(
     docs: DataFrame, order: int = ORDER, hold_out_one_in: int = HOLD_OUT_ONE_IN, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    """Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens`` and three scores.
 
     The model learns from the rows that are not held out, and scores all. Tokens are the words between ASCII white
     space, with A to Z in lower case, and one end mark. ``score`` is the text's log10 probability, and ``base_score``
     that under word counts alone. ``n_known`` counts the tokens that training saw.
 
+    The model remembers its training texts, so their ``score`` is high, and highest for junk that resembles nothing
+    else. To judge fluency use ``left_out_score``: the same probability without the row's own counts, and so comparable
+    between training and held-out rows.
+
     A null or empty text is just the end mark. A text of any length stays whole in its shard. A row without an id is
     held out, and repeated rows train and are scored as often as they occur. With nothing to learn from, every word is
     the one unseen word and scores 0. Other columns are ignored, and no rows give no rows.

@@ -1,7 +1,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,21 @@ class PlainModel:
         known = sum(self.counts[gram[-1:]] > 0 for gram in grams)
         return doc_id, is_held_out(doc_id), len(grams), known, self.contexts[()], *scores
 
+    def likeliest_trust(self, rows):
+        """Per context length and count class, the trust that best predicts each training token from all others."""
+        gains = defaultdict(lambda: [0])
+        for gram in (gram for doc_id, text in rows if not is_held_out(doc_id) for gram in self.grams(text)):
+            shorter = (self.counts[gram[-1:]] - 1 + 0.1) / (self.contexts[()] + 0.1 * (len(self.vocabulary) + 1))
+            for length in range(1, self.order):
+                others = self.contexts[gram[-1 - length : -1]] - 1
+                seen = (self.counts[gram[-1 - length :]] - 1) / max(others, 1)
+                gains[length - 1, others.bit_length()].append(seen and 2 ** (round(2 * math.log2(seen / shorter)) / 2))
+                shorter = (shorter + seen) / 2 if others else shorter
+        trust, tried = np.zeros((self.order - 1, automaton.COUNT_CLASSES)), np.arange(1000) / 1000
+        for cell, found in gains.items():
+            trust[cell] = tried[np.log(1 - tried + np.outer(found, tried)).sum(axis=0).argmax()]
+        return trust
+
 
 @pytest.mark.usefixtures("large_paths")
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -59,13 +74,36 @@ def test_the_automaton_over_many_shards_equals_the_definition(spark, monkeypatch
         return repr(row[:4]), row[5]
 
     scores = score_documents(documents(spark, rows), order, shard_bytes=8000)
-    found = sorted(map(tuple, scores.collect()), key=by_counts)
+    found = sorted(map(tuple, scores.drop("left_out_score").collect()), key=by_counts)
     assert found == [pytest.approx(row) for row in sorted((plain.row(*row) for row in rows), key=by_counts)]
     for context in [(START,) * 3, ("of", "the", "of"), ("never", "seen", "the")]:
         following = [plain.probability((*context, word)[-order:]) for word in [*plain.vocabulary, " unseen"]]
         assert sum(following) == pytest.approx(1)
 
 
+def test_fitted_trust_and_left_out_scores_equal_their_definitions(spark):
+    rows = [(i, f"{prose(i % 9, 12)} {prose(i, i % 20)} {prose(i, 4)}") for i in range(60)]
+    rows += [(61, None), (62, "lone lone lone lone"), (63, rows[5][1])]
+    trust = PlainModel(rows, 3, None).likeliest_trust(rows)
+    assert len(np.unique(trust)) > 5
+
+    found, whole = sorted(score_documents(documents(spark, rows), shard_bytes=3000).collect()), PlainModel(rows, 3, trust)
+    assert [row.score for row in found] == pytest.approx([whole.row(*row)[-1] for row in rows])
+    left_out = [PlainModel(rows[:i] + rows[i + 1 :], 3, trust).row(*row)[-1] for i, row in enumerate(rows)]
+    assert [row.left_out_score for row in found] == pytest.approx(left_out)
+
+
+def test_junk_in_training_ranks_below_prose_once_it_is_left_out(spark, medium_dir):
+    # Random letters, made up for the test.
+    draw, junk_id = random.Random(0), 10**9 + 1
+    junk = " ".join("".join(draw.choices("qwxzjkvbf", k=7)) for _ in range(300))
+    docs = queries.read_corpus(spark, medium_dir).select("doc_id", "text")
+    scores = score_documents(docs.union(documents(spark, [(junk_id, junk)]).select("doc_id", "text"))).toPandas()
+    per_token, held_out = scores["left_out_score"] / scores["n_tokens"], scores["held_out"]
+    assert not is_held_out(junk_id) and per_token[scores["doc_id"] == junk_id].item() < per_token.quantile(0.1)
+    assert per_token[held_out].median() == pytest.approx(per_token[~held_out].median(), rel=0.05)
+
+
 def test_held_out_word_order_beats_the_same_words_shuffled(spark):
     def chain(seed):
         draw, word = random.Random(seed), 0
@@ -96,7 +134,7 @@ def test_the_query_predicts_held_out_documents_better_than_word_counts(spark, me
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    assert rows_of(score_documents(documents(spark, [(None, "a b")]))) == [(None, True, 3, 0, 0, 0.0, 0.0)]
+    assert rows_of(score_documents(documents(spark, [(None, "a b")]))) == [(None, True, 3, 0, 0, 0.0, 0.0, 0.0)]
     assert score_documents(documents(spark, [])).count() == 0
 
 
