@@ -10,6 +10,9 @@
 ``simhash``          groups of near copies
 ``language_model``   log probabilities from a backoff automaton
 ``secrets``          incremental scans for credentials
+``phrases``          frequent phrases by partitioned mining, and collocations
+``lines``            removing shared lines through a perfect-hash index
+``whitening``        whitened embeddings, by Lanczos bidiagonalisation
 ``queries``          each of these applied to a folder of tables
 
 A table of documents has an integer ``doc_id`` and a ``text``. Either may be null or repeated. An operator reads only

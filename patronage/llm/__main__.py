@@ -19,6 +19,9 @@ JOBS = (
     queries.simhash_groups,
     queries.language_model_scores,
     queries.secret_scans,
+    queries.phrase_collocations,
+    queries.deduplicated_lines,
+    queries.whitened_embeddings,
 )
 
 

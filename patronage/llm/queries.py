@@ -1,7 +1,7 @@
 """The corpus operators applied, with their production settings, to a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url) and
-``benchmark`` (item_id, text).
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ TOXICITY_HOLD_OUT_ONE_IN = 5
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+COLLOCATIONS_PER_LANGUAGE = 2000
+WHITENED_COMPONENTS = 4
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -154,3 +156,78 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 firmest phrases, with their count ``a``, those of their weakest cut, and all words ``n``."""
+    scored = phrases.collocations(phrases.frequent_phrases(read_corpus(spark, data_dir)))
+    return phrases.best_per_language(scored, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "lang_words AS n", "score"
+    )
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                        'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i : i + more] FOR i IN range(1, len(words) - more + 1)]) AS words
+          FROM (SELECT *, unnest(range(4)) AS more FROM pieces))
+    GROUP BY ALL HAVING f >= 30),
+inside AS (
+    SELECT lang, part AS words, max(f) AS longer
+    FROM (SELECT lang, f, unnest([words[i : i + more] FOR i IN range(1, len(words) - more + 1)]) AS part
+          FROM (SELECT *, unnest(range(1, len(words) - 1)) AS more FROM counts))
+    GROUP BY ALL),
+weakest AS (
+    SELECT c.lang, c.words, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest LEFT JOIN inside USING (lang, words)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000"""
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them a document with a smaller id holds too, and a digest of the rest."""
+    kept = lines.drop_shared_lines(read_corpus(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM split),
+judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of four principal components, with the figures of the fit."""
+    vectors = whitening.on_grid(read_corpus(spark, data_dir, "embeddings"))
+    fit = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    rows = fit.apply(vectors).withColumn("deviation", fit.mean.scaled_squared_distance(F.col("vector")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.mean.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fit.explained), "pos").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
