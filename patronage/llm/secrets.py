@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from patronage.llm.columns import fields_except, let, running, text_or_empty
-from patronage.operators.joins import look_up
+from patronage.operators.joins import look_up_sparse
 from patronage.sources.scratch import materialize_as_table
 from patronage.sources.storage import finished_writes, publish
 
-# The most unseen blobs that are broadcast, which spares the texts of all other blobs a shuffle.
-BROADCAST_BLOBS = 200_000
-
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _LEDGER = f"blob binary, scans array<struct<rule_version: string, spans: {_SPANS}>>"
@@ -107,18 +104,28 @@ class SecretLedger:
         return self.spark.read.schema(_LEDGER).parquet(*folders) if folders else self.spark.createDataFrame([], _LEDGER)
 
     def _unseen(self, versions: DataFrame) -> DataFrame:
-        """Once per blob that some rule has not seen: its ``text`` and the rule versions that are ``due``."""
+        """Once per blob that some rule has not seen: its ``text`` and the rule versions that are ``due``.
+
+        Only hashes are compared with the ledger. A new blob without copies is then scanned where it lies.
+        """
         blobs = versions.select(_blob(), text_or_empty().alias("text"))
-        if not finished_writes(self.spark, self.path):
-            return blobs.dropDuplicates(["blob"]).withColumn("due", self._versions)
+        known = blobs.groupBy("blob").count().withColumn("due", self._versions)
+        if finished_writes(self.spark, self.path):
+            seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("scans.rule_version")).alias("seen"))
+            known = known.join(seen, "blob", "left").withColumn("due", F.coalesce(F.array_except("due", "seen"), "due"))
+        known = materialize_as_table(known.select("blob", "due", "count"))
+
+        is_due, is_plain = F.size("due") > 0, (F.size("due") == len(self.rules)) & (F.col("count") == 1)
+        n_due, n_special = known.agg(F.count_if(is_due), F.count_if(~is_plain)).first()
+
+        def listed(condition: Column) -> DataFrame:
+            return look_up_sparse(blobs, known.where(condition).drop("count"), ["blob"]).dropDuplicates(["blob"])
 
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("scans.rule_version")).alias("seen"))
-        due = F.coalesce(F.array_except(self._versions, "seen"), self._versions).alias("due")
-        known = blobs.select("blob").distinct().join(seen, "blob", "left")
-        pending = materialize_as_table(known.select("blob", due).where(F.size("due") > 0))
-        if pending.count() <= BROADCAST_BLOBS:
-            return blobs.join(F.broadcast(pending), "blob").dropDuplicates(["blob"])
-        return blobs.dropDuplicates(["blob"]).join(pending, "blob")
+        # The shorter list travels: that of the due blobs, or that of the blobs that are not plainly new.
+        if n_due <= n_special:
+            return listed(is_due)
+        plain = look_up_sparse(blobs, known.where(~is_plain).select("blob"), ["blob"], "left_anti")
+        return plain.withColumn("due", self._versions).unionByName(listed(is_due & ~is_plain))
 
     def update(self, versions: DataFrame) -> None:
         """Scan and record those pairs of a blob in ``versions`` and a current rule that the ledger lacks."""
@@ -148,7 +155,8 @@ class SecretLedger:
         self.update(versions)
         # Only blobs with a secret are listed.
         found = materialize_as_table(self._findings_by_blob())
-        joined = look_up(versions.select(_blob(), F.struct("*").alias("row")), found, ["blob"], "left", wide=True)
+        rows = versions.select(_blob(), F.struct("*").alias("row"))
+        joined = look_up_sparse(rows, found, ["blob"], "left", wide=True)
         return joined.select("row", F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"))
 
     def scan(self, versions: DataFrame) -> DataFrame:
