@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import without_keys
+from patronage.operators.joins import look_up_sparse
 
 
 def row_key() -> Column:
@@ -18,5 +18,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose key is not a ``row_key`` of the stored table ``unwanted``."""
-    return without_keys(keyed_rows(docs), unwanted, ["row_key"]).select("row.*")
+    """The documents, with all their columns, whose key is not a ``row_key`` of the stored table ``unwanted``.
+
+    Even if those keys are too many to broadcast, few of the texts that stay are shuffled.
+    """
+    return look_up_sparse(keyed_rows(docs), unwanted.select("row_key"), ["row_key"], "left_anti").select("row.*")

@@ -19,7 +19,7 @@ from patronage.llm.components import connected_components
 from patronage.llm.pigeonhole import spanning_links
 from patronage.llm.rows import keyed_rows, row_key, without_rows
 from patronage.llm.words import IS_SPACE, Words, text_portions
-from patronage.operators.joins import join_evenly, look_up
+from patronage.operators.joins import join_evenly, look_up_sparse
 from patronage.sources.scratch import materialize_as_table
 
 SHINGLE_WORDS = 4
@@ -103,5 +103,5 @@ def keep_one_per_group(
     kept, repeated = without_rows(docs, keys), keys.where("is_first")
     if repeated.isEmpty():
         return kept
-    copies = look_up(keyed_rows(docs), repeated, ["row_key"], "left_semi")
+    copies = look_up_sparse(keyed_rows(docs), repeated, ["row_key"], "left_semi")
     return kept.union(copies.dropDuplicates(["row_key"]).select("row.*"))

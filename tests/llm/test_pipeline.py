@@ -3,8 +3,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronage.llm import __main__ as command_line
+from patronage.llm.rows import row_key, without_rows
+from patronage.operators import joins
+from patronage.sources import scratch
 from patronage.sources.storage import read_published
-from tests.llm.corpora import ODD_DOCS, documents, prose, rows_of
+from tests.llm.corpora import ODD_DOCS, documents, plan_of, prose, rows_of
 
 ITEM = prose(900, 30)
 
@@ -43,6 +46,25 @@ def test_each_stage_does_its_part_and_the_run_chains_them(spark, data_dir):
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(corpus_pipeline.pack(spark, docs, data_dir))
 
 
+def test_a_run_leaves_nothing_but_its_plan(spark, data_dir, tmp_path, monkeypatch, large_paths):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/shared")
+    spark.sparkContext.setCheckpointDir(f"{tmp_path}/checkpoints")
+    table(spark, STORY).write.parquet(f"{data_dir}/documents.parquet")
+    plan = corpus_pipeline.run(spark, data_dir)
+    assert rows_of(plan, "doc_id") == [(1,), (6,)]
+    assert {path.as_uri() for path in tmp_path.glob("shared/**/*.parquet")} == set(plan.inputFiles())
+    assert not any(b"not-a-real-one" in path.read_bytes() for path in tmp_path.glob("checkpoints/**/part-*"))
+
+
+def test_with_too_many_drops_to_broadcast_only_suspected_texts_are_shuffled(spark, large_paths, monkeypatch):
+    shuffled, join_evenly = [], joins.join_evenly
+    monkeypatch.setattr(joins, "join_evenly", lambda *given: shuffled.append(given[0].count()) or join_evenly(*given))
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = without_rows(docs, docs.where("doc_id % 10 = 0").select(row_key()))
+    assert rows_of(kept) == rows_of(docs.where("doc_id % 10 > 0")) and 500 <= sum(shuffled) < 550
+    assert "hashpartitioning" not in plan_of(kept).rpartition("\n   +- Project")[2]
+
+
 @pytest.mark.parametrize(("number", "n_rows"), list(enumerate([6, 10, 14, 14, None])))
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, number, n_rows):
     _, stage = corpus_pipeline.STAGES[number]
