@@ -34,7 +34,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     A document is its text's ids and then ``end_id``; ``ids`` holds them as little-endian unsigned 32-bit numbers. Only
     a document above the capacity is cut, into full pieces and a last one. A null or empty text gives one piece with
-    the end id alone. Each row has its own pieces, even if its id is null or the row is repeated.
+    the end id alone. Each row has its own pieces, even if its id is null or the row is repeated. Other columns are
+    ignored, and no rows give no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

@@ -19,9 +19,9 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
 
     All columns pass through two range sorts, so give this a narrow table; :func:`write_shards` moves the texts.
 
-    A null source is a source of its own. Every row gets its own slot, whatever its text, so copies are spread like
-    other rows. Rows with the same or no ``doc_id`` are ordered by a hash of all their columns, and sources that tie
-    on a fraction by their rows' random draws. An empty table gives an empty result.
+    A null source is a source of its own. Every row gets its own slot, be its text null, empty or very long, and copies
+    are spread like other rows. Rows with the same or no ``doc_id`` are ordered by a hash of all their columns, and
+    sources that tie on a fraction by their rows' random draws. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

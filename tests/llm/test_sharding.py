@@ -1,7 +1,9 @@
+import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from patronage.llm import queries, sharding
@@ -28,6 +30,22 @@ def test_shards_are_even_gapless_and_have_the_mixture(spark, n_rows, shards):
         assert all(abs(here[source] - total / shards) <= 2 for source, total in totals.items())
 
 
+@pytest.mark.usefixtures("large_paths")
+def test_shards_and_slots_equal_a_plain_interleaving(spark):
+    def draw(doc_id):
+        hashed = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), xxhash.xxh64_intdigest(struct.pack("<i", 5), 42))
+        return hashed - (hashed >> 63 << 64)
+
+    docs, sources = mixed(spark, 500).where("doc_id BETWEEN 0 AND 499"), defaultdict(list)
+    for doc_id, source in rows_of(docs, "doc_id", "source"):
+        sources[source].append(doc_id)
+    shuffled = [sorted(ids, key=draw) for ids in sources.values()]
+    places = sorted(((rank + 0.5) / len(ids), draw(i), i) for ids in shuffled for rank, i in enumerate(ids))
+    shards = [[doc_id for n, (_, _, doc_id) in enumerate(places) if 7 * n // 500 == shard] for shard in range(7)]
+    wanted = in_order((doc_id, shard, slot) for shard, ids in enumerate(shards) for slot, doc_id in enumerate(ids))
+    assert rows_of(sharding.assign_shards(docs, 7, seed=5), "doc_id", "shard", "slot") == wanted
+
+
 def test_places_depend_on_the_seed_and_not_on_the_partitioning(spark):
     def places(docs, seed):
         return rows_of(sharding.assign_shards(docs, 4, seed=seed), "doc_id", "text", "shard", "slot")
