@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that saw no label of the held-out fifth."""
     docs, held_out = read_corpus(spark, data_dir), is_held_out(TOXICITY_HOLD_OUT_ONE_IN)
     model = toxicity.train_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_window")
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ mentions a group is paired with versions that mention another, and the logistic
 difference of their logits (counterfactual logit pairing; Garg et al., "Counterfactual Fairness in Text Classification
 through Robustness").
 
-Features are the densities of words and of their beginnings, which covers inflected forms. Weights are never negative,
-so adding pleasant words does not cancel an insult.
+A text scores as its worst window of words. A window's features are the logarithms of its counts of words and of their
+beginnings, which covers inflected forms. Weights are never negative and windows begin at every word, so no text that
+is put before or after an insult lowers the score. Labels are per text, so training alternates between finding each
+example's worst window and fitting the weights to those windows.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, bounds_of, mix, sum_over_tasks
 from patronage.llm.columns import valid_text
+from patronage.llm.nonnegative import Design, Penalty, fit, logistic
 from patronage.llm.words import PORTION_BYTES, Words, hash_spans, text_portions
 from patronage.operators.joins import look_up
 from patronage.sources.scratch import materialize_as_table
@@ -44,68 +48,97 @@ IDENTITY_TERMS = (
 # The lengths, in bytes, of the beginnings of words that are features.
 _PREFIX_BYTES = range(4, 9)
 
-# A density counts this many words more than a text has, which steadies it for very short texts.
-_EXTRA_WORDS = 10
+# Windows are compared in whole multiples of this, so that running sums are exact and other texts cannot sway a tie.
+_LOGIT_UNIT = 2.0**-24
 
 # A feature that every text has, so that it counts the texts.
 _EVERY_TEXT = 0
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
-_MAX_SWEEPS = 200
 
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    Features are chosen from all labelled rows: the ``max_features`` most telling of those whose log-likelihood ratio
-    statistic reaches ``min_evidence``. Their weights are fitted on a sample of at most ``max_rows`` rows.
+    Features are chosen from all labelled rows: those whose log-likelihood ratio statistic reaches ``min_evidence``, or
+    only the ``max_features`` most telling of them if that is given. Their weights are fitted on a sample of at most
+    ``max_rows`` rows, ``turns`` times, each time to the windows of ``window_words`` words that were worst before.
     ``pairing`` weighs the mean squared logit difference of the swaps against the mean loss.
     """
 
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     max_rows: int = 20_000
-    max_features: int = 1024
+    max_features: int | None = None
     min_evidence: float = 12.0
+    window_words: int = 128
+    turns: int = 3
     l1: float = 0.05
     l2: float = 0.01
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and for each length of beginning: the hash of every occurrence, and its text."""
-    text = np.repeat(np.arange(len(words.counts)), words.counts)
-    yield mix(words.hashes()).view(np.int64), text
+    """For words and for each length of beginning: the hash of every occurrence, and the number of its word."""
+    yield mix(words.hashes()).view(np.int64), np.arange(len(words.starts))
     for length in _PREFIX_BYTES:
-        starts = words.starts[is_long := words.lengths >= length]
-        yield hash_spans(words.data, starts, np.full(len(starts), length)).view(np.int64), text[is_long]
-
-
-def _densities(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells (text, feature, value) of the feature matrix that are not zero, by text. ``features`` is sorted."""
-    words, cells = Words.plain(texts), []
-    for hashes, text in _features(words):
-        column = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-        cells.append(text[column >= 0] * len(features) + column[column >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    text, column = divmod(cells, max(len(features), 1))
-    return text, column, np.log1p(100 * counts / (words.counts[text] + _EXTRA_WORDS))
-
-
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+        long = np.flatnonzero(words.lengths >= length)
+        yield hash_spans(words.data, words.starts[long], np.full(len(long), length)).view(np.int64), long
+
+
+class _Hits:
+    """Where some texts have the ``features``: each occurrence's ``column`` and ``word``, by column and then word."""
+
+    def __init__(self, texts: pa.Array, features: np.ndarray) -> None:
+        words, self._n_features, cells = Words.plain(texts), len(features), []
+        for hashes, word in _features(words):
+            column = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy().astype(np.int64)
+            cells.append(column[column >= 0] * len(words.starts) + word[column >= 0])
+        self.column, self.word = divmod(np.sort(np.concatenate(cells)), max(len(words.starts), 1))
+        self._bounds, self._text = words.bounds, np.searchsorted(words.bounds, self.word, side="right") - 1
+
+    def worst_windows(self, weights: np.ndarray, size: int) -> np.ndarray:
+        """For each text, the word at which its first window with the greatest logit begins."""
+        first = self._bounds[self._text]
+        # A hit counts in the windows that begin from ``size - 1`` words before it up to itself.
+        at = np.concatenate([np.maximum(self.word - size + 1, first), self.word + 1])
+        change, column = np.repeat([1, -1], len(self.word)), np.tile(self.column, 2)
+        order = np.lexsort((at, column))
+        levels = np.rint(weights[column[order]] * np.log1p(change[order].cumsum()) / _LOGIT_UNIT)
+        logits = np.bincount(at[order], np.diff(levels, prepend=0), self._bounds[-1] + 1).cumsum()
+
+        starts, worst = at[: len(self.word)], np.zeros(len(self._bounds) - 1, np.int64)
+        ranked = np.lexsort((starts, -logits[starts], self._text))
+        best = ranked[np.diff(self._text[ranked], prepend=-1) > 0]
+        worst[self._text[best]] = (starts[best] - first[best]) * (logits[starts[best]] > 0)
+        return worst
+
+    def cells(self, starts: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features of one window of each text, as the cells (text, column, value) that are not zero."""
+        place = self.word - self._bounds[self._text] - starts[self._text]
+        inside = (self._text * self._n_features + self.column)[(place >= 0) & (place < size)]
+        cells, counts = np.unique(inside, return_counts=True)
+        return *divmod(cells, max(self._n_features, 1)), np.log1p(counts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes, their weights and the intercept."""
+    """Sorted feature hashes, their weights, the intercept and the length of a window."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    window_words: int
+
+    def worst_windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each text's worst window begins, and the cells (text, column, value) of those windows' features."""
+        hits = _Hits(texts, self.features)
+        starts = hits.worst_windows(self.weights, self.window_words)
+        return starts, *hits.cells(starts, self.window_words)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, and ``predicted``, 1 from 0.5.
+        """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, ``predicted``, which is 1 from
+        0.5, and the word, from 0, at which the ``worst_window`` begins. Of equally bad windows that is the first.
 
         A null or empty text gets the score of the intercept, and a text of any length is scored whole. Rows are
         independent: a null id stays null, repeated rows repeat, other columns are ignored, and no rows give no rows.
@@ -113,21 +146,24 @@ class ToxicityModel:
 
         def score(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in text_portions(batches):
-                text, column, value = _densities(batch["text"], self.features)
+                starts, text, column, value = self.worst_windows(batch["text"])
                 logits = self.intercept + np.bincount(text, value * self.weights[column], len(batch))
-                yield pa.record_batch([batch["doc_id"], _logistic(logits)], ["doc_id", "score"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": logistic(logits), "worst_window": starts})
 
-        scores = docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(score, "doc_id long, score double")
-        return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+        scores = texts.mapInArrow(score, "doc_id long, score double, worst_window long")
+        return scores.selectExpr("doc_id", "score", "int(score >= 0.5) AS predicted", "worst_window")
 
 
-def _feature_counts(examples: DataFrame) -> DataFrame:
-    """Per ``feature`` of two or more toxic texts: how many ``texts`` have it, and how many of them are ``toxic``."""
+def _feature_counts(examples: DataFrame, min_toxic: int) -> DataFrame:
+    """Per ``feature`` of ``min_toxic`` toxic texts: how many ``texts`` have it, and how many of them are ``toxic``."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, 4 * PORTION_BYTES):
-            toxic, every = batch["toxic"].to_numpy(), np.arange(len(batch))
-            for hashes, text in [(np.full(len(batch), _EVERY_TEXT), every), *_features(Words.plain(batch["text"]))]:
+            toxic, every, words = batch["toxic"].to_numpy(), np.arange(len(batch)), Words.plain(batch["text"])
+            text_of = every.repeat(words.counts)
+            found = ((hashes, text_of[word]) for hashes, word in _features(words))
+            for hashes, text in chain([(np.full(len(batch), _EVERY_TEXT), every)], found):
                 features, column = np.unique(hashes, return_inverse=True)
                 cells = np.sort(column * len(batch) + text)
                 column, text = divmod(cells[np.diff(cells, prepend=-1) != 0], len(batch))
@@ -136,10 +172,14 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
     counted = examples.select("text", "toxic").mapInArrow(count, "feature long, texts long, toxic long")
     totals = counted.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    return totals.where((F.col("toxic") > 1) | (F.col("feature") == _EVERY_TEXT))
+    return totals.where((F.col("toxic") >= min_toxic) | (F.col("feature") == _EVERY_TEXT))
 
 
-def _telling_features(counts: DataFrame, n_texts: int, n_toxic: int, training: Training) -> np.ndarray:
+def _telling_features(
+    counts: DataFrame, sample: DataFrame, n_texts: int, n_toxic: int, training: Training
+) -> np.ndarray:
+    """The telling features that a toxic text of the sample has. No label in it could give another one a weight."""
+
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (toxic, texts - toxic))
 
@@ -147,16 +187,23 @@ def _telling_features(counts: DataFrame, n_texts: int, n_toxic: int, training: T
     apart = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_texts - texts)
     evidence = 2 * (apart - log_likelihood(F.lit(float(n_toxic)), F.lit(float(n_texts))))
     telling = counts.where((toxic * n_texts > texts * n_toxic) & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(best.select("feature").toArrow()[0].to_numpy())
+    telling = telling.join(_feature_counts(sample.where("toxic = 1"), 1).select("feature"), "feature", "left_semi")
+    if training.max_features is not None:
+        telling = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
+    return np.sort(telling.select("feature").toArrow()[0].to_numpy())
 
 
-def _swap_penalty(examples: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix M for which w'Mw is the mean squared logit difference between sentences and their swapped versions."""
+def _swap_penalty(
+    examples: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the features that a swap can change, and the matrix M over their weights for which w'Mw is the
+    mean squared logit difference between sentences and their swapped versions.
+    """
     others = {term: [other for other in line if other != term] for line in identity_terms for term in line}
     any_term = "|".join(map(re.escape, others))
     mention = re.compile(rf"\b(?:{any_term})\b")
-    size = len(features)
+    places = np.unique(_Hits(pa.array(others.keys(), pa.string()), features).column)
+    features, size = features[places], len(places)
 
     def swaps(texts: list[str]) -> Iterator[list[tuple[str, str]]]:
         """Each sentence with each of its swapped versions, a portion at a time."""
@@ -179,57 +226,39 @@ def _swap_penalty(examples: DataFrame, features: np.ndarray, identity_terms: Seq
             texts = pc.utf8_lower(batch["text"])
             mentioning = texts.filter(pc.match_substring_regex(texts, rf"(?:^|\PL)(?:{any_term})(?:\PL|$)"))
             for pairs in swaps(mentioning.to_pylist()):
-                text, column, value = _densities(pa.array([side for pair in pairs for side in pair]), features)
-                used, column = np.unique(column, return_inverse=True)
-                sides = np.zeros((2 * len(pairs), len(used)))
+                hits = _Hits(pa.array([side for pair in pairs for side in pair]), features)
+                text, column, value = hits.cells(np.zeros(2 * len(pairs), np.int64), np.inf)
+                sides = np.zeros((2 * len(pairs), size))
                 sides[text, column] = value
                 change = sides[::2] - sides[1::2]
-                total[np.ix_(used, used)] += change.T @ change
+                total[:size, :size] += change.T @ change
                 total[size, size] += len(pairs)
         yield total
 
     total = sum_over_tasks(examples.select("text"), products, (size + 1, size + 1))
-    return total[:size, :size] / max(total[size, size], 1)
+    return places, total[:size, :size] / max(total[size, size], 1)
 
 
-def _design(examples: DataFrame, features: np.ndarray, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` examples, each as its label and the ``columns`` and ``values`` of its features."""
+def _worst_windows(examples: DataFrame, model: ToxicityModel) -> pa.Table:
+    """Each example's ``draw``, its label, and the ``start``, ``columns`` and ``values`` of its worst window."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            text, column, value = _densities(batch["text"], features)
+            starts, text, column, value = model.worst_windows(batch["text"])
             bounds = bounds_of(np.bincount(text, minlength=len(batch))).astype(np.int32)
             lists = [pa.ListArray.from_arrays(bounds, cells) for cells in (column.astype(np.int32), value)]
-            yield pa.record_batch([batch["draw"], batch["toxic"], *lists], ["draw", "toxic", "columns", "values"])
-
-    described = examples.mapInArrow(describe, "draw double, toxic int, columns array<int>, values array<double>")
-    return described.orderBy("draw").limit(max_rows).toArrow()
-
-
-def _fit(design: pa.Table, penalty: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Weights and intercept, by damped Newton steps on one coordinate at a time."""
-    labels, columns = design["toxic"].to_numpy(), pc.list_flatten(design["columns"]).to_numpy()
-    by_column, cuts = np.argsort(columns, kind="stable"), bounds_of(np.bincount(columns, minlength=len(penalty)))[1:-1]
-    rows_of = np.split(pc.list_parent_indices(design["columns"]).to_numpy()[by_column], cuts)
-    values_of = np.split(pc.list_flatten(design["values"]).to_numpy()[by_column], cuts)
-    quadratic = 2 * (training.pairing * len(labels) * penalty + training.l2 * np.eye(len(penalty)))
-
-    weights, intercept, logits = np.zeros(len(penalty)), 0.0, np.zeros(len(labels))
-    for _ in range(_MAX_SWEEPS):
-        before = np.append(weights, intercept)
-        # One imagined text without features, a quarter toxic, keeps the intercept finite when a class is missing.
-        p = _logistic(np.append(logits, 0) + intercept)
-        intercept -= np.clip((p.sum() - labels.sum() - 0.25) / (p @ (1 - p) + 1e-9), -1, 1)
-        for j in range(len(weights)):
-            rows, values = rows_of[j], values_of[j]
-            p = _logistic(logits[rows] + intercept)
-            slope = values @ (p - labels[rows]) + quadratic[j] @ weights + training.l1
-            step = min(max(-slope / (values**2 @ (p * (1 - p)) + quadratic[j, j]), -0.5, -weights[j]), 0.5)
-            weights[j] += step
-            logits[rows] += step * values
-        if np.abs(np.append(weights, intercept) - before).max() < 5e-3:
-            break
-    return weights, float(intercept)
+            yield pa.record_batch([batch["draw"], batch["toxic"], starts, *lists], names)
+
+    names, types = ["draw", "toxic", "start", "columns", "values"], "double int long array<int> array<double>".split()
+    return examples.mapInArrow(describe, ", ".join(map(" ".join, zip(names, types)))).toArrow()
+
+
+def _design(windows: Sequence[pa.Table]) -> Design:
+    """The latest windows of the toxic examples, and every distinct window of a clean one, as all of those are clean."""
+    table = pa.concat_tables([windows[-1], *[earlier.filter(pc.field("toxic") == 0) for earlier in windows[:-1]]])
+    table = table.take(np.unique(np.column_stack([table["draw"], table["start"]]), axis=0, return_index=True)[1])
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return Design(table["toxic"].to_numpy(), pc.list_parent_indices(table["columns"]).to_numpy(), columns, values)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -241,12 +270,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     marked = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = marked.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic"))
     labelled = look_up(docs.select("doc_id", valid_text()), materialize_as_table(verdicts), ["doc_id"])
-    draw = (F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40).alias("draw")
+    draw = (F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53).alias("draw")
     examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).select("*", draw)
 
-    counts = materialize_as_table(_feature_counts(examples))
+    counts = materialize_as_table(_feature_counts(examples, 2))
     n_texts, n_toxic = counts.where(F.col("feature") == _EVERY_TEXT).select("texts", "toxic").first() or (0, 0)
-    features = _telling_features(counts, n_texts, n_toxic, training)
-    sample = materialize_as_table(examples.where(F.col("draw") * n_texts < training.max_rows))
-    penalty = _swap_penalty(sample, features, training.identity_terms)
-    return ToxicityModel(features, *_fit(_design(sample, features, training.max_rows), penalty, training))
+    drawn = materialize_as_table(examples.where(F.col("draw") * n_texts < training.max_rows))
+    last_draw = drawn.select("draw").orderBy("draw").limit(training.max_rows).agg(F.max("draw")).first()[0]
+    sample = drawn.where(F.col("draw") <= F.lit(last_draw))
+    features = _telling_features(counts, sample, n_texts, n_toxic, training)
+    places, swaps = _swap_penalty(sample, features, training.identity_terms)
+
+    model = ToxicityModel(features, np.ones(len(features)), 0.0, training.window_words)
+    windows, fitted = [], np.zeros(len(features) + 1)
+    for _ in range(training.turns):
+        windows.append(_worst_windows(sample, model))
+        design = _design(windows)
+        penalty = Penalty(training.l1, training.l2, places, training.pairing * len(design.labels) * swaps)
+        fitted = fit(design, penalty, fitted)
+        model = ToxicityModel(features, fitted[:-1], float(fitted[-1]), training.window_words)
+    return model

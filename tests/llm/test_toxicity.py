@@ -1,9 +1,17 @@
+import math
+import random
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.llm import queries
+from patronage.llm import nonnegative, queries, toxicity
 from patronage.llm.columns import is_held_out
 from patronage.llm.toxicity import Training, train_toxicity
+from patronage.llm.words import Words
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -32,7 +40,7 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
 @pytest.mark.usefixtures("large_paths")
 def test_a_bounded_sample_trains_and_odd_rows_get_scores(spark):
     model = train_toxicity(*biased_corpus(spark), Training(max_rows=100))
-    rows = [*ODD_DOCS, (1, prose(1, 20_000) + " grobnik" * 2000)]
+    rows = [*ODD_DOCS, (1, prose(1, 20_000) + " grobnik" * 2000), (1, f"{prose(2, 9000)} grobnik {prose(3, 9000)}")]
     scored = model.score(documents(spark, rows))
     assert rows_of(scored, "doc_id", "predicted") == in_order((doc_id, int(doc_id == 1)) for doc_id, _ in rows)
     assert all(0 <= row.score <= 1 for row in scored.collect())
@@ -46,6 +54,91 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     assert recall > 0.95 and precision > 0.95
 
 
+def test_clean_text_around_abuse_does_not_hide_it(spark, large_dir):
+    docs, labels = (queries.read_corpus(spark, large_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity(docs, labels.where(~is_held_out(5)))
+    held_out = docs.where(is_held_out(5)).join(labels, "doc_id")
+    rows = sorted(model.score(held_out).join(held_out, "doc_id").collect())
+    clean = " ".join(row.text for row in rows if row.quality and not row.toxic).split()
+    flagged = [row for row in rows if row.toxic and row.predicted]
+    padded = [(row.doc_id, " ".join([*clean[: row.doc_id % 999], row.text, *clean[1000:21_000]])) for row in flagged]
+    after = dict(model.score(documents(spark, padded)).select("doc_id", "score").collect())
+    assert len(flagged) > 80 and all(after[row.doc_id] >= row.score - 1e-6 for row in flagged)
+    paddings = [" ".join(clean[start : start + 5000]) for start in range(0, 100_000, 5000)]
+    assert sum(score >= 0.5 for score in scores(spark, model, *paddings)) <= 2
+
+
+def plain_features(words):
+    """Each word whole, which a space marks, and its beginnings of four to eight letters."""
+    return Counter(x for word in words for x in [f"{word} ", *[word[:n] for n in range(4, 9) if len(word) >= n]])
+
+
+def hash_of(feature):
+    whole, *beginnings = (hashes for hashes, _ in toxicity._features(Words.plain(pa.array([feature]))))
+    return (whole if feature.endswith(" ") else beginnings[len(feature) - 4])[0]
+
+
+def plain_telling_features(texts, labels, min_evidence):
+    def evidence(has):
+        table = [[np.sum((has == a) & (labels == b)) for b in (0, 1)] for a in (0, 1)]
+        expected = np.outer(np.sum(table, axis=1), np.sum(table, axis=0)) / len(texts)
+        return 2 * sum(n * math.log(n / e) for n, e in zip(np.ravel(table), expected.ravel()) if n)
+
+    counts = [plain_features(re.findall(r"\w+", text)) for text in texts]
+    holders = {feature: np.array([feature in own for own in counts]) for feature in set().union(*counts)}
+    is_telling = {x: labels[has].mean() > labels.mean() and evidence(has) >= min_evidence for x, has in holders.items()}
+    return sorted((x for x, has in holders.items() if is_telling[x] and labels[has].sum() > 1), key=hash_of)
+
+
+def test_features_windows_penalty_and_optimum_equal_their_definitions(spark, monkeypatch):
+    # Made up for the test: the words with "grob" and "snarl" stand for insults, and a few labels are wrong.
+    draw, labels, groups = random.Random(0), np.arange(150) % 3 == 0, ("muslim", "hindu", "sikh")
+    marked = {True: ["grobnik", "grobniks", "grobble", "snarl", "muslim"], False: ["hindu", "sikh", "grobe", "kind"]}
+    texts = [
+        ". ".join(f"{prose(9 * i + n, 4).replace('ß', '').replace('é', '')} {word}" for n, word in enumerate(own))
+        for i, toxic in enumerate(labels)
+        for own in [draw.choices(marked[bool(toxic) != (i % 25 == 1)], k=1 + i % 5)]
+    ]
+    training, fits = Training(identity_terms=[groups], window_words=8, pairing=0.3, min_evidence=6), []
+    monkeypatch.setattr(toxicity, "fit", lambda *given: fits.append((*given, nonnegative.fit(*given))) or fits[-1][-1])
+    marks = spark.createDataFrame([(i, int(toxic)) for i, toxic in enumerate(labels)], LABELS)
+    model = train_toxicity(documents(spark, enumerate(texts)), marks, training)
+
+    features = plain_telling_features(texts, labels, training.min_evidence)
+    assert list(model.features) == list(map(hash_of, features)) and {"muslim ", "grob"} <= set(features)
+
+    def vector(words):
+        return np.log1p([plain_features(words)[feature] for feature in features])
+
+    sentences = [sentence.split() for text in texts for sentence in text.split(".")]
+    swaps = [(words, a, b) for words in sentences for a in groups for b in groups if a in words and a != b]
+    changes = np.array([vector(words) - vector([b if x == a else x for x in words]) for words, a, b in swaps])
+    windows = [np.array([vector(w[i : i + 8]) for i in range(len(w))]) for w in map(re.compile(r"\w+").findall, texts)]
+    weights, clean = np.ones(len(features)), set()
+    for design, penalty, _, fitted in fits:
+        worst = [(i, (own @ weights).round(6).argmax()) for i, own in enumerate(windows)]
+        clean |= {(i, start) for i, start in worst if not labels[i]}
+        chosen = [*clean, *[(i, start) for i, start in worst if labels[i]]]
+        matrix = training.pairing * len(chosen) * changes.T @ changes / len(changes)
+        assert len(design.labels) == len(chosen) and penalty.matrix.sum() == pytest.approx(matrix.sum())
+        np.testing.assert_allclose(penalty.matrix, matrix[np.ix_(penalty.places, penalty.places)])
+
+        rows, (*weights, intercept) = np.array([windows[i][start] for i, start in chosen]), fitted
+        errors = 1 / (1 + np.exp(-rows @ weights - intercept)) - [labels[i] for i, _ in chosen]
+        slopes = errors @ rows + 2 * matrix @ weights + 2 * training.l2 * np.array(weights) + training.l1
+        assert np.abs(np.minimum(slopes, 1e3 * np.array(weights))).max() < 1e-4 and min(weights) >= 0
+        assert errors.sum() + 1 / (1 + np.exp(-intercept)) == pytest.approx(0.25, abs=1e-4)
+    wanted = [1 / (1 + np.exp(-intercept - (own @ weights).max())) for own in windows]
+    assert len(fits) == training.turns and scores(spark, model, *texts) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_an_unconverged_fit_is_refused(monkeypatch):
+    monkeypatch.setattr(nonnegative, "MAX_STEPS", 2)
+    design = nonnegative.Design(np.array([1, 0]), np.array([0]), np.array([0]), np.array([1.0]))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        nonnegative.fit(design, nonnegative.Penalty(0.05, 0.01, np.empty(0, int), np.empty((0, 0))), np.zeros(2))
+
+
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     labels = queries.read_corpus(spark, small_dir, "labels")
     flipped = labels.withColumn("toxic", F.when(is_held_out(5), 1 - F.col("toxic")).otherwise(F.col("toxic")))
