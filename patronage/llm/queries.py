@@ -7,9 +7,22 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import decontamination, language_model, packing, quality, secrets, sharding, simhash, toxicity, urls
+from patronage.llm import (
+    decontamination,
+    language_model,
+    lines,
+    packing,
+    phrases,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    urls,
+    whitening,
+)
 from patronage.llm.columns import is_held_out, text_or_empty
-from patronage.llm.token_counts import index_tokens
+from patronage.llm.token_counts import apply_edits, index_tokens
 from patronage.llm.tokenizing import tokenizer_file
 from patronage.sources.scratch import materialize_as_table, new_run_folder
 
@@ -117,6 +130,18 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_tokens(read_corpus(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
 
 
+def token_counts_across_edits(spark: SparkSession, data_dir: str, edits: DataFrame) -> DataFrame:
+    """Store the token index and apply ``edits`` to it: tokens before and after, and how little was encoded again."""
+    index = materialize_as_table(token_index(spark, data_dir))
+    return apply_edits(index, edits, tokenizer_file(COUNTING_TOKENIZER)).selectExpr(
+        "doc_id",
+        "tokens_before AS n_tokens",
+        "n_tokens AS n_tokens_edited",
+        "bigint(length(text)) AS n_chars_edited",
+        "chars_encoded_again",
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of equal row counts and equal mixtures of sources."""
     text = text_or_empty().cast("binary")

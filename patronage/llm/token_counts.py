@@ -18,7 +18,7 @@ from patronage.llm.arrays import Batches, bounds_of, spread
 from patronage.llm.columns import valid_text
 from patronage.llm.tokenizing import Encoder, shared_encoder
 from patronage.llm.words import PORTION_BYTES, text_portions
-from patronage.operators.joins import look_up
+from patronage.operators.joins import look_up_sparse
 from patronage.sources.scratch import materialize_as_table
 
 LEAF_CHUNKS = 32
@@ -181,11 +181,11 @@ def apply_edits(index: DataFrame, edits: DataFrame, tokenizer_path: str) -> Data
     replaces the code points from ``start`` up to ``end`` of the text as the edit before left it. Positions are clamped
     to the text. A null start or id skips the edit, a null or early end inserts, and a null replacement deletes.
 
-    The index is shuffled only if the edits are too large to broadcast.
+    Only edited documents are shuffled, and only if the edits are too large to broadcast.
     """
     edit = F.struct("start", "end", "replacement").alias("edit")
     in_order = F.sort_array(F.collect_set(F.struct("edit_no", edit)))["edit"]
     per_document = edits.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(in_order.alias("edits"))
     trees = index.select("doc_id", "text", "char_sums", "token_sums")
-    joined = look_up(trees, materialize_as_table(per_document), ["doc_id"], "left", wide=True)
+    joined = look_up_sparse(trees, materialize_as_table(per_document), ["doc_id"], "left", wide=True)
     return _revise(joined, tokenizer_path, F.col("edits"), has_trees=True)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from patronage.llm import tokenizing
+from patronage.llm import queries, tokenizing
 from patronage.llm.token_counts import apply_edits, index_tokens
 from patronage.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose, rows_of
@@ -90,6 +90,16 @@ def test_odd_edits_have_their_stated_effect(spark):
     assert rows_of(edited, "doc_id", "text") == [*enumerate(["abc", "axbc", "ac", "x", "abxc", "yxabc"]), (None, "abc")]
 
 
+@pytest.mark.usefixtures("large_paths")
+def test_the_query_edits_a_stored_index(spark, small_dir):
+    docs, name = rows_of(queries.read_corpus(spark, small_dir), "doc_id", "text"), queries.COUNTING_TOKENIZER
+    edits = spark.createDataFrame([(doc_id, 0, 3, 9, " so, 12") for doc_id, _ in docs if doc_id % 3], EDITS)
+    edited = [(doc_id, text, f"{text[:3]} so, 12{text[9:]}" if doc_id % 3 else text) for doc_id, text in docs]
+    wanted = [(doc_id, len(plain_ids(name, old)), len(plain_ids(name, new)), len(new)) for doc_id, old, new in edited]
+    found = queries.token_counts_across_edits(spark, small_dir, edits)
+    assert rows_of(found.drop("chars_encoded_again")) == in_order(wanted)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     path = tokenizer_file(NAMES[0])
     assert apply_edits(index_tokens(documents(spark, []), path), spark.createDataFrame([], EDITS), path).count() == 0
