@@ -133,8 +133,8 @@ def _block_probability(scored: DataFrame) -> Column:
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = UrlModel()) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``margin`` and ``block_probability``.
 
-    The verdict is that of the longest rule that fits. Without one, a URL is blocked if its probability is above
-    ``block_above``, so it is allowed when there are too few ruled URLs to calibrate.
+    The verdict is that of the longest rule that fits, and of equally long ones the first listed. Without one, a URL is
+    blocked if its probability is above ``block_above``, so it is allowed when too few ruled URLs calibrate the models.
 
     A null URL is an empty one, and any URL without ``://`` has an empty host and path. Each distinct URL trains and is
     scored once and whole, however long it is or often it occurs; repeated rows repeat in the result. ``page_id`` may be

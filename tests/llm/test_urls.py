@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 @pytest.mark.usefixtures("large_paths")
-def test_margins_equal_brute_force_and_carry_over_to_unruled_hosts(spark):
+def test_margins_and_calibration_equal_brute_force_and_carry_over_to_unruled_hosts(spark):
     unruled = made_up_urls("other.example", False, 30) + made_up_urls("other.example", True, 30)
     urls = unruled + made_up_urls("good.test", False, 150) + made_up_urls("bad.test", True, 100)
     table, model = pages(spark, enumerate(urls)), UrlModel()
@@ -79,6 +80,19 @@ def test_margins_equal_brute_force_and_carry_over_to_unruled_hosts(spark):
     assert [row.margin for row in judged] == pytest.approx(wanted)
     assert [(row.rule, row.verdict) for row in judged[:60]] == [(None, ALLOW)] * 30 + [(None, BLOCK)] * 30
 
+    margins = dict(zip(urls, wanted))
+    sides = [[margin for url, margin in margins.items() if rule.host in url and url not in training] for rule in RULES]
+    squares = sum(len(side) * pvariance(side) for side in sides) + ((fmean(sides[1]) - fmean(sides[0])) / 2) ** 2
+    normals = [NormalDist(fmean(side), math.sqrt(squares / (sum(map(len, sides)) + 1))) for side in sides]
+    weights = [[len(side) * normal.pdf(margin) for side, normal in zip(sides, normals)] for margin in wanted]
+    assert [row.block_probability for row in judged] == pytest.approx([bad / (good + bad) for good, bad in weights])
+
+
+def test_of_equally_long_rules_the_first_listed_wins(spark):
+    rules, table = [UrlRule(BLOCK, "a.test", "/"), UrlRule(ALLOW, "test", "/x/")], pages(spark, [(1, "x://a.test/x/")])
+    assert rows_of(judge_urls(table, rules), "rule", "verdict") == [("a.test/", BLOCK)]
+    assert rows_of(judge_urls(table, rules[::-1]), "rule", "verdict") == [("test/x/", ALLOW)]
+
 
 def test_without_blocked_examples_the_models_block_nothing(spark):
     urls = made_up_urls("good.test", False, 20) + made_up_urls("other.example", True, 5)
