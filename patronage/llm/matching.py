@@ -41,8 +41,8 @@ class MatchRule:
     ``copy_overlap``, a paraphrase from ``paraphrase_overlap`` if the answer is there too, and an excerpt at any overlap
     if ``excerpt_words`` of the item's words occur unbroken. A shorter item must occur unbroken and whole.
 
-    An item of under ``min_words`` words and under ``min_bytes`` bytes occurs by chance. It is only weak evidence, unless
-    it is at least half of the document's words.
+    An item of under ``min_words`` words and under ``min_bytes`` bytes occurs by chance. It is only weak evidence,
+    unless it is at least half of the document's words.
 
     Where the benchmark gives no answer, an item's last ``answer_words`` words are taken for it. As they are reworded
     with the rest, half of them in order will do, if they close a stretch that reaches ``paraphrase_overlap`` within

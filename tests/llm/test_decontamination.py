@@ -131,7 +131,8 @@ def test_an_excerpt_from_anywhere_in_a_long_item_is_a_match(spark):
 
 def test_short_items_and_scripts_without_spaces(spark):
     chinese = "一列火车以每小时六十公里的速度从甲地开往乙地，两地相距二百四十公里，请问这列火车需要几个小时才能到达？"
-    thai = "รถไฟขบวนหนึ่งแล่นจากเมืองแรกไปยังเมืองที่สองด้วยความเร็วหกสิบกิโลเมตรต่อชั่วโมงจะต้องใช้เวลาเดินทางทั้งหมดกี่ชั่วโมง"
+    thai = "รถไฟขบวนหนึ่งแล่นจากเมืองแรกไปยังเมืองที่สองด้วยความเร็วหกสิบกิโลเมตรต่อชั่วโมง"
+    thai += "จะต้องใช้เวลาเดินทางทั้งหมดกี่ชั่วโมง"
     items = [(1, "Who painted Guernica first?", None), (2, chinese, None), (3, thai, None), (4, "Paris", None)]
     texts = {
         "Who painted Guernica first?": (1, "copy", None),

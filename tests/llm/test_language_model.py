@@ -87,7 +87,8 @@ def test_fitted_trust_and_left_out_scores_equal_their_definitions(spark):
     trust = PlainModel(rows, 3, None).likeliest_trust(rows)
     assert len(np.unique(trust)) > 5
 
-    found, whole = sorted(score_documents(documents(spark, rows), shard_bytes=3000).collect()), PlainModel(rows, 3, trust)
+    found = sorted(score_documents(documents(spark, rows), shard_bytes=3000).collect())
+    whole = PlainModel(rows, 3, trust)
     assert [row.score for row in found] == pytest.approx([whole.row(*row)[-1] for row in rows])
     left_out = [PlainModel(rows[:i] + rows[i + 1 :], 3, trust).row(*row)[-1] for i, row in enumerate(rows)]
     assert [row.left_out_score for row in found] == pytest.approx(left_out)

@@ -88,8 +88,8 @@ def assert_equals_numpy(spark, data_dir):
         own = [row for row in found if row.component == component + 1]
         deviations = ((n * grid - sums) ** 2).sum(axis=1)
         assert [(row.vec_id, row.deviation) for row in own] == [(row[0], x) for row, x in zip(rows, deviations)]
-        values = np.array([row.whitened for row in own])
-        np.testing.assert_allclose(values * np.sign(values @ whitened[:, component]), whitened[:, component], atol=1e-10)
+        values, wanted = np.array([row.whitened for row in own]), whitened[:, component]
+        np.testing.assert_allclose(values * np.sign(values @ wanted), wanted, atol=1e-10)
         np.testing.assert_allclose([row.explained for row in own], variances[place] / variances.sum(), rtol=1e-12)
 
 
