@@ -48,7 +48,7 @@ def earlier_values(purchases: DataFrame, test_months: int = TEST_MONTHS) -> Data
 
 
 def lift_by_tenth(customers: DataFrame) -> DataFrame:
-    """Per ranking and tenth of the :func:`earlier_values`: later buyers and spend, and its ``lift`` over the average."""
+    """Per ranking and tenth of the :func:`earlier_values`: later buyers and spend, and its ``lift`` over the mean."""
     rankings = customers.select("later_orders", "later_spend", *[F.col(f"{x}_tenth").alias(x) for x in RANKINGS])
     tenths = (
         rankings.unpivot(["later_orders", "later_spend"], list(RANKINGS), "ranking", "tenth")

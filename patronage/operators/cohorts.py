@@ -22,7 +22,8 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
 
     finished = with_table_stats(counts, unfinished=F.max("month")).where("n > 0 AND month < unfinished")
     # A cohort's first count is spread, as zeros, over all its months.
-    covered = F.expr("explode(sequence(month, IF(month = cohort, add_months(unfinished, -1), month), INTERVAL 1 MONTH))")
+    until = "IF(month = cohort, add_months(unfinished, -1), month)"
+    covered = F.expr(f"explode(sequence(month, {until}, INTERVAL 1 MONTH))")
     grid = finished.withColumn("later", covered).groupBy("cohort", "later")
     filled = grid.agg(F.expr("sum(IF(later = month, n, 0)) AS n_active"))
     return filled.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort"))).select(

@@ -169,7 +169,8 @@ ranked AS (
            if(label = 1, sum(1 - label) OVER (run ORDER BY value) - sum(1 - label) OVER ties / 2,
               sum(label) OVER (run ORDER BY value DESC) - sum(label) OVER ties / 2) AS wins
     FROM sides
-    WINDOW run AS (PARTITION BY fold, model_a, model_b, side), ties AS (PARTITION BY fold, model_a, model_b, side, value)
+    WINDOW run AS (PARTITION BY fold, model_a, model_b, side),
+           ties AS (PARTITION BY fold, model_a, model_b, side, value)
     QUALIFY least(churners, stayers) >= 2),
 counted AS (
     SELECT *, sum(label * decision) OVER run - gone * label * decision AS tp,
