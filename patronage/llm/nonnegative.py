@@ -45,16 +45,21 @@ class _Objective:
 
     def __init__(self, design: Design, penalty: Penalty, size: int) -> None:
         self._labels, self._penalty, self._size = np.append(design.labels, 0.25), penalty, size
-        every = np.arange(len(self._labels))
-        self._rows, self._values = np.append(design.rows, every), np.append(design.values, np.ones(len(every)))
-        self._columns = np.append(design.columns, np.full(len(every), size - 1))
-        self.is_bounded = np.arange(size) < size - 1
+        self._cells, self.is_bounded = design, np.arange(size) < size - 1
+
+    def within(self, is_used: np.ndarray) -> "_Objective":
+        """The same objective for weights that are 0 unless ``is_used``, which needs far fewer cells."""
+        cells, kept = self._cells, np.flatnonzero(is_used[self._cells.columns])
+        design = Design(cells.labels, cells.rows[kept], cells.columns[kept], cells.values[kept])
+        return _Objective(design, self._penalty, self._size)
 
     def _logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._values * weights[self._columns])
+        cells = self._cells
+        return np.bincount(cells.rows, weights[cells.columns] * cells.values, len(self._labels)) + weights[-1]
 
     def _per_feature(self, per_example: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.bincount(self._columns, self._values**power * per_example[self._rows], self._size)
+        terms = per_example[self._cells.rows] * self._cells.values**power
+        return np.append(np.bincount(self._cells.columns, terms, self._size - 1), per_example.sum())
 
     def _quadratic(self, weights: np.ndarray) -> np.ndarray:
         product = self._penalty.l2 * weights * self.is_bounded
@@ -101,12 +106,13 @@ def fit(design: Design, penalty: Penalty, start: np.ndarray) -> np.ndarray:
         slopes = objective.slopes(weights)
         if np.abs(np.where(weights > floor, slopes, np.minimum(slopes, 0))).max() < TOLERANCE:
             return weights
-        times, diagonal = objective.curvature(weights)
+        moving = objective.within((weights > floor) | (slopes < 0))
+        times, diagonal = moving.curvature(weights)
         # A weight that its own slope takes to 0 goes there alone, and the others take a Newton step together.
         is_free = weights - slopes / diagonal > floor
         step = np.where(is_free, _solve(times, is_free / diagonal, slopes), slopes / diagonal)
-        value = objective.value(weights) * (1 + 1e-14)
-        while objective.value(trial := np.maximum(weights - step, floor)) > value - 1e-4 * slopes @ (weights - trial):
+        value = moving.value(weights) * (1 + 1e-14)
+        while moving.value(trial := np.maximum(weights - step, floor)) > value - 1e-4 * slopes @ (weights - trial):
             step /= 2
         weights = trial
     raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")
