@@ -1,7 +1,8 @@
 """Joins that stay even when one key holds a large part of the rows, and that broadcast only what is small."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ BROADCAST_ROWS = 500_000
 # A table whose rows may have any size counts as one narrow row for every so many bytes.
 NARROW_ROW_BYTES = 100
 
+# A heavy key's entry that is too large to broadcast is copied once for about this many of its rows.
+ROWS_PER_COPY = 10_000
+
 
 def broadcast_if_small(stored: DataFrame, at_most: float = math.inf) -> DataFrame:
     """Mark a stored table for broadcast if a known bound, or else a count, shows that it is small.
@@ -70,23 +74,42 @@ def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key])
 
 
+def _join_salted(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str, sizes: Mapping[int, float]
+) -> DataFrame:
+    """Join the rows of the keys whose digests have these ``sizes``, dealing each key's rows among copies of its entry.
+
+    A row's copy follows from its input partition. That parts even equal rows, and a repeated task deals them alike.
+    """
+    # Powers of two make the lists few that a row's key is looked up in.
+    by_copies, digest = defaultdict(list), _digest(rows, key)
+    for heavy, size in sizes.items():
+        by_copies[1 << int(size // ROWS_PER_COPY).bit_length()].append(heavy)
+    copies = F.coalesce(*[F.when(digest.isin(listed), n) for n, listed in by_copies.items()])
+    dealt = rows.withColumn("_copy", F.spark_partition_id() % copies)
+    copied = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied, [*key, "_copy"], how).drop("_copy")
+
+
 def join_evenly(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with one row per key, in which no task gets all rows of a hot key.
 
     The entries of the heavy keys, which are few, are broadcast, so that their rows stay in place while the rest
-    shuffle evenly. If entries may be ``wide``, their bytes are measured first. Both tables may be read repeatedly.
+    shuffle evenly. If entries may be ``wide``, their bytes are measured first, and if they are too many the heavy keys
+    are salted instead. Both tables may be read repeatedly.
     """
     digest = _digest(rows, key)
     if not (heavy_keys := heaviest_keys(rows, digest)):
         return rows.join(per_key, list(key), how)
     is_heavy = digest.isin(list(heavy_keys))
-    sent = per_key.where(is_heavy).dropDuplicates(list(key))
-    if not wide or _fits_broadcast(sent, wide):
-        sent = F.broadcast(sent)
-    ordinary = rows.where(~is_heavy).join(per_key.where(~is_heavy), list(key), how)
-    return ordinary.union(rows.where(is_heavy).join(sent, list(key), how))
+    entries = per_key.where(is_heavy).dropDuplicates(list(key))
+    if not wide or _fits_broadcast(entries, wide):
+        heavy = rows.where(is_heavy).join(F.broadcast(entries), list(key), how)
+    else:
+        heavy = _join_salted(rows, entries, key, how, heavy_keys)
+    return rows.where(~is_heavy).join(per_key.where(~is_heavy), list(key), how).union(heavy)
 
 
 def look_up(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import rounded_ratio
-from patronage.operators import bloom, distributions, evaluation, quality, skew
+from patronage.operators import bloom, distributions, evaluation, joins, quality, skew
 from patronage.operators.correlation import correlation_matrix, correlations
 from patronage.operators.joins import join_evenly, join_per_key, look_up, look_up_sparse, without_keys
 from patronage.operators.ordering import with_previous, with_running_totals
@@ -207,3 +207,14 @@ def test_a_sparse_look_up_equals_a_plain_join(spark, large_paths, how):
     assert Counter(look_up_sparse(rows, per_key, ["key"], how).collect()) == Counter(
         rows.join(per_key, "key", how).collect()
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_if_its_entry_is_too_large_to_broadcast(spark, large_paths, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_COPY", 20)
+    key = "int(if(id % 3 = 0, 0, nullif(id % 40, 7))) AS key"
+    rows = spark.range(0, 960, numPartitions=16).selectExpr("1 AS one", key)
+    per_key = spark.range(30).selectExpr("repeat(string(id), 300) AS text", "id AS key")
+    joined = join_evenly(rows, per_key, ["key"], how, wide=True).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(per_key, ["key"], how).collect()))
+    assert max(Counter(row.task for row in joined if row.key == 0).values(), default=0) <= 120
