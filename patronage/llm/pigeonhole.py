@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, portions, sum_over_tasks
 from patronage.llm.components import EDGES, Edges, spanning_stars
-from patronage.operators.skew import HEAVY_KEYS
+from patronage.operators.joins import look_up
+from patronage.operators.skew import SAMPLE_SHARE
 from patronage.sources.scratch import materialize_as_table
 
 BITS = 64
@@ -33,8 +34,9 @@ HISTOGRAM_BITS = 11
 # A bucket is stored in blocks of at most this many fingerprints, so that no row or task has to hold a crowded one.
 BLOCK_SIZE = 256
 
-# A larger bucket is checked in tiles of about this many members.
+# A busy bucket is checked in tiles of at most about this many members and probes.
 TILE_SIZE = 4096
+TILE_PROBES = 16_384
 
 _PROBES_PER_BATCH = 500_000
 
@@ -184,20 +186,29 @@ def _probes(prints: DataFrame, parts: Sequence[_Part], n_prints: int) -> DataFra
     return prints.mapInArrow(probe, "bucket long, fingerprint long")
 
 
-def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+def _grids(index: DataFrame, sampled_probes: DataFrame) -> DataFrame:
+    """Every ``bucket`` that has too many members or probes for one tile, with the ``columns`` and ``lines`` it needs.
+
+    Members are counted. Probes are estimated from those of a sample of the fingerprints, which only places the work.
+    """
+    full_blocks = index.where(F.size("members") == BLOCK_SIZE).selectExpr("bucket", "true AS is_block")
+    uses = full_blocks.union(sampled_probes.selectExpr("bucket", "false")).groupBy("bucket")
+    columns = F.greatest(F.ceil(F.count_if("is_block") * BLOCK_SIZE / TILE_SIZE), F.lit(1))
+    lines = F.greatest(F.ceil(F.count_if(~F.col("is_block")) / SAMPLE_SHARE / TILE_PROBES), columns)
+    return uses.agg(columns.alias("columns"), lines.alias("lines")).where(F.col("lines") > 1)
+
+
+def _candidates(probes: DataFrame, index: DataFrame, grids: DataFrame) -> DataFrame:
     """Each probe with each block of its bucket.
 
-    The most crowded buckets are square grids of tiles, which go to different tasks. A probe visits one ``line`` of its
-    grid and a block one ``column``, so the two meet exactly once. Any other bucket is a single tile.
+    The tiles of a bucket's grid go to different tasks. A probe visits one ``line`` of the grid and a block one
+    ``column``, so the two meet exactly once. A bucket that is not in the stored table ``grids`` is a single tile.
     """
-    full_blocks = index.where(F.size("members") == BLOCK_SIZE)
-    sides = full_blocks.groupBy("bucket").agg(F.ceil(F.count("*") * BLOCK_SIZE / TILE_SIZE).alias("side"))
-    grids = F.broadcast(sides.where("side > 1").orderBy(F.desc("side"), "bucket").limit(HEAVY_KEYS))
 
     def in_tiles(rows: DataFrame, by: str, own: str, every: str) -> DataFrame:
-        side = F.coalesce("side", F.lit(1))
-        tiles = F.pmod(F.xxhash64(by), side).alias(own), F.explode(F.sequence(F.lit(0), side - 1)).alias(every)
-        return rows.join(grids, "bucket", "left").select(*rows.columns, *tiles)
+        n_own, n_every = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, every))
+        tiles = F.pmod(F.xxhash64(by), n_own).alias(own), F.explode(F.sequence(F.lit(0), n_every - 1)).alias(every)
+        return look_up(rows, grids, ["bucket"], "left").select(*rows.columns, *tiles)
 
     blocks = in_tiles(index, "members", "column", "line")
     return in_tiles(probes, "fingerprint", "line", "column").join(blocks, ["bucket", "line", "column"])
@@ -213,8 +224,9 @@ def spanning_links(prints: DataFrame, distance: int, n_parts: int | None = None)
     n_prints = prints.count()
     parts = _plan(prints, n_prints, distance, n_parts or choose_part_count(n_prints, distance))
     index = materialize_as_table(_index(prints, parts))
+    grids = materialize_as_table(_grids(index, _probes(prints.sample(SAMPLE_SHARE, seed=0), parts, n_prints)))
     near = F.expr(f"filter(members, member -> member < fingerprint AND bit_count(member ^ fingerprint) <= {distance})")
-    hits = _candidates(_probes(prints, parts, n_prints), index).select("fingerprint", near.alias("near"))
+    hits = _candidates(_probes(prints, parts, n_prints), index, grids).select("fingerprint", near.alias("near"))
 
     def links(batch: pa.RecordBatch) -> Edges:
         probers = batch["fingerprint"].take(pc.list_parent_indices(batch["near"]))

@@ -7,6 +7,8 @@ import pytest
 import xxhash
 
 from patronage.llm import components, pigeonhole, queries, simhash
+from patronage.operators import skew
+from patronage.sources.scratch import materialize_as_table
 from tests.llm.corpora import ODD_DOCS, documents, in_order, lower_words, prose, rows_of
 
 
@@ -60,18 +62,37 @@ def test_no_link_is_missed_among_chains_crowds_and_correlated_bits(spark, monkey
 
 
 @pytest.mark.usefixtures("large_paths")
-def test_a_crowded_bucket_is_shared_by_tasks_and_each_probe_meets_each_block_once(spark, monkeypatch):
+@pytest.mark.parametrize(("n_blocks", "tile_probes"), [(40, 1000), (1, 10)], ids=["many members", "many probes"])
+def test_a_busy_bucket_is_shared_by_tasks_and_each_probe_meets_each_block_once(
+    spark, monkeypatch, n_blocks, tile_probes
+):
     monkeypatch.setattr(pigeonhole, "BLOCK_SIZE", 4)
     monkeypatch.setattr(pigeonhole, "TILE_SIZE", 20)
-    index = spark.range(50).selectExpr("if(id < 40, 0, id) AS bucket", "sequence(4 * id, 4 * id + 3) AS members")
+    monkeypatch.setattr(pigeonhole, "TILE_PROBES", tile_probes)
+    monkeypatch.setattr(pigeonhole, "SAMPLE_SHARE", 1.0)
+    members = "sequence(4 * id, 4 * id + 3) AS members"
+    index = spark.range(50).selectExpr(f"if(id < {n_blocks}, 0, id) AS bucket", members)
     probes = spark.range(200).selectExpr("if(id < 160, 0, id div 4) AS bucket", "id AS fingerprint")
-    met = pigeonhole._candidates(probes, index).selectExpr("fingerprint", "members[0]", "spark_partition_id()")
-    rows = rows_of(met)
+    met = pigeonhole._candidates(probes, index, pigeonhole._grids(index, probes))
+    rows = rows_of(met.selectExpr("fingerprint", "members[0]", "spark_partition_id()"))
     wanted = rows_of(probes.join(index, "bucket").selectExpr("fingerprint", "members[0]"))
     assert in_order(row[:2] for row in rows) == wanted
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 3
 
 
+@pytest.mark.usefixtures("large_paths")
+def test_every_crowded_bucket_is_shared_even_if_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(pigeonhole, "TILE_SIZE", 12)
+    monkeypatch.setattr(skew, "HEAVY_KEYS", 2)
+    index = spark.range(60).selectExpr("id % 6 AS bucket", "sequence(4 * id, 4 * id + 3) AS members")
+    probes = spark.range(120).selectExpr("id % 6 AS bucket", "id AS fingerprint")
+    met = pigeonhole._candidates(probes, index, materialize_as_table(pigeonhole._grids(index, probes)))
+    rows = rows_of(met.selectExpr("fingerprint", "members[0]", "bucket", "spark_partition_id()"))
+    assert len(rows) == len({row[:2] for row in rows}) == 6 * 10 * 20
+    assert max(Counter(row[2:] for row in rows).values()) < 10 * 20 / 2
+
+
 @pytest.mark.usefixtures("large_paths")
 def test_no_task_gets_all_copies_of_one_text(spark):
     text = f"if(id % 3 = 1, '{prose(0, 40)}', string(id)) AS text"
