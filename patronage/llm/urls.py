@@ -144,7 +144,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = Url
     # A digest stands for the URL wherever there is a row per character.
     digest, trains = F.unhex(F.md5("url")), F.pmod(F.xxhash64("url"), F.lit(model.calibration_one_in)) != 0
     distinct = _with_rule(rows.select("url").distinct(), rules)
-    urls = materialize_as_table(distinct.select("url", digest.alias("digest"), "ruled", trains.alias("trains")))
+    urls = distinct.select("url", digest.alias("digest"), "ruled", trains.alias("trains"))
+    # URLs are few bytes but become a row per character, so Spark must not merge their partitions by size.
+    n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = materialize_as_table(urls.repartition(n_tasks, "digest"))
 
     per_url = ["digest", "ruled", "trains"]
     characters = join_per_key(urls.select(*per_url, _grams(model.order)), _gram_margins(urls, model), "gram", "uses")
