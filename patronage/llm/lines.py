@@ -9,7 +9,7 @@ to its shards, and only the documents that lose a line are joined to the answers
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.llm.arrays import Batches, bounds_of, numbered, spread
 from patronage.llm.columns import valid_text
@@ -44,6 +45,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 _SHARDS = "shard long, n_shards long, min_chars long, n_bytes long, n_probes long, arrays array<binary>"
 _PROBES = "row_key struct<id: long, digest: long>, line long, owner long, high long, low long"
+_TRIMMED = "doc_id long, text string, n_lines long, n_dropped long"
 
 
 class _Lines:
@@ -128,8 +130,11 @@ class LineShard:
         return (counts >= min_documents) & (first_ids != owners)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), valid_text())
+def _texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Ids and texts, and any columns to carry in a struct, where their names cannot clash."""
+    quoted = ["`" + name.replace("`", "``") + "`" for name in carry]
+    carried = [F.struct(*quoted).alias("carried")] if carry else []
+    return docs.select(F.col("doc_id").cast("long"), valid_text(), *carried)
 
 
 def index_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -161,12 +166,15 @@ def index_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def _trimmed(texts: DataFrame, min_chars: int, losses: Callable[[pa.RecordBatch, _Lines], np.ndarray]) -> DataFrame:
+    carried = [field for field in texts.schema if field.name == "carried"]
+
     def trim(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, 4 * PORTION_BYTES):
             lines = _Lines(batch, min_chars)
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | lines.without(losses(batch, lines)))
+            trimmed = {"doc_id": batch["doc_id"]} | lines.without(losses(batch, lines))
+            yield pa.record_batch(trimmed | {field.name: batch[field.name] for field in carried})
 
-    return texts.mapInArrow(trim, "doc_id long, text string, n_lines long, n_dropped long")
+    return texts.mapInArrow(trim, StructType([*StructType.fromDDL(_TRIMMED), *carried]))
 
 
 def _probing_in_place(
@@ -208,7 +216,8 @@ def _probing_at_shards(
     sized, keyed = index.withColumn("n_copies", F.ceil(F.col("n_probes") / SHARD_LINES)), texts.select("*", row_key())
     copies = sized.selectExpr("shard", "explode(sequence(0, n_copies - 1)) AS copy", "arrays")
     probes = (
-        keyed.mapInArrow(ask, _PROBES)
+        keyed.drop("carried")
+        .mapInArrow(ask, _PROBES)
         .withColumn("shard", F.pmod("high", F.lit(n_shards)))
         .join(broadcast_if_small(sized.where("n_copies > 1").select("shard", "n_copies")), "shard", "left")
         .selectExpr("* EXCEPT (n_copies)", "pmod(xxhash64(row_key, line), coalesce(n_copies, 1)) AS copy")
@@ -221,11 +230,14 @@ def _probing_at_shards(
     return _trimmed(look_up_sparse(keyed, lost, ["row_key"], "left", wide=True).drop("row_key"), min_chars, losses)
 
 
-def drop_shared_lines(docs: DataFrame, index: DataFrame | None = None, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, index: DataFrame | None = None, min_documents: int = MIN_DOCUMENTS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per row: ``doc_id``, its ``text`` without the lines that it shares, ``n_lines`` before, and ``n_dropped``.
 
     A key that at least ``min_documents`` rows hold loses all its lines, except in the rows with the least id among
     them. Other lines stay as they are. ``index`` is from :func:`index_lines`, by default of these same documents.
+    The columns named in ``carry`` follow unchanged, which saves joining the texts back to them.
 
     A null or empty text is one empty line, and a text that loses every line is empty. Texts and lines of any length
     are used whole. A null id comes after all others, and rows of one id, such as repeated rows, keep a line alike.
@@ -233,7 +245,10 @@ def drop_shared_lines(docs: DataFrame, index: DataFrame | None = None, min_docum
     """
     if min_documents < 2:
         raise ValueError(f"min_documents must be at least 2, not {min_documents}")
+    if taken := {name.lower() for name in carry} & set(StructType.fromDDL(_TRIMMED).names):
+        raise ValueError(f"the result has its own {sorted(taken)}, so these cannot be carried")
     index = index_lines(docs) if index is None else index
     n_shards, min_chars, n_bytes = index.agg(F.max("n_shards"), F.max("min_chars"), F.sum("n_bytes")).first()
     probing = _probing_in_place if (n_bytes or 0) <= BROADCAST_BYTES else _probing_at_shards
-    return probing(_texts(docs), index, n_shards or 1, min_chars or 0, min_documents)
+    trimmed = probing(_texts(docs, carry), index, n_shards or 1, min_chars or 0, min_documents)
+    return trimmed.select(*trimmed.columns[:-1], "carried.*") if carry else trimmed

@@ -53,6 +53,17 @@ def test_a_stored_index_serves_other_documents_and_thresholds(spark, tmp_path):
     assert rows_of(found) == in_order(plain(pages(), pages()[:100], 3))
 
 
+@pytest.mark.usefixtures("either_way")
+def test_named_columns_are_carried_with_their_rows(spark):
+    rows, carry = pages()[:60], ["carried", "row_key", "lost", "a.b c"]
+    docs = documents(spark, rows).selectExpr("*", "nullif(doc_id * 2, 0) AS carried")
+    found = drop_shared_lines(docs, carry=carry)
+    assert found.columns == ["doc_id", "text", "n_lines", "n_dropped", *carry]
+    assert rows_of(found) == in_order((*row, row[0] * 2 or None, *carry[1:]) for row in plain(rows, rows))
+    with pytest.raises(ValueError, match="n_lines"):
+        drop_shared_lines(docs, carry=["n_lines"])
+
+
 @pytest.mark.usefixtures("either_way")
 def test_an_empty_table_and_one_without_long_lines(spark):
     assert drop_shared_lines(documents(spark, [])).isEmpty()
