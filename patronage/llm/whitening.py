@@ -7,23 +7,28 @@ formed: a pass costs two products per block, and a task returns one vector.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import Batches, spread, sum_over_tasks
 from patronage.llm.lanczos import leading_vectors
 from patronage.sources.scratch import in_small_batches, materialize_as_table
+from patronage.sources.storage import publish, read_published
 
 STEPS_PER_UNIT = 256
 
 # The entries of one stored block, which is also what a task centres and multiplies at a time.
 BLOCK_ENTRIES = 1 << 18
 
+_SAVED_FIT = """n long, sums array<decimal(38)>, components array<array<double>>, deviations array<double>,
+total_variance double, identity_error double"""
+
 
 def on_grid(embeddings: DataFrame, steps_per_unit: int = STEPS_PER_UNIT) -> DataFrame:
     """``vec_id`` and ``vector``: the ``embedding`` times ``steps_per_unit``, rounded down to 64-bit whole numbers.
@@ -87,6 +92,19 @@ class Whitening:
         """Each component's share of the variance."""
         return self.deviations**2 / self.total_variance
 
+    def save(self, spark: SparkSession, table: str) -> None:
+        """Publish the fit as one row, so that later vectors, such as search queries, land in the same space."""
+        arrays = list(map(Decimal, self.mean.sums)), self.components.tolist(), self.deviations.tolist()
+        row = self.mean.n, *arrays, float(self.total_variance), float(self.identity_error)
+        publish(spark.createDataFrame([row], _SAVED_FIT).coalesce(1), table)
+
+    @classmethod
+    def load(cls, spark: SparkSession, table: str) -> "Whitening":
+        """The fit that was last saved to a table, exactly as it was."""
+        n, sums, components, deviations, *figures = read_published(spark, table).first()
+        matrix = np.reshape(components, (len(deviations), len(sums)))
+        return cls(Mean(n, list(map(int, sums))), matrix, np.array(deviations), *figures)
+
     def apply(self, vectors: DataFrame) -> DataFrame:
         """Each row's ``vec_id``, ``vector`` and ``whitened`` coordinates. Entries beyond the fitted width are ignored.
 

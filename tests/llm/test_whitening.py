@@ -107,6 +107,18 @@ def test_odd_rows_copies_and_a_large_mean(spark, tmp_path, monkeypatch):
     assert_equals_numpy(spark, folder_of(spark, tmp_path, [*rows, rows[1], (None, vectors[2])]))
 
 
+@pytest.mark.parametrize("n_fitted", [0, 30])
+def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path, n_fitted):
+    # The sum of the first entries needs more than 64 bits.
+    vector = f"array({2**62}, id, id * id % 7) AS vector"
+    vectors = spark.range(0, 40, numPartitions=1).selectExpr("id AS vec_id", vector)
+    fit = whitening.fit_whitening(vectors.where(F.col("vec_id") < n_fitted), 2)
+    fit.save(spark, f"{tmp_path}/fit")
+    loaded = whitening.Whitening.load(spark, f"{tmp_path}/fit")
+    assert loaded.mean.sums == fit.mean.sums and list(loaded.explained) == list(fit.explained)
+    assert loaded.apply(vectors).collect() == fit.apply(vectors).collect()
+
+
 def test_three_points_have_two_components(spark, tmp_path):
     assert_equals_numpy(spark, folder_of(spark, tmp_path, [(1, [1.0, 0.0, 2.0, 5.0, 1.0]), (2, []), (3, [-3.0] * 5)]))
 
