@@ -1,6 +1,6 @@
 """Logistic regression with sparse features and weights that are never negative, by projected Newton steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,9 @@ TOLERANCE = 1e-5
 
 _MAX_GRADIENT_STEPS = 200
 
+# Products take this many cells at a time, which bounds their temporary arrays.
+STRIP_CELLS = 1 << 17
+
 
 def logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
@@ -26,6 +29,14 @@ class Design:
     columns: np.ndarray
     values: np.ndarray
 
+    @property
+    def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.rows, self.columns, self.values
+
+    def strips(self) -> Iterator[list[np.ndarray]]:
+        for start in range(0, len(self.rows), STRIP_CELLS):
+            yield [part[start : start + STRIP_CELLS] for part in self.cells]
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -45,21 +56,25 @@ class _Objective:
 
     def __init__(self, design: Design, penalty: Penalty, size: int) -> None:
         self._labels, self._penalty, self._size = np.append(design.labels, 0.25), penalty, size
-        self._cells, self.is_bounded = design, np.arange(size) < size - 1
+        self._design, self.is_bounded = design, np.arange(size) < size - 1
 
     def within(self, is_used: np.ndarray) -> "_Objective":
         """The same objective for weights that are 0 unless ``is_used``, which needs far fewer cells."""
-        cells, kept = self._cells, np.flatnonzero(is_used[self._cells.columns])
-        design = Design(cells.labels, cells.rows[kept], cells.columns[kept], cells.values[kept])
+        is_kept = is_used[self._design.columns]
+        design = Design(self._design.labels, *[part[is_kept] for part in self._design.cells])
         return _Objective(design, self._penalty, self._size)
 
     def _logits(self, weights: np.ndarray) -> np.ndarray:
-        cells = self._cells
-        return np.bincount(cells.rows, weights[cells.columns] * cells.values, len(self._labels)) + weights[-1]
+        logits = np.full(len(self._labels), weights[-1])
+        for rows, columns, values in self._design.strips():
+            logits += np.bincount(rows, weights.take(columns) * values, len(logits))
+        return logits
 
     def _per_feature(self, per_example: np.ndarray, power: int = 1) -> np.ndarray:
-        terms = per_example[self._cells.rows] * self._cells.values**power
-        return np.append(np.bincount(self._cells.columns, terms, self._size - 1), per_example.sum())
+        sums = np.zeros(self._size - 1)
+        for rows, columns, values in self._design.strips():
+            sums += np.bincount(columns, per_example.take(rows) * values**power, len(sums))
+        return np.append(sums, per_example.sum())
 
     def _quadratic(self, weights: np.ndarray) -> np.ndarray:
         product = self._penalty.l2 * weights * self.is_bounded

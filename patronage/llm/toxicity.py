@@ -253,12 +253,14 @@ def _worst_windows(examples: DataFrame, model: ToxicityModel) -> pa.Table:
     return examples.mapInArrow(describe, ", ".join(map(" ".join, zip(names, types)))).toArrow()
 
 
-def _design(windows: Sequence[pa.Table]) -> Design:
-    """The latest windows of the toxic examples, and every distinct window of a clean one, as all of those are clean."""
-    table = pa.concat_tables([windows[-1], *[earlier.filter(pc.field("toxic") == 0) for earlier in windows[:-1]]])
-    table = table.take(np.unique(np.column_stack([table["draw"], table["start"]]), axis=0, return_index=True)[1])
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return Design(table["toxic"].to_numpy(), pc.list_parent_indices(table["columns"]).to_numpy(), columns, values)
+def _extended(design: Design, windows: pa.Table) -> Design:
+    """The clean examples of the design, followed by these windows. In both, the toxic ones must come last."""
+    n_clean = np.int32(np.count_nonzero(design.labels == 0))
+    n_cells, lengths = np.searchsorted(design.rows, n_clean), pc.list_value_length(windows["columns"]).to_numpy()
+    rows = np.arange(n_clean, n_clean + len(windows), dtype=np.int32).repeat(lengths)
+    added = rows, *[pc.list_flatten(windows[name]).to_numpy() for name in ("columns", "values")]
+    cells = [np.append(earlier[:n_cells], new) for earlier, new in zip(design.cells, added)]
+    return Design(np.append(design.labels[:n_clean], windows["toxic"].to_numpy()), *cells)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -282,10 +284,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     places, swaps = _swap_penalty(sample, features, training.identity_terms)
 
     model = ToxicityModel(features, np.ones(len(features)), 0.0, training.window_words)
-    windows, fitted = [], np.zeros(len(features) + 1)
+    design, starts, fitted = Design(*np.empty((4, 0), np.int32)), [], np.zeros(len(features) + 1)
     for _ in range(training.turns):
-        windows.append(_worst_windows(sample, model))
-        design = _design(windows)
+        windows = _worst_windows(sample, model).sort_by([("toxic", "ascending"), ("draw", "ascending")])
+        starts.append(windows["start"].to_numpy())
+        # Of a toxic example only the latest window counts. Of a clean one every distinct window does, as all are clean.
+        is_new = np.sum(np.array(starts) == starts[-1], axis=0) == 1
+        design = _extended(design, windows.filter(is_new | (windows["toxic"].to_numpy() == 1)))
         penalty = Penalty(training.l1, training.l2, places, training.pairing * len(design.labels) * swaps)
         fitted = fit(design, penalty, fitted)
         model = ToxicityModel(features, fitted[:-1], float(fitted[-1]), training.window_words)

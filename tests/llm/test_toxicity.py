@@ -100,6 +100,7 @@ def test_features_windows_penalty_and_optimum_equal_their_definitions(spark, mon
         for own in [draw.choices(marked[bool(toxic) != (i % 25 == 1)], k=1 + i % 5)]
     ]
     training, fits = Training(identity_terms=[groups], window_words=8, pairing=0.3, min_evidence=6), []
+    monkeypatch.setattr(nonnegative, "STRIP_CELLS", 100)
     monkeypatch.setattr(toxicity, "fit", lambda *given: fits.append((*given, nonnegative.fit(*given))) or fits[-1][-1])
     marks = spark.createDataFrame([(i, int(toxic)) for i, toxic in enumerate(labels)], LABELS)
     model = train_toxicity(documents(spark, enumerate(texts)), marks, training)
