@@ -62,7 +62,8 @@ def with_key_stats(rows: DataFrame, key: str, **stats: Column) -> DataFrame:
     return join_per_key(rows, per_key, key, "_rows")
 
 
-def _fits_broadcast(table: DataFrame, wide: bool) -> bool:
+def fits_broadcast(table: DataFrame, wide: bool) -> bool:
+    """Whether a stored table is small, by its number of rows or, if these may be ``wide``, by their bytes."""
     if not wide:
         return table.count() <= BROADCAST_ROWS
     sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
@@ -105,7 +106,7 @@ def join_evenly(
         return rows.join(per_key, list(key), how)
     is_heavy = digest.isin(list(heavy_keys))
     entries = per_key.where(is_heavy).dropDuplicates(list(key))
-    if not wide or _fits_broadcast(entries, wide):
+    if not wide or fits_broadcast(entries, wide):
         heavy = rows.where(is_heavy).join(F.broadcast(entries), list(key), how)
     else:
         heavy = _join_salted(rows, entries, key, how, heavy_keys)
@@ -116,7 +117,7 @@ def look_up(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", wide: bool = False
 ) -> DataFrame:
     """Like :func:`join_evenly`, but no row is shuffled if the stored table ``per_key`` is small enough to broadcast."""
-    if _fits_broadcast(per_key, wide):
+    if fits_broadcast(per_key, wide):
         return rows.join(F.broadcast(per_key), list(key), how)
     return join_evenly(rows, per_key, key, how, wide)
 
@@ -128,7 +129,7 @@ def look_up_sparse(
 
     If ``per_key`` is too large to broadcast, a Bloom filter of its keys is, and only the rows that pass it shuffle.
     """
-    if _fits_broadcast(per_key, wide):
+    if fits_broadcast(per_key, wide):
         return rows.join(F.broadcast(per_key), list(key), how)
     suspects, cleared = screen(rows, per_key, _digest(rows, key))
     joined = join_evenly(suspects, per_key, key, how, wide)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from patronage.functions import csv_fields
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.ordering import with_running_totals
+from patronage.sources.records import SPLITS_CHANGED, SplitRecords
 from patronage.sources.schemas import (
     EXPORT_HEADER,
     EXPORT_LINES,
@@ -16,6 +17,12 @@ from patronage.sources.schemas import (
 )
 from patronage.sources.scratch import materialize
 
+# The largest file of an archive that is read by one task.
+WHOLE_FILE_BYTES = 128 << 20
+
+_SPANNING_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+_HEADER_OR_BLANK = r"(?i)\A(?:" + ",".join(f'(?:{name}|"{name}")' for name in EXPORT_HEADER) + r")?\r*\z"
+
 
 def _text_schema(*names: str) -> StructType:
     # The reader knows only one spelling of a missing value, so it delivers text and the casts follow.
@@ -28,20 +35,34 @@ def _line_records(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, _text_schema(*EXPORT_HEADER))
 
 
-def _spanning_records(spark: SparkSession, path: str, record_end: str) -> DataFrame:
-    """The fields of files whose quoted text may hold line ends of any kind, which stay as they are written.
+def _spanning_records(spark: SparkSession, path: str, record_end: str, files: str = "true") -> DataFrame:
+    """The fields of the chosen ``files``. Quoted text may hold line ends of any kind, which stay as they are written.
+
+    Left to detect a file's line end, the reader also rewrites it inside quotes. So it is told what ends a record.
+    """
+    reader = spark.read.options(**_SPANNING_OPTIONS, multiLine=True, lineSep=record_end)
+    records = reader.csv(path, _text_schema(*EXPORT_HEADER, "malformed")).where(files)
+    return _purchases_among(records, F.col("_metadata.file_path"))
+
+
+def _parsed(numbered: DataFrame) -> DataFrame:
+    """The ``row_no`` and fields of records that are still text."""
+    fields = F.from_csv("record", _text_schema(*EXPORT_HEADER, "malformed").toDDL(), _SPANNING_OPTIONS)
+    # Through a generator, a record is parsed once and not again for each check.
+    records = numbered.select("row_no", F.inline(F.array(fields)))
+    return _purchases_among(records, F.format_string("row %d", "row_no"))
+
+
+def _purchases_among(records: DataFrame, origin: Column) -> DataFrame:
+    """The records without headers and blank lines. Any other that is no purchase is refused, with its ``origin``.
 
-    Left to detect a file's line end, the reader also rewrites it inside quotes. So it is told that a line feed ends a
-    record, and the carriage return that Windows puts before it is taken off the last field here, which is a number.
-    That would fail the reader's own checks of the header and of blank lines, so those are made here too.
+    The carriage return that Windows puts before a line feed is taken off the last field, which is a number.
     """
     first, last = F.col(EXPORT_HEADER[0]), EXPORT_HEADER[-1]
-    reader = spark.read.options(escape='"', multiLine=True, lineSep=record_end, columnNameOfCorruptRecord="malformed")
-    records = reader.csv(path, _text_schema(*EXPORT_HEADER, "malformed")).withColumn(last, F.rtrim(last, F.lit("\r")))
-    fields = F.concat_ws(",", *EXPORT_HEADER)
+    records, fields = records.withColumn(last, F.rtrim(last, F.lit("\r"))), F.concat_ws(",", *EXPORT_HEADER)
 
     def refuse(reason: str) -> Column:
-        return F.raise_error(F.concat(F.lit(f"{reason} in "), "_metadata.file_path", F.lit(": "), fields))
+        return F.raise_error(F.concat(F.lit(f"{reason} in "), origin, F.lit(": "), fields))
 
     return records.where(
         F.when(F.btrim("malformed", F.lit("\r\n")) == "", False)
@@ -79,7 +100,7 @@ def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False,
 
 def _numbered(position: str) -> Column:
     """A row's position plus its ``offset``, provided that it is among the ``n`` up to ``last`` that were counted."""
-    refusal = F.raise_error(F.lit("the files or their splits changed after they were counted; see with_fixed_splits"))
+    refusal = F.raise_error(F.lit(SPLITS_CHANGED))
     was_counted = F.expr(f"{position} BETWEEN last - n + 1 AND last")
     return F.when(was_counted, F.col(position) + F.col("offset")).otherwise(refusal)
 
@@ -90,16 +111,25 @@ def read_csv_archive(spark: SparkSession, path: str, record_end: str = "\n") ->
     Values are read as in :func:`read_purchase_csv`. The files are scanned twice, first only to count their records,
     so that the records themselves are neither stored nor shuffled. Call this and use its result inside
     ``with_fixed_splits``, or else the loss of an executor between the scans may fail the read.
+
+    A file of over ``WHOLE_FILE_BYTES`` gives the same rows, but is shared among tasks (see ``records``).
     """
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     origin = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position")
-    records = _typed(_spanning_records(spark, path, record_end), *origin)
-    files = records.groupBy("file").agg(F.count("*").alias("n"), F.max("position").alias("last"))
+    whole = _typed(_spanning_records(spark, path, record_end, f"NOT {is_large}"), *origin)
+    files = whole.groupBy("file").agg(F.count("*").alias("n"), F.max("position").alias("last"))
+    large = spark.read.text(path, lineSep=record_end).where(is_large)
+    if split := None if large.isEmpty() else SplitRecords(large, record_end, _HEADER_OR_BLANK):
+        files = files.unionByName(split.sizes(), allowMissingColumns=True)
+
     # The path is a URI, whose escapes would sort differently from the characters that they stand for.
     by_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     counted = with_running_totals(materialize(files), [], [by_name], n="n")
-    offsets = materialize(counted.selectExpr("file", "n", "last", "n_so_far - 1 - last AS offset"))
-    numbered = records.join(broadcast_if_small(offsets), "file", "left")
-    return numbered.select(_numbered("position").alias("row_no"), *PURCHASE_COLUMNS)
+    starts = "n_so_far - n AS first_row", "n_so_far - 1 - last AS offset"
+    offsets = materialize(counted.selectExpr("file", "n", "last", *starts))
+    numbered = whole.join(broadcast_if_small(offsets), "file", "left")
+    log = numbered.select(_numbered("position").alias("row_no"), *PURCHASE_COLUMNS)
+    return log.union(_typed(_parsed(split.numbered(offsets)), F.col("row_no"))) if split else log
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

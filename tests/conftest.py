@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from patronage.models import search, trees
 from patronage.operators import joins, mix, quantiles, rollup, skew
 from patronage.session import build_session
+from patronage.sources import exports
 from tests import samples
 
 
@@ -73,6 +74,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(mix, "MAX_COUNTERS", 2)
         patch.setattr(search, "BLOCK_ROWS", 60)
         patch.setattr(trees, "MAX_TASK_ROWS", 40)
+        patch.setattr(exports, "WHOLE_FILE_BYTES", 1000)
         for name, value in settings.items():
             spark.conf.set(name, value)
         try:
