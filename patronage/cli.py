@@ -20,6 +20,7 @@ from patronage.plans import customer_report, experiments, feed, preparation, pur
 from patronage.session import build_session
 from patronage.sources import schemas
 from patronage.sources.exports import read_purchase_csv
+from patronage.sources.scratch import own_scratch
 from patronage.sources.storage import publish
 from patronage.sources.tables import read_path, stream_path
 from patronage.streaming import customers, exports, sales
@@ -297,6 +298,7 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job and show the first rows of its result."""
-    args = parse(argv)
-    args.job(build_session(), args).show()
+    """Run a job, show the first rows of its result, and remove the scratch tables that it made."""
+    args, spark = parse(argv), build_session()
+    with own_scratch(spark):
+        args.job(spark, args).show()

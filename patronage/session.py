@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -35,10 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Call independent functions from threads, so that their Spark jobs share the cluster instead of queueing.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels their jobs too.
+    The threads inherit the caller's job group and tags, so cancelling the caller cancels their jobs too. They also
+    share its scratch folder.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_TASKS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        running = {name: pool.submit(copy_context().run, inheriting(task)) for name, task in tasks.items()}
         return {name: future.result() for name, future in running.items()}
 
 

@@ -23,7 +23,7 @@ _LARGE_ROW_OPTIONS = {
     "parquet.column.statistics.enabled": False,
 }
 
-# Where the running step of :func:`store_in_turn` keeps its scratch tables.
+# Where scratch tables go inside :func:`own_scratch`.
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 # Per session and setting: how many steps rely on it at the moment, and its value before the first of them.
@@ -74,6 +74,27 @@ def materialize_as_table(df: DataFrame, large_rows: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, run_folder: str) -> None:
+    """Remove a folder that this module has just had from :func:`new_run_folder`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(run_folder)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables that are made inside in one new folder, and remove it at the end, also after a failure.
+
+    Some of them hold texts or customers. Results may rest on them, so write those elsewhere before leaving.
+    """
+    folder = new_run_folder(spark, "step")
+    outside = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outside)
+        _remove(spark, folder)
+
+
 def store_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps one after another, each to the stored result of the one before. Only the last result is left.
 
@@ -84,19 +105,14 @@ def store_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame
 
     def remove_all_but(n_last: int) -> None:
         while len(made) > n_last:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, made.pop(0))
 
     try:
         for step in steps:
-            scratch, result = new_run_folder(spark, "step"), new_run_folder(spark, "result")
-            made += [scratch, result]
-            outside = _step_folder.set(scratch)
-            try:
+            made.append(result := new_run_folder(spark, "result"))
+            with own_scratch(spark):
                 df = step(df)
-            finally:
-                _step_folder.reset(outside)
-            df.write.parquet(result)
+                df.write.parquet(result)
             df = spark.read.schema(df.schema).parquet(result)
             remove_all_but(1)
     except BaseException:

@@ -35,6 +35,16 @@ def test_a_failed_chain_leaves_nothing(spark, shared):
     assert [path.name for path in shared.iterdir()] == ["of-another-job"]
 
 
+def test_own_scratch_takes_the_tables_of_all_threads_and_no_others(spark, shared):
+    given = scratch.materialize_as_table(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch.own_scratch(spark):
+        results = run_together(spark, dict.fromkeys("ab", lambda: doubled(given)))
+        (own,) = set(shared.iterdir()) - before
+        assert len(list(own.iterdir())) == 2 and sorted(results["b"].collect()) == [(0,), (2,), (4,)]
+    assert set(shared.iterdir()) == before and given.count() == 3
+
+
 def test_a_setting_holds_until_the_last_overlapping_step_ends(spark):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before, first, second = spark.conf.get(name), scratch.in_small_batches(spark), scratch.in_small_batches(spark)
