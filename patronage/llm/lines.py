@@ -43,6 +43,9 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Stands for a null id, which comes after all others.
 _NO_ID = np.iinfo(np.int64).max
 
+# Whether each probe loses its line, from the line's count and least id in the index, and the id of the probe's owner.
+_Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 _SHARDS = "shard long, n_shards long, min_chars long, n_bytes long, n_probes long, arrays array<binary>"
 _PROBES = "row_key struct<id: long, digest: long>, line long, owner long, high long, low long"
 _TRIMMED = "doc_id long, text string, n_lines long, n_dropped long"
@@ -124,11 +127,6 @@ class LineShard:
         counts[repeating], first_ids[repeating] = self.counts[places], self.first_ids[places]
         return counts, first_ids
 
-    def takes_from(self, hashes: np.ndarray, owners: np.ndarray, min_documents: int) -> np.ndarray:
-        """Whether each owner loses its line."""
-        counts, first_ids = self.probe(hashes)
-        return (counts >= min_documents) & (first_ids != owners)
-
 
 def _texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Ids and texts, and any columns to carry in a struct, where their names cannot clash."""
@@ -177,9 +175,7 @@ def _trimmed(texts: DataFrame, min_chars: int, losses: Callable[[pa.RecordBatch,
     return texts.mapInArrow(trim, StructType([*StructType.fromDDL(_TRIMMED), *carried]))
 
 
-def _probing_in_place(
-    texts: DataFrame, index: DataFrame, n_shards: int, min_chars: int, min_documents: int
-) -> DataFrame:
+def _probing_in_place(texts: DataFrame, index: DataFrame, n_shards: int, min_chars: int, loses: _Rule) -> DataFrame:
     shards = {row.shard: LineShard.stored(row.arrays) for row in index.select("shard", "arrays").collect()}
 
     def losses(batch: pa.RecordBatch, lines: _Lines) -> np.ndarray:
@@ -187,15 +183,27 @@ def _probing_in_place(
         shard_of, is_lost = hashes[:, 0].view(np.int64) % n_shards, np.zeros(len(hashes), bool)
         for number, shard in shards.items():
             own = np.flatnonzero(shard_of == number)
-            is_lost[own] = shard.takes_from(hashes[own], lines.owner[own], min_documents)
+            is_lost[own] = loses(*shard.probe(hashes[own]), lines.owner[own])
         return is_lost
 
     return _trimmed(texts, min_chars, losses)
 
 
-def _probing_at_shards(
-    texts: DataFrame, index: DataFrame, n_shards: int, min_chars: int, min_documents: int
-) -> DataFrame:
+def _with_probes_of(texts: DataFrame, index: DataFrame, n_shards: int, min_chars: int) -> DataFrame:
+    """The shards that these texts probe, with ``n_probes`` from them. A line may be hot here and rare in the index."""
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches, 4 * PORTION_BYTES):
+            lines = _Lines(batch, min_chars)
+            shards, n = np.unique(lines.hashes[lines.key, 0].view(np.int64) % n_shards, return_counts=True)
+            yield pa.record_batch({"shard": shards, "n": n})
+
+    counted = texts.drop("carried").mapInArrow(count, "shard long, n long").groupBy("shard")
+    loads = materialize_as_table(counted.agg(F.sum("n").alias("n_probes")))
+    return index.drop("n_probes").join(broadcast_if_small(loads, n_shards), "shard")
+
+
+def _probing_at_shards(texts: DataFrame, index: DataFrame, n_shards: int, min_chars: int, loses: _Rule) -> DataFrame:
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, 4 * PORTION_BYTES):
             lines = _Lines(batch, min_chars)
@@ -205,7 +213,7 @@ def _probing_at_shards(
     def answer(probes: pa.Table, own: pa.Table) -> pa.Table:
         is_lost = np.zeros(len(probes), bool)
         for packed in own["arrays"].to_pylist():
-            is_lost = LineShard.stored(packed).takes_from(_as_hashes(probes), probes["owner"].to_numpy(), min_documents)
+            is_lost = loses(*LineShard.stored(packed).probe(_as_hashes(probes)), probes["owner"].to_numpy())
         return probes.select(["row_key", "line"]).filter(is_lost)
 
     def losses(batch: pa.RecordBatch, lines: _Lines) -> np.ndarray:
@@ -230,6 +238,18 @@ def _probing_at_shards(
     return _trimmed(look_up_sparse(keyed, lost, ["row_key"], "left", wide=True).drop("row_key"), min_chars, losses)
 
 
+def _without_lines(docs: DataFrame, given: DataFrame | None, loses: _Rule, carry: Sequence[str]) -> DataFrame:
+    if taken := {name.lower() for name in carry} & set(StructType.fromDDL(_TRIMMED).names):
+        raise ValueError(f"the result has its own {sorted(taken)}, so these cannot be carried")
+    texts, index = _texts(docs, carry), index_lines(docs) if given is None else given
+    n_shards, min_chars, n_bytes = index.agg(F.max("n_shards"), F.max("min_chars"), F.sum("n_bytes")).first()
+    layout, is_small = (n_shards or 1, min_chars or 0), (n_bytes or 0) <= BROADCAST_BYTES
+    if given is not None and not is_small:
+        index = _with_probes_of(texts, index, *layout)
+    trimmed = (_probing_in_place if is_small else _probing_at_shards)(texts, index, *layout, loses)
+    return trimmed.select(*trimmed.columns[:-1], "carried.*") if carry else trimmed
+
+
 def drop_shared_lines(
     docs: DataFrame, index: DataFrame | None = None, min_documents: int = MIN_DOCUMENTS, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -245,10 +265,20 @@ def drop_shared_lines(
     """
     if min_documents < 2:
         raise ValueError(f"min_documents must be at least 2, not {min_documents}")
-    if taken := {name.lower() for name in carry} & set(StructType.fromDDL(_TRIMMED).names):
-        raise ValueError(f"the result has its own {sorted(taken)}, so these cannot be carried")
-    index = index_lines(docs) if index is None else index
-    n_shards, min_chars, n_bytes = index.agg(F.max("n_shards"), F.max("min_chars"), F.sum("n_bytes")).first()
-    probing = _probing_in_place if (n_bytes or 0) <= BROADCAST_BYTES else _probing_at_shards
-    trimmed = probing(_texts(docs, carry), index, n_shards or 1, min_chars or 0, min_documents)
-    return trimmed.select(*trimmed.columns[:-1], "carried.*") if carry else trimmed
+
+
+    def loses(counts: np.ndarray, first_ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        return (counts >= min_documents) & (first_ids != owners)
+
+    return _without_lines(docs, index, loses, carry)
+
+
+def drop_known_lines(docs: DataFrame, index: DataFrame, min_documents: int = 1, carry: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`drop_shared_lines`, for documents that came after those of the ``index``, such as a new crawl.
+
+    A key that at least ``min_documents`` of the indexed rows hold loses all its lines, whatever the ids on either side.
+    The earlier texts are not read. Lines that only the new documents share stay, for :func:`drop_shared_lines`.
+    """
+    if min_documents < 1:
+        raise ValueError(f"min_documents must be at least 1, not {min_documents}")
+    return _without_lines(docs, index, lambda counts, first_ids, owners: counts >= min_documents, carry)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from patronage.llm import lines, queries
-from patronage.llm.lines import LineShard, drop_shared_lines, index_lines
+from patronage.llm.lines import LineShard, drop_known_lines, drop_shared_lines, index_lines
 from patronage.llm.perfect_hash import PerfectHash
 from tests.llm.corpora import ODD_DOCS, documents, in_order, plan_of, prose, rows_of, sql_rows
 
@@ -53,6 +53,24 @@ def test_a_stored_index_serves_other_documents_and_thresholds(spark, tmp_path):
     assert rows_of(found) == in_order(plain(pages(), pages()[:100], 3))
 
 
+@pytest.mark.usefixtures("either_way")
+def test_a_later_crawl_ends_as_if_it_had_been_part_of_the_corpus(spark):
+    earlier, later = pages()[:100], [(doc_id - 100, text) for doc_id, text in pages()[100:200]]
+    unseen = drop_known_lines(documents(spark, later), index_lines(documents(spark, earlier)))
+    together = plain(pages()[100:200], pages()[:200])
+    found = drop_shared_lines(documents(spark, [row[:2] for row in unseen.collect()])).select("doc_id", "text")
+    assert rows_of(found) == in_order((doc_id - 100, text) for doc_id, text, *_ in together)
+
+
+def test_a_line_that_is_hot_only_in_later_documents_is_probed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_LINES", 50)
+    monkeypatch.setattr(lines, "BROADCAST_BYTES", -1)
+    index = index_lines(documents(spark, [(0, "All rights reserved")]))
+    later = documents(spark, [(i, f"All rights reserved\n{i}") for i in range(1000)])
+    in_small_parts = lines._without_lines(later, index, lambda counts, *_: (counts > 0) & (len(counts) < 100), ())
+    assert rows_of(in_small_parts) == in_order((i, str(i), 2, 1) for i in range(1000))
+
+
 @pytest.mark.usefixtures("either_way")
 def test_named_columns_are_carried_with_their_rows(spark):
     rows, carry = pages()[:60], ["carried", "row_key", "lost", "a.b c"]
