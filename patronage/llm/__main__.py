@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from patronage.llm import queries
 from patronage.session import build_session
+from patronage.sources.scratch import own_scratch
 from patronage.sources.storage import publish
 
 JOBS = (
@@ -26,7 +27,7 @@ JOBS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job, publish its result and show the first rows."""
+    """Run a job, publish its result and show the first rows. Its scratch tables, which may hold texts, are removed."""
     parser = argparse.ArgumentParser("patronage.llm", description="Prepare a text corpus for training on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -34,8 +35,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and the rest")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the result is published")
-    args = parser.parse_args(argv)
-    publish(args.job(build_session(), args.data), args.output).show()
+    args, spark = parser.parse_args(argv), build_session()
+    with own_scratch(spark):
+        publish(args.job(spark, args.data), args.output).show()
 
 
 if __name__ == "__main__":

@@ -79,6 +79,12 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, number, n_ro
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
 
 
+def test_the_command_line_leaves_no_scratch_table(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronage.sources.scratch.shared_folder", lambda spark: str(tmp_path / "shared"))
+    command_line.main(["deduplicated-lines", "--data", small_dir, "--output", str(tmp_path / "out")])
+    assert not list((tmp_path / "shared").iterdir()) and read_published(spark, str(tmp_path / "out")).count()
+
+
 def test_the_command_line_publishes_a_result(spark, small_dir, tmp_path):
     command_line.main(["token-index", "--data", small_dir, "--output", str(tmp_path)])
     assert read_published(spark, str(tmp_path)).count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
