@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,8 +167,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets from a new ledger: counts and a digest of the three base kinds, and all spans."""
-    ledger = secrets.SecretLedger(spark, new_run_folder(spark, "secret-ledger"))
+    """Each document's secrets from a new ledger: counts and a digest of the three base kinds, and all spans.
+
+    A span of a base kind is the whole match, so that of an assignment begins at the name.
+    """
+    rules = [replace(rule, whole_match=rule in secrets.BASE_RULES) for rule in secrets.RULES]
+    ledger = secrets.SecretLedger(spark, new_run_folder(spark, "secret-ledger"), rules)
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -30,32 +30,38 @@ class SecretRule:
     """Leftmost, non-overlapping matches of a Java ``pattern`` that cannot match the empty string.
 
     The secret is the match's ``group``, which must end where the match does. It needs ``min_length`` characters.
+    A span covers the secret alone or, with ``whole_match``, also what leads up to it, such as the name it is given.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """Changes whenever the definition does, so that stale findings are never used."""
-        definition = repr((self.pattern, self.group, self.min_length))
+        definition = repr((self.pattern, self.group, self.min_length)) + (" whole" if self.whole_match else "")
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
     def spans(self, text: Column) -> Column:
         """Where the secrets are, in code points from 0, without the end."""
 
+        def span_length(match: Column, secret: Column) -> Column:
+            return F.when(F.length(secret) >= self.min_length, F.length(match if self.whole_match else secret))
+
         def locate(matches: Column) -> Column:
             # Spark does not report where a match is, but the text is the matches and what lies between them.
             before = F.slice(F.split(text, self.pattern), 1, F.size(matches))
             strides = F.zip_with(before, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long"))
+            values = F.regexp_extract_all(text, F.lit(self.pattern), self.group) if self.group else matches
             found = F.zip_with(
                 running(strides, lambda a, b: a + b),
-                F.regexp_extract_all(text, F.lit(self.pattern), self.group) if self.group else matches,
-                lambda end, secret: F.struct((end - F.length(secret)).alias("start"), end.alias("end")),
+                F.zip_with(matches, values, span_length),
+                lambda end, length: F.struct((end - length).alias("start"), end.alias("end")),
             )
-            long_enough = F.filter(found, lambda span: span["end"] - span["start"] >= self.min_length)
+            long_enough = F.filter(found, lambda span: span["start"].isNotNull())
             return F.when(F.size(matches) > 0, long_enough).otherwise(F.array().cast(_SPANS))
 
         return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
