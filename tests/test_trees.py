@@ -1,4 +1,5 @@
 import shutil
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,19 @@ def test_a_subtree_does_not_depend_on_row_order():
     np.testing.assert_array_equal(forwards, backwards)
 
 
+def test_a_subtree_takes_less_than_twice_the_memory_of_its_rows():
+    draw = np.random.default_rng(0)
+    bins = draw.integers(0, 512, (30_000, 23), np.int16)
+    points, labels = bins.astype(float), (draw.random(30_000) < bins[:, 0] / 512).astype(int)
+    tracemalloc.start()
+    try:
+        levels = list(majorities_by_depth(points, labels, np.ones(30_000), points[:10], 6, bins))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(levels) == 7 and peak < 2 * points.nbytes
+
+
 @pytest.fixture
 def beyond_sample_dir(large_dir, tmp_path):
     """Four perturbed copies of the training customers, which are more than the sample that places the bins."""
