@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patronage.llm.arrays import Batches, bounds_of
 from patronage.llm.columns import valid_text
 from patronage.llm.excerpts import ExcerptIndex
-from patronage.llm.latent import STRIDE, LatentIndex, LatentSpace, Passages, inverse_frequencies, stride_counts
+from patronage.llm.latent import STRIDE, LatentIndex, LatentSpace, Passages, as_strides, inverse_frequencies, stride_counts
 from patronage.llm.matching import WEAK, MatchRule
 from patronage.llm.rows import row_key, without_rows
 from patronage.llm.words import Words, text_portions
@@ -41,8 +41,8 @@ class Search(MatchRule):
     A passage is a candidate from ``min_cosine``. Unbroken words are looked up exactly, so that bears only on items that
     have been reworded.
 
-    Word frequencies and the search cover all documents. Only the one latent space, of ``rank`` dimensions, is fitted
-    on a sample: the whole benchmark, and about ``fit_passages`` passages of the corpus.
+    Word frequencies, the search and the one latent space, of ``rank`` dimensions, cover all documents and all items.
+    The fit takes ``svd_passes`` scans. Only a caller who sets ``fit_passages`` limits it to about so many passages.
 
     One scan searches for ``block_bytes`` of benchmark, whose index takes about ten times as much memory. A larger
     benchmark takes more scans, and gives the same matches.
@@ -51,7 +51,7 @@ class Search(MatchRule):
     min_cosine: float = 0.3
     rank: int = 128
     svd_passes: int = 2
-    fit_passages: int = 50_000
+    fit_passages: int | None = None
     block_bytes: int = 16 << 20
 
 
@@ -117,15 +117,17 @@ def _items_in_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int)
 
 
 def _fit_space(texts: DataFrame, items: DataFrame, search: Search) -> LatentSpace | None:
-    """The space in which the items and a sample of the texts have an equal say; none if no item has a word."""
+    """The space in which the items and the texts have an equal say; none if no item has a word."""
     item_counts, item_strides = stride_counts(items)
     if not item_counts.any():
         return None
-    idf, n_strides = inverse_frequencies(texts)
-    one_in = n_strides // search.fit_passages + 1
-    weight = F.lit(item_strides * one_in / max(n_strides, 1))
-    sample = texts.where(F.col("row_key.digest") % one_in == 0).select("text", weight)
-    fitted = materialize_as_table(items.selectExpr("text", "1D AS weight").union(sample).hint("rebalance"))
+    strides = materialize_as_table(as_strides(texts.select("text")), large_rows=True)
+    idf, n_strides = inverse_frequencies(strides)
+    weight = item_strides / max(n_strides, 1)
+    if search.fit_passages is not None:
+        one_in = n_strides // search.fit_passages + 1
+        strides, weight = strides.where(F.xxhash64("strides") % one_in == 0), weight * one_in
+    fitted = as_strides(items.selectExpr("1D AS weight", "text")).union(strides.select(F.lit(weight), "strides"))
     return LatentSpace(np.flatnonzero(item_counts), idf, n_strides, fitted, search.rank, search.svd_passes)
 
 

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from patronage.llm.arrays import Batches, bounds_of, spread, sum_over_tasks
+from patronage.llm.arrays import Batches, bounds_of, portions, spread, stable_order, sum_over_tasks
 from patronage.llm.postings import Postings
 from patronage.llm.words import Words, text_portions
 
@@ -40,6 +42,10 @@ FILED_SHARE = 0.4
 # Passages are projected this many at a time, which keeps the work in the processor's cache.
 _TILE = 128
 
+# Stored strides take four bytes per term, and are read back about so many at a time.
+_STRIDE_BYTES = 4 * STRIDE
+_PORTION_STRIDES = 1 << 13
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -82,17 +88,45 @@ class Passages:
         return np.clip(first + starts // STRIDE, first, self.stride_bounds[texts + 1] - 2)
 
 
+def as_strides(texts: DataFrame) -> DataFrame:
+    """The rows with their packed ``strides`` in place of ``text``. Stored so, texts are split once for many passes."""
+    if "text" not in texts.columns:
+        return texts
+
+    def packed(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            found = Passages.of(batch["text"])
+            buffers = [None, pa.py_buffer(found.stride_bounds * _STRIDE_BYTES), pa.py_buffer(found.strides)]
+            strides = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+            yield batch.append_column("strides", strides).drop_columns("text")
+
+    return texts.mapInArrow(packed, StructType([*texts.drop("text").schema, StructField("strides", BinaryType())]))
+
+
+def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Portions of rows from :func:`as_strides`, each with all its strides and their number per row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["strides"]).to_numpy() // _STRIDE_BYTES
+        for rows in portions(sizes, _PORTION_STRIDES):
+            terms = np.frombuffer(b"".join(batch["strides"][rows].to_pylist()), np.int32)
+            yield batch[rows], terms.reshape(-1, STRIDE), sizes[rows]
+
+
 def stride_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
     """For each term the number of strides of all texts that hold it, and the number of strides."""
 
     def of_batches(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in text_portions(batches):
-            ordered = np.sort(Passages.of(batch["text"]).strides, axis=1)
-            counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) != 0], minlength=_BLANK + 1)
-            counts[_BLANK] = len(ordered)
-            yield counts
-
-    counts = sum_over_tasks(texts.select("text"), of_batches, (_BLANK + 1,))
+        counts, n_strides = np.zeros(_BLANK + 1, np.int64), 0
+        for _, strides, _ in _unpacked(batches):
+            ordered = np.sort(strides, axis=1)
+            np.copyto(ordered[:, 1:], _BLANK, where=ordered[:, 1:] == ordered[:, :-1])
+            np.add.at(counts, ordered.ravel(), 1)
+            n_strides += len(strides)
+        counts[_BLANK] = n_strides
+        yield counts
+
+    given = texts.select("text") if "text" in texts.columns else texts
+    counts = sum_over_tasks(as_strides(given), of_batches, (_BLANK + 1,))
     return counts[:_BLANK], int(counts[_BLANK])
 
 
@@ -102,11 +136,19 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.append(np.log((n_strides + 2) / (counts + 1)), 0).astype(np.float32), n_strides
 
 
+def _weighted_sums(vectors: np.ndarray, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of ``chosen``, the sum of the vectors that it names, by the weights in the same places."""
+    sums = np.empty((len(chosen), 1, vectors.shape[1]), np.float32)
+    for tile in (slice(start, start + _TILE) for start in range(0, len(chosen), _TILE)):
+        np.matmul(weights[tile, None], vectors.take(chosen[tile], axis=0), out=sums[tile])
+    return sums[:, 0]
+
+
 class LatentSpace:
     """A space of the given rank over the ``terms`` that the given texts have.
 
     It is fitted, by randomised SVD with power iterations (Halko, Martinsson and Tropp), to the unit passage vectors of
-    ``weighted_texts`` (text, weight). Tasks multiply by their own passages, which never leave them.
+    ``weighted_texts`` (text or strides, weight). Tasks multiply by their own passages, which never leave them.
     """
 
     def __init__(
@@ -127,26 +169,52 @@ class LatentSpace:
 
         def products(batches: Batches) -> Iterator[np.ndarray]:
             total = np.zeros(basis.shape)
-            for batch in text_portions(batches):
-                found, weights = Passages.of(batch["text"]), batch["weight"].to_numpy()
-                every = np.flatnonzero(found.is_passage)
-                for passages in (every[start : start + _TILE] for start in range(0, len(every), _TILE)):
-                    terms = found.terms(passages)
-                    used, column = np.unique(self._column_of[terms], return_inverse=True)
-                    cells = (np.arange(len(passages))[:, None] * len(used) + column).ravel()
-                    rows = np.bincount(cells, self._weights[terms].ravel(), len(passages) * len(used))
-                    rows = rows.astype(np.float32).reshape(len(passages), len(used))
-                    scale = (weights[found.text[passages]] / self.lengths(terms) ** 2).astype(np.float32)
-                    total[used] += rows.T @ (rows @ basis[used] * scale[:, None])
+            for batch, strides, sizes in _unpacked(batches):
+                weights = np.repeat(batch["weight"].to_numpy(), sizes)
+                # No passage starts at a text's last stride.
+                weights[sizes.cumsum() - 1] = 0
+                used, sums = self._products(strides, weights, basis)
+                total[used] += sums
             yield total
 
-        return sum_over_tasks(weighted_texts, products, basis.shape)
+        return sum_over_tasks(as_strides(weighted_texts), products, basis.shape)
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of that product to which the passages from these strides add, and what they add.
+
+        A passage is the sum of two strides, so each stride is multiplied once for both of its passages.
+        """
+        columns, values = self._column_of.take(terms), self._weights.take(terms)
+        squares, scale = self.lengths(np.hstack([terms[:-1], terms[1:]])) ** 2, np.zeros(len(terms) - 1, np.float32)
+        np.divide(weights[:-1], squares, out=scale, where=squares > 0)
+        by_stride = _weighted_sums(basis, columns, values)
+        by_passage = by_stride[:-1] + by_stride[1:]
+        by_passage *= scale[:, None]
+        by_stride[0], by_stride[-1] = by_passage[0], by_passage[-1]
+        np.add(by_passage[:-1], by_passage[1:], out=by_stride[1:-1])
+
+        # For the way back, each column's uses are laid out in rows of a stride's width.
+        uses = np.flatnonzero(values)
+        uses = uses[stable_order(columns.take(uses))]
+        counts = np.bincount(columns.take(uses))
+        first_row, used = bounds_of(-(-counts // STRIDE)), np.flatnonzero(counts)
+        slots = np.arange(len(uses)) + np.repeat(first_row[:-1] * STRIDE - bounds_of(counts)[:-1], counts)
+        strides, factors = (np.zeros((first_row[-1], STRIDE), kind) for kind in (np.int64, np.float32))
+        strides.ravel()[slots], factors.ravel()[slots] = uses // STRIDE, values.take(uses)
+        by_row = _weighted_sums(by_stride, strides, factors)
+        sums = by_row[first_row[used]]
+        for place in np.flatnonzero(counts[used] > STRIDE):
+            sums[place] = by_row[first_row[used[place]] : first_row[used[place] + 1]].sum(axis=0)
+        return used, sums
 
     def lengths(self, terms: np.ndarray) -> np.ndarray:
         """The length of each row's TF-IDF vector. The k-th use of a term adds 2k - 1 to the square of its count."""
-        ordered, place = np.sort(terms, axis=1), np.arange(terms.shape[1])
-        first_use = np.maximum.accumulate(np.where(np.diff(ordered, axis=1, prepend=-1) != 0, place, 0), axis=1)
-        return np.sqrt((self.idf[ordered] ** 2 * (2 * (place - first_use) + 1)).sum(axis=1))
+        ordered, is_repeat = np.sort(terms, axis=1), np.zeros(terms.shape, bool)
+        is_repeat[:, 1:] = ordered[:, 1:] == ordered[:, :-1]
+        idf, repeats = self.idf.take(ordered), np.flatnonzero(is_repeat)
+        earlier = repeats - np.maximum.accumulate(np.where(is_repeat.take(repeats - 1), 0, repeats - 1))
+        added = np.bincount(repeats // terms.shape[1], 2 * earlier * idf.take(repeats) ** 2, len(terms))
+        return np.sqrt(np.einsum("ij,ij->i", idf, idf) + added)
 
     def vectors(self, terms: np.ndarray) -> np.ndarray:
         """The latent vector of each row's unit TF-IDF vector."""

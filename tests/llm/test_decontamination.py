@@ -224,6 +224,30 @@ def test_latent_search_recalls_what_exact_cosines_find(spark):
     assert len(exact) > 300 and len(found & exact) / len(exact) >= 0.9
 
 
+def test_every_text_of_a_large_corpus_shapes_the_space(spark, monkeypatch):
+    fitted, gram_times = [], latent.LatentSpace._gram_times
+    monkeypatch.setattr(latent.LatentSpace, "_gram_times", lambda *x: fitted.append(x[1].count()) or gram_times(*x))
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('the note ', id) AS text")
+    assert find_matches(docs, benchmark(spark).where("item_id < 3")).isEmpty()
+    assert fitted == [60_000 + 3] * Search().svd_passes
+
+
+def test_a_pass_of_the_fit_equals_the_plain_matrix_product(spark):
+    rows = [(prose(i, 7 * i), 1.0 + i) for i in range(30)]
+    texts = spark.createDataFrame(rows, "text string, weight double").coalesce(2)
+    found = latent.Passages.of(pa.array([text for text, _ in rows]))
+    idf, n_strides = latent.inverse_frequencies(texts)
+    terms, passages = np.unique(found.strides)[:-1:2], np.flatnonzero(found.is_passage)
+    space = latent.LatentSpace(terms, idf, n_strides, texts, rank=4, passes=0)
+
+    in_columns = terms[np.argsort(idf[terms], kind="stable")]
+    matrix = (found.terms(passages)[:, :, None] == in_columns).sum(axis=1) * idf[in_columns]
+    matrix /= space.lengths(found.terms(passages))[:, None]
+    basis = np.random.default_rng(0).standard_normal((len(terms), 5), np.float32)
+    wanted = matrix.T @ (matrix @ basis * (1.0 + found.text[passages, None]))
+    np.testing.assert_allclose(space._gram_times(texts, basis), wanted, rtol=1e-4, atol=1e-4)
+
+
 def test_the_query_finds_every_item_that_the_sample_quotes(spark, medium_dir):
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
