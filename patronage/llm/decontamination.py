@@ -2,8 +2,9 @@
 
 :mod:`~patronage.llm.latent` retrieval proposes passages that resemble an item, and :mod:`~patronage.llm.excerpts` adds
 all that quote it, as the words next to a quote can drown its cosine. :mod:`~patronage.llm.matching` then compares the
-words around each passage with the item by their longest common subsequence, and searches them for its answer. The
-indexed benchmark goes to the corpus, so texts are scanned and never shuffled.
+words around each passage with the item by their longest common subsequence, and searches them for its answer. As
+retrieval is approximate, the regions that it passed over are compared too, unless :mod:`~patronage.llm.overlaps` proves
+that they share too few words. The indexed benchmark goes to the corpus, so texts are scanned and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from patronage.llm.columns import valid_text
 from patronage.llm.excerpts import ExcerptIndex
 from patronage.llm.latent import STRIDE, LatentIndex, LatentSpace, Passages, as_strides, inverse_frequencies, stride_counts
 from patronage.llm.matching import WEAK, MatchRule
+from patronage.llm.overlaps import OverlapIndex
 from patronage.llm.rows import row_key, without_rows
 from patronage.llm.words import Words, text_portions
 from patronage.operators.joins import look_up
@@ -38,8 +40,8 @@ evidence string, word long"""
 class Search(MatchRule):
     """The :class:`~patronage.llm.matching.MatchRule`, and how the regions are found that it is applied to.
 
-    A passage is a candidate from ``min_cosine``. Unbroken words are looked up exactly, so that bears only on items that
-    have been reworded.
+    A passage is a candidate from ``min_cosine``. Other regions are checked after the candidates if they have enough of
+    the item's words, so every pair of a document and an item that meets the rule is found.
 
     Word frequencies, the search and the one latent space, of ``rank`` dimensions, cover all documents and all items.
     The fit takes ``svd_passes`` scans. Only a caller who sets ``fit_passages`` limits it to about so many passages.
@@ -63,6 +65,7 @@ class _Block:
         self._items, self._answers, self._search = Passages.of(texts), Passages.of(answers), search
         self._latent = LatentIndex(self._items, space, search.excerpt_words)
         self._excerpts = ExcerptIndex(self._items, search.excerpt_words)
+        self._overlaps = OverlapIndex(self._items, self._answers, space.idf, search)
         words = Words.plain(texts)
         n_bytes = np.diff(bounds_of(words.lengths + 1)[words.bounds]) - 1
         is_slight = (words.counts < search.min_words) & (n_bytes < search.min_bytes)
@@ -80,14 +83,20 @@ class _Block:
         for passage, item in self._latent.search(corpus, self._search.min_cosine):
             yield int(corpus.text[passage]), item, int(corpus.start[passage]), False
 
+    def _region(self, item: int, word: int) -> tuple[int, int]:
+        return self._search.region(word, len(self._items.words(item)), len(self._answers.words(item)))
+
     def _finds(self, corpus: Passages) -> Iterator[pa.RecordBatch]:
         regions, best, weak = {}, {}, [np.empty((0, 3), np.int64)]
         for text, item, word, is_quoted in self._candidates(corpus, weak):
-            bounds = self._search.region(word, len(self._items.words(item)), len(self._answers.words(item)))
+            bounds = self._region(item, word)
             first, was_quoted = regions.get((text, item, bounds), (word, False))
             regions[text, item, bounds] = min(first, word), was_quoted or is_quoted
+        regions = dict(sorted(regions.items()))
+        for text, item, word in self._overlaps.search(corpus):
+            regions.setdefault((text, item, self._region(item, word)), (word, False))
 
-        for (text, item, (start, end)), (word, is_quoted) in sorted(regions.items()):
+        for (text, item, (start, end)), (word, is_quoted) in regions.items():
             if (so_far := best.get((text, item), ())[:2]) != _PERFECT:
                 sides = self._items.words(item), self._answers.words(item), corpus.words(text)[start:end]
                 if (found := self._search.check(*[side.tolist() for side in sides], is_quoted)) and found[:2] > so_far:

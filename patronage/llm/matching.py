@@ -58,9 +58,14 @@ class MatchRule:
     min_bytes: int = 16
 
     @staticmethod
-    def region(word: int, item_words: int, answer_words: int) -> tuple[int, int]:
+    def grid(item_words: int, answer_words: int) -> tuple[int, int]:
+        """How many words apart an item's regions are, and how far each reaches to either side."""
+        return STRIDE * max(item_words // (4 * STRIDE), 1), item_words + answer_words
+
+    @classmethod
+    def region(cls, word: int, item_words: int, answer_words: int) -> tuple[int, int]:
         """The words that are compared with an item found at ``word``. Finds that lie close together share a region."""
-        step, reach = STRIDE * max(item_words // (4 * STRIDE), 1), item_words + answer_words
+        step, reach = cls.grid(item_words, answer_words)
         start = word // step * step
         return max(start - reach, 0), start + step + STRIDE + reach
 

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +202,50 @@ def test_recall_against_the_whole_rule_with_megabytes_of_items_in_any_blocks(spa
     assert whole == in_blocks and found <= wanted and len(wanted) > 100 and len(found) >= 0.9 * len(wanted)
 
 
+def test_a_paraphrase_that_keeps_only_common_words_is_found(spark):
+    common = "the of and in of the in and the in".split()
+    item = [*(f"rare{i}" for i in range(10)), *common]
+    leak = [*(f"other{i}" for i in range(10)), *common]
+    texts = [leak, *(prose(i, 25).split() for i in range(20)), item[9::-1]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(item), None)]).where("item_id = 1"))
+    assert plain_match(item, leak)
+    assert rows_of(kept, "doc_id") == in_order((i,) for i, text in enumerate(texts) if not plain_match(item, text))
+
+
+@pytest.mark.parametrize("answer", [None, "answer"])
+def test_matches_equal_the_rule_applied_to_every_region(spark, answer):
+    draw, rule = random.Random(0), Search(rank=4)
+
+    def words(count):
+        return draw.choices(range(300), [1 / (1 + rank) for rank in range(300)], k=count)
+
+    def spelled(numbers):
+        return " ".join(f"w{number}" for number in numbers)
+
+    items = [(words(count), words(2)) for count in [13, 14, 20, 33, 63, 64, 65, 140] * 2]
+    texts = [words(200) for _ in range(10)]
+    for item, given in items * 5:
+        kept = draw.sample(range(len(item)), round(len(item) * draw.choice([0.5, 0.55, 0.75])))
+        changed = [word if place in kept else 1000 + place for place, word in enumerate(item)]
+        texts.append(words(draw.choice([0, 5, 70])) + changed + given * draw.randrange(2) + words(draw.choice([0, 50])))
+
+    wanted = []
+    for (doc_id, text), (item_id, (item, given)) in product(enumerate(texts), enumerate(items)):
+        given, quotes = given if answer else [], [item[start : start + 13] for start in range(len(item) - 12)]
+        places = [(word, False) for word in range(0, len(text), latent.STRIDE)]
+        places += [(word, True) for word in range(len(text)) if text[word : word + 13] in quotes]
+        regions = {(rule.region(word, len(item), len(given)), is_quoted) for word, is_quoted in places}
+        found = [rule.check(item, given, text[slice(*bounds)], is_quoted) for bounds, is_quoted in regions]
+        if any(found):
+            wanted.append((doc_id, item_id, *max(filter(None, found))))
+
+    table = benchmark(spark, [(100 + i, *map(spelled, item)) for i, item in enumerate(items)]).where("item_id >= 100")
+    found = find_matches(documents(spark, enumerate(map(spelled, texts))), table, rule, answer)
+    found = found.selectExpr("row_key.id", "item_id - 100", "overlap", "has_answer", "evidence")
+    assert len(wanted) > 40 and rows_of(found) == in_order(wanted)
+
+
 def test_latent_search_recalls_what_exact_cosines_find(spark):
     texts = [planted(i, reworded(ITEMS[i % 48][1], 2 + i % 5)) for i in range(150)]
     docs = documents(spark, enumerate(texts))
