@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -156,6 +158,28 @@ def test_ten_times_the_candidates_take_under_three_times_the_comparisons(monkeyp
     assert per_visitor(30_000) < 3 * per_visitor(3_000)
 
 
+def _with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_regions_within_reach_take_little_memory():
+    points = np.random.default_rng(0).normal(size=(5000, 23))
+    regions = geometry.Regions(points[:64], geometry.Scaling(), points[:64] - 1, points[:64] + 1)
+    radii = np.full((len(points), 1), 100.0)
+    (counts, _), peak = _with_peak_bytes(lambda: regions.in_reach(points, radii, [geometry.Scaling()]))
+    assert set(counts) == {64} and peak < 32 << 20
+
+
+def test_many_candidates_at_one_distance_take_little_memory():
+    points, stock = np.zeros((2000, 46)), np.vstack([np.eye(46), -np.eye(46)])
+    (_, whom, _), peak = _with_peak_bytes(lambda: list(_closest(points, np.full(len(points), np.inf), stock, 25)))
+    assert list(whom) == list(range(25)) * len(points) and peak < 32 << 20
+
+
 def test_cells_stay_small_even_among_copies():
     points = np.vstack([np.random.default_rng(0).normal(size=(20_000, 3)), np.zeros((10_000, 3))])
     members = geometry.Cells.of(points).members
