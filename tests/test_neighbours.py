@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.models import geometry
+from patronage.models import geometry, search
 from patronage.models.data import TEST_FOLD, Folded
 from patronage.models.knn import predict_knn, similar_customers
 from patronage.models.search import nearest_neighbours
@@ -92,6 +92,56 @@ def test_one_search_serves_views_that_scale_and_deal_the_rows_differently(spark)
             assert [neighbour.id for neighbour in row.neighbours[view]] == list(allowed[order[0]])
 
 
+def test_visits_to_a_region_share_a_few_rows(spark, monkeypatch):
+    shuffled, tiles = [], search._tiles
+    monkeypatch.setattr(search, "_tiles", lambda *x: shuffled.append(x[0].count()) or tiles(*x))
+    points, stock = np.random.default_rng(0).normal(size=(2, 2000, 12))
+    queries, candidates = (
+        samples.columns(spark, customer_id=np.arange(2000), features=rows.tolist()).selectExpr(
+            "*", "0 AS label", f"array({fold}) AS folds"
+        )
+        for rows, fold in [(points, TEST_FOLD), (stock, 0)]
+    )
+    found = nearest_neighbours(queries, candidates, 2000, 5).orderBy("customer_id").collect()
+    order, _ = brute_force.nearest(points, stock, 5)
+    assert [[neighbour.id for neighbour in row.neighbours[0]] for row in found] == order.tolist()
+    assert 0 < shuffled[-1] < 20
+
+
+def test_unlabelled_queries_are_answered_and_repeated_ones_pool_their_neighbours(spark):
+    schema = "customer_id long, label int, features array<double>, folds array<int>"
+    candidates = spark.createDataFrame([(n, 0, [float(n)], [0]) for n in range(9)], schema)
+    asked = [(1, None, [4.2], [TEST_FOLD]), (2, 1, [0.1], [TEST_FOLD]), (2, 1, [7.8], [TEST_FOLD])]
+    found = nearest_neighbours(spark.createDataFrame(asked, schema), candidates, 9, 2).orderBy("customer_id")
+    assert found.selectExpr("label", "neighbours[0].id").collect() == [(None, [4, 5]), (1, [0, 8])]
+
+
+def test_views_that_are_alike_share_their_comparisons(monkeypatch):
+    compared, bounds = [], geometry._Screen.bounds
+    monkeypatch.setattr(geometry._Screen, "bounds", lambda *x: compared.append(len(x[1]) * len(x[2])) or bounds(*x))
+    draw = np.random.default_rng(0)
+    points, folds = draw.normal(size=(20_000, 16)), draw.integers(TEST_FOLD, 3, (20_000, 3))
+    views = [geometry.Scaling(0, draw.uniform(0.98, 1.02, 16)) for _ in range(3)]
+    asking, stock = (geometry.Cells(points[:n], folds[:n], geometry.Cells.of(points[:n]).members) for n in (50, None))
+    ((slots, whom, _),) = geometry.closest_pairs(asking, np.full((50, 3), np.inf), stock, 25, views=views)
+
+    for slot, (who, view) in enumerate(np.ndindex(50, 3)):
+        allowed = np.flatnonzero(~np.isin(folds[:, view], [TEST_FOLD, folds[who, view]]))
+        order, _ = brute_force.nearest(views[view](points[[who]]), views[view](points[allowed]), 25)
+        assert list(whom[slots == slot]) == list(allowed[order[0]])
+    assert sum(compared) < 1.5 * 50 * len(points)
+
+
+@pytest.mark.parametrize("apart", [0.0, 1e3, 1e6])
+def test_single_precision_walls_keep_neighbours_exactly_at_the_radius(apart):
+    draw = np.random.default_rng(0)
+    stock, points = (draw.integers(0, 60, (n, 2)) + apart * draw.integers(0, 3, (n, 1)) for n in (4000, 600))
+    order, distances = brute_force.nearest(points, stock, 6)
+    for radii in (np.full(len(points), np.inf), distances[:, -1]):
+        who, whom, _ = _closest(points, radii, stock, 6)
+        np.testing.assert_array_equal(whom[who.argsort(kind="stable")], order.ravel())
+
+
 def _closest(points, radii, stock, k):
     batches = geometry.closest_pairs(geometry.Cells.of(points, TEST_FOLD), radii, geometry.Cells.of(stock), k)
     return map(np.concatenate, zip(*batches, strict=True))
