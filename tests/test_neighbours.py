@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from patronage.models import geometry, search
 from patronage.models.data import TEST_FOLD, Folded
-from patronage.models.knn import predict_knn, similar_customers
+from patronage.models.knn import predict_knn, similar_customers, tune_knn
 from patronage.models.search import nearest_neighbours
 from patronage.operators.scaling import Standardizer
 from patronage.queries import models
@@ -108,6 +108,55 @@ def test_visits_to_a_region_share_a_few_rows(spark, monkeypatch):
     assert 0 < shuffled[-1] < 20
 
 
+def _voters(spark, points, labels, folds):
+    ids = np.arange(len(points))
+    rows = samples.columns(spark, customer_id=ids, label=labels, features=points.tolist(), folds=folds.tolist())
+    return rows.selectExpr("customer_id", "int(label) AS label", "features", "cast(folds AS array<int>)")
+
+
+@pytest.mark.parametrize(("rare", "k"), [(1, 7), (0, 6)])
+def test_a_search_for_votes_gives_those_of_the_true_neighbours(spark, monkeypatch, rare, k):
+    monkeypatch.setattr(search, "BLOCK_ROWS", 240)
+    draw = np.random.default_rng(0)
+    points, folds = draw.integers(0, 7, (1500, 4)).astype(float), draw.integers(TEST_FOLD, 3, (1500, 2))
+    labels = np.where(draw.random(1500) < (points[:, 0] / 6) ** 4, rare, 1 - rare)
+    scalers = [Standardizer(tuple("abcd"), (0,) * 4, scale) for scale in [(1, 1, 1, 1), (4, 1, 0.5, 1)]]
+    rows = _voters(spark, points, labels, folds)
+
+    found = nearest_neighbours(rows, rows, 1500, k, scalers=scalers, for_votes=True).collect()
+    assert sorted(row.customer_id for row in found) == list(range(1500))
+    for view, (scaler, dealt) in enumerate(zip(scalers, folds.T, strict=True)):
+        scaled, halves = points / scaler.deviations, np.arange(1, k + 1) / 2
+        for row in found:
+            allowed = (dealt != dealt[row.customer_id]) & (dealt != TEST_FOLD)
+            order, _ = brute_force.nearest(scaled[[row.customer_id]], scaled[allowed], k)
+            votes, wanted = np.cumsum([x.label for x in row.neighbours[view]]), labels[allowed][order[0]].cumsum()
+            assert list(votes > halves) == list(wanted > halves)
+            assert dealt[row.customer_id] != TEST_FOLD or list(votes) == list(wanted)
+
+
+def test_customers_whose_votes_are_settled_make_no_further_visits(spark, monkeypatch):
+    visitor_bytes, tiles = [], search._tiles
+
+    def noting(visitors, key, *rest):
+        if key == "party":
+            visitor_bytes.append(visitors.selectExpr("sum(length(visitors))").first()[0])
+        return tiles(visitors, key, *rest)
+
+    monkeypatch.setattr(search, "_tiles", noting)
+    monkeypatch.setattr(search, "BLOCK_ROWS", 480)
+    draw = np.random.default_rng(0)
+    points, labels = draw.normal(size=(3000, 8)), (draw.random(3000) < 0.08).astype(int)
+    train = Folded.of(_voters(spark, points, labels, np.zeros((3000, 1), int)).drop("folds"))
+
+    scores = tune_knn(train).scores
+    assert scores == pytest.approx(brute_force.knn_scores(brute_force.Side(np.arange(3000), labels, points, points)))
+    rows = train.rows.selectExpr("*", "array(fold) AS folds")
+    nearest_neighbours(rows, rows, 3000, 25)
+    *for_votes, for_lists = visitor_bytes
+    assert sum(for_votes) < for_lists / 2
+
+
 def test_unlabelled_queries_are_answered_and_repeated_ones_pool_their_neighbours(spark):
     schema = "customer_id long, label int, features array<double>, folds array<int>"
     candidates = spark.createDataFrame([(n, 0, [float(n)], [0]) for n in range(9)], schema)

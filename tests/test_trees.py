@@ -131,6 +131,18 @@ def test_the_size_of_tasks_changes_no_prediction_on_continuous_features(spark, m
     assert grow(100) == grow(100_000)
 
 
+def test_tallies_that_are_passed_on_early_give_the_same_splits(spark, large_paths, monkeypatch):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(2000, 3))
+    train = _examples(spark, points, draw.normal(size=2000) < points[:, 1]).coalesce(2)
+    rows = tree_levels.at_root(train, train, 2000, 2000).drop("node")
+    rows = rows.selectExpr("*", "4 + customer_id % 4 AS node", "0 AS tree", "1 AS fold", "1 AS weight")
+    kept = sorted(tree_levels.split_nodes(rows, 0).collect())
+    monkeypatch.setattr(tree_levels, "TASK_BINS", 1)
+    assert sorted(tree_levels.split_nodes(rows, 0).collect()) == kept
+    assert [(row.node, row.n, row.feature) for row in kept] == [(node, 500, 1) for node in range(4, 8)]
+
+
 def test_trees_grow_beyond_depth_thirty(spark):
     # With alternating labels, every split peels off one value, so 35 values need 34 levels.
     values = list(range(35)) * 3
